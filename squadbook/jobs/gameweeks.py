@@ -66,7 +66,6 @@ def backfill(
     work. ``stop_after`` ends the run after that many gameweeks and leaves the rest to the next.
     Returns the gameweeks that this run loaded.
     """
-    store.create_tables(["finished_gameweeks"])
     finished = gameweeks_in(store["finished_gameweeks"].withColumnRenamed("gameweek", "gw"))
     pending = [gw for gw in gameweeks_in(landed["entry_feed"]) if gw not in finished][:stop_after]
     for start in range(0, len(pending), gameweeks_per_pass):

@@ -17,7 +17,6 @@ from squadbook.plans import picks, standings
 from squadbook.scratch import materialize, new_folder
 from squadbook.sources import landing
 from squadbook.sources.folder import DataFolder
-from squadbook.sources.schemas import LEAGUE_TABLES
 from squadbook.sources.spreadsheet import as_written, read_sheet
 from squadbook.sources.store import Store
 
@@ -26,7 +25,7 @@ def create_league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a store, import the folder's tables, set up again and describe the nine tables."""
     store = Store(spark, new_folder(spark, "store"))
     store.create_tables()
-    store.import_tables(DataFolder(spark, data_dir), LEAGUE_TABLES.keys() - {"stat"})
+    store.import_tables(DataFolder(spark, data_dir))
     store.create_tables()
     return stored.describe_tables(store)
 

@@ -42,7 +42,7 @@ def cluster_manager_styles(tables: Tables, styles: int = 5, seed: int = 1) -> Da
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="rates"),
             StandardScaler(inputCol="rates", outputCol="features", withMean=True),
-            KMeans(k=styles, seed=seed, maxIter=50, tol=0.01, predictionCol="style"),
+            KMeans(k=styles, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="style"),
         ]
     )
     return pipeline.fit(habits).transform(habits).select(*habits.columns, "style")

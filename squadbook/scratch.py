@@ -10,6 +10,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadbook.folders import locate
+
 _folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
 
 
@@ -45,21 +47,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _folders_in_scope.reset(token)
         for folder in folders:
-            file_system, path = _locate(spark, folder)
+            file_system, path = locate(spark, folder)
             file_system.delete(path, True)
 
 
-def folder_exists(spark: SparkSession, folder: str) -> bool:
-    """Tell whether ``folder`` exists, on any file system that Spark can reach."""
-    file_system, path = _locate(spark, folder)
-    return file_system.exists(path)
-
-
-def _locate(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

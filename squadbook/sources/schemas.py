@@ -88,6 +88,9 @@ LEAGUE_TABLES = {
     ),
 }
 
+# What a data folder holds of them; the saved standings are derived from these.
+IMPORTED_TABLES = tuple(name for name in LEAGUE_TABLES if name != "stat")
+
 # Tables that single batch jobs keep.
 JOB_TABLES = {
     "quarantine": Schema(

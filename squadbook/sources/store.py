@@ -6,14 +6,15 @@ place. There are no locks: give each table one writer at a time.
 """
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadbook.scratch import folder_exists, new_folder
+from squadbook import folders
+from squadbook.scratch import new_folder
 from squadbook.sources.folder import DataFolder, Tables
-from squadbook.sources.schemas import LEAGUE_TABLES, TABLES
+from squadbook.sources.schemas import FEEDS, IMPORTED_TABLES, LEAGUE_TABLES, TABLES
 
 
 class InvalidRowsError(ValueError):
@@ -29,8 +30,8 @@ class Store:
     """Named tables at ``location``, which SQL users find in the database ``store.database``.
 
     ``buckets`` clusters managers, picks and penalties by manager id, so that reports join and
-    group them without a shuffle; it must stay the same for the life of the store. Tables that
-    the store does not have are read from ``base``, if one is given.
+    group them without a shuffle; it is fixed for the life of the store. The names in ``borrowed``,
+    by default the feeds, are read from ``base`` and cannot be written.
     """
 
     def __init__(
@@ -40,6 +41,7 @@ class Store:
         database: str | None = None,
         buckets: int | None = None,
         base: Tables | None = None,
+        borrowed: Collection[str] = tuple(FEEDS),
     ):
         self.spark = spark
         self.location = location.rstrip("/")
@@ -47,16 +49,20 @@ class Store:
         self.database = database or f"league_{digest[:16]}"
         self.buckets = buckets
         self.base = base
+        self.borrowed = frozenset(borrowed)
 
     @classmethod
     def working_copy(cls, folder: DataFolder, *copied: str) -> "Store":
         """A scratch store over ``folder``, with a writable copy of the tables in ``copied``."""
-        store = cls(folder.spark, new_folder(folder.spark, "store"), base=folder)
+        borrowed = {*FEEDS, *IMPORTED_TABLES} - set(copied)
+        store = cls(folder.spark, new_folder(folder.spark, "store"), base=folder, borrowed=borrowed)
         store.import_tables(folder, copied)
         return store
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self.base is not None and not self._exists(name):
+        if name in self.borrowed:
+            if self.base is None:
+                raise LookupError(f"{name} is not kept in the store, and no folder was given for it")
             return self.base[name]
         self.create_tables([name])
         return self.spark.table(self.qualified(name)).select(*TABLES[name].columns)
@@ -68,17 +74,18 @@ class Store:
     def create_tables(self, names: Iterable[str] = LEAGUE_TABLES) -> None:
         """Create the tables that are missing, taking over any files already at their location."""
         for name in names:
-            if not self._exists(name):
+            if name in self.borrowed:
+                raise PermissionError(f"{name} is borrowed and cannot be written")
+            if not self.spark.catalog.tableExists(self.qualified(name)):
                 self._create(name)
 
-    def import_tables(self, source: Tables, names: Iterable[str]) -> None:
+    def import_tables(self, source: Tables, names: Iterable[str] = IMPORTED_TABLES) -> None:
         """Copy tables in as they are, replacing the gameweeks or lookup tables they cover."""
         for name in names:
             self._insert(name, source[name], overwrite=True)
 
     def append_new(self, name: str, rows: DataFrame) -> None:
         """Append those of ``rows``, one per key, whose key is not stored yet."""
-        self.create_tables([name])
         unseen = rows.join(self[name], list(TABLES[name].key), "left_anti")
         self._insert(name, unseen, overwrite=False)
 
@@ -115,7 +122,6 @@ class Store:
         ``replacing`` has ``gw`` and further key columns, and must cover all of ``rows``. Only its
         gameweeks are rewritten, and they are returned. Repeating a merge changes nothing.
         """
-        self.create_tables([name])
         touched = gameweeks_in(replacing)
         if not touched:
             return touched
@@ -127,12 +133,11 @@ class Store:
         self._overwrite_gameweeks(name, kept.unionByName(rows.select(*kept.columns)), emptied)
         return touched
 
-    def _exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
-
     def _create(self, name: str) -> None:
         schema, folder = TABLES[name], f"{self.location}/{name}"
         layout = "PARTITIONED BY (gw)" if schema.by_gameweek else ""
+        if schema.manager_column:
+            self._pin_buckets()
         if self.buckets and schema.manager_column:
             layout += f" CLUSTERED BY ({schema.manager_column}) INTO {self.buckets:d} BUCKETS"
         self.spark.sql(
@@ -142,9 +147,18 @@ class Store:
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({schema.ddl}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION {_quoted(folder)}"
         )
-        if schema.by_gameweek and folder_exists(self.spark, folder):
+        if schema.by_gameweek and folders.exists(self.spark, folder):
             self.spark.catalog.recoverPartitions(self.qualified(name))
 
+    def _pin_buckets(self) -> None:
+        """Record the number of buckets and refuse another, with which joins would miss rows."""
+        layouts = f"{self.location}/_layout"
+        ours = f"{layouts}/buckets={self.buckets or 0}"
+        if not folders.exists(self.spark, ours):
+            if folders.exists(self.spark, layouts):
+                raise ValueError(f"The store has a different number of buckets; see {layouts}")
+            folders.make(self.spark, ours)
+
     def _partitions(self, name: str) -> set[int]:
         self.create_tables([name])
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()

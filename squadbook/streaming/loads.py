@@ -19,7 +19,6 @@ def live_picks(store: Store, streams: Tables, every: str | None = None) -> list[
     Spark's state holds the newest document of each squad and emits the squads that a batch
     touches. There is no watermark, because a correction counts however late it lands.
     """
-    store.create_tables(["live_picks", "quarantine"])
     documents = feeds.parse(streams["entry_feed"], "entry_feed")
 
     def merge_squads(squads: DataFrame) -> None:
@@ -37,7 +36,6 @@ def live_picks(store: Store, streams: Tables, every: str | None = None) -> list[
 
 def new_managers(store: Store, streams: Tables, every: str | None = None) -> list[StreamingQuery]:
     """Append unseen members to ``managers``, noting in ``new_managers`` which page brought each."""
-    store.create_tables(["managers", "new_managers"])
     listings = feeds.league_listings(feeds.parse(streams["league_feed"], "league_feed"))
 
     def append_unseen(batch: DataFrame) -> None:

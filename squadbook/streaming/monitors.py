@@ -18,7 +18,6 @@ def feed_health(store: Store, streams: Tables, every: str | None = None) -> list
     A stream cannot count distinct values directly. Each response is split into the ids it adds
     to each count, Spark's state drops the ones it has seen, and the rest are counted.
     """
-    store.create_tables(["feed_health"])
     hour = ["gw", "hour_start"]
     counted = {
         "requests": F.col("fetch_id"),
@@ -48,7 +47,6 @@ def squad_corrections(
 
     The state is those two documents per squad. A flag is withdrawn when they agree again.
     """
-    store.create_tables(["squad_corrections"])
     document, order = F.struct("cost", "picks"), F.struct(*feeds.FETCH_ORDER)
     ends = (
         feeds.squads(feeds.parse(streams["entry_feed"], "entry_feed"))

@@ -23,7 +23,6 @@ def live_scores(store: Store, streams: Tables, every: str | None = None) -> list
     travels as the row without a manager. A new squad rescores itself and new points rescore their
     gameweek. A player without known points scores 0.
     """
-    store.create_tables(["live_points", "live_scores"])
     squads = feeds.squads(feeds.parse(streams["entry_feed"], "entry_feed"))
     lists = feeds.player_lists(feeds.parse(streams["bootstrap_feed"], "bootstrap_feed"))
     documents = squads.unionByName(lists, allowMissingColumns=True)
@@ -49,7 +48,6 @@ def live_ownership(store: Store, streams: Tables, every: str | None = None) -> l
     A new document replaces its squad in ``live_squads``, and the gameweeks it touches are counted
     again. Unlike adding and subtracting, counting gives the same table when a batch is repeated.
     """
-    store.create_tables(["live_squads", "live_ownership"])
 
     def recount(squads: DataFrame) -> None:
         touched = store.merge("live_squads", squads, replacing=squads.select(*_SQUAD))

@@ -1,16 +1,67 @@
-"""Helpers for building small leagues and comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
+import inspect
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import UTC, datetime, timedelta
+from importlib import import_module
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from squadbook.sources.schemas import FEEDS, LEAGUE_TABLES
+from squadbook import definitions
+from squadbook.sources.schemas import FEEDS, IMPORTED_TABLES, SCHEMAS
 
-INPUTS = [*FEEDS, *(name for name in LEAGUE_TABLES if name != "stat")]
+INPUTS = [*FEEDS, *IMPORTED_TABLES]
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for package in ("sources", "jobs", "plans", "audits", "streaming", "mining", "models")
+    for name, function in vars(import_module(f"squadbook.{package}.queries")).items()
+    if inspect.isfunction(function) and "data_dir" in inspect.signature(function).parameters
+}
+
+
+def at(minutes: float) -> datetime:
+    """An instant, counted from the start of a test season."""
+    return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(minutes=minutes)
+
+
+def squad_body(picks: Iterable[tuple], cost: int | None = 0, chip: str | None = None) -> str:
+    """A squad document from pairs of player id and multiplier."""
+    items = [{"element": player, "multiplier": mult} for player, mult in picks]
+    history = {"event_transfers_cost": cost}
+    return json.dumps({"active_chip": chip, "entry_history": history, "picks": items})
+
+
+def league_body(members: Iterable[tuple]) -> str:
+    """A league page from tuples of manager id, club, first name and last name."""
+    fields = ("entry", "entry_name", "player_first_name", "player_last_name")
+    return json.dumps({"new_entries": {"results": [dict(zip(fields, row)) for row in members]}})
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of ``rows``; ``schema`` is a column list or the name of a feed or table."""
+    return spark.createDataFrame(_arrow(schema, rows))
+
+
+def write_folder(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write a data folder in which the feeds and tables not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name in INPUTS:
+        pq.write_table(_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The rows of a small result, in a fixed order."""
+    return sorted(map(tuple, result.collect()), key=_order)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -21,6 +72,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement, or of the SQL definition with that name."""
+    with connect(data_dir) as connection:
+        return connection.sql(definitions.sql(sql) if sql.isidentifier() else sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Require the same column names, types and bag of rows as ``sql`` gives in DuckDB."""
     actual = result.toArrow()
@@ -38,6 +95,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def _arrow(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    ddl = SCHEMAS[schema].ddl if schema in SCHEMAS else schema
+    fields = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], schema=fields)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))
@@ -53,9 +116,10 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
-def _order(row: Sequence) -> list:
-    exact = [(1, value) if value is not None else (0,) for value in row if type(value) is not float]
-    return [[type(value) is float for value in row], exact, [v for v in row if type(v) is float]]
+def _order(row: Sequence) -> tuple:
+    """Sort by where the nulls are, then by exact values, and only then by doubles."""
+    known = [value for value in row if value is not None]
+    return [value is None for value in row], sorted(known, key=lambda v: isinstance(v, float))
 
 
 def _same(one: object, other: object) -> bool:
