@@ -111,7 +111,6 @@ def reload_changes(tables: Tables, gameweek: int) -> DataFrame:
 def manager_renames(tables: Tables) -> DataFrame:
     """Each manager's successive names and clubs, marking the version that the store holds."""
     listings = feeds.league_listings(feeds.parse(tables["league_feed"], "league_feed"))
-    # Copies of a page sort next to each other and fall into one version, so they can stay.
     versions = version_history(
         listings, "ent_id", ["name", "club"], time="fetched_at", tiebreak=["fetch_id", "position"]
     )

@@ -18,6 +18,11 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.find_orphans(DataFolder(spark, data_dir))
 
 
+def irregular_squads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored squads with no captain or several, bad multipliers, no picks or no penalty record."""
+    return stored.irregular_squads(DataFolder(spark, data_dir))
+
+
 def find_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once in the raw inputs."""
     return landed.find_duplicate_keys(DataFolder(spark, data_dir))

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadbook.functions.scoring import gross_points, or_zero
+from squadbook.functions.scoring import gross_points, is_captain, or_zero
 from squadbook.operators.keys import count_differences
-from squadbook.plans.picks import penalties, with_attributes
+from squadbook.plans.picks import penalties, stacked_on_penalties, with_attributes
 from squadbook.sources.folder import Tables
 from squadbook.sources.schemas import LEAGUE_TABLES
 from squadbook.sources.store import Store
@@ -59,10 +59,10 @@ def compare_tables(before: Tables, after: Tables, names: Iterable[str]) -> DataF
 
 def gameweek_totals(tables: Tables) -> DataFrame:
     """Control totals per gameweek: rows of the three weekly tables, gross points and penalties."""
-    rows = F.count("*")
+    rows, gross, cost = F.count("*"), gross_points().alias("gross"), F.sum("cost").alias("cost")
     attributes = tables["player_attributes"].groupBy("gw").agg(rows.alias("attribute_rows"))
-    picks = tables["picks"].groupBy("gw").agg(rows.alias("pick_rows"), gross_points().alias("gross"))
-    costs = penalties(tables).groupBy("gw").agg(rows.alias("cost_rows"), F.sum("cost").alias("cost"))
+    picks = tables["picks"].groupBy("gw").agg(rows.alias("pick_rows"), gross)
+    costs = penalties(tables).groupBy("gw").agg(rows.alias("cost_rows"), cost)
     totals = attributes.join(picks, "gw", "full").join(costs, "gw", "full").fillna(0)
     return totals.select("gw", "attribute_rows", "pick_rows", "cost_rows", "gross", "cost")
 
@@ -101,6 +101,30 @@ def find_orphans(tables: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, [_orphans(tables, *link) for link in _FOREIGN_KEYS])
 
 
+def irregular_squads(tables: Tables) -> DataFrame:
+    """One row per stored squad and ``problem`` that distorts its score or leaves it without one."""
+    squads = (
+        stacked_on_penalties(tables["picks"], tables)
+        .groupBy("gw", "ent_id")
+        .agg(
+            F.count("el_id").alias("picks"),
+            F.count_if(F.col("mult") >= 0).alias("placed"),
+            F.count_if(is_captain()).alias("captains"),
+            F.count("cost").alias("costs"),
+        )
+    )
+    has_picks = F.col("picks") > 0
+    problems = {
+        "no_picks": ~has_picks,
+        "no_cost": has_picks & (F.col("costs") == 0),
+        "no_captain": has_picks & (F.col("captains") == 0),
+        "several_captains": F.col("captains") > 1,
+        "invalid_multiplier": F.col("placed") < F.col("picks"),
+    }
+    found = F.array(*(F.when(applies, problem) for problem, applies in problems.items()))
+    return squads.select("gw", "ent_id", F.explode(found).alias("problem")).dropna()
+
+
 def _orphans(tables: Tables, child: str, column: str, week: str, parent: str) -> DataFrame:
     # Counting before the join leaves one row per id, however popular the id is.
     return (

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -27,6 +27,7 @@ from squadbook.plans import (
 from squadbook.scratch import scratch_scope
 from squadbook.session import build_session
 from squadbook.sources.folder import DataFolder, StreamFolder
+from squadbook.sources.landing import LandingArea, SavedResponses
 from squadbook.sources.schemas import SCHEMAS
 from squadbook.sources.store import Store
 from squadbook.streaming import loads, monitors, scoreboard
@@ -92,11 +93,13 @@ REPORTS = (
     leagues.standings_by_league,
     leagues.league_gameweek_winners,
     leagues.all_play_all,
+    leagues.strongest_leagues,
     leagues.pick_counts_by_league,
     progress.gameweek_overview,
     progress.rank_history,
     progress.manager_form,
     ownership.player_ownership,
+    ownership.leaders_ownership,
     ownership.differential_points,
     ownership.holding_spells,
     ownership.squad_value_history,
@@ -112,6 +115,7 @@ REPORTS = (
     stored.gameweek_totals,
     stored.squad_totals,
     stored.find_orphans,
+    stored.irregular_squads,
     landed.find_duplicate_keys,
     landed.dropped_picks,
     landed.missing_squads,
@@ -127,6 +131,7 @@ REPORTS = (
     networks.copied_squad_rings,
     networks.transfer_pull,
     forecasts.expected_vs_actual,
+    forecasts.upcoming_player_points,
     forecasts.forecast_player_points,
     forecasts.forecast_manager_points,
     sales.predict_player_sales,
@@ -144,6 +149,8 @@ STREAMS = (
     monitors.squad_corrections,
 )
 
+_FEED_FORMATS = {"parquet": DataFolder, "json-lines": LandingArea, "files": SavedResponses}
+
 # Parameters that are filled from --store and --feeds; every other one becomes an option.
 _STORE_PARAMETERS = {"store", "tables"}
 _FEED_PARAMETERS = {"landed", "streams"}
@@ -156,13 +163,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     needs_feeds = _FEED_PARAMETERS & inspect.signature(options.command).parameters.keys()
     if needs_feeds and options.feeds is None:
         parser.error("this command needs --feeds")
+    if options.command in STREAMS and options.feed_format != "parquet":
+        parser.error("streaming jobs read Parquet feeds only")
     spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):
         _run(spark, options)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    feeds = DataFolder(spark, options.feeds) if options.feeds else None
+    feeds = _FEED_FORMATS[options.feed_format](spark, options.feeds) if options.feeds else None
     store = Store(spark, options.location, options.database, options.buckets, base=feeds)
     values = vars(options) | {
         "store": store,
@@ -185,7 +194,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--store", dest="location", required=True, help="folder of the store")
-    shared.add_argument("--feeds", help="folder with one <feed>.parquet per landed feed")
+    shared.add_argument("--feeds", help="folder of the landed feeds")
+    shared.add_argument("--feed-format", choices=_FEED_FORMATS, default="parquet")
     shared.add_argument("--database", help="name of the store in the Spark catalog")
     shared.add_argument("--buckets", type=int, help="number of manager buckets of the store")
     shared.add_argument("--output", help="new folder to write the result to as Parquet")

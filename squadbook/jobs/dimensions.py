@@ -8,6 +8,7 @@ them, so a failed response can never empty a table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squadbook.concurrency import run_together
 from squadbook.jobs.quarantine import take_in
 from squadbook.operators.versions import keep_first, keep_last
 from squadbook.sources import feeds
@@ -48,11 +49,19 @@ def load_fixtures(store: Store, landed: Tables) -> None:
 
 def load_dimensions(store: Store, landed: Tables) -> None:
     """Load teams, positions, players and fixtures, decoding the game snapshots only once."""
+    run_together(
+        store.spark, lambda: _load_snapshots(store, landed), lambda: load_fixtures(store, landed)
+    )
+
+
+def _load_snapshots(store: Store, landed: Tables) -> None:
     snapshots = _snapshots(store, landed)
-    _add_first_listings(store, "teams", feeds.team_listings(snapshots))
-    _add_first_listings(store, "positions", feeds.position_listings(snapshots))
-    _replace_players(store, snapshots)
-    load_fixtures(store, landed)
+    run_together(
+        store.spark,
+        lambda: _add_first_listings(store, "teams", feeds.team_listings(snapshots)),
+        lambda: _add_first_listings(store, "positions", feeds.position_listings(snapshots)),
+        lambda: _replace_players(store, snapshots),
+    )
 
 
 def _snapshots(store: Store, landed: Tables) -> DataFrame:

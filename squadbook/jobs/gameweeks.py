@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squadbook.concurrency import run_together
 from squadbook.jobs.dimensions import load_dimensions, load_managers
 from squadbook.jobs.quarantine import take_in
 from squadbook.operators.versions import keep_last
@@ -46,15 +47,21 @@ def load_gameweeks(
 
     All three sets of rows are built and checked before any stored row is replaced.
     """
-    new_rows: dict[str, DataFrame] = {}
-    if refresh:
-        refreshed, attributes = _fresh_attributes(store, landed, gameweeks)
-        as_stored = _of_gameweeks(store["player_attributes"], set(gameweeks) - set(refreshed))
-        new_rows["player_attributes"] = materialize(attributes.unionByName(as_stored))
-    squads = _landed_squads(store, landed, gameweeks, "picks", "cost")
-    new_rows["picks"] = pick_rows(squads, new_rows if refresh else store)
-    new_rows["transfer_history"] = cost_rows(squads)
-    store.replace_gameweeks(gameweeks, **new_rows)
+
+    def refreshed_tables() -> dict[str, DataFrame]:
+        if not refresh:
+            return {}
+        listed, attributes = _fresh_attributes(store, landed, gameweeks)
+        as_stored = _of_gameweeks(store["player_attributes"], set(gameweeks) - set(listed))
+        return {"player_attributes": materialize(attributes.unionByName(as_stored))}
+
+    refreshed, squads = run_together(
+        store.spark,
+        refreshed_tables,
+        lambda: _landed_squads(store, landed, gameweeks, "picks", "cost"),
+    )
+    picks = pick_rows(squads, refreshed or store)
+    store.replace_gameweeks(gameweeks, **refreshed, picks=picks, transfer_history=cost_rows(squads))
 
 
 def backfill(
@@ -80,8 +87,9 @@ def backfill(
 def build_league(store: Store, landed: Tables) -> list[int]:
     """Create the league's tables and load all four feeds. Returns the gameweeks loaded."""
     store.create_tables()
-    load_managers(store, landed)
-    load_dimensions(store, landed)
+    run_together(
+        store.spark, lambda: load_managers(store, landed), lambda: load_dimensions(store, landed)
+    )
     gameweeks = gameweeks_in(landed["entry_feed"])
     load_gameweeks(store, landed, gameweeks)
     return gameweeks

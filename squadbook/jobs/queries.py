@@ -15,8 +15,9 @@ from squadbook.jobs import dimensions, publishing, quarantine, rescoring
 from squadbook.jobs import gameweeks as weekly
 from squadbook.plans import picks, standings
 from squadbook.scratch import materialize, new_folder
-from squadbook.sources import landing
+from squadbook.sources import feeds
 from squadbook.sources.folder import DataFolder
+from squadbook.sources.landing import LandingArea
 from squadbook.sources.spreadsheet import as_written, read_sheet
 from squadbook.sources.store import Store
 
@@ -136,9 +137,10 @@ def feeds_to_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landed_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the squad feed as JSON files in gameweek folders and flatten every pick in them."""
-    area = new_folder(spark, "landing")
-    landing.write_landing_area(DataFolder(spark, data_dir)["entry_feed"], area)
-    return landing.landed_picks(landing.read_landing_area(spark, area))
+    folder, area = DataFolder(spark, data_dir), LandingArea(spark, new_folder(spark, "landing"))
+    area.land("entry_feed", folder["entry_feed"])
+    documents = quarantine.take_in(Store.working_copy(folder), area["entry_feed"], "entry_feed")
+    return feeds.raw_picks(documents)
 
 
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ def rescore_picks(store: Store) -> DataFrame:
     gameweeks = gameweeks_in(affected)
     in_stale_week = F.col("gw").isin(gameweeks)
     corrected = picks.withColumn("points", F.coalesce("event_points", "points"))
-    store.replace_gameweeks(gameweeks, picks=corrected.where(in_stale_week))
+    # The keys are the stored ones, so the rewrite needs no check and no shuffle.
+    store.overwrite("picks", corrected.where(in_stale_week))
 
     written = store["picks"].where(in_stale_week)
     after = written.groupBy("gw", "ent_id").agg(or_zero(gross_points()).alias("gross_after"))

@@ -6,8 +6,8 @@ A forecast for a gameweek sees its fixtures, and attributes and picks of earlier
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from squadbook.functions.scoring import gross_points, is_active, or_zero
-from squadbook.models.linear import fit_ridge
+from squadbook.functions.scoring import gross_points, is_active
+from squadbook.models.linear import as_numbers, fit_ridge
 from squadbook.operators.joins import broadcast_if_small
 from squadbook.plans.fixtures import team_schedule
 from squadbook.plans.picks import with_players
@@ -41,6 +41,14 @@ def expected_vs_actual(tables: Tables) -> DataFrame:
     )
 
 
+def upcoming_player_points(tables: Tables, gameweek: int) -> DataFrame:
+    """Fit on all earlier gameweeks and forecast every player whose team plays in ``gameweek``."""
+    playing = broadcast_if_small(team_schedule(tables).where(F.col("gw") == gameweek))
+    due = tables["players"].join(playing, "team").select("gw", F.col("id").alias("el_id"))
+    forecasts = _player_forecasts(tables, gameweek - 1, also=due).join(due, ["gw", "el_id"])
+    return forecasts.select("gw", F.col("el_id").alias("id"), "predicted")
+
+
 def forecast_player_points(tables: Tables, last_training_gameweek: int) -> DataFrame:
     """Fit on the gameweeks so far and forecast every player's points in each later one."""
     forecasts = _player_forecasts(tables, last_training_gameweek)
@@ -71,8 +79,10 @@ def forecast_manager_points(tables: Tables, last_training_gameweek: int) -> Data
     return squads.where(~training).select("gw", "ent_id", "actual", predicted)
 
 
-def _player_forecasts(tables: Tables, last_training_gameweek: int) -> DataFrame:
-    """``predicted`` and, where known, ``actual`` points of every player with attributes or picks."""
+def _player_forecasts(
+    tables: Tables, last_training_gameweek: int, also: DataFrame | None = None
+) -> DataFrame:
+    """``predicted`` and, where known, ``actual`` points for the rows of :func:`_player_weeks`."""
     earlier = Window.partitionBy("el_id").orderBy("gw").rangeBetween(Window.unboundedPreceding, -1)
     # Whoever has attributes or picks had a match, even if the fixtures do not show it.
     matches = F.coalesce("matches", F.lit(1))
@@ -94,24 +104,26 @@ def _player_forecasts(tables: Tables, last_training_gameweek: int) -> DataFrame:
         "points_at_stake": difficulty * per_match,
     }
     rows = materialize(
-        _player_weeks(tables).select(
-            "gw",
-            "el_id",
-            F.col("event_points").alias("actual"),
-            *(or_zero(value.cast("double")).alias(name) for name, value in features.items()),
-        )
+        _player_weeks(tables, also)
+        .withColumns(as_numbers(features))
+        .select("gw", "el_id", F.col("event_points").alias("actual"), *features)
     )
     training = rows.where((F.col("gw") <= last_training_gameweek) & F.col("actual").isNotNull())
     model = fit_ridge(training, list(features), "actual", _RIDGE_PENALTY)
     return rows.select("gw", "el_id", "actual", model.prediction().alias("predicted"))
 
 
-def _player_weeks(tables: Tables) -> DataFrame:
-    """Per gameweek and player: their attributes, their share of all picks and their fixtures."""
+def _player_weeks(tables: Tables, also: DataFrame | None) -> DataFrame:
+    """Attributes, share of all picks and fixtures per gameweek and player.
+
+    Covers those with attributes or picks, and the pairs of ``gw`` and ``el_id`` in ``also``.
+    """
     picked = tables["picks"].groupBy("gw", "el_id").count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy("gw"))
     attributes = tables["player_attributes"].withColumnRenamed("id", "el_id")
     weeks = attributes.join(picked.withColumn("pick_share", share), ["gw", "el_id"], "full")
+    if also is not None:
+        weeks = weeks.join(also, ["gw", "el_id"], "full")
     return with_players(weeks, tables, "team", how="left").join(
         broadcast_if_small(team_schedule(tables)), ["gw", "team"], "left"
     )

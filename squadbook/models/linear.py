@@ -1,6 +1,6 @@
 """Linear models that MLlib fits and that are then applied as plain column expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,6 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squadbook.functions.scoring import or_zero
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -27,6 +29,11 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.prediction()))
 
 
+def as_numbers(features: Mapping[str, Column]) -> dict[str, Column]:
+    """Feature columns as doubles, with 0 for whatever is unknown."""
+    return {name: or_zero(value.cast("double")) for name, value in features.items()}
+
+
 def fit_ridge(rows: DataFrame, features: Sequence[str], label: str, penalty: float) -> LinearModel:
     """Fit least squares with an L2 ``penalty``, in one pass over ``rows``."""
     estimator = LinearRegression(labelCol=label, regParam=penalty, solver="normal")

@@ -11,6 +11,11 @@ def expected_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.expected_vs_actual(DataFolder(spark, data_dir))
 
 
+def upcoming_player_points(spark: SparkSession, data_dir: str, gameweek: int = 18) -> DataFrame:
+    """Forecast points of every player with a match in a gameweek that is still to be played."""
+    return forecasts.upcoming_player_points(DataFolder(spark, data_dir), gameweek)
+
+
 def forecast_player_points(spark: SparkSession, data_dir: str, train_until: int = 13) -> DataFrame:
     """Forecast and actual points of every player in the held-out gameweeks."""
     return forecasts.forecast_player_points(DataFolder(spark, data_dir), train_until)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadbook.functions.scoring import or_zero
 from squadbook.operators.itemsets import item_counts, pair_counts
 from squadbook.operators.joins import broadcast_if_small
 from squadbook.operators.ranking import top_per_group
@@ -46,7 +45,7 @@ def recommend_players(
         .groupBy("ent_id", "item")
         .agg(F.sum("boost").alias("boost"))
         .join(broadcast_if_small(popularity), "item")
-        .withColumn("affinity", F.col("share") + or_zero("boost"))
+        .withColumn("affinity", F.col("share") + F.col("boost"))
     )
     best = top_per_group(scored, ["ent_id"], [F.desc("affinity"), "item"], top)
     return best.select("ent_id", "place", F.col("item").alias("el_id"), "affinity")
@@ -56,7 +55,7 @@ def _fit_boosts(baskets: DataFrame, popularity: DataFrame, neighbours: int) -> D
     """How much more often than everyone the owners of a player have had each of its neighbours.
 
     A player's neighbours are those owned with it most in excess of chance, measured in standard
-    deviations. One deviation is taken off each boost, so coincidences among rare players fade.
+    deviations. The fewer deviations, the more a boost is shrunk, so coincidences fade.
     """
     pairs = pair_counts(baskets).toDF("low", "high", "together")
     directions = F.array(

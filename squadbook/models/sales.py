@@ -1,10 +1,10 @@
 """The chance that an owned player is sold before the next gameweek."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from squadbook.functions.scoring import is_benched, is_captain, or_zero
-from squadbook.models.linear import fit_logistic
+from squadbook.models.linear import as_numbers, fit_logistic
 from squadbook.operators.joins import broadcast_if_small
 from squadbook.plans.picks import penalties, with_attributes
 from squadbook.plans.transfers import comparable_players
@@ -22,7 +22,7 @@ def predict_player_sales(tables: Tables, last_training_gameweek: int) -> DataFra
     whose size does not depend on the league's. The iterative fit reads only that table.
     """
     cases = materialize(_cases(tables))
-    rows = with_attributes(cases, tables, "form", "xpts").join(
+    rows = with_attributes(cases, tables, "form").join(
         broadcast_if_small(materialize(_player_sale_rates(cases))), ["gw", "el_id"]
     )
     features = {
@@ -34,7 +34,7 @@ def predict_player_sales(tables: Tables, last_training_gameweek: int) -> DataFra
         "benched": is_benched(),
         "captain": is_captain(),
     }
-    rows = rows.withColumns({name: or_zero(value.cast("double")) for name, value in features.items()})
+    rows = rows.withColumns(as_numbers(features))
     training = F.col("gw") <= last_training_gameweek
     label = F.col("sold").cast("double").alias("label")
     cells = materialize(rows.where(training).groupBy(*features, label).count())
@@ -89,7 +89,7 @@ def _player_sale_rates(cases: DataFrame) -> DataFrame:
     return weekly.select("gw", "el_id", _sale_rate(earlier).alias("player_rate"))
 
 
-def _sale_rate(history) -> Column:
+def _sale_rate(history: WindowSpec) -> Column:
     sales, chances = (or_zero(F.sum(name).over(history)) for name in ("sales", "chances"))
     return (sales + 1) / (chances + _PRIOR_PICKS)
 

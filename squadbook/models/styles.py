@@ -1,11 +1,13 @@
 """Playing styles, learned by clustering managers."""
 
-from pyspark.ml import Pipeline
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squadbook.concurrency import run_together
 from squadbook.functions.scoring import bench_points, gross_points, or_zero
 from squadbook.plans.picks import penalties
 from squadbook.scratch import materialize
@@ -33,16 +35,20 @@ def manager_habits(tables: Tables) -> DataFrame:
     return seasons.join(costs, "ent_id", "left").select("ent_id", *rates)
 
 
-def cluster_manager_styles(tables: Tables, styles: int = 5, seed: int = 1) -> DataFrame:
-    """Each manager's habits and their ``style``, by k-means on the standardised habits."""
+def cluster_manager_styles(tables: Tables, styles: int = 5, starts: int = 3) -> DataFrame:
+    """Each manager's habits and their ``style``, by k-means on the standardised habits.
+
+    Late starters have extreme rates that can trap k-means, so the best of several ``starts`` wins.
+    """
     habits = materialize(manager_habits(tables))
     if habits.isEmpty():
         return habits.withColumn("style", F.lit(0))
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="rates"),
-            StandardScaler(inputCol="rates", outputCol="features", withMean=True),
-            KMeans(k=styles, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="style"),
-        ]
-    )
-    return pipeline.fit(habits).transform(habits).select(*habits.columns, "style")
+    rates = VectorAssembler(inputCols=FEATURES, outputCol="rates").transform(habits)
+    scaler = StandardScaler(inputCol="rates", outputCol="features", withMean=True)
+    scaled = scaler.fit(rates).transform(rates)
+    fits = [
+        partial(KMeans(k=styles, seed=seed, maxIter=50, tol=0.01, solver="row").fit, scaled)
+        for seed in range(starts)
+    ]
+    best = min(run_together(habits.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    return best.transform(scaled).select(*habits.columns, F.col("prediction").alias("style"))

@@ -47,5 +47,6 @@ def with_group_summary(
     summaries = salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
     if refine is not None:
         summaries = refine(summaries)
-    copies = summaries.withColumn("_salt", F.explode("_salt"))
+    # Left as they are, the copies could tempt Spark to run the join partitioned by the keys alone.
+    copies = summaries.withColumn("_salt", F.explode("_salt")).repartition(*keys, "_salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

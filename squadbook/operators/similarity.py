@@ -33,7 +33,9 @@ def find_lookalikes(sets: DataFrame, threshold: float, miss_rate: float = 0.002)
     A match has a Jaccard ``similarity`` of at least ``threshold``. A pair right at the threshold
     is overlooked with probability ``miss_rate``, closer ones less often, identical ones never.
     """
-    sets = materialize(sets.withColumn("checksum", F.md5(F.col("tokens").cast("string"))))
+    # 128 bits, so that even billions of different sets have different checksums.
+    checksum = F.array(*(F.xxhash64(F.lit(seed), "tokens") for seed in range(2)))
+    sets = materialize(sets.withColumn("checksum", checksum))
     span = [F.min("id").alias("first"), F.max("id").alias("last")]
     kinds = materialize(with_group_summary(sets.drop("tokens"), ["checksum"], span, ["id"]))
     is_first = F.col("id") == F.col("first")

@@ -44,8 +44,9 @@ def version_history(
 
     Returns ``key``, ``version``, the values, ``valid_from`` and ``valid_to`` (null while current).
 
-    No task sees all sightings of a key. Runs are found hour by hour; a window over one summary
-    per hour then says which runs carry on from the hour before and where the numbering resumes.
+    No task sees all sightings of a key. Copies are dropped map-side and runs are found hour by
+    hour. A window over one summary per hour then says which runs carry on from the hour before
+    and where the numbering resumes.
     """
     runs = materialize(_runs_by_hour(rows, key, values, time, tiebreak))
     stitched = runs.join(_stitch_hours(runs, key), [key, "hour"])
@@ -63,7 +64,9 @@ def _runs_by_hour(
 ) -> DataFrame:
     in_hour = Window.partitionBy(key, "hour").orderBy(time, *tiebreak)
     return (
-        rows.withColumns({"hour": utc_hour(time), "state": F.struct(*values)})
+        rows.select(key, time, *tiebreak, F.struct(*values).alias("state"))
+        .distinct()
+        .withColumn("hour", utc_hour(time))
         .withColumn("repeats", F.col("state").eqNullSafe(F.lag("state").over(in_hour)))
         .where(~F.col("repeats"))
         .select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from squadbook.functions.scoring import is_active, is_captain
 from squadbook.operators.ranking import top_per_group, with_places
-from squadbook.plans.picks import earnings, scores
+from squadbook.plans.picks import scores, season_totals
 from squadbook.sources import feeds
 from squadbook.sources.folder import Tables
 
@@ -22,13 +22,32 @@ def memberships(tables: Tables) -> DataFrame:
 
 def standings_by_league(tables: Tables) -> DataFrame:
     """The season table of every league, for the members who have a total."""
-    total = (F.sum("gross") - F.sum("cost")).alias("total")
-    totals = earnings(tables).groupBy("ent_id").agg(total).where(F.col("total").isNotNull())
-    members = memberships(tables).join(totals, "ent_id")
+    members = memberships(tables).join(season_totals(tables), "ent_id")
     placed = with_places(members, "total", ["ent_id"], within=["league_id"])
     return placed.select("league_id", "ent_id", "total", "place", "next", "leader")
 
 
+def strongest_leagues(tables: Tables, counted_members: int = 5) -> DataFrame:
+    """Rank the leagues by the summed season totals of their best ``counted_members``.
+
+    Counting equally many in each keeps a league from winning by size or losing by idle members.
+    Leagues with fewer totals than that are not ranked.
+    """
+    members = memberships(tables).join(season_totals(tables), "ent_id")
+    leagues = (
+        top_per_group(members, ["league_id"], [F.desc("total"), "ent_id"], counted_members)
+        .groupBy("league_id")
+        .agg(
+            F.count("*").alias("counted"),
+            F.min_by("ent_id", "place").alias("best_manager"),
+            F.sum("total").alias("points"),
+        )
+        .where(F.col("counted") == counted_members)
+    )
+    placed = with_places(leagues, "points", ["league_id"])
+    return placed.select("league_id", "best_manager", "points", "place", "leader")
+
+
 def league_gameweek_winners(tables: Tables) -> DataFrame:
     """The top scorers of each league and gameweek; the margin is 0 on a tie, null unopposed."""
     margin = F.when(F.col("tied") > 0, 0).otherwise(F.col("cushion")).alias("margin")

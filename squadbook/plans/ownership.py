@@ -13,7 +13,8 @@ from squadbook.functions.scoring import (
     sum_where,
 )
 from squadbook.operators.joins import broadcast_if_small
-from squadbook.plans.picks import with_attributes
+from squadbook.operators.ranking import with_places
+from squadbook.plans.picks import season_totals, squads, with_attributes
 from squadbook.scratch import materialize
 from squadbook.sources.folder import Tables
 
@@ -29,6 +30,33 @@ def player_ownership(tables: Tables) -> DataFrame:
     return shares.drop("multipliers", "field")
 
 
+def leaders_ownership(tables: Tables, gameweek: int, top_percent: int = 10) -> DataFrame:
+    """Each player's ownership among the leaders going into ``gameweek`` and among everyone else.
+
+    The leaders are the ``top_percent`` by their total over the earlier gameweeks, with all who tie
+    for the last of those places. A side on which nobody has a squad gets null shares.
+    """
+    past = {
+        name: tables[name].where(F.col("gw") < gameweek) for name in ("picks", "transfer_history")
+    }
+    placed = with_places(season_totals(past), "total", ["ent_id"])
+    leaders = placed.where((F.col("place") - 1) * 100 < F.col("entrants") * top_percent)
+    sides = [
+        F.count("place").alias("leaders"),
+        F.count_if(F.col("place").isNull()).alias("others"),
+    ]
+    current = squads(tables).where(F.col("gw") == gameweek)
+    marked = materialize(current.join(leaders.select("ent_id", "place"), "ent_id", "left"))
+    field = marked.agg(F.struct(*sides)).scalar()
+    return (
+        marked.withColumn("el_id", F.explode("players"))
+        .groupBy("el_id")
+        .agg(*sides)
+        .withColumn("leaders_share", F.try_divide("leaders", field["leaders"]))
+        .withColumn("others_share", F.try_divide("others", field["others"]))
+    )
+
+
 def differential_points(tables: Tables, rare_below_percent: int = 5) -> DataFrame:
     """How closely each manager follows the crowd, and what their rarely owned players earned."""
     popularity = _owner_counts(tables).select(

@@ -69,6 +69,18 @@ def penalties(tables: Tables) -> DataFrame:
     return tables["transfer_history"].withColumnRenamed("id", "ent_id")
 
 
+def stacked_on_penalties(picks: DataFrame, tables: Tables) -> DataFrame:
+    """``picks`` followed by one row per penalty; a row has nulls in the other kind's columns.
+
+    Aggregating the stack takes one shuffle and no sort, unlike joining two aggregates.
+    """
+    # A union keeps the tables' buckets only if the key is renamed on both sides.
+    stack = picks.withColumnRenamed("ent_id", "manager").unionByName(
+        tables["transfer_history"].withColumnRenamed("id", "manager"), allowMissingColumns=True
+    )
+    return stack.withColumnRenamed("manager", "ent_id")
+
+
 def player_info(tables: Tables) -> DataFrame:
     """Every pick whose manager, player and attributes are stored, with their details."""
     detailed = with_managers(with_player_details(tables["picks"], tables), tables)
@@ -78,7 +90,7 @@ def player_info(tables: Tables) -> DataFrame:
 def labelled_picks(tables: Tables) -> DataFrame:
     """The active rows of :func:`player_info` with names in place of ids, plus ``mult_points``."""
     # The managers come first, so that the one shuffle moves bare picks and not their labels.
-    active = with_managers(tables["picks"].where(is_active()), tables)
+    active = with_managers(tables["picks"].where(is_active()).repartition("ent_id"), tables)
     labelled = with_labels(with_player_details(active, tables), tables)
     mult_points = multiplied_points().cast("int").alias("mult_points")
     return labelled.select(*PLAYER_INFO_COLUMNS, mult_points)
@@ -90,22 +102,21 @@ def squads(tables: Tables) -> DataFrame:
     return tables["picks"].groupBy("gw", "ent_id").agg(players)
 
 
-def earnings(tables: Tables) -> DataFrame:
-    """One row per active pick (``gross``) or penalty (``cost``).
+def scores(tables: Tables) -> DataFrame:
+    """A manager's ``score`` and ``cost`` for each gameweek with active picks and a known cost."""
+    return _net_points(tables, "gw", "ent_id")
 
-    Summing this stack takes a single shuffle, where joining two sums would sort both.
-    """
-    gross = multiplied_points().alias("gross")
-    earned = tables["picks"].where(is_active()).select("gw", "ent_id", gross)
-    return earned.unionByName(penalties(tables), allowMissingColumns=True)
 
+def season_totals(tables: Tables) -> DataFrame:
+    """All points less all penalties, as ``total``, for each manager who has both."""
+    return _net_points(tables, "ent_id").select("ent_id", F.col("score").alias("total"))
 
-def scores(tables: Tables) -> DataFrame:
-    """A manager's ``score`` and ``cost`` for each gameweek with active picks and a known cost."""
+
+def _net_points(tables: Tables, *keys: str) -> DataFrame:
     cost = F.sum("cost")
     return (
-        earnings(tables)
-        .groupBy("gw", "ent_id")
-        .agg((F.sum("gross") - cost).alias("score"), cost.alias("cost"))
+        stacked_on_penalties(tables["picks"].where(is_active()), tables)
+        .groupBy(*keys)
+        .agg((F.sum(multiplied_points()) - cost).alias("score"), cost.alias("cost"))
         .where(F.col("score").isNotNull())
     )

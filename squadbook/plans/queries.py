@@ -71,6 +71,11 @@ def all_play_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return leagues.all_play_all(DataFolder(spark, data_dir))
 
 
+def strongest_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leagues ranked by the season totals of their five best members."""
+    return leagues.strongest_leagues(DataFolder(spark, data_dir))
+
+
 def pick_counts_by_league(spark: SparkSession, data_dir: str, gameweek: int = 15) -> DataFrame:
     """The ten most fielded players of every league in one gameweek."""
     return leagues.pick_counts_by_league(DataFolder(spark, data_dir), gameweek)
@@ -96,6 +101,11 @@ def player_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.player_ownership(DataFolder(spark, data_dir))
 
 
+def leaders_ownership(spark: SparkSession, data_dir: str, gameweek: int = 16) -> DataFrame:
+    """Which players the best tenth of managers own in one gameweek, next to everyone else."""
+    return ownership.leaders_ownership(DataFolder(spark, data_dir), gameweek)
+
+
 def differential_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each manager gained from players that few others own."""
     return ownership.differential_points(DataFolder(spark, data_dir))

@@ -4,15 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadbook.functions.scoring import is_active, multiplied_points
+from squadbook.operators.joins import broadcast_if_small
 from squadbook.operators.ranking import top_per_group
 from squadbook.plans.picks import members_only, with_labels, with_player_details
+from squadbook.scratch import materialize
 from squadbook.sources.folder import Tables
 
 DIMENSIONS = ("web_name", "element_type", "team", "against")
 
-# What leaving out a column adds to the level number of a cube row.
-_CUBE_BITS = {"gw": 4, "team": 2, "element_type": 1}
-
 
 def points_means(tables: Tables, top: int = 10) -> DataFrame:
     """The labels of each dimension with the highest mean points per active pick."""
@@ -34,28 +33,39 @@ def pick_counts(tables: Tables, gameweek: int | None = None, top: int = 10) -> D
 def points_cube(tables: Tables) -> DataFrame:
     """Active picks, points and distinct managers for every subset of gameweek, team and position.
 
-    ``cube`` with a distinct count would shuffle eight copies of the picks. Here they are shuffled
-    once, by manager; each task then expands and counts its own managers.
+    A cube with a distinct count would shuffle eight copies of the picks. Instead the cube is built
+    from sums per player and gameweek, and each manager then names the cells they have picks in.
     """
-    active = members_only(tables["picks"].where(is_active()).repartition("ent_id"), tables)
-    levels = F.explode(F.lit(list(range(2 ** len(_CUBE_BITS)))))
-    expanded = with_player_details(active, tables).withColumn("level", levels)
-    masked = expanded.withColumns(
-        {
-            name: F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name))
-            for name, bit in _CUBE_BITS.items()
-        }
-    )
-    cell = ["level", *_CUBE_BITS]
-    return (
-        _count_and_sum(masked, "ent_id", *cell)
-        .groupBy(*cell)
+    active = members_only(tables["picks"].where(is_active()), tables)
+    weekly = with_player_details(_count_and_sum(active, "gw", "el_id"), tables)
+    cells = materialize(
+        weekly.withColumn("source", F.struct("gw", "el_id"))
+        .cube("gw", "team", "element_type")
         .agg(
+            F.grouping_id().cast("int").alias("level"),
             F.sum("pick_count").alias("pick_count"),
-            F.count("*").alias("managers"),
             F.sum("total_points").alias("total_points"),
+            F.collect_list("source").alias("sources"),
         )
-        .withColumn("mean_points", F.col("total_points") / F.col("pick_count"))
+        .withColumn("cell", F.monotonically_increasing_id())
+    )
+    cells_by_pick = (
+        cells.select("cell", F.inline("sources"))
+        .groupBy("gw", "el_id")
+        .agg(F.collect_list("cell").alias("cells"))
+    )
+    managers = (
+        active.repartition("ent_id")
+        .join(broadcast_if_small(cells_by_pick), ["gw", "el_id"])
+        .groupBy("ent_id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("cells"))).alias("cells"))
+        .select(F.explode("cells").alias("cell"))
+        .groupBy("cell")
+        .agg(F.count("*").alias("managers"))
+    )
+    mean = (F.col("total_points") / F.col("pick_count")).alias("mean_points")
+    return cells.join(managers, "cell").select(
+        "level", "gw", "team", "element_type", "pick_count", "managers", "total_points", mean
     )
 
 

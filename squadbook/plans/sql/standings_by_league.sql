@@ -1,10 +1,5 @@
-WITH totals AS (
-    SELECT ent_id, (gross - cost)::BIGINT AS total
-    FROM (SELECT ent_id, sum(mult * points) AS gross FROM picks WHERE mult > 0 GROUP BY ent_id)
-    JOIN (SELECT id AS ent_id, sum(cost) AS cost FROM transfer_history GROUP BY id) USING (ent_id))
 SELECT league_id, ent_id, total, rank() OVER (league ORDER BY total DESC) AS place,
        coalesce(lag(total) OVER (league ORDER BY total DESC, ent_id) - total, 0) AS next,
        max(total) OVER league - total AS leader
-FROM $league_members JOIN totals USING (ent_id)
-WHERE total IS NOT NULL
+FROM $league_members JOIN $season_totals USING (ent_id)
 WINDOW league AS (PARTITION BY league_id)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from squadbook.functions.scoring import is_active, is_benched, is_captain, multiplied_points
 from squadbook.operators.ranking import with_places
-from squadbook.plans.picks import penalties, with_managers, with_player_details
+from squadbook.plans.picks import stacked_on_penalties, with_managers, with_player_details
 from squadbook.sources.folder import Tables
 
 _MEASURES = ("gross", "transfers", "captain", "bench", "value")
@@ -66,8 +66,7 @@ def _ledger(tables: Tables) -> DataFrame:
         F.when(is_benched(), F.col("points")).alias("bench"),
         "value",
     )
-    costs = penalties(tables).withColumnRenamed("cost", "transfers")
-    return picks.unionByName(costs, allowMissingColumns=True)
+    return stacked_on_penalties(picks, tables).withColumnRenamed("cost", "transfers")
 
 
 def _club_totals(ledger: DataFrame, tables: Tables, per: Sequence[str] = ()) -> DataFrame:

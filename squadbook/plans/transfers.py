@@ -42,9 +42,10 @@ def squad_moves(tables: Tables, with_kept: bool = False) -> DataFrame:
     moves = {BOUGHT: F.array_except("players", "before"), SOLD: F.array_except("before", "players")}
     if with_kept:
         moves[KEPT] = F.array_intersect("players", "before")
+    # Unlike unpivot, a generator keeps the rows partitioned by manager for the steps that follow.
+    kinds = [F.struct(F.lit(move).alias("move"), ids.alias("moved")) for move, ids in moves.items()]
     return (
-        pairs.withColumns(moves)
-        .unpivot(["gw", "ent_id"], list(moves), "move", "moved")
+        pairs.select("gw", "ent_id", F.inline(F.array(*kinds)))
         .select("gw", "ent_id", "move", F.explode("moved").alias("el_id"))
         .join(broadcast_if_small(comparable_players(tables)), ["gw", "el_id"], "left_semi")
     )

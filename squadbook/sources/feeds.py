@@ -128,6 +128,21 @@ def squad_picks(squad_rows: DataFrame, keep_empty: bool = False) -> DataFrame:
     return squad_rows.select("*", flatten(distinct_picks()).alias("el_id", "mult"))
 
 
+def raw_picks(documents: DataFrame) -> DataFrame:
+    """Every item of every usable squad document as it landed, numbered from 1 as ``pick_no``."""
+    once = squads(documents).drop("fetched_at").distinct()
+    return once.select("*", F.posexplode("picks").alias("position", "pick")).select(
+        "fetch_id",
+        (F.col("position") + 1).alias("pick_no"),
+        "gw",
+        "ent_id",
+        "pick.element",
+        "pick.multiplier",
+        "active_chip",
+        F.col("cost").alias("event_transfers_cost"),
+    )
+
+
 def league_listings(documents: DataFrame) -> DataFrame:
     """Every mention of a manager on a league page, with its ``position`` on the page."""
     return _list_items(documents, "doc.new_entries.results", "entry").select(

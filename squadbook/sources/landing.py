@@ -1,41 +1,57 @@
-"""A landing area of squad responses: JSON Lines files in one ``gw=N`` folder per gameweek.
+"""Feeds that land as JSON text, with one folder per feed."""
 
-Each line wraps one response, so files hold many documents and stay splittable, and a broken body
-cannot damage the lines around it.
-"""
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadbook.sources import feeds
 from squadbook.sources.schemas import FEEDS
 
 # Spark's default stops at milliseconds, which could change which response is the newest.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_landing_area(responses: DataFrame, path: str) -> None:
-    """Add rows of the squad feed to the landing area, failed responses included."""
-    responses.write.mode("append").partitionBy("gw").json(path, timestampFormat=_TIMESTAMP_FORMAT)
+@dataclass(frozen=True)
+class LandingArea:
+    """JSON Lines files under ``<feed>/``, in ``gw=N`` folders if the feed has gameweeks.
 
+    Each line wraps one response, so files hold many documents and stay splittable, and a broken
+    body cannot damage the lines around it.
+    """
 
-def read_landing_area(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landing area as the squad feed, with ``gw`` taken from the folder names."""
-    schema = FEEDS["entry_feed"]
-    responses = spark.read.json(path, schema=schema.ddl, timestampFormat=_TIMESTAMP_FORMAT)
-    return responses.select(*schema.columns)
+    spark: SparkSession
+    path: str
 
+    def __getitem__(self, feed: str) -> DataFrame:
+        reader = self.spark.read.schema(FEEDS[feed].ddl)
+        responses = reader.json(f"{self.path}/{feed}", timestampFormat=_TIMESTAMP_FORMAT)
+        return responses.select(*FEEDS[feed].columns)
 
-def landed_picks(responses: DataFrame) -> DataFrame:
-    """Every item of every usable squad document as it landed, numbered from 1 as ``pick_no``."""
-    documents = feeds.squads(feeds.parse(responses, "entry_feed")).drop("fetched_at").distinct()
-    return documents.select("*", F.posexplode("picks").alias("position", "pick")).select(
-        "fetch_id",
-        (F.col("position") + 1).alias("pick_no"),
-        "gw",
-        "ent_id",
-        "pick.element",
-        "pick.multiplier",
-        "active_chip",
-        F.col("cost").alias("event_transfers_cost"),
-    )
+    def land(self, feed: str, responses: DataFrame) -> None:
+        """Add ``responses`` to a feed as new files, failed ones included."""
+        writer = responses.write.partitionBy(["gw"] if "gw" in responses.columns else [])
+        writer.json(f"{self.path}/{feed}", mode="append", timestampFormat=_TIMESTAMP_FORMAT)
+
+
+@dataclass(frozen=True)
+class SavedResponses:
+    """One file per response, just as it was downloaded, which suits a league of modest size.
+
+    The folders say what was requested, as in ``entry_feed/gw=3/ent_id=42/any-name.json``, and a
+    file's modification time stands for the time of its request.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def __getitem__(self, feed: str) -> DataFrame:
+        from_file = {
+            "fetch_id": F.xxhash64("_metadata.file_path"),
+            "fetched_at": F.col("_metadata.file_modification_time"),
+            "body": F.col("value"),
+        }
+        columns = FEEDS[feed].columns
+        request = [f"{name} {kind}" for name, kind in columns.items() if name not in from_file]
+        reader = self.spark.read.schema(", ".join(["value string", *request]))
+        files = reader.text(f"{self.path}/{feed}", wholetext=True)
+        return files.withColumns(from_file).select(*columns)

@@ -2,16 +2,19 @@
 
 Weekly tables are partitioned by ``gw``. Spark stages a replaced partition and swaps it in only
 when the whole write has succeeded, so a lost executor or a failed job leaves the old rows in
-place. There are no locks: give each table one writer at a time.
+place. Nothing locks a table between applications, so give each one writer at a time.
 """
 
 import hashlib
 from collections.abc import Collection, Iterable
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadbook import folders
+from squadbook.concurrency import run_together
 from squadbook.scratch import new_folder
 from squadbook.sources.folder import DataFolder, Tables
 from squadbook.sources.schemas import FEEDS, IMPORTED_TABLES, LEAGUE_TABLES, TABLES
@@ -50,6 +53,7 @@ class Store:
         self.buckets = buckets
         self.base = base
         self.borrowed = frozenset(borrowed)
+        self._creating, self._appending = Lock(), {name: Lock() for name in TABLES}
 
     @classmethod
     def working_copy(cls, folder: DataFolder, *copied: str) -> "Store":
@@ -62,10 +66,12 @@ class Store:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.borrowed:
             if self.base is None:
-                raise LookupError(f"{name} is not kept in the store, and no folder was given for it")
+                raise LookupError(f"{name} is not in the store, and no folder was given for it")
             return self.base[name]
         self.create_tables([name])
-        return self.spark.table(self.qualified(name)).select(*TABLES[name].columns)
+        rows = self.spark.table(self.qualified(name)).select(*TABLES[name].columns)
+        # Spark learns the size of a partitioned table only when a partition filter applies.
+        return rows.where(F.col("gw").isNotNull()) if TABLES[name].by_gameweek else rows
 
     def qualified(self, name: str) -> str:
         """The table's full name in the Spark catalog."""
@@ -76,18 +82,23 @@ class Store:
         for name in names:
             if name in self.borrowed:
                 raise PermissionError(f"{name} is borrowed and cannot be written")
-            if not self.spark.catalog.tableExists(self.qualified(name)):
-                self._create(name)
+            with self._creating:
+                if not self.spark.catalog.tableExists(self.qualified(name)):
+                    self._create(name)
 
     def import_tables(self, source: Tables, names: Iterable[str] = IMPORTED_TABLES) -> None:
         """Copy tables in as they are, replacing the gameweeks or lookup tables they cover."""
-        for name in names:
-            self._insert(name, source[name], overwrite=True)
+        run_together(self.spark, *(partial(self.overwrite, name, source[name]) for name in names))
+
+    def overwrite(self, name: str, rows: DataFrame) -> None:
+        """Replace a lookup table, or the gameweeks that ``rows`` cover, without checking keys."""
+        self._insert(name, rows, overwrite=True)
 
     def append_new(self, name: str, rows: DataFrame) -> None:
         """Append those of ``rows``, one per key, whose key is not stored yet."""
-        unseen = rows.join(self[name], list(TABLES[name].key), "left_anti")
-        self._insert(name, unseen, overwrite=False)
+        with self._appending[name]:
+            unseen = rows.join(self[name], list(TABLES[name].key), "left_anti")
+            self._insert(name, unseen, overwrite=False)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
@@ -95,7 +106,7 @@ class Store:
             emptied = self._partitions(name) - self._check_keys(name, rows)
             self._overwrite_gameweeks(name, rows, emptied)
         else:
-            self._insert(name, rows, overwrite=True)
+            self.overwrite(name, rows)
 
     def truncate(self, name: str) -> None:
         """Empty a table and keep its columns."""
@@ -109,12 +120,13 @@ class Store:
         wanted = set(gameweeks)
         if not wanted:
             return
-        filled = {name: self._check_keys(name, rows) for name, rows in tables.items()}
-        for name, found in filled.items():
-            if found - wanted:
-                raise InvalidRowsError(f"{name}: rows of other gameweeks {sorted(found - wanted)}")
-        for name, rows in tables.items():
-            self._overwrite_gameweeks(name, rows, emptied=wanted - filled[name])
+        checks = [partial(self._check_keys, name, rows) for name, rows in tables.items()]
+        writes = []
+        for name, filled in zip(tables, run_together(self.spark, *checks), strict=True):
+            if filled - wanted:
+                raise InvalidRowsError(f"{name}: rows of other gameweeks {sorted(filled - wanted)}")
+            writes.append(partial(self._overwrite_gameweeks, name, tables[name], wanted - filled))
+        run_together(self.spark, *writes)
 
     def merge(self, name: str, rows: DataFrame, replacing: DataFrame) -> list[int]:
         """Put ``rows`` in the place of the stored rows that match a row of ``replacing``.
@@ -122,12 +134,14 @@ class Store:
         ``replacing`` has ``gw`` and further key columns, and must cover all of ``rows``. Only its
         gameweeks are rewritten, and they are returned. Repeating a merge changes nothing.
         """
-        touched = gameweeks_in(replacing)
+        touched, filled = run_together(
+            self.spark, lambda: gameweeks_in(replacing), lambda: self._check_keys(name, rows)
+        )
         if not touched:
             return touched
         stored = self[name].where(F.col("gw").isin(touched))
         kept = stored.join(replacing, replacing.columns, "left_anti")
-        emptied = set(touched) - self._check_keys(name, rows)
+        emptied = set(touched) - filled
         if emptied:
             emptied -= set(gameweeks_in(kept.where(F.col("gw").isin(emptied))))
         self._overwrite_gameweeks(name, kept.unionByName(rows.select(*kept.columns)), emptied)
@@ -174,7 +188,7 @@ class Store:
         return {week.gw for week in weeks}
 
     def _overwrite_gameweeks(self, name: str, rows: DataFrame, emptied: set[int]) -> None:
-        self._insert(name, rows, overwrite=True)
+        self.overwrite(name, rows)
         # A dynamic overwrite skips partitions that get no rows, so those are cleared by name.
         columns = {column: kind for column, kind in TABLES[name].columns.items() if column != "gw"}
         for gameweek in sorted(emptied):

@@ -15,7 +15,11 @@ StreamingJob = Callable[[Store, Tables, str | None], list[StreamingQuery]]
 
 
 def start(
-    store: Store, name: str, updates: DataFrame, apply: Callable[[DataFrame], None], every: str | None
+    store: Store,
+    name: str,
+    updates: DataFrame,
+    apply: Callable[[DataFrame], None],
+    every: str | None,
 ) -> StreamingQuery:
     """Hand each micro-batch of ``updates`` to ``apply``, which must be safe to repeat.
 

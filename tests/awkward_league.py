@@ -33,10 +33,10 @@ def awkward_league(seed: int) -> dict[str, list[tuple]]:
         ],
         "picks": [pick for manager in dice.most(MANAGERS) for pick in dice.season(manager)],
         "transfer_history": [
-            (gw, manager, dice.cost()) for manager in dice.most(MANAGERS) for gw in dice.most(PLAYED)
+            (gw, m, dice.cost()) for m in dice.most(MANAGERS) for gw in dice.most(PLAYED)
         ],
         "entry_feed": dice.feed(300, dice.squad_document, LANDED, MANAGERS + [5] * 16),
-        "league_feed": dice.feed(40, dice.league_document, range(1, 14)),
+        "league_feed": dice.feed(60, dice.league_document, range(1, 25)),
         "bootstrap_feed": dice.feed(9, dice.game_document, LANDED),
         "fixtures_feed": dice.feed(4, dice.fixtures_document),
     }
@@ -106,9 +106,10 @@ class _Dice(Random):
     def league_document(self):
         def member():
             names = ("entry_name", "player_first_name", "player_last_name")
-            return {"entry": self.randint(20, 70)} | {key: self.choice(TEXTS[2:4]) for key in names}
+            return {"entry": self.choice(circle)} | {key: self.choice(TEXTS[2:4]) for key in names}
 
-        return self.record(new_entries=self.record(results=self.records(6, member)))
+        circle = self.choice([MANAGERS, range(25, 60), range(100, 9999)])
+        return self.record(new_entries=self.record(results=self.records(12, member)))
 
     def game_document(self):
         def player():

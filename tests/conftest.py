@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Asia/Kolkata",
             # Keep small inputs spread over several tasks, as large ones would be.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+            # Fail any query in which a join has no condition.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.ui.retainedExecutions": "10",
         }
     )

@@ -58,7 +58,9 @@ def _snapshot(gameweek: int) -> str:
     return json.dumps(
         {
             "teams": [{"id": key, "name": name} for key, name in TEAMS.items()],
-            "element_types": [{"id": key, "singular_name": name} for key, name in POSITIONS.items()],
+            "element_types": [
+                {"id": key, "singular_name": name} for key, name in POSITIONS.items()
+            ],
             "elements": [
                 dict(zip(fields, (key, name, team, position, *weeks[gameweek - 1])))
                 for key, (name, team, position, *weeks) in PLAYERS.items()

@@ -4,8 +4,10 @@ import inspect
 import json
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -64,6 +66,14 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=_order)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """Run a small query and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each feed and table of a data folder."""
     connection = duckdb.connect()

@@ -1,10 +1,13 @@
 """Decoding feed bodies. Every broken body here is made up for the test."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from squadbook import LandingArea, SavedResponses
 from squadbook.functions.text import finite_number
-from squadbook.sources import feeds, landing
+from squadbook.sources import feeds
 from tests.support import at, frame, rows_of, squad_body
 
 REASONS = {
@@ -48,10 +51,11 @@ def test_layout_and_unknown_fields_do_not_matter(spark):
     bodies = [
         '{"picks":[{"element":7,"multiplier":2}]}',
         '\n {"error": {"picks": 1}, "p\\u0069cks" : [ {"multiplier":2,\r\n"element":7} ] }\t',
-        '{"closed":false,"items":[],"picks":[{"element":7,"multiplier":2,"x":"' + "y" * 9999 + '"}]}',
+        '{"closed":false,"items":[],"picks":[{"element":7,"multiplier":2}]}',
+        '{"picks":[{"element":7,"note":"' + "long" * 50_000 + '","multiplier":2}]}',
     ]
     picks = feeds.squad_picks(feeds.squads(squad_documents(spark, bodies)))
-    assert rows_of(picks.select("el_id", "mult")) == [(7, 2)] * 3
+    assert rows_of(picks.select("el_id", "mult")) == [(7, 2)] * len(bodies)
 
 
 def test_only_a_whole_array_is_a_fixture_list(spark):
@@ -89,6 +93,20 @@ def test_landing_area_returns_every_response_exactly(spark, tmp_path):
     bodies = [body for group in REASONS.values() for body in group]
     rows = [(n, n % 2, 2**40, at(n / 7), body) for n, body in enumerate(bodies)]
     responses = frame(spark, "entry_feed", rows)
-    landing.write_landing_area(responses, str(tmp_path))
-    assert {folder.name for folder in tmp_path.glob("gw=*")} == {"gw=0", "gw=1"}
-    assert rows_of(landing.read_landing_area(spark, str(tmp_path))) == rows_of(responses)
+    area = LandingArea(spark, str(tmp_path))
+    area.land("entry_feed", responses)
+    assert {folder.name for folder in tmp_path.glob("entry_feed/gw=*")} == {"gw=0", "gw=1"}
+    assert rows_of(area["entry_feed"]) == rows_of(responses)
+    area.land("fixtures_feed", responses.drop("gw", "ent_id"))
+    assert rows_of(area["fixtures_feed"]) == rows_of(responses.drop("gw", "ent_id"))
+
+
+def test_saved_files_are_placed_by_their_folders_and_ordered_by_their_times(spark, tmp_path):
+    folder = tmp_path / "entry_feed" / "gw=3" / f"ent_id={2**40}"
+    folder.mkdir(parents=True)
+    for name, player, seconds in (("a.json", 8, 2000), ("b.json", 7, 1000)):
+        (folder / name).write_text(squad_body([(player, 1)]).replace(" ", "\n"))
+        os.utime(folder / name, (seconds, seconds))
+    documents = feeds.parse(SavedResponses(spark, str(tmp_path))["entry_feed"], "entry_feed")
+    picks = feeds.squad_picks(feeds.newest_squads(documents))
+    assert rows_of(picks.select("gw", "ent_id", "el_id")) == [(3, 2**40, 8)]

@@ -114,8 +114,8 @@ def test_backfill_resumes_in_a_fresh_catalog_and_skips_finished_weeks(spark, sto
 def correct_points(store, loaded):
     """Give player 12 ten more points in gameweek 2."""
     bonus = F.when((F.col("gw") == 2) & (F.col("id") == 12), 10).otherwise(0)
-    corrected = loaded["player_attributes"].withColumn("event_points", F.col("event_points") + bonus)
-    store.replace("player_attributes", corrected)
+    corrected = {"event_points": F.col("event_points") + bonus}
+    store.replace("player_attributes", loaded["player_attributes"].withColumns(corrected))
 
 
 def test_weekly_load_without_refresh_uses_the_stored_points(store, feeds, loaded):

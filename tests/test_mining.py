@@ -5,7 +5,6 @@ from itertools import combinations, product
 
 import pytest
 
-from squadbook import DataFolder, Store
 from squadbook.mining import queries, sketches
 from tests.brute_force import jaccard, plain_pagerank
 from tests.support import assert_same_rows, rows_of, sql_rows
@@ -18,7 +17,7 @@ def data_dir(request):
 
 def test_owner_estimates_are_close(spark, data_dir):
     owners, exact = defaultdict(set), {}
-    for gw, manager, player in sql_rows("SELECT gw, ent_id, el_id FROM picks ORDER BY gw", data_dir):
+    for gw, manager, player in sorted(sql_rows("SELECT gw, ent_id, el_id FROM picks", data_dir)):
         owners[player].add(manager)
         exact[gw, player] = len(owners[player])
     estimates = queries.approx_distinct_owners(spark, data_dir).collect()

@@ -37,9 +37,21 @@ def test_ratings_equal_those_of_plain_alternation(spark, request, league):
 
 def test_player_forecast_beats_the_mean(spark, sample_dir):
     held_out = queries.forecast_player_points(spark, sample_dir).toPandas()
-    [(mean,)] = sql_rows("SELECT avg(event_points) FROM player_attributes WHERE gw <= 13", sample_dir)
+    training = sql_rows("SELECT event_points FROM player_attributes WHERE gw <= 13", sample_dir)
     error = np.linalg.norm(held_out.actual - held_out.predicted)
-    assert error <= 0.92 * np.linalg.norm(held_out.actual - mean)
+    assert error <= 0.92 * np.linalg.norm(held_out.actual - np.mean(training))
+
+
+def test_an_unplayed_gameweek_gets_the_forecasts_it_would_get_when_held_out(spark, small_dir):
+    tables = DataFolder(spark, small_dir)
+    so_far = {name: tables[name] for name in ("players", "fixtures")}
+    so_far |= {name: tables[name].where("gw < 14") for name in ("picks", "player_attributes")}
+    upcoming = dict(forecasts.upcoming_player_points(so_far, 14).drop("gw").collect())
+    playing = "SELECT id FROM players JOIN fixtures ON event = 14 AND team IN (team_h, team_a)"
+    assert set(upcoming) == {player for (player,) in sql_rows(playing, small_dir)}
+    held_out = forecasts.forecast_player_points(tables, 13).where("gw = 14").collect()
+    compared = {row.id: row.predicted for row in held_out if row.id in upcoming}
+    assert compared and compared == pytest.approx({key: upcoming[key] for key in compared})
 
 
 def test_squad_forecast_follows_the_scores(spark, sample_dir):
@@ -62,7 +74,8 @@ def test_squad_forecast_follows_the_scores(spark, sample_dir):
 def test_forecasts_cover_every_target_and_ignore_its_outcome(spark, awkward_dir, forecast, targets):
     tables = DataFolder(spark, awkward_dir)
     plain = forecast(tables, 13).collect()
-    assert_same_rows([row[:3] for row in plain], sql_rows(f"FROM ({targets}) WHERE gw > 13", awkward_dir))
+    expected = sql_rows(f"FROM ({targets}) WHERE gw > 13", awkward_dir)
+    assert_same_rows([row[:3] for row in plain], expected)
     assert np.isfinite([row.predicted for row in plain]).all()
     other = forecast(with_another_future(tables, since=15), 13).where("gw <= 15").drop("actual")
     assert_same_rows(other.collect(), [(*row[:2], row.predicted) for row in plain if row.gw <= 15])
@@ -115,7 +128,7 @@ def test_recommendations_are_full_lists_of_new_players(spark, request, league, l
         chosen = {row.el_id for row in rows}
         assert chosen <= candidates and len(chosen) == min(10, len(candidates))
         assert [row.place for row in rows] == list(range(1, len(chosen) + 1))
-        assert [row.affinity for row in rows] == sorted((row.affinity for row in rows), reverse=True)
+        assert rows == sorted(rows, key=lambda row: -row.affinity)
         hits += len(chosen & later[manager])
         hits_by_chance += len(candidates & later[manager]) * len(chosen) / max(len(candidates), 1)
     assert not lists
@@ -125,8 +138,8 @@ def test_recommendations_are_full_lists_of_new_players(spark, request, league, l
 def test_recommendations_follow_the_managers_own_picks(spark):
     squads = [[1, 2]] * 20 + [[3, 4]] * 30 + [[1], [3]]
     picks = [(1, manager, player, 1, 0) for manager, squad in enumerate(squads) for player in squad]
-    best = recommend_players({"picks": frame(spark, "picks", picks)}, 1, top=1).where("ent_id >= 50")
-    assert rows_of(best.select("ent_id", "el_id")) == [(50, 2), (51, 4)]
+    best = recommend_players({"picks": frame(spark, "picks", picks)}, 1, top=1)
+    assert rows_of(best.where("ent_id >= 50").select("ent_id", "el_id")) == [(50, 2), (51, 4)]
 
 
 @pytest.mark.parametrize("league", ["sample_dir", "awkward_dir"])
@@ -149,4 +162,4 @@ def test_managers_who_are_all_alike_share_one_style(spark, managers):
         "picks": frame(spark, "picks", [(1, manager, 1, None, 2) for manager in range(managers)]),
         "transfer_history": frame(spark, "transfer_history", []),
     }
-    assert rows_of(styles.cluster_manager_styles(tables).groupBy("style").count()) == [(0, managers)]
+    assert rows_of(styles.cluster_manager_styles(tables).select("style")) == [(0,)] * managers

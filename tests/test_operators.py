@@ -72,9 +72,9 @@ def test_components_follow_a_long_chain_and_a_hub(spark):
 @pytest.mark.parametrize("iterations", [1, 12])
 def test_pagerank_with_sources_sinks_and_cycles(spark, iterations):
     edges = {(0, 1): 3.0, (0, 2): 0.5, (1, 2): 1.0, (2, 1): 2.0, (2, -7): 1.0, (2**40, 9): 0.25}
-    rows = frame(spark, "source bigint, target bigint, weight double", [(*e, edges[e]) for e in edges])
-    ranks = pagerank(rows, iterations).collect()
-    assert_same_rows(ranks, plain_pagerank(edges, iterations).items())
+    rows = [(*edge, weight) for edge, weight in edges.items()]
+    ranks = pagerank(frame(spark, "source bigint, target bigint, weight double", rows), iterations)
+    assert_same_rows(ranks.collect(), plain_pagerank(edges, iterations).items())
 
 
 def test_pairs_and_frequent_sets(spark):
@@ -83,9 +83,11 @@ def test_pairs_and_frequent_sets(spark):
     rows = drawn + [[1, 3, 5, 7, 9, 2**40]] * 80
     subsets = Counter(s for row in rows for n in range(2, 8) for s in combinations(row, n))
     baskets = weighted_baskets(frame(spark, "items array<bigint>", zip(rows)), "items")
-    assert rows_of(pair_counts(baskets)) == sorted((*s, n) for s, n in subsets.items() if len(s) == 2)
+    pairs = sorted((*subset, n) for subset, n in subsets.items() if len(subset) == 2)
+    assert rows_of(pair_counts(baskets)) == pairs
     frequent = sorted((list(subset), n) for subset, n in subsets.items() if n >= 4)
     assert rows_of(frequent_sets(baskets, min_baskets=4)) == frequent
+    assert rows_of(frequent_sets(baskets, min_baskets=4, finish_below=0)) == frequent
 
 
 def test_lookalikes_among_copies_and_a_crowd_of_near_misses(spark, monkeypatch):

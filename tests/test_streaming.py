@@ -61,7 +61,8 @@ def test_newer_squad_replaces_the_whole_older_one(spark, store, deliver):
     def stored():
         return rows_of(store["live_picks"].select("el_id", "points", "fetch_id"))
 
-    deliver(loads.live_picks, entry_feed=[squad(2, [(1, 1), (2, 1)]), squad(3, [(1, 1)], manager=9)])
+    stranger = squad(3, [(1, 1)], manager=9)
+    deliver(loads.live_picks, entry_feed=[squad(2, [(1, 1), (2, 1)]), stranger])
     assert stored() == [(1, 10, 2), (2, 20, 2)]
     deliver(loads.live_picks, entry_feed=[squad(5, [(3, 2)]), (6, 1, 1, at(6), "<html>")])
     assert stored() == [(3, 30, 5)]
@@ -86,7 +87,8 @@ def test_new_points_rescore_squads_even_across_a_crash(store, deliver, crash_aft
 
 
 def test_superseded_squad_is_taken_back_once_despite_a_crash(store, deliver, crash_after):
-    deliver(scoreboard.live_ownership, entry_feed=[squad(1, [(1, 2), (2, 1)]), squad(2, [(2, 2)], 2)])
+    rival = squad(2, [(2, 2)], manager=2)
+    deliver(scoreboard.live_ownership, entry_feed=[squad(1, [(1, 2), (2, 1)]), rival])
     crash_after("merge")
     with pytest.raises(Exception, match="crashed"):
         deliver(scoreboard.live_ownership, entry_feed=[squad(3, [(2, 0), (3, 3)])] * 2)
@@ -110,9 +112,10 @@ def test_late_and_repeated_rows_count_once_in_their_own_hour(store, deliver):
 
 
 def test_manager_is_added_once_despite_a_crash_between_the_writes(store, deliver, crash_after):
+    page = (1, 7, at(5), league_body([(1, "Reds", "A", "L")]))
     crash_after("append_new")
     with pytest.raises(Exception, match="crashed"):
-        deliver(loads.new_managers, league_feed=[(1, 7, at(5), league_body([(1, "Reds", "A", "L")]))])
+        deliver(loads.new_managers, league_feed=[page])
     deliver(loads.new_managers, league_feed=[(2, 7, at(0), league_body([(1, "Blues", "A", "L")]))])
     assert rows_of(store["managers"]) == [(1, "Reds", "A L")]
     assert rows_of(store["new_managers"]) == [(1, "Reds", "A L", 1)]
