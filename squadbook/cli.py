@@ -8,6 +8,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadbook import folders
 from squadbook.audits import landed, stored
 from squadbook.jobs import dimensions, gameweeks, publishing, quarantine, rescoring
 from squadbook.mining import networks, sketches, templates
@@ -29,7 +30,7 @@ from squadbook.session import build_session
 from squadbook.sources.folder import DataFolder, StreamFolder
 from squadbook.sources.landing import LandingArea, SavedResponses
 from squadbook.sources.schemas import SCHEMAS
-from squadbook.sources.store import Store
+from squadbook.sources.store import Store, StoreError
 from squadbook.streaming import loads, monitors, scoreboard
 from squadbook.streaming.runner import await_all
 
@@ -48,10 +49,20 @@ def import_tables(store: Store, folder: str) -> None:
 def show(store: Store, table: str) -> DataFrame:
     """The rows of any table or feed."""
     if table not in SCHEMAS:
-        raise SystemExit(f"No table {table}; choose from {', '.join(SCHEMAS)}")
+        raise StoreError(f"there is no table {table}; choose from {', '.join(SCHEMAS)}")
     return store[table]
 
 
+def gameweek_standings(store: Store, gameweek: int) -> DataFrame:
+    """The league table of one gameweek, from the top."""
+    return standings.in_table_order(standings.gameweek_standings(store, gameweek))
+
+
+def season_standings(store: Store, current_gameweek: int) -> DataFrame:
+    """The league table of the season, from the top, with squad values of the current gameweek."""
+    return standings.in_table_order(standings.season_standings(store, current_gameweek))
+
+
 JOBS = (
     set_up,
     import_tables,
@@ -81,8 +92,8 @@ JOBS = (
 REPORTS = (
     show,
     picks.player_info,
-    standings.gameweek_standings,
-    standings.season_standings,
+    gameweek_standings,
+    season_standings,
     standings.standings_by_entry,
     captains.captain_summary,
     captains.captain_regret,
@@ -166,11 +177,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command in STREAMS and options.feed_format != "parquet":
         parser.error("streaming jobs read Parquet feeds only")
     spark = SparkSession.getActiveSession() or build_session()
-    with scratch_scope(spark):
-        _run(spark, options)
+    try:
+        with scratch_scope(spark):
+            _run(spark, options)
+    except StoreError as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.command in REPORTS and not folders.contents(spark, options.location):
+        raise StoreError(f"there is no store at {options.location}")
     feeds = _FEED_FORMATS[options.feed_format](spark, options.feeds) if options.feeds else None
     store = Store(spark, options.location, options.database, options.buckets, base=feeds)
     values = vars(options) | {

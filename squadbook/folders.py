@@ -3,10 +3,18 @@
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, folder: str) -> bool:
-    """Tell whether ``folder`` exists."""
+def absolute(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its scheme and full path."""
     file_system, path = locate(spark, folder)
-    return file_system.exists(path)
+    return file_system.makeQualified(path).toString()
+
+
+def contents(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if it does not exist."""
+    file_system, path = locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
 def make(spark: SparkSession, folder: str) -> None:

@@ -14,19 +14,27 @@ from squadbook.functions.scoring import or_zero
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights by column name. The default model, fitted on no rows, has none."""
+    """Weights by column name, and the range of the labels that they were fitted on.
+
+    The default is the model of no rows at all.
+    """
 
     weights: dict[str, float] = field(default_factory=dict)
     intercept: float = 0.0
+    lowest: float = 0.0
+    highest: float = 0.0
 
     def prediction(self) -> Column:
-        """The weighted sum of a row's features."""
-        terms = (F.col(name) * weight for name, weight in self.weights.items())
-        return sum(terms, start=F.lit(self.intercept))
+        """The prediction of a regression, which a freak feature cannot push out of the range."""
+        return F.greatest(F.lit(self.lowest), F.least(F.lit(self.highest), self._weighted_sum()))
 
     def probability(self) -> Column:
         """The prediction of a logistic model."""
-        return 1 / (1 + F.exp(-self.prediction()))
+        return 1 / (1 + F.exp(-self._weighted_sum()))
+
+    def _weighted_sum(self) -> Column:
+        terms = (F.col(name) * weight for name, weight in self.weights.items())
+        return sum(terms, start=F.lit(self.intercept))
 
 
 def as_numbers(features: Mapping[str, Column]) -> dict[str, Column]:
@@ -51,9 +59,11 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, weight: s
 def _fit(
     estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str]
 ) -> LinearModel:
-    if rows.isEmpty():
+    label = F.col(estimator.getLabelCol()).cast("double")
+    lowest, highest = rows.agg(F.min(label), F.max(label)).first()
+    if lowest is None:
         return LinearModel()
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     fitted = estimator.fit(vectors)
     weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
-    return LinearModel(weights, fitted.intercept)
+    return LinearModel(weights, fitted.intercept, lowest, highest)

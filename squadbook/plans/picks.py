@@ -5,7 +5,7 @@ Players and their attributes do not grow, so they are brought to the picks. A sq
 season is limited by the rules of the game, which makes it safe to gather one in a row or window.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadbook.functions.scoring import is_active, multiplied_points
@@ -96,10 +96,10 @@ def labelled_picks(tables: Tables) -> DataFrame:
     return labelled.select(*PLAYER_INFO_COLUMNS, mult_points)
 
 
-def squads(tables: Tables) -> DataFrame:
-    """One row per gameweek and manager, with the ids of all their ``players`` in order."""
+def squads(tables: Tables, *measures: Column) -> DataFrame:
+    """One row per gameweek and manager: their ``players`` in id order, and any ``measures``."""
     players = F.sort_array(F.collect_list("el_id")).alias("players")
-    return tables["picks"].groupBy("gw", "ent_id").agg(players)
+    return tables["picks"].groupBy("gw", "ent_id").agg(players, *measures)
 
 
 def scores(tables: Tables) -> DataFrame:

@@ -36,16 +36,14 @@ def comparable_players(tables: Tables) -> DataFrame:
 
 def squad_moves(tables: Tables, with_kept: bool = False) -> DataFrame:
     """One row per manager, gameweek and player, whose ``move`` is bought, sold or perhaps kept."""
-    season = Window.partitionBy("ent_id").orderBy("gw")
-    follows = F.lag("gw").over(season) == F.col("gw") - 1
-    pairs = squads(tables).withColumn("before", F.when(follows, F.lag("players").over(season)))
     moves = {BOUGHT: F.array_except("players", "before"), SOLD: F.array_except("before", "players")}
     if with_kept:
         moves[KEPT] = F.array_intersect("players", "before")
     # Unlike unpivot, a generator keeps the rows partitioned by manager for the steps that follow.
     kinds = [F.struct(F.lit(move).alias("move"), ids.alias("moved")) for move, ids in moves.items()]
     return (
-        pairs.select("gw", "ent_id", F.inline(F.array(*kinds)))
+        _with_week_before(squads(tables))
+        .select("gw", "ent_id", F.inline(F.array(*kinds)))
         .select("gw", "ent_id", "move", F.explode("moved").alias("el_id"))
         .join(broadcast_if_small(comparable_players(tables)), ["gw", "el_id"], "left_semi")
     )
@@ -120,12 +118,18 @@ def transfer_payoff(tables: Tables, horizon: int = 3) -> DataFrame:
 
 def dormant_managers(tables: Tables, min_idle_gameweeks: int = 5) -> DataFrame:
     """Managers who have fielded a squad for several gameweeks without making a transfer."""
-    weeks = tables["picks"].groupBy("ent_id", "gw").agg(or_zero(gross_points()).alias("gross"))
-    last_moves = squad_moves(tables).groupBy("ent_id").agg(F.max("gw").alias("last_move"))
+    weeks = _with_week_before(squads(tables, or_zero(gross_points()).alias("gross")))
+    changed = F.concat(F.array_except("players", "before"), F.array_except("before", "players"))
+    counted = comparable_players(tables).select("gw", "el_id", F.lit(True).alias("is_transfer"))
+    season = Window.partitionBy("ent_id")
+    last_transfer = F.max(F.when(F.col("is_transfer"), F.col("gw"))).over(season)
     return (
-        weeks.withColumn("first_gw", F.min("gw").over(Window.partitionBy("ent_id")))
-        .join(last_moves, "ent_id", "left")
-        .withColumn("last_active_gw", F.coalesce("last_move", "first_gw"))
+        weeks.select("gw", "ent_id", "gross", F.explode_outer(changed).alias("el_id"))
+        .join(broadcast_if_small(counted), ["gw", "el_id"], "left")
+        .groupBy("ent_id", "gw", "gross")
+        .agg(F.bool_or("is_transfer").alias("is_transfer"))
+        .withColumn("first_gw", F.min("gw").over(season))
+        .withColumn("last_active_gw", F.coalesce(last_transfer, "first_gw"))
         .where(F.col("gw") > F.col("last_active_gw"))
         .groupBy("ent_id", "first_gw", "last_active_gw")
         .agg(F.count("*").alias("idle_gameweeks"), F.sum("gross").alias("idle_points"))
@@ -159,6 +163,13 @@ def suggest_transfers(tables: Tables, gameweek: int) -> DataFrame:
     return top_per_group(swaps, ["ent_id"], [F.desc("gain"), "sell_id"], 1).drop("place")
 
 
+def _with_week_before(weeks: DataFrame) -> DataFrame:
+    """Add the manager's players of the week ``before``, null if they had no squad in it."""
+    season = Window.partitionBy("ent_id").orderBy("gw")
+    follows = F.lag("gw").over(season) == F.col("gw") - 1
+    return weeks.withColumn("before", F.when(follows, F.lag("players").over(season)))
+
+
 def _ranked_upgrades(tables: Tables, gameweek: int) -> DataFrame:
     """Per player, the better and no dearer players of the position, best first."""
     priced = tables["player_attributes"].where(F.col("gw") == gameweek)

@@ -20,7 +20,11 @@ from squadbook.sources.folder import DataFolder, Tables
 from squadbook.sources.schemas import FEEDS, IMPORTED_TABLES, LEAGUE_TABLES, TABLES
 
 
-class InvalidRowsError(ValueError):
+class StoreError(Exception):
+    """The store was asked for something that it cannot do."""
+
+
+class InvalidRowsError(StoreError):
     """Rows repeat a key or lie outside the gameweeks being replaced. Nothing was written."""
 
 
@@ -33,8 +37,8 @@ class Store:
     """Named tables at ``location``, which SQL users find in the database ``store.database``.
 
     ``buckets`` clusters managers, picks and penalties by manager id, so that reports join and
-    group them without a shuffle; it is fixed for the life of the store. The names in ``borrowed``,
-    by default the feeds, are read from ``base`` and cannot be written.
+    group them without a shuffle; the store remembers it from its first use. The names in
+    ``borrowed``, by default the feeds, are read from ``base`` and cannot be written.
     """
 
     def __init__(
@@ -47,10 +51,10 @@ class Store:
         borrowed: Collection[str] = tuple(FEEDS),
     ):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = folders.absolute(spark, location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"league_{digest[:16]}"
-        self.buckets = buckets
+        self.buckets = self._settle_buckets(buckets)
         self.base = base
         self.borrowed = frozenset(borrowed)
         self._creating, self._appending = Lock(), {name: Lock() for name in TABLES}
@@ -66,7 +70,7 @@ class Store:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.borrowed:
             if self.base is None:
-                raise LookupError(f"{name} is not in the store, and no folder was given for it")
+                raise StoreError(f"{name} is needed, but no folder of feeds was given")
             return self.base[name]
         self.create_tables([name])
         rows = self.spark.table(self.qualified(name)).select(*TABLES[name].columns)
@@ -81,7 +85,7 @@ class Store:
         """Create the tables that are missing, taking over any files already at their location."""
         for name in names:
             if name in self.borrowed:
-                raise PermissionError(f"{name} is borrowed and cannot be written")
+                raise StoreError(f"{name} is borrowed and cannot be written")
             with self._creating:
                 if not self.spark.catalog.tableExists(self.qualified(name)):
                     self._create(name)
@@ -147,13 +151,21 @@ class Store:
         self._overwrite_gameweeks(name, kept.unionByName(rows.select(*kept.columns)), emptied)
         return touched
 
+    def _settle_buckets(self, requested: int | None) -> int:
+        """The store's number of buckets, 0 for none. With any other, joins would miss rows."""
+        recorded = folders.contents(self.spark, f"{self.location}/_buckets")
+        buckets = int(recorded[0]) if recorded else requested or 0
+        if requested not in (None, buckets):
+            raise StoreError(f"the store has {buckets} buckets, not {requested}")
+        return buckets
+
     def _create(self, name: str) -> None:
         schema, folder = TABLES[name], f"{self.location}/{name}"
         layout = "PARTITIONED BY (gw)" if schema.by_gameweek else ""
-        if schema.manager_column:
-            self._pin_buckets()
         if self.buckets and schema.manager_column:
             layout += f" CLUSTERED BY ({schema.manager_column}) INTO {self.buckets:d} BUCKETS"
+        folders.make(self.spark, f"{self.location}/_buckets/{self.buckets:d}")
+        folders.make(self.spark, folder)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.location)}"
         )
@@ -161,18 +173,9 @@ class Store:
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({schema.ddl}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION {_quoted(folder)}"
         )
-        if schema.by_gameweek and folders.exists(self.spark, folder):
+        if schema.by_gameweek and folders.contents(self.spark, folder):
             self.spark.catalog.recoverPartitions(self.qualified(name))
 
-    def _pin_buckets(self) -> None:
-        """Record the number of buckets and refuse another, with which joins would miss rows."""
-        layouts = f"{self.location}/_layout"
-        ours = f"{layouts}/buckets={self.buckets or 0}"
-        if not folders.exists(self.spark, ours):
-            if folders.exists(self.spark, layouts):
-                raise ValueError(f"The store has a different number of buckets; see {layouts}")
-            folders.make(self.spark, ours)
-
     def _partitions(self, name: str) -> set[int]:
         self.create_tables([name])
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()

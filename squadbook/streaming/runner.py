@@ -1,8 +1,9 @@
 """Starting a streaming job against the store, and replaying archived feeds through one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from squadbook.operators.joins import salt
@@ -60,8 +61,25 @@ def replay(
 
     The job stops after each delivery and resumes from its saved progress for the next.
     """
-    streams = StreamFolder(store.spark, new_folder(store.spark, "landing"))
+    spark = store.spark
+    streams = StreamFolder(spark, new_folder(spark, "landing"))
+    scan_tasks = sum(archive[feed].rdd.getNumPartitions() for feed in feeds)
+    useful_tasks = max(scan_tasks, spark.sparkContext.defaultParallelism)
     for delivery in range(deliveries):
         for feed in feeds:
             streams.land(feed, archive[feed].where(salt(["fetch_id"], deliveries) == delivery))
-        await_all(job(store, streams, None))
+        with _state_partitions(spark, at_most=useful_tasks):
+            queries = job(store, streams, None)
+        await_all(queries)
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Limit the state partitions of queries started in the block; Spark never coalesces them."""
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), at_most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)

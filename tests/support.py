@@ -9,6 +9,7 @@ from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from io import StringIO
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -61,6 +62,11 @@ def write_folder(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def local_path(location: str) -> Path:
+    """The path of a location that may start with ``file:``."""
+    return Path(urlparse(location).path)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows of a small result, in a fixed order."""
     return sorted(map(tuple, result.collect()), key=_order)

@@ -29,9 +29,10 @@ def test_from_feeds_to_a_saved_report(spark, tmp_path, capsys):
         (["load-managers"], "needs --feeds"),
         (["gameweek-standings"], "required: --gameweek"),
         (["gameweek-standings", "--gameweek", "last"], "invalid int"),
+        (["points-means"], "no store"),
     ],
 )
-def test_mistakes_are_reported_before_anything_runs(tmp_path, capsys, arguments, complaint):
+def test_mistakes_are_reported_before_anything_runs(spark, tmp_path, capsys, arguments, complaint):
     with pytest.raises(SystemExit):
         main([*arguments, "--store", str(tmp_path)])
     assert complaint in capsys.readouterr().err

@@ -53,6 +53,7 @@ def test_layout_and_unknown_fields_do_not_matter(spark):
         '\n {"error": {"picks": 1}, "p\\u0069cks" : [ {"multiplier":2,\r\n"element":7} ] }\t',
         '{"closed":false,"items":[],"picks":[{"element":7,"multiplier":2}]}',
         '{"picks":[{"element":7,"note":"' + "long" * 50_000 + '","multiplier":2}]}',
+        '{"picks":[{"element":7,"multiplier":2}],"x":' + "[" * 2000 + "9" * 2000 + "]" * 2000 + "}",
     ]
     picks = feeds.squad_picks(feeds.squads(squad_documents(spark, bodies)))
     assert rows_of(picks.select("el_id", "mult")) == [(7, 2)] * len(bodies)

@@ -1,7 +1,5 @@
 """Repeating, interrupting and resuming the batch jobs. Failed responses here are made up."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,7 +9,7 @@ from squadbook.jobs import dimensions, gameweeks, publishing
 from squadbook.jobs.rescoring import rescore_picks
 from squadbook.sources.schemas import IMPORTED_TABLES
 from tests.five_managers import feed_rows
-from tests.support import at, frame, league_body, rows_of, write_folder
+from tests.support import at, frame, league_body, local_path, rows_of, write_folder
 
 LOOKUPS = ("managers", "players", "fixtures")
 
@@ -33,7 +31,7 @@ def contents(store, names=gameweeks.WEEKLY_TABLES):
 
 
 def files(store, table, gameweek):
-    return set(Path(store.location, table, f"gw={gameweek}").iterdir())
+    return set(local_path(f"{store.location}/{table}/gw={gameweek}").iterdir())
 
 
 def test_loading_again_from_repeated_and_reordered_rows_changes_nothing(spark, store, loaded):

@@ -1,16 +1,15 @@
 """Where intermediate results go, and which of them are removed."""
 
-from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 
 from squadbook.scratch import materialize, new_folder, scratch_scope
+from tests.support import local_path
 
 
 def folder_of(rows):
-    return Path(urlparse(rows.inputFiles()[0]).path).parent
+    return local_path(rows.inputFiles()[0]).parent
 
 
 def session_without_shared_folder(master):
@@ -39,4 +38,4 @@ def test_a_cluster_must_name_a_shared_folder(master):
 
 def test_a_single_machine_falls_back_to_a_temporary_folder():
     folder = new_folder(session_without_shared_folder("local[2]"), "rows")
-    assert Path(urlparse(folder).path).parents[1].is_dir()
+    assert local_path(folder).parents[1].is_dir()

@@ -1,13 +1,13 @@
 """The store's ways of writing."""
 
-from pathlib import Path
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from squadbook import DataFolder, Store
-from squadbook.sources.store import InvalidRowsError
-from tests.support import frame, rows_of
+from squadbook.sources.store import InvalidRowsError, StoreError
+from tests.support import frame, local_path, rows_of
 
 COSTS = [(1, 7, 0), (2, 7, 4), (2, 8, None)]
 
@@ -24,7 +24,7 @@ def filled(store, costs):
 
 
 def test_replacing_a_gameweek_keeps_the_files_of_the_others(filled, costs):
-    first_week = Path(filled.location, "transfer_history", "gw=1")
+    first_week = local_path(filled.location) / "transfer_history" / "gw=1"
     files = set(first_week.iterdir())
     filled.replace_gameweeks([2], transfer_history=costs((2, 9, 8)))
     assert rows_of(filled["transfer_history"]) == [(1, 7, 0), (2, 9, 8)]
@@ -92,13 +92,23 @@ def test_location_may_hold_quotes_and_spaces(spark, tmp_path, costs):
 
 
 def test_number_of_buckets_cannot_change(spark, filled):
-    other = Store(spark, filled.location, database=filled.database + "_bucketed", buckets=4)
-    with pytest.raises(ValueError, match="buckets"):
-        other.create_tables()
+    with pytest.raises(StoreError, match="buckets"):
+        Store(spark, filled.location, buckets=4)
+
+
+def test_number_of_buckets_is_remembered(spark, tmp_path):
+    Store(spark, str(tmp_path), buckets=4).create_tables()
+    assert Store(spark, str(tmp_path)).buckets == 4
+
+
+def test_a_relative_location_names_the_same_store(spark, filled):
+    relative = Store(spark, os.path.relpath(local_path(filled.location)), database="relative")
+    assert relative.location == filled.location
+    assert rows_of(relative["transfer_history"]) == COSTS
 
 
 def test_working_copy_cannot_write_what_it_only_borrows(spark, awkward_dir):
     store = Store.working_copy(DataFolder(spark, awkward_dir))
     assert not store["teams"].isEmpty()
-    with pytest.raises(PermissionError):
+    with pytest.raises(StoreError):
         store.truncate("teams")
