@@ -18,7 +18,12 @@ from squadbook.sources.folder import Tables
 
 
 def find_duplicate_keys(tables: Tables) -> DataFrame:
-    """Keys that the raw inputs would insert more than once if the loads did not choose."""
+    """Keys that the raw inputs would insert more than once if the loads did not choose.
+
+    ``check_name`` is the table at risk, which says what ``key_1`` and ``key_2`` are: a manager and
+    0 for ``managers``, a fetch and a player for ``picks``, a gameweek and a manager for
+    ``transfer_history``, and a gameweek and a team for ``player_attributes``.
+    """
     listings = feeds.league_listings(feeds.parse(tables["league_feed"], "league_feed"))
     listed = listings.select("fetch_id", "position", "ent_id").distinct()
     squads = feeds.squads(feeds.parse(tables["entry_feed"], "entry_feed"))

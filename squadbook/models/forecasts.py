@@ -21,7 +21,11 @@ _EVEN_DIFFICULTY = 3
 
 
 def expected_vs_actual(tables: Tables) -> DataFrame:
-    """Each manager's points against what the provider had forecast for the players they fielded."""
+    """Each manager's points against what the provider had forecast for the players they fielded.
+
+    A week's ``xpts`` is the forecast for the week after. ``luck`` is actual over expected points,
+    and ``beaten`` counts the picks that outscored their forecast.
+    """
     forecasts = tables["player_attributes"].select(
         (F.col("gw") + 1).alias("gw"), F.col("id").alias("el_id"), "xpts"
     )

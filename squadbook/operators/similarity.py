@@ -7,7 +7,9 @@ it is matched:
 2. MinHash bands sort the rest into buckets, where each is compared with its bucket's leader.
 3. Whatever is still unmatched is checked against all the sets in its buckets, with no cap.
 
-Only the banding is approximate. Every reported similarity is computed from the full sets.
+Only the banding is approximate. Every reported similarity is computed from the full sets. The
+last pass is quadratic within a crowd of sets that are alike without matching; it stays affordable
+because it compares 256-bit digests inside the join and spreads the crowd over many tasks.
 """
 
 import math
@@ -23,8 +25,9 @@ from squadbook.scratch import materialize
 
 # Bands are made long enough that sets this similar share a bucket with about one other set.
 _CHANCE_SIMILARITY = 0.15
-_DIGEST_WORDS = 4
-_SETS_PER_SLICE = 5_000
+_WORDS = ("word_0", "word_1", "word_2", "word_3")
+_DIGEST = ("id", "size", *_WORDS)
+_SETS_PER_SLICE = 2_000
 
 
 def find_lookalikes(sets: DataFrame, threshold: float, miss_rate: float = 0.002) -> DataFrame:
@@ -47,7 +50,7 @@ def find_lookalikes(sets: DataFrame, threshold: float, miss_rate: float = 0.002)
 
     originals = sets.join(kinds.where(is_first), "id", "left_semi")
     buckets = _shared_buckets(originals, *_banding(sets.count(), threshold, miss_rate))
-    with_leaders = buckets.withColumnRenamed("leader", "other")
+    with_leaders = buckets.withColumns({f"other_{name}": F.col("leader")[name] for name in _DIGEST})
     matched = twins.unionByName(materialize(_verify(with_leaders, sets, threshold)))
     unmatched = buckets.join(matched, "id", "left_anti")
     late = _verify(_with_bucket_mates(unmatched, buckets), sets, threshold)
@@ -63,22 +66,24 @@ def _banding(set_count: int, threshold: float, miss_rate: float) -> tuple[int, i
 
 
 def _shared_buckets(sets: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """Each set's ``digest`` in every ``bucket`` it shares, with the bucket's size and leader."""
+    """Each set's digest in every ``bucket`` it shares, with the bucket's size and leader."""
     token = F.col("token")
     minima = [F.min(F.xxhash64("seeded", F.lit(index))) for index in range(hashes)]
     # Each token flips one bit of the digest, so digests differ in no more bits than sets in tokens.
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(token, 64).cast("int"))
-    word = F.pmod(F.shiftright(token, 6), _DIGEST_WORDS)
-    words = [F.bit_xor(F.when(word == index, bit).otherwise(0)) for index in range(_DIGEST_WORDS)]
-    digest = F.struct("id", F.count("*").alias("size"), F.array(*words).alias("words"))
+    word = F.pmod(F.shiftright(token, 6), len(_WORDS))
+    words = [
+        F.bit_xor(F.when(word == index, bit).otherwise(0)).alias(name)
+        for index, name in enumerate(_WORDS)
+    ]
     banded = (
         sets.select("id", "tokens", F.explode(F.lit(list(range(bands)))).alias("band"))
         .select("id", "band", F.explode("tokens").alias("token"))
         .withColumn("seeded", F.xxhash64("band", token))
         .groupBy("id", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"), digest.alias("digest"))
+        .agg(F.xxhash64(*minima).alias("bucket"), F.count("*").alias("size"), *words)
     )
-    summary = [F.count("*").alias("crowd"), F.min("digest").alias("leader")]
+    summary = [F.count("*").alias("crowd"), F.min(F.struct(*_DIGEST)).alias("leader")]
     shared = with_group_summary(
         materialize(banded), ["bucket"], summary, ["id"], lambda found: found.where("crowd > 1")
     )
@@ -86,11 +91,10 @@ def _shared_buckets(sets: DataFrame, bands: int, hashes: int) -> DataFrame:
 
 
 def _with_bucket_mates(seekers: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Meet seekers with the ``other`` sets of their buckets; a crowded bucket is cut in slices."""
+    """Meet seekers with the other sets of their buckets; a crowded bucket is cut in slices."""
     slices = F.ceil(F.col("crowd") / _SETS_PER_SLICE).cast("int")
-    mates = buckets.select(
-        "bucket", salt(["id"], slices).alias("slice"), F.col("digest").alias("other")
-    )
+    others = [F.col(name).alias(f"other_{name}") for name in _DIGEST]
+    mates = buckets.select("bucket", salt(["id"], slices).alias("slice"), *others)
     visits = seekers.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return visits.join(mates, ["bucket", "slice"])
 
@@ -98,9 +102,9 @@ def _with_bucket_mates(seekers: DataFrame, buckets: DataFrame) -> DataFrame:
 def _verify(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The meetings that are true matches. Full sets are fetched only if the digests allow one."""
     candidates = (
-        meetings.where(F.col("id") != F.col("other.id"))
-        .where(_similarity_bound(F.col("digest"), F.col("other")) >= threshold)
-        .select("id", F.col("other.id").alias("match_id"))
+        meetings.where(F.col("id") != F.col("other_id"))
+        .where(_similarity_bound() >= threshold)
+        .select("id", F.col("other_id").alias("match_id"))
         .distinct()
     )
     theirs = sets.select(F.col("id").alias("match_id"), F.col("tokens").alias("theirs"))
@@ -114,12 +118,9 @@ def _verify(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     )
 
 
-def _similarity_bound(one: Column, other: Column) -> Column:
+def _similarity_bound() -> Column:
     """A value that the similarity of two sets cannot exceed, from their digests alone."""
-    flipped = [
-        F.bit_count(one["words"][index].bitwiseXOR(other["words"][index]))
-        for index in range(_DIGEST_WORDS)
-    ]
-    differing = F.greatest(reduce(add, flipped), F.abs(one["size"] - other["size"]))
-    sizes = one["size"] + other["size"]
+    flipped = [F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _WORDS]
+    differing = F.greatest(reduce(add, flipped), F.abs(F.col("size") - F.col("other_size")))
+    sizes = F.col("size") + F.col("other_size")
     return (sizes - differing) / (sizes + differing)

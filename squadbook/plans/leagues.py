@@ -71,11 +71,13 @@ def all_play_all(tables: Tables) -> DataFrame:
 
 def pick_counts_by_league(tables: Tables, gameweek: int, top: int = 10) -> DataFrame:
     """Each league's most fielded players, and the share of its line-ups that they are in."""
+    # Sorted, so that a task which is run again puts the same player in each slot.
+    lineup = F.sort_array(F.collect_list(F.struct("el_id", "mult")))
     lineups = (
         tables["picks"]
         .where((F.col("gw") == gameweek) & is_active())
         .groupBy("ent_id")
-        .agg(F.collect_list(F.struct("el_id", "mult")).alias("lineup"))
+        .agg(lineup.alias("lineup"))
     )
     counts = (
         memberships(tables)

@@ -20,7 +20,11 @@ from squadbook.sources.folder import Tables
 
 
 def player_ownership(tables: Tables) -> DataFrame:
-    """How widely each player is owned, fielded and captained in every gameweek."""
+    """How widely each player is owned, fielded and captained in every gameweek.
+
+    ``ownership`` is the share of squads that hold the player. ``effective_ownership`` weighs each
+    by its multiplier, which makes it what one point of the player adds to the mean score.
+    """
     shares = _owner_counts(tables).withColumns(
         {
             "ownership": F.col("owners") / F.col("field"),

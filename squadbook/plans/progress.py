@@ -40,25 +40,21 @@ def gameweek_overview(tables: Tables) -> DataFrame:
 def rank_history(tables: Tables) -> DataFrame:
     """Each manager's running total, place and climb after every gameweek since their first score.
 
-    A manager without a score in a gameweek keeps their total and is ranked with it.
+    A manager without a score in a gameweek keeps their total and is ranked with it. ``leader``
+    is the gap to the top, and ``climb`` the places gained since the manager's previous row.
     """
     weekly = materialize(scores(tables).drop("cost"))
-    played = weekly.agg(F.collect_set("gw")).scalar()
+    calendar = weekly.agg(F.sort_array(F.collect_set("gw"))).scalar()
     season = Window.partitionBy("ent_id").orderBy("gw")
-    running = weekly.select(
-        "ent_id",
-        F.col("gw").alias("since"),
-        F.lead("gw").over(season).alias("until"),
-        F.sum("score").over(season).alias("total"),
-    )
-    standing = (F.col("gw") >= F.col("since")) & (
-        F.col("until").isNull() | (F.col("gw") < F.col("until"))
-    )
+    # A total stands from its gameweek until the manager's next score, or to the calendar's end.
+    first = F.array_position("calendar", F.col("gw"))
+    end = F.coalesce(F.array_position("calendar", F.col("until")), F.size("calendar") + 1)
+    standing = F.slice("calendar", first.cast("int"), (end - first).cast("int"))
     totals = (
-        running.withColumn("played", played)
-        .withColumn("gw", F.explode("played"))
-        .where(standing)
-        .select("gw", "ent_id", "total")
+        weekly.withColumn("until", F.lead("gw").over(season))
+        .withColumn("total", F.sum("score").over(season))
+        .withColumn("calendar", calendar)
+        .select(F.explode(standing).alias("gw"), "ent_id", "total")
     )
     climb = (F.lag("place").over(season) - F.col("place")).alias("climb")
     placed = with_places(totals, "total", ["ent_id"], within=["gw"])
@@ -66,7 +62,10 @@ def rank_history(tables: Tables) -> DataFrame:
 
 
 def manager_form(tables: Tables, span: int = 4) -> DataFrame:
-    """Each score with the manager's mean over ``span`` gameweeks and their above-average streak."""
+    """Each score with the manager's mean over ``span`` gameweeks and their above-average streak.
+
+    A gameweek without a score is left out of the mean, but it does end a streak.
+    """
     weekly = materialize(scores(tables).drop("cost"))
     field = weekly.groupBy("gw").agg(F.count("*").alias("field"), F.sum("score").alias("pool"))
     season = Window.partitionBy("ent_id").orderBy("gw")

@@ -14,7 +14,10 @@ DIMENSIONS = ("web_name", "element_type", "team", "against")
 
 
 def points_means(tables: Tables, top: int = 10) -> DataFrame:
-    """The labels of each dimension with the highest mean points per active pick."""
+    """The labels of each dimension with the highest mean points per active pick.
+
+    Points are multiplied, so captains and popular players weigh more. Equal names share a label.
+    """
     mean = (F.col("total_points") / F.col("pick_count")).alias("mean_points")
     means = _label_totals(tables["picks"], tables).select("dimension", "label", mean)
     return _highest(means, "mean_points", top)
@@ -33,6 +36,9 @@ def pick_counts(tables: Tables, gameweek: int | None = None, top: int = 10) -> D
 def points_cube(tables: Tables) -> DataFrame:
     """Active picks, points and distinct managers for every subset of gameweek, team and position.
 
+    A column that is summed over is null. ``level`` tells such a null from an unknown team or
+    position: it adds 4 if the gameweek is summed over, 2 for the team and 1 for the position.
+
     A cube with a distinct count would shuffle eight copies of the picks. Instead the cube is built
     from sums per player and gameweek, and each manager then names the cells they have picks in.
     """

@@ -3,6 +3,12 @@
 A pick counts if its manager, player and attributes are all stored. A sum without terms stays
 null, and so does the total of a manager who lacks either points or a penalty record. Managers who
 share both name and club share a row, except in :func:`standings_by_entry`.
+
+* ``total``: multiplied points of the active picks, less ``transfers``, the penalty points
+* ``next`` and ``leader``: the gaps to the row above and to the top
+* ``captain``: the part of the points that captains earned
+* ``bench``: the points that benched players scored
+* ``value``: the price of the whole squad
 """
 
 from collections.abc import Collection, Sequence

@@ -2,13 +2,14 @@
 
 Weekly tables are partitioned by ``gw``. Spark stages a replaced partition and swaps it in only
 when the whole write has succeeded, so a lost executor or a failed job leaves the old rows in
-place. Nothing locks a table between applications, so give each one writer at a time.
+place. Nothing locks a table against other applications: it must have one writer at a time.
 """
 
 import hashlib
 from collections.abc import Collection, Iterable
 from functools import partial
 from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,10 @@ class Store:
         self.location = folders.absolute(spark, location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"league_{digest[:16]}"
+        if database and spark.catalog.databaseExists(f"`{database}`"):
+            taken_by = unquote(spark.catalog.getDatabase(f"`{database}`").locationUri)
+            if taken_by != unquote(self.location):
+                raise StoreError(f"the database {database} belongs to {taken_by}")
         self.buckets = self._settle_buckets(buckets)
         self.base = base
         self.borrowed = frozenset(borrowed)
@@ -90,6 +95,14 @@ class Store:
                 if not self.spark.catalog.tableExists(self.qualified(name)):
                     self._create(name)
 
+    def refresh(self, *names: str) -> None:
+        """Catch up with what other applications have written to these tables."""
+        for name in set(names) - self.borrowed:
+            self.create_tables([name])
+            if TABLES[name].by_gameweek:
+                self.spark.catalog.recoverPartitions(self.qualified(name))
+            self.spark.catalog.refreshTable(self.qualified(name))
+
     def import_tables(self, source: Tables, names: Iterable[str] = IMPORTED_TABLES) -> None:
         """Copy tables in as they are, replacing the gameweeks or lookup tables they cover."""
         run_together(self.spark, *(partial(self.overwrite, name, source[name]) for name in names))

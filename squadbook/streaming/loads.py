@@ -17,11 +17,13 @@ def live_picks(store: Store, streams: Tables, every: str | None = None) -> list[
     """Keep the members' newest squads, scored, in ``live_picks``, and quarantine bad responses.
 
     Spark's state holds the newest document of each squad and emits the squads that a batch
-    touches. There is no watermark, because a correction counts however late it lands.
+    touches. There is no watermark, because a correction counts however late it lands. A squad is
+    scored with the members and attributes that are stored when one of its documents arrives.
     """
     documents = feeds.parse(streams["entry_feed"], "entry_feed")
 
     def merge_squads(squads: DataFrame) -> None:
+        store.refresh("managers", "player_attributes")
         picks = pick_rows(members_only(squads, store), store)
         store.merge("live_picks", picks, replacing=squads.select("gw", "ent_id"))
 

@@ -94,9 +94,8 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
         return connection.sql(definitions.sql(sql) if sql.isidentifier() else sql).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """Require the same column names, types and bag of rows as ``sql`` gives in DuckDB."""
-    actual = result.toArrow()
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected)

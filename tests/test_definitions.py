@@ -1,5 +1,7 @@
 """Every query against its SQL definition, and on a league without any rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from squadbook import definitions
@@ -9,11 +11,28 @@ DEFINED = [name for name in QUERIES if name in definitions.names()]
 UNDEFINED = [name for name in QUERIES if name not in DEFINED]
 
 
-@pytest.mark.parametrize("league", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, data_dir):
+    """The selected queries' future results. They run a few at a time, as each is mostly waiting."""
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, league):
-    data_dir = request.getfixturevalue(league)
-    assert_matches_sql(QUERIES[name](spark, data_dir), definitions.sql(name), data_dir)
+def test_query_matches_its_definition(results, data_dir, name):
+    assert_matches_sql(results[name].result(), definitions.sql(name), data_dir)
 
 
 def test_awkward_league_gives_every_query_something_to_find(awkward_dir):

@@ -110,7 +110,7 @@ def test_a_bucketed_store_needs_no_shuffle_by_manager(spark, tmp_path, awkward_d
     assert shuffles_by_manager(transfers.transfer_lists(store)) == 0
     assert shuffle_keys(standings.weekly_totals(store)) == [{"gw", "name", "club"}]
 
-    season = standings.season_standings(store, 15)
+    season = standings.season_standings(store, 15).toArrow()
     assert_matches_sql(season, definitions.sql("season_standings"), awkward_dir)
     load_picks(store, folder, [16, 17])
-    assert_matches_sql(store["picks"], definitions.sql("load_picks"), awkward_dir)
+    assert_matches_sql(store["picks"].toArrow(), definitions.sql("load_picks"), awkward_dir)

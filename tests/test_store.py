@@ -84,11 +84,25 @@ def test_a_fresh_catalog_finds_the_stored_rows_but_not_truncated_ones(spark, fil
     assert rows_of(filled["transfer_history"]) == rows_of(reopened("_after")) == []
 
 
+def test_refresh_shows_what_another_catalog_wrote(spark, filled, costs):
+    assert rows_of(filled["transfer_history"]) == COSTS
+    other = Store(spark, filled.location, database=filled.database + "_other")
+    other.replace_gameweeks([2, 3], transfer_history=costs((2, 7, 8), (3, 7, 0)))
+    filled.refresh("transfer_history")
+    assert rows_of(filled["transfer_history"]) == [(1, 7, 0), (2, 7, 8), (3, 7, 0)]
+
+
+def test_a_database_name_cannot_serve_two_locations(spark, filled, tmp_path):
+    with pytest.raises(StoreError, match="belongs to"):
+        Store(spark, str(tmp_path / "elsewhere"), database=filled.database)
+
+
 def test_location_may_hold_quotes_and_spaces(spark, tmp_path, costs):
     store = Store(spark, str(tmp_path / "Ann's league"))
     store.replace("transfer_history", costs(*COSTS))
     assert rows_of(store["transfer_history"]) == COSTS
     assert (tmp_path / "Ann's league" / "transfer_history" / "gw=1").is_dir()
+    assert rows_of(Store(spark, store.location, store.database)["transfer_history"]) == COSTS
 
 
 def test_number_of_buckets_cannot_change(spark, filled):
