@@ -32,7 +32,6 @@ from squadbook.sources.landing import LandingArea, SavedResponses
 from squadbook.sources.schemas import SCHEMAS
 from squadbook.sources.store import Store, StoreError
 from squadbook.streaming import loads, monitors, scoreboard
-from squadbook.streaming.runner import await_all
 
 
 def set_up(store: Store) -> DataFrame:
@@ -180,7 +179,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope(spark):
             _run(spark, options)
-    except StoreError as error:
+    except (StoreError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
@@ -198,7 +197,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     parameters = inspect.signature(options.command).parameters
     result = options.command(**{name: values[name] for name in parameters})
     if options.command in STREAMS:
-        await_all(result)
+        result.awaitTermination()
     elif isinstance(result, DataFrame) and options.output:
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):

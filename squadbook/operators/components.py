@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from squadbook.operators.joins import broadcast_if_small, with_group_summary
 from squadbook.scratch import materialize
 
+# While the hash stays the same, a hub that has merged into its lowest neighbour draws in all its
+# other neighbours in the next step. A new hash now and then keeps long chains shrinking evenly.
+_STEPS_PER_SEED = 4
+
 
 def with_components(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Add a ``component`` label, equal for rows linked by any chain of shared members and groups.
@@ -32,7 +36,7 @@ def _components(edges: DataFrame) -> DataFrame:
     labels = edges.limit(0).toDF("node", "component")
     while not (edges := materialize(edges.where("a != b").distinct())).isEmpty():
         ends = edges.withColumn("node", F.explode(F.array("a", "b")))
-        target = _lowest_neighbour(seed=len(merges)).alias("target")
+        target = _lowest_neighbour(seed=len(merges) // _STEPS_PER_SEED).alias("target")
         merges.append(ends.groupBy("node").agg(target))
         # Each end of an edge learns its target through a salted join, so a hub is no bottleneck.
         edges = (

@@ -9,13 +9,15 @@ from squadbook.functions.times import utc_hour
 from squadbook.scratch import materialize
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the row that comes last by ``order`` for each key.
+def keep_last(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Keep the row that comes last by ``order`` for each key, with any ``aggregates`` over all.
 
     This is an aggregation, so a key with millions of versions shrinks to one row per task before
     the shuffle. It also runs unchanged on a stream in update mode.
     """
-    return _keep_one(F.max_by, rows, keys, order)
+    return _keep_one(F.max_by, rows, keys, order, *aggregates)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -28,13 +30,14 @@ def _keep_one(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    *aggregates: Column,
 ) -> DataFrame:
     payload = F.struct(*(name for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(choose(payload, F.struct(*order)).alias("row"))
+    chosen = rows.groupBy(*keys).agg(choose(payload, F.struct(*order)).alias("row"), *aggregates)
     if not keys:
         # An aggregate without keys makes one null row out of no rows.
         chosen = chosen.where(F.col("row").isNotNull())
-    return chosen.select(*keys, "row.*")
+    return chosen.select("*", "row.*").drop("row")
 
 
 def version_history(

@@ -79,16 +79,17 @@ def parse(responses: DataFrame, feed: str) -> DataFrame:
 
 def rejections(documents: DataFrame, feed: str) -> DataFrame:
     """One row per unusable response, with its body, its number of copies and a reason."""
+    unusable = documents.where(~F.col("usable")).groupBy("fetch_id", "fetched_at", "body")
+    return with_reasons(unusable.agg(F.count("*").alias("copies")), feed)
+
+
+def with_reasons(unusable: DataFrame, feed: str) -> DataFrame:
+    """Add ``feed`` and the ``reason``: empty, malformed, or well-formed but incomplete."""
     body = F.col("body")
     reason = (
         F.when(is_blank(body), "empty").when(is_json(body), "incomplete").otherwise("malformed")
     )
-    return (
-        documents.where(~F.col("usable"))
-        .groupBy("fetch_id", "fetched_at", "body")
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"feed": F.lit(feed), "reason": reason})
-    )
+    return unusable.withColumns({"feed": F.lit(feed), "reason": reason})
 
 
 def squads(documents: DataFrame) -> DataFrame:

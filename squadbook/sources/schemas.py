@@ -112,6 +112,7 @@ JOB_TABLES = {
 LIVE_TABLES = {
     "new_managers": Schema({**_MANAGER, "fetch_id": "bigint"}, key=("id",)),
     "live_picks": Schema({**_PICK, "fetch_id": "bigint"}, key=("gw", "ent_id", "el_id")),
+    "live_quarantine": JOB_TABLES["quarantine"],
     "live_squads": Schema({**_SQUAD, "picks": PICK_LIST}, key=("gw", "ent_id")),
     "live_ownership": Schema(
         {"gw": "int", "el_id": "bigint", "owners": "bigint", "captains": "bigint"},

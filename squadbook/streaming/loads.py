@@ -1,9 +1,11 @@
 """Streaming versions of the loads of picks and managers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from squadbook.operators.versions import keep_first
+from squadbook.concurrency import run_together
+from squadbook.operators.versions import keep_first, keep_last
 from squadbook.plans.loading import pick_rows
 from squadbook.plans.picks import members_only
 from squadbook.scratch import materialize
@@ -13,30 +15,36 @@ from squadbook.sources.store import Store
 from squadbook.streaming.runner import start
 
 
-def live_picks(store: Store, streams: Tables, every: str | None = None) -> list[StreamingQuery]:
-    """Keep the members' newest squads, scored, in ``live_picks``, and quarantine bad responses.
+def live_picks(store: Store, streams: Tables, every: str | None = None) -> StreamingQuery:
+    """Keep the members' newest squads, scored, in ``live_picks``.
 
     Spark's state holds the newest document of each squad and emits the squads that a batch
     touches. There is no watermark, because a correction counts however late it lands. A squad is
     scored with the members and attributes that are stored when one of its documents arrives.
+    Unusable responses go to ``live_quarantine``, so batch loads can run at the same time.
     """
-    documents = feeds.parse(streams["entry_feed"], "entry_feed")
-
-    def merge_squads(squads: DataFrame) -> None:
+    # An unusable response gets a key of its own, so it reaches the sink but displaces no squad.
+    documents = feeds.parse(streams["entry_feed"], "entry_feed").withColumn(
+        "rejected", F.when(~F.col("usable"), F.col("fetch_id"))
+    )
+    copies = F.count("*").alias("copies")
+    newest = keep_last(documents, ["gw", "ent_id", "rejected"], feeds.FETCH_ORDER, copies)
+
+    def load(changes: DataFrame) -> None:
         store.refresh("managers", "player_attributes")
+        squads = feeds.squads(changes)
         picks = pick_rows(members_only(squads, store), store)
-        store.merge("live_picks", picks, replacing=squads.select("gw", "ent_id"))
-
-    def set_aside(unusable: DataFrame) -> None:
-        store.append_new("quarantine", feeds.rejections(unusable, "entry_feed"))
+        unusable = feeds.with_reasons(changes.where(~F.col("usable")), "entry_feed")
+        run_together(
+            store.spark,
+            lambda: store.merge("live_picks", picks, replacing=squads.select("gw", "ent_id")),
+            lambda: store.append_new("live_quarantine", unusable),
+        )
 
-    return [
-        start(store, "live_picks", feeds.newest_squads(documents, "picks"), merge_squads, every),
-        start(store, "rejected_squads", documents.where("NOT usable"), set_aside, every),
-    ]
+    return start(store, "live_picks", newest, load, every)
 
 
-def new_managers(store: Store, streams: Tables, every: str | None = None) -> list[StreamingQuery]:
+def new_managers(store: Store, streams: Tables, every: str | None = None) -> StreamingQuery:
     """Append unseen members to ``managers``, noting in ``new_managers`` which page brought each."""
     listings = feeds.league_listings(feeds.parse(streams["league_feed"], "league_feed"))
 
@@ -47,4 +55,4 @@ def new_managers(store: Store, streams: Tables, every: str | None = None) -> lis
         store.append_new("new_managers", unseen)
         store.append_new("managers", unseen)
 
-    return [start(store, "new_managers", listings, append_unseen, every)]
+    return start(store, "new_managers", listings, append_unseen, every)

@@ -12,7 +12,7 @@ from squadbook.sources.store import Store
 from squadbook.streaming.runner import start
 
 
-def feed_health(store: Store, streams: Tables, every: str | None = None) -> list[StreamingQuery]:
+def feed_health(store: Store, streams: Tables, every: str | None = None) -> StreamingQuery:
     """Keep exact hourly counts of requests, managers and failures in ``feed_health``.
 
     A stream cannot count distinct values directly. Each response is split into the ids it adds
@@ -37,12 +37,10 @@ def feed_health(store: Store, streams: Tables, every: str | None = None) -> list
     def save(hours: DataFrame) -> None:
         store.merge("feed_health", hours, replacing=hours.select(*hour))
 
-    return [start(store, "feed_health", counts, save, every)]
+    return start(store, "feed_health", counts, save, every)
 
 
-def squad_corrections(
-    store: Store, streams: Tables, every: str | None = None
-) -> list[StreamingQuery]:
+def squad_corrections(store: Store, streams: Tables, every: str | None = None) -> StreamingQuery:
     """Keep in ``squad_corrections`` the squads whose newest document differs from their oldest.
 
     The state is those two documents per squad. A flag is withdrawn when they agree again.
@@ -58,7 +56,7 @@ def squad_corrections(
         flags = materialize(_corrections(squads))
         store.merge("squad_corrections", flags, replacing=squads.select("gw", "ent_id"))
 
-    return [start(store, "squad_corrections", ends, flag, every)]
+    return start(store, "squad_corrections", ends, flag, every)
 
 
 def _corrections(squads: DataFrame) -> DataFrame:

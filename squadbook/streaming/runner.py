@@ -11,8 +11,8 @@ from squadbook.scratch import materialize, new_folder, scratch_scope
 from squadbook.sources.folder import StreamFolder, Tables
 from squadbook.sources.store import Store
 
-# Takes the store, the feed streams and a trigger interval, and starts the job's queries.
-StreamingJob = Callable[[Store, Tables, str | None], list[StreamingQuery]]
+# Takes the store, the feed streams and a trigger interval, and starts the job's query.
+StreamingJob = Callable[[Store, Tables, str | None], StreamingQuery]
 
 
 def start(
@@ -43,17 +43,6 @@ def start(
     )
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def replay(
     job: StreamingJob, store: Store, archive: Tables, feeds: Sequence[str], deliveries: int = 3
 ) -> None:
@@ -69,8 +58,8 @@ def replay(
         for feed in feeds:
             streams.land(feed, archive[feed].where(salt(["fetch_id"], deliveries) == delivery))
         with _state_partitions(spark, at_most=useful_tasks):
-            queries = job(store, streams, None)
-        await_all(queries)
+            query = job(store, streams, None)
+        query.awaitTermination()
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from squadbook.streaming.runner import start
 _SQUAD = ["gw", "ent_id"]
 
 
-def live_scores(store: Store, streams: Tables, every: str | None = None) -> list[StreamingQuery]:
+def live_scores(store: Store, streams: Tables, every: str | None = None) -> StreamingQuery:
     """Keep every squad's score in ``live_scores`` as squads and player points both change.
 
     Both feeds pass through one query, so the table has a single writer; a gameweek's player list
@@ -39,10 +39,10 @@ def live_scores(store: Store, streams: Tables, every: str | None = None) -> list
         store.merge("live_scores", scores, replacing=scores.select(*_SQUAD))
 
     newest = keep_last(documents, _SQUAD, feeds.FETCH_ORDER)
-    return [start(store, "live_scores", newest, rescore, every)]
+    return start(store, "live_scores", newest, rescore, every)
 
 
-def live_ownership(store: Store, streams: Tables, every: str | None = None) -> list[StreamingQuery]:
+def live_ownership(store: Store, streams: Tables, every: str | None = None) -> StreamingQuery:
     """Keep each player's numbers of owners and captains in ``live_ownership``.
 
     A new document replaces its squad in ``live_squads``, and the gameweeks it touches are counted
@@ -58,7 +58,7 @@ def live_ownership(store: Store, streams: Tables, every: str | None = None) -> l
         store.replace_gameweeks(touched, live_ownership=materialize(counts))
 
     newest = feeds.newest_squads(feeds.parse(streams["entry_feed"], "entry_feed"), "picks")
-    return [start(store, "live_ownership", newest, recount, every)]
+    return start(store, "live_ownership", newest, recount, every)
 
 
 def _score(squads: DataFrame, points: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import pytest
 
 from squadbook import StreamFolder, definitions
 from squadbook.streaming import loads, monitors, queries, scoreboard
-from squadbook.streaming.runner import await_all
 from tests.support import at, frame, league_body, rows_of, sql_rows, squad_body
 
 
@@ -22,7 +21,7 @@ def deliver(spark, store, streams):
     def run(job, **feeds):
         for feed, rows in feeds.items():
             streams.land(feed, frame(spark, feed, rows))
-        await_all(job(store, streams))
+        job(store, streams).awaitTermination()
 
     return run
 
@@ -64,12 +63,13 @@ def test_newer_squad_replaces_the_whole_older_one(spark, store, deliver):
     stranger = squad(3, [(1, 1)], manager=9)
     deliver(loads.live_picks, entry_feed=[squad(2, [(1, 1), (2, 1)]), stranger])
     assert stored() == [(1, 10, 2), (2, 20, 2)]
-    deliver(loads.live_picks, entry_feed=[squad(5, [(3, 2)]), (6, 1, 1, at(6), "<html>")])
+    deliver(loads.live_picks, entry_feed=[squad(5, [(3, 2)]), (6, 1, 1, at(6), "<html>")] * 2)
     assert stored() == [(3, 30, 5)]
     deliver(loads.live_picks, entry_feed=[squad(8, [])])
     deliver(loads.live_picks, entry_feed=[squad(7, [(1, 1)])])
     assert stored() == []
-    assert rows_of(store["quarantine"].select("fetch_id", "reason")) == [(6, "malformed")]
+    rejected = store["live_quarantine"].select("fetch_id", "reason", "copies", "body")
+    assert rows_of(rejected) == [(6, "malformed", 2, "<html>")]
 
 
 def test_new_points_rescore_squads_even_across_a_crash(store, deliver, crash_after):
@@ -123,7 +123,7 @@ def test_manager_is_added_once_despite_a_crash_between_the_writes(store, deliver
 
 def test_running_job_picks_up_files_as_they_land(spark, store, streams):
     streams.land("entry_feed", frame(spark, "entry_feed", [squad(1, [(1, 1)])]))
-    (query,) = scoreboard.live_ownership(store, streams, every="100 milliseconds")
+    query = scoreboard.live_ownership(store, streams, every="100 milliseconds")
     try:
         query.processAllAvailable()
         streams.land("entry_feed", frame(spark, "entry_feed", [squad(2, [(1, 2)], manager=2)]))
