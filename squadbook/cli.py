@@ -102,6 +102,7 @@ REPORTS = (
     selections.points_cube,
     leagues.standings_by_league,
     leagues.league_gameweek_winners,
+    leagues.league_rank_history,
     leagues.all_play_all,
     leagues.strongest_leagues,
     leagues.pick_counts_by_league,
@@ -177,7 +178,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("streaming jobs read Parquet feeds only")
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        with scratch_scope(spark):
+        with scratch_scope():
             _run(spark, options)
     except (StoreError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")

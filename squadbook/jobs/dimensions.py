@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from squadbook.concurrency import run_together
 from squadbook.jobs.quarantine import take_in
 from squadbook.operators.versions import keep_first, keep_last
+from squadbook.scratch import scratch_scope
 from squadbook.sources import feeds
 from squadbook.sources.folder import Tables
 from squadbook.sources.store import Store
@@ -18,27 +19,32 @@ from squadbook.sources.store import Store
 GAME_TABLES = ("teams", "fixtures", "players", "positions")
 
 
+@scratch_scope()
 def load_managers(store: Store, landed: Tables) -> None:
     """Add the members that any league page lists and the store lacks."""
     listings = feeds.league_listings(take_in(store, landed["league_feed"], "league_feed"))
     _add_first_listings(store, "managers", listings.withColumnRenamed("ent_id", "id"))
 
 
+@scratch_scope()
 def load_teams(store: Store, landed: Tables) -> None:
     """Add the teams that any game snapshot lists and the store lacks."""
     _add_first_listings(store, "teams", feeds.team_listings(_snapshots(store, landed)))
 
 
+@scratch_scope()
 def load_positions(store: Store, landed: Tables) -> None:
     """Add the playing positions that any game snapshot lists and the store lacks."""
     _add_first_listings(store, "positions", feeds.position_listings(_snapshots(store, landed)))
 
 
+@scratch_scope()
 def load_players(store: Store, landed: Tables) -> None:
     """Replace the players by the newest player list of the latest gameweek that has one."""
     _replace_players(store, _snapshots(store, landed))
 
 
+@scratch_scope()
 def load_fixtures(store: Store, landed: Tables) -> None:
     """Replace the fixtures by the newest usable fixture list."""
     lists = feeds.fixture_lists(take_in(store, landed["fixtures_feed"], "fixtures_feed"))
@@ -47,6 +53,7 @@ def load_fixtures(store: Store, landed: Tables) -> None:
         store.replace("fixtures", newest.select(F.inline("matches")))
 
 
+@scratch_scope()
 def load_dimensions(store: Store, landed: Tables) -> None:
     """Load teams, positions, players and fixtures, decoding the game snapshots only once."""
     run_together(

@@ -22,24 +22,28 @@ from squadbook.sources.store import Store, gameweeks_in
 WEEKLY_TABLES = ("player_attributes", "picks", "transfer_history")
 
 
+@scratch_scope()
 def refresh_attributes(store: Store, landed: Tables, gameweeks: Collection[int]) -> None:
     """Rebuild the player attributes of those ``gameweeks`` for which a player list has landed."""
     refreshed, attributes = _fresh_attributes(store, landed, gameweeks)
-    store.replace_gameweeks(refreshed, player_attributes=attributes)
+    store.replace_gameweeks(refreshed, player_attributes=materialize(attributes))
 
 
+@scratch_scope()
 def load_picks(store: Store, landed: Tables, gameweeks: Collection[int]) -> None:
     """Replace the picks of ``gameweeks`` by the members' newest squads, with stored points."""
     squads = _landed_squads(store, landed, gameweeks, "picks")
     store.replace_gameweeks(gameweeks, picks=pick_rows(squads, store))
 
 
+@scratch_scope()
 def load_transfer_history(store: Store, landed: Tables, gameweeks: Collection[int]) -> None:
     """Replace the transfer penalties of ``gameweeks`` by those of the members' newest squads."""
     squads = _landed_squads(store, landed, gameweeks, "cost")
     store.replace_gameweeks(gameweeks, transfer_history=cost_rows(squads))
 
 
+@scratch_scope()
 def load_gameweeks(
     store: Store, landed: Tables, gameweeks: Collection[int], refresh: bool = True
 ) -> None:
@@ -77,8 +81,7 @@ def backfill(
     pending = [gw for gw in gameweeks_in(landed["entry_feed"]) if gw not in finished][:stop_after]
     for start in range(0, len(pending), gameweeks_per_pass):
         gameweeks = pending[start : start + gameweeks_per_pass]
-        with scratch_scope(store.spark):
-            load_gameweeks(store, landed, gameweeks)
+        load_gameweeks(store, landed, gameweeks)
         record = store.spark.tvf.explode(F.lit(gameweeks)).toDF("gameweek")
         store.append_new("finished_gameweeks", record)
     return pending

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadbook.plans.picks import scores
-from squadbook.scratch import materialize
+from squadbook.scratch import materialize, scratch_scope
 from squadbook.sources.folder import Tables
 from squadbook.sources.store import Store
 
@@ -19,6 +19,7 @@ _PERCENTILE_ACCURACY = 2_000
 TIERS = (1, 10, 25, 50, 75, 90, 99)
 
 
+@scratch_scope()
 def save_owner_sketches(store: Store, gameweeks: Collection[int] | None = None) -> None:
     """Store a sketch of each player's owners for ``gameweeks``, by default for all of them."""
     sketch = F.hll_sketch_agg("ent_id", _LOG2_REGISTERS).alias("sketch")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from squadbook.functions.scoring import is_active, is_captain
 from squadbook.operators.ranking import top_per_group, with_places
 from squadbook.plans.picks import scores, season_totals
+from squadbook.plans.progress import places_by_gameweek, running_totals
 from squadbook.sources import feeds
 from squadbook.sources.folder import Tables
 
@@ -27,6 +28,12 @@ def standings_by_league(tables: Tables) -> DataFrame:
     return placed.select("league_id", "ent_id", "total", "place", "next", "leader")
 
 
+def league_rank_history(tables: Tables) -> DataFrame:
+    """Each member's running total, place and climb in each of their leagues, week by week."""
+    totals = memberships(tables).join(running_totals(tables), "ent_id")
+    return places_by_gameweek(totals, within=["league_id"])
+
+
 def strongest_leagues(tables: Tables, counted_members: int = 5) -> DataFrame:
     """Rank the leagues by the summed season totals of their best ``counted_members``.
 

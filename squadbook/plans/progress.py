@@ -1,5 +1,7 @@
 """How the field and each manager fare from one gameweek to the next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +40,14 @@ def gameweek_overview(tables: Tables) -> DataFrame:
 
 
 def rank_history(tables: Tables) -> DataFrame:
-    """Each manager's running total, place and climb after every gameweek since their first score.
+    """Each manager's running total, overall place and climb after every gameweek."""
+    return places_by_gameweek(running_totals(tables))
+
 
-    A manager without a score in a gameweek keeps their total and is ranked with it. ``leader``
-    is the gap to the top, and ``climb`` the places gained since the manager's previous row.
+def running_totals(tables: Tables) -> DataFrame:
+    """Each manager's ``total`` after every gameweek that anyone played since their first score.
+
+    A manager without a score in a gameweek keeps their total.
     """
     weekly = materialize(scores(tables).drop("cost"))
     calendar = weekly.agg(F.sort_array(F.collect_set("gw"))).scalar()
@@ -50,15 +56,23 @@ def rank_history(tables: Tables) -> DataFrame:
     first = F.array_position("calendar", F.col("gw"))
     end = F.coalesce(F.array_position("calendar", F.col("until")), F.size("calendar") + 1)
     standing = F.slice("calendar", first.cast("int"), (end - first).cast("int"))
-    totals = (
+    return (
         weekly.withColumn("until", F.lead("gw").over(season))
         .withColumn("total", F.sum("score").over(season))
         .withColumn("calendar", calendar)
         .select(F.explode(standing).alias("gw"), "ent_id", "total")
     )
+
+
+def places_by_gameweek(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Rank running totals in every gameweek and group of ``within``.
+
+    ``leader`` is the gap to the top, and ``climb`` the places gained since the gameweek before.
+    """
+    season = Window.partitionBy(*within, "ent_id").orderBy("gw")
     climb = (F.lag("place").over(season) - F.col("place")).alias("climb")
-    placed = with_places(totals, "total", ["ent_id"], within=["gw"])
-    return placed.select("gw", "ent_id", "total", "place", "leader", climb)
+    placed = with_places(totals, "total", ["ent_id"], within=[*within, "gw"])
+    return placed.select(*within, "gw", "ent_id", "total", "place", "leader", climb)
 
 
 def manager_form(tables: Tables, span: int = 4) -> DataFrame:

@@ -61,6 +61,11 @@ def standings_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
     return leagues.standings_by_league(DataFolder(spark, data_dir))
 
 
+def league_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's total and place within each league after each gameweek."""
+    return leagues.league_rank_history(DataFolder(spark, data_dir))
+
+
 def league_gameweek_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winners of every gameweek in every league."""
     return leagues.league_gameweek_winners(DataFolder(spark, data_dir))

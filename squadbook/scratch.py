@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squadbook.folders import locate
 
-_folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
+_made_in_scope: ContextVar[dict[str, SparkSession] | None] = ContextVar("made", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder under the shared folder given by ``spark.checkpoint.dir``."""
     application = spark.sparkContext.applicationId
     folder = f"{_shared_root(spark)}/squadbook-{application}/{label}-{uuid.uuid4().hex}"
-    if (folders := _folders_in_scope.get()) is not None:
-        folders.append(folder)
+    if (made := _made_in_scope.get()) is not None:
+        made[folder] = spark
     return folder
 
 
@@ -38,15 +38,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the scratch folders that were made inside it."""
-    folders: list[str] = []
-    token = _folders_in_scope.set(folders)
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a block or a decorated function when it ends."""
+    made: dict[str, SparkSession] = {}
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _folders_in_scope.reset(token)
-        for folder in folders:
+        _made_in_scope.reset(token)
+        for folder, spark in made.items():
             file_system, path = locate(spark, folder)
             file_system.delete(path, True)
 

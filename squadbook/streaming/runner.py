@@ -29,7 +29,7 @@ def start(
     """
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(store.spark):
+        with scratch_scope():
             # A stateful stream's own session has adaptive execution off; the store's has it on.
             apply(materialize(batch, store.spark))
 

@@ -4,6 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from squadbook import DataFolder
+from squadbook.jobs.dimensions import load_dimensions
 from squadbook.scratch import materialize, new_folder, scratch_scope
 from tests.support import local_path
 
@@ -24,12 +26,19 @@ def test_copies_go_to_the_folder_that_the_session_names(spark):
 
 def test_a_scope_removes_only_what_was_made_inside_it(spark):
     outside = folder_of(materialize(spark.range(3)))
-    with scratch_scope(spark):
+    with scratch_scope():
         inside = folder_of(materialize(spark.range(3)))
         assert inside.exists()
     assert outside.exists() and not inside.exists()
 
 
+def test_a_load_leaves_no_scratch_behind(spark, store, awkward_dir):
+    scratch = folder_of(materialize(spark.range(1))).parent
+    before = set(scratch.iterdir())
+    load_dimensions(store, DataFolder(spark, awkward_dir))
+    assert set(scratch.iterdir()) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
