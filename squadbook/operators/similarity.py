@@ -5,11 +5,12 @@ it is matched:
 
 1. Identical sets match each other, and only one of each kind goes on.
 2. MinHash bands sort the rest into buckets, where each is compared with its bucket's leader.
-3. Whatever is still unmatched is checked against all the sets in its buckets, with no cap.
+   While the unmatched sets sit in crowded buckets, these are split by using longer bands, and
+   correspondingly more of them.
+3. Whatever is still unmatched is checked against its remaining bucket mates, with no cap.
 
-Only the banding is approximate. Every reported similarity is computed from the full sets. The
-last pass is quadratic within a crowd of sets that are alike without matching; it stays affordable
-because it compares 256-bit digests inside the join and spreads the crowd over many tasks.
+Only the banding is approximate. A comparison looks at 256-bit digests first, which can only rule
+out sets that are too different, and every reported similarity is computed from the full sets.
 """
 
 import math
@@ -25,6 +26,9 @@ from squadbook.scratch import materialize
 
 # Bands are made long enough that sets this similar share a bucket with about one other set.
 _CHANCE_SIMILARITY = 0.15
+# Above this mean number of bucket mates, banding again is cheaper than comparing.
+_TOLERATED_CROWD = 10_000
+_HASHES_PER_SPLIT = 4
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _DIGEST = ("id", "size", *_WORDS)
 _SETS_PER_SLICE = 2_000
@@ -34,7 +38,7 @@ def find_lookalikes(sets: DataFrame, threshold: float, miss_rate: float = 0.002)
     """For rows of ``id`` and sorted distinct 64-bit ``tokens``, find a ``match_id`` for each.
 
     A match has a Jaccard ``similarity`` of at least ``threshold``. A pair right at the threshold
-    is overlooked with probability ``miss_rate``, closer ones less often, identical ones never.
+    escapes a banding with probability ``miss_rate``, closer ones less often, identical ones never.
     """
     # 128 bits, so that even billions of different sets have different checksums.
     checksum = F.array(*(F.xxhash64(F.lit(seed), "tokens") for seed in range(2)))
@@ -48,21 +52,24 @@ def find_lookalikes(sets: DataFrame, threshold: float, miss_rate: float = 0.002)
         F.lit(1.0).alias("similarity"),
     )
 
-    originals = sets.join(kinds.where(is_first), "id", "left_semi")
-    buckets = _shared_buckets(originals, *_banding(sets.count(), threshold, miss_rate))
-    with_leaders = buckets.withColumns({f"other_{name}": F.col("leader")[name] for name in _DIGEST})
-    matched = twins.unionByName(materialize(_verify(with_leaders, sets, threshold)))
-    unmatched = buckets.join(matched, "id", "left_anti")
+    searched, matched = sets.join(kinds.where(is_first), "id", "left_semi"), twins
+    hashes = max(2, math.ceil(math.log(max(sets.count(), 1), 1 / _CHANCE_SIMILARITY)))
+    while True:
+        buckets = _shared_buckets(searched, _bands_needed(hashes, threshold, miss_rate), hashes)
+        leaders = buckets.withColumns({f"other_{name}": F.col("leader")[name] for name in _DIGEST})
+        matched = matched.unionByName(materialize(_verify(leaders, sets, threshold)))
+        unmatched = buckets.join(matched, "id", "left_anti")
+        (crowd,) = unmatched.agg(F.avg("crowd")).first()
+        if (crowd or 0) <= _TOLERATED_CROWD:
+            break
+        searched, hashes = sets.join(buckets, "id", "left_semi"), hashes + _HASHES_PER_SPLIT
     late = _verify(_with_bucket_mates(unmatched, buckets), sets, threshold)
     return keep_last(matched.unionByName(late), ["id"], ["similarity", "match_id"])
 
 
-def _banding(set_count: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands and of hashes per band; both grow slowly with the number of sets."""
-    hashes = max(2, math.ceil(math.log(max(set_count, 1), 1 / _CHANCE_SIMILARITY)))
-    if threshold >= 1:
-        return 1, hashes
-    return math.ceil(math.log(miss_rate, 1 - threshold**hashes)), hashes
+def _bands_needed(hashes: int, threshold: float, miss_rate: float) -> int:
+    """How many bands of ``hashes`` hashes it takes to keep to the miss rate."""
+    return 1 if threshold >= 1 else math.ceil(math.log(miss_rate, 1 - threshold**hashes))
 
 
 def _shared_buckets(sets: DataFrame, bands: int, hashes: int) -> DataFrame:

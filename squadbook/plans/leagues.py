@@ -11,6 +11,7 @@ from squadbook.functions.scoring import is_active, is_captain
 from squadbook.operators.ranking import top_per_group, with_places
 from squadbook.plans.picks import scores, season_totals
 from squadbook.plans.progress import places_by_gameweek, running_totals
+from squadbook.scratch import materialize
 from squadbook.sources import feeds
 from squadbook.sources.folder import Tables
 
@@ -23,14 +24,14 @@ def memberships(tables: Tables) -> DataFrame:
 
 def standings_by_league(tables: Tables) -> DataFrame:
     """The season table of every league, for the members who have a total."""
-    members = memberships(tables).join(season_totals(tables), "ent_id")
+    members = _in_each_league(season_totals(tables), tables)
     placed = with_places(members, "total", ["ent_id"], within=["league_id"])
     return placed.select("league_id", "ent_id", "total", "place", "next", "leader")
 
 
 def league_rank_history(tables: Tables) -> DataFrame:
     """Each member's running total, place and climb in each of their leagues, week by week."""
-    totals = memberships(tables).join(running_totals(tables), "ent_id")
+    totals = _in_each_league(running_totals(tables), tables)
     return places_by_gameweek(totals, within=["league_id"])
 
 
@@ -40,7 +41,7 @@ def strongest_leagues(tables: Tables, counted_members: int = 5) -> DataFrame:
     Counting equally many in each keeps a league from winning by size or losing by idle members.
     Leagues with fewer totals than that are not ranked.
     """
-    members = memberships(tables).join(season_totals(tables), "ent_id")
+    members = _in_each_league(season_totals(tables), tables)
     leagues = (
         top_per_group(members, ["league_id"], [F.desc("total"), "ent_id"], counted_members)
         .groupBy("league_id")
@@ -78,7 +79,6 @@ def all_play_all(tables: Tables) -> DataFrame:
 
 def pick_counts_by_league(tables: Tables, gameweek: int, top: int = 10) -> DataFrame:
     """Each league's most fielded players, and the share of its line-ups that they are in."""
-    # Sorted, so that a task which is run again puts the same player in each slot.
     lineup = F.sort_array(F.collect_list(F.struct("el_id", "mult")))
     lineups = (
         tables["picks"]
@@ -87,8 +87,7 @@ def pick_counts_by_league(tables: Tables, gameweek: int, top: int = 10) -> DataF
         .agg(lineup.alias("lineup"))
     )
     counts = (
-        memberships(tables)
-        .join(lineups, "ent_id")
+        _in_each_league(lineups, tables)
         .select("league_id", F.posexplode("lineup").alias("slot", "pick"))
         .select("league_id", "slot", "pick.*")
         .groupBy("league_id", "el_id")
@@ -105,6 +104,15 @@ def pick_counts_by_league(tables: Tables, gameweek: int, top: int = 10) -> DataF
     return best.select("league_id", "place", "el_id", "pick_count", "captain_count", "share")
 
 
+def _in_each_league(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Repeat each manager's rows for each of their leagues.
+
+    Adaptive execution can split the join of a manager who is in a great many leagues, but not
+    directly after an aggregation by manager. Storing the rows first separates the two.
+    """
+    return memberships(tables).join(materialize(rows), "ent_id")
+
+
 def _weekly_places(tables: Tables) -> DataFrame:
-    member_scores = memberships(tables).join(scores(tables).drop("cost"), "ent_id")
+    member_scores = _in_each_league(scores(tables).drop("cost"), tables)
     return with_places(member_scores, "score", ["ent_id"], within=["league_id", "gw"])

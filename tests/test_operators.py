@@ -90,7 +90,9 @@ def test_pairs_and_frequent_sets(spark):
     assert rows_of(frequent_sets(baskets, min_baskets=4, finish_below=0)) == frequent
 
 
-def test_lookalikes_among_copies_and_a_crowd_of_near_misses(spark, monkeypatch):
+@pytest.mark.parametrize("tolerated", [1000, 4], ids=["compared", "split"])
+def test_lookalikes_among_copies_and_a_crowd_of_near_misses(spark, monkeypatch, tolerated):
+    monkeypatch.setattr("squadbook.operators.similarity._TOLERATED_CROWD", tolerated)
     monkeypatch.setattr("squadbook.operators.similarity._SETS_PER_SLICE", 5)
     dice = Random(5)
 
