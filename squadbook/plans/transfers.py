@@ -182,7 +182,7 @@ def _ranked_upgrades(tables: Tables, gameweek: int) -> DataFrame:
         better,
         lambda peer: F.struct(
             F.round(peer["xpts"] - F.col("xpts"), 6).alias("gain"),
-            (-peer["el_id"]).alias("lowest_id_first"),
+            F.bitwise_not(peer["el_id"]).alias("lowest_id_first"),
             peer["el_id"].alias("el_id"),
             (F.col("value") - peer["value"]).alias("saving"),
         ),

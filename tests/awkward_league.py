@@ -13,7 +13,7 @@ TEXTS = ["Ann", "ann", " Ann ", "", "NULL", 'A;"B"', "a\\", "two\nlines", "c\r\n
 FAILURES = [None, "", " \t\r\n", "<html>busy</html>", '{"error": 429}', "null", "7", '"text"']
 
 MANAGERS = [-3, 0, *range(1, 30), 2**40, 2**40 + 1]
-PLAYERS = [-1, *range(2, 19), 100, 2**35]
+PLAYERS = [-(2**63), *range(2, 19), 100, 2**35]
 TEAMS = [1, 2, 3, 4, 5]
 PLAYED = [1, 2, 3, 4, 6, 7, 10, 11, 12, 13, 14, 15, 16]
 LANDED = [16, 17, 18, 19]

@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from squadbook import definitions
-from tests.support import QUERIES, assert_matches_sql, sql_rows
+from squadbook.operators.joins import broadcast_if_small
+from tests.support import QUERIES, assert_matches_sql, plan_of, sql_rows
 
 DEFINED = [name for name in QUERIES if name in definitions.names()]
 UNDEFINED = [name for name in QUERIES if name not in DEFINED]
@@ -35,6 +36,16 @@ def test_query_matches_its_definition(results, data_dir, name):
     assert_matches_sql(results[name].result(), definitions.sql(name), data_dir)
 
 
+@pytest.mark.parametrize("name", ["season_standings", "points_means", "transfer_market"])
+def test_result_is_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(broadcast_if_small, "__defaults__", (-1,))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = QUERIES[name](session, awkward_dir)
+    assert "Broadcast" not in plan_of(result)
+    assert_matches_sql(result.toArrow(), definitions.sql(name), awkward_dir)
+
+
 def test_awkward_league_gives_every_query_something_to_find(awkward_dir):
     assert [name for name in DEFINED if not sql_rows(name, awkward_dir)] == []
 

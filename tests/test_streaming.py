@@ -72,6 +72,19 @@ def test_newer_squad_replaces_the_whole_older_one(spark, store, deliver):
     assert rows_of(rejected) == [(6, "malformed", 2, "<html>")]
 
 
+def test_picks_batch_that_is_repeated_after_a_crash_changes_nothing(
+    spark, store, deliver, crash_after
+):
+    store.replace("managers", frame(spark, "managers", [(1, "Reds", "Ann")]))
+    store.replace("player_attributes", frame(spark, "player_attributes", [(1, 7, 3)]))
+    crash_after("merge")
+    with pytest.raises(Exception, match="crashed"):
+        deliver(loads.live_picks, entry_feed=[squad(1, [(7, 2)]), (2, 1, 1, at(2), "")])
+    deliver(loads.live_picks)
+    assert rows_of(store["live_picks"]) == [(1, 1, 7, 2, 3, 1)]
+    assert store["live_quarantine"].count() == 1
+
+
 def test_new_points_rescore_squads_even_across_a_crash(store, deliver, crash_after):
     def scores():
         return rows_of(store["live_scores"].select("gross", "bench", "total"))
