@@ -1,4 +1,4 @@
-"""Join helpers: a size-checked broadcast, and a salted join of rows to their group's summary."""
+"""Join helpers: a size-checked broadcast, and salted joins for keys that may be hot."""
 
 from collections.abc import Callable, Sequence
 
@@ -17,8 +17,28 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     The size is Spark's figure from the files behind ``rows``, so the check starts no job. A
     larger or unknown size leaves the join to the shuffle, where adaptive execution handles it.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if _size(rows) <= limit_bytes else rows
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Join ``rows``, of which very many may share a key, to a ``table`` with few rows per key.
+
+    A table within the size limit is broadcast. A larger one is joined on the keys plus a salt
+    drawn from ``spread_by``, and its rows are copied only to the salts that ask for them.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    if _size(table) <= limit_bytes:
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.withColumn("_salt", salt(spread_by))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies.repartition(*keys, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
 def salt(columns: Sequence[str], salts: Column | int = SALTS) -> Column:
@@ -50,3 +70,7 @@ def with_group_summary(
     # Left as they are, the copies could tempt Spark to run the join partitioned by the keys alone.
     copies = summaries.withColumn("_salt", F.explode("_salt")).repartition(*keys, "_salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _size(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -3,10 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +51,28 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def tidy(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that it leaves only the scratch folders that its result reads.
+
+    Those pass to the caller's scope, if there is one.
+    """
+
+    @wraps(build)
+    def tidily(*args, **kwargs) -> DataFrame:
+        outer = _made_in_scope.get()
+        with scratch_scope():
+            result = build(*args, **kwargs)
+            made = _made_in_scope.get()
+            files = result.inputFiles() if made else []
+            read = {name for file in files for name in file.split("/")[:-1]}
+            needed = {f: made.pop(f) for f in list(made) if f.rpartition("/")[2] in read}
+        if outer is not None:
+            outer.update(needed)
+        return result
+
+    return tidily
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
