@@ -1,4 +1,4 @@
-"""What the trained operators share: the logistic function and an optimiser."""
+"""What the trained operators share: the logistic function, class balance and an optimiser."""
 
 import numpy as np
 
@@ -10,6 +10,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def balanced_chances(targets: np.ndarray) -> np.ndarray:
+    """Chances of drawing each example under which both labels come up equally often."""
+    chances = sum(share / max(share.sum(), 1) for share in (targets, 1 - targets))
+    return chances / chances.sum()
+
+
 class Adam:
     """Adam with decoupled weight decay (Loshchilov and Hutter, ICLR 2019)."""
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import NumericType
 
 from squadbook.llm.arrays import bounds_of, flat_bytes, list_rows, owners, ranges, row_sums
 from squadbook.llm.corpus import SampleBound, labelled_sample, map_documents, whole_text
-from squadbook.llm.learning import Adam, Weights, sigmoid
+from squadbook.llm.learning import Adam, Weights, balanced_chances, sigmoid
 from squadbook.llm.words import Words, shingle_sets
 
 # The classes of ASCII characters whose shares of a text are structure statistics.
@@ -103,15 +103,16 @@ def fit_quality(
     centre, scale = statistics.mean(axis=0), statistics.std(axis=0) + 0.02
     features = features.standardised(centre, scale)
     weights["factors"] += random.normal(0, 0.01, weights["factors"].shape)
-    optimiser = Adam(weights, rate=0.03, decay={"linear": 0.05, "factors": 1.0}, floor=1e-3)
+    optimiser = Adam(weights, rate=0.03, decay={"linear": 0.01, "factors": 0.2}, floor=1e-3)
+    chances = balanced_chances(targets)
     for _ in range(steps):
-        rows = random.integers(len(targets), size=64)
+        rows = random.choice(len(targets), 64, p=chances)
         optimiser.step(gradients(weights, features.take(rows), targets[rows]))
     return QualityModel(weights, centre, scale, tuple(metadata))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score``, the probability of label 1, for every row of ``docs``.
+    """``doc_id`` and ``score`` for every row: the probability of label 1, given even odds.
 
     Whole texts count, however long. An empty text is scored by its metadata and by statistics of
     zero. Null ids and repeated rows are scored like any others.

@@ -10,8 +10,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadbook.llm import bpe, quality
+from squadbook.llm import bpe, pii, quality
 from squadbook.llm.corpus import read_table
+from squadbook.llm.decontamination import find_contamination
+from squadbook.llm.minhash import MinHash
+from squadbook.llm.near_duplicates import near_duplicate_groups
+from squadbook.llm.pii_labelers import KINDS
 
 # The score from which a classifier predicts label 1.
 DECISION_THRESHOLD = 0.3
@@ -72,3 +76,34 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(spelled, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it is there."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the base ones."""
+    docs = read_table(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return pii.find_personal_data(docs, pii.fit_span_model(docs)).select(
+        "doc_id",
+        *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.base),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group among those that share 85% of their five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(threshold=0.85))
