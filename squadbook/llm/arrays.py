@@ -81,9 +81,14 @@ def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def list_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def list_rows(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """A list array that holds every row of ``values``."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def list_bounds(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The bounds of the rows in the flattened ``lists``; a null is an empty row."""
+    return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:

@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from squadbook.llm.arrays import bounds_of, flat_bytes, list_rows, owners, ranges, row_sums
+from squadbook.llm.arrays import (
+    bounds_of,
+    flat_bytes,
+    list_bounds,
+    list_rows,
+    owners,
+    ranges,
+    row_sums,
+)
 from squadbook.llm.corpus import SampleBound, labelled_sample, map_documents, whole_text
 from squadbook.llm.learning import Adam, Weights, balanced_chances, sigmoid
 from squadbook.llm.words import Words, shingle_sets
@@ -232,8 +240,7 @@ def _gathered(sample: DataFrame) -> tuple[Features, np.ndarray]:
     rows = map_documents(sample, as_lists, "indices array<int>, values array<float>")
     table = rows.select("example.*", "indices", "values").toArrow().sort_by("digest")
     indices, values = (pc.list_flatten(table[name]).to_numpy() for name in ("indices", "values"))
-    bounds = bounds_of(pc.list_value_length(table["indices"]).to_numpy())
-    return Features(indices, values, bounds), table["label"].to_numpy()
+    return Features(indices, values, list_bounds(table["indices"])), table["label"].to_numpy()
 
 
 def _scored(docs: DataFrame, model: QualityModel, carried: Column) -> DataFrame:

@@ -10,12 +10,14 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadbook.llm import bpe, pii, quality
+from squadbook.llm import bpe, pii, quality, toxicity
 from squadbook.llm.corpus import read_table
 from squadbook.llm.decontamination import find_contamination
+from squadbook.llm.licenses import scan_licenses
 from squadbook.llm.minhash import MinHash
 from squadbook.llm.near_duplicates import near_duplicate_groups
 from squadbook.llm.pii_labelers import KINDS
+from squadbook.llm.repeats import remove_repeats
 
 # The score from which a classifier predicts label 1.
 DECISION_THRESHOLD = 0.3
@@ -66,6 +68,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return QUALITY.report(quality.score_quality(docs, quality_model(spark, data_dir)))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and prediction, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, TOXICITY.training_labels(spark, data_dir))
+    return TOXICITY.report(toxicity.score_toxicity(docs, model))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of the ids and of what they decode to."""
     encoded = bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary())
@@ -107,3 +116,26 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group among those that share 85% of their five-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(threshold=0.85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document loses to 50-byte repeats of earlier ones, and a digest of the rest."""
+    lengths = F.transform("removed", lambda cut: (cut["end"] - cut["start"]).cast("long"))
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licenses, their strictest category and best coverage, and the notices."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.array_join(F.array_sort(F.array_distinct("notices.license")), ",").alias("licenses"),
+        "category",
+        F.array_max("notices.coverage").alias("coverage"),
+        F.to_json("notices").alias("notices"),
+    )
