@@ -214,8 +214,8 @@ class SuffixSearch(Step):
         earliest = np.minimum.reduceat(in_order, blocks).repeat(np.diff(blocks, append=len(ids)))
         repeated = np.zeros(len(ids), bool)
         repeated[order[in_order > earliest]] = True
-        starts = ranges(runs["first"], counts)[repeated]
-        yield merged(_ranges(ids[repeated], starts, starts + self.length))
+        ids, starts = ids[repeated], ranges(runs["first"], counts)[repeated]
+        yield _joined(ids, starts, starts + self.length, continues=starts[1:] == starts[:-1] + 1)
 
     def _fill(self, runs: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> None:
         lengths = np.arange(LONGEST_RUN + 1)[:, None] + self.length - 1
@@ -235,11 +235,17 @@ class SuffixSearch(Step):
 
 
 def merged(found: pa.RecordBatch) -> pa.RecordBatch:
-    """Join every byte range with the one before it, if it continues that one."""
+    """Join the sorted ranges that touch. No two cover the same window, so none holds another."""
     ids, starts, ends = (column.to_numpy() for column in found.columns)
-    opens = np.ones(len(ids), bool)
-    opens[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > ends[:-1]) | (starts[1:] < starts[:-1])
-    return _ranges(ids[opens], starts[opens], np.maximum.reduceat(ends, np.flatnonzero(opens)))
+    return _joined(ids, starts, ends, continues=starts[1:] <= ends[:-1])
+
+
+def _joined(
+    ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, continues: np.ndarray
+) -> pa.RecordBatch:
+    edges = np.ones(len(ids) + 1, bool)
+    edges[1:-1] = (ids[1:] != ids[:-1]) | ~continues
+    return _ranges(ids[edges[:-1]], starts[edges[:-1]], ends[edges[1:]])
 
 
 def _ranges(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
