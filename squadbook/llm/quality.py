@@ -46,7 +46,7 @@ _WORD_BUCKETS = 1 << 15
 _FEATURES = _STATISTICS + _METADATA_BUCKETS + _WORD_BUCKETS
 
 # Shares are taken as if a text had this many more ordinary words, which steadies short texts.
-_STEADYING_WORDS = 10
+_STEADYING_WORDS = 2
 
 
 @dataclass(frozen=True)
@@ -96,12 +96,7 @@ def fit_quality(
     magnitude, anything else by its value, and null is a value of its own. Null labels are
     ignored. Without any labelled text the model scores everything 0.5.
     """
-    random = np.random.default_rng(0)
-    weights = {
-        "bias": np.zeros(1),
-        "linear": np.zeros(_FEATURES),
-        "factors": np.zeros((rank, _FEATURES)),
-    }
+    random, weights = np.random.default_rng(0), zero_weights(rank)
     sample = labelled_sample(docs, labels, bound, [_metadata_buckets(docs, metadata)])
     features, targets = _gathered(sample)
     if not len(targets):
@@ -134,6 +129,12 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFra
     return scored.where(F.col("score") >= threshold).select("row.*")
 
 
+def zero_weights(rank: int) -> Weights:
+    """A machine with ``rank`` factors per feature that has learned nothing."""
+    shapes = {"bias": 1, "linear": _FEATURES, "factors": (rank, _FEATURES)}
+    return {name: np.zeros(shape) for name, shape in shapes.items()}
+
+
 def logits(weights: Weights, features: Features) -> np.ndarray:
     """The machine's output for every row."""
     return _forward(weights, features)[0]
@@ -213,13 +214,10 @@ def _statistics(
         np.maximum(n_words - 2 - triples, 0),
         np.maximum(commonest - 1, 0),
     ]
-    return np.column_stack(
-        [
-            *(count / (n_bytes + 6 * _STEADYING_WORDS) for count in class_counts),
-            *(count / (n_words + _STEADYING_WORDS) for count in word_counts),
-            np.log1p(n_words),
-        ]
-    )
+    shares = [count / (n_bytes + 6 * _STEADYING_WORDS) for count in class_counts]
+    shares += [count / (n_words + _STEADYING_WORDS) for count in word_counts]
+    # Most shares are near 0 in good texts, and their square roots set a little apart from none.
+    return np.column_stack([*np.sqrt(shares), np.log1p(n_words)])
 
 
 def _metadata_buckets(docs: DataFrame, names: Sequence[str]) -> Column:

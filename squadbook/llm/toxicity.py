@@ -123,8 +123,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def score_texts(batch: pa.Array, model: ToxicityModel) -> list[np.ndarray]:
     """The score, number of windows and worst window of every text."""
-    windows = Windows.of(_words(batch), model)
-    chances = sigmoid(_logits(windows, model.weights).astype(np.float64))
+    windows = Windows.of(plain_words(batch), model)
+    chances = sigmoid(logits(windows, model.weights))
     counts = np.bincount(windows.text_of, minlength=len(batch))
     worst = _worst(chances, windows.text_of, 1)
     scores, places = np.zeros(len(batch)), np.ma.masked_all(len(batch), np.int64)
@@ -140,7 +140,7 @@ def train(sample: pa.Table, searches: int, steps: int) -> ToxicityModel:
     if not targets.any():
         return ToxicityModel(pa.array([], pa.string()), pa.array([], pa.uint64()), {})
     random = np.random.default_rng(0)
-    words = _words(sample["text"].combine_chunks())
+    words = plain_words(sample["text"].combine_chunks())
     model = _initial_model(words, targets, random)
     windows = Windows.of(words, model)
     evidence = _embed(windows, model.weights)[0][[0, _WORD_WIDTH]].sum(axis=0) ** 2
@@ -151,7 +151,7 @@ def train(sample: pa.Table, searches: int, steps: int) -> ToxicityModel:
     embeddings = Adam(model.weights, rate=0.004, decay={}, floor=1e-3)
     for search in range(searches):
         if search:
-            suspicion = _logits(windows, model.weights)
+            suspicion = logits(windows, model.weights)
         # A toxic text answers only for its worst window, a clean one for several.
         clean = _worst(suspicion, windows.text_of, 3)
         clean = clean[targets[windows.text_of[clean]] == 0]
@@ -166,6 +166,19 @@ def train(sample: pa.Table, searches: int, steps: int) -> ToxicityModel:
     return model
 
 
+def logits(windows: Windows, weights: Weights) -> np.ndarray:
+    """The network's output for every window; minus infinity if there are no weights."""
+    outputs = np.full(len(windows.starts), -np.inf)
+    if weights and len(outputs):
+        vectors = _embed(windows, weights)[0]
+        for start in range(0, len(outputs), _WINDOWS_AT_ONCE):
+            chosen = slice(start, start + _WINDOWS_AT_ONCE)
+            codes, present = windows.steps(chosen)
+            inputs = vectors.take(codes, axis=1).swapaxes(0, 1)
+            outputs[chosen] = bigru.forward(weights, inputs, present)[0]
+    return outputs
+
+
 def gradients(
     windows: Windows, weights: Weights, chosen: np.ndarray, targets: np.ndarray, noise: np.ndarray
 ) -> Weights:
@@ -174,8 +187,8 @@ def gradients(
     used, codes = np.unique(codes, return_inverse=True)
     vectors, gram_rows, gram_owners = _embed(windows, weights, used)
     inputs = vectors[:, codes].swapaxes(0, 1) + noise
-    logits, trace = bigru.forward(weights, inputs, present, traced=True)
-    errors = ((sigmoid(logits) - targets) / len(targets)).astype(logits.dtype)
+    outputs, trace = bigru.forward(weights, inputs, present, traced=True)
+    errors = ((sigmoid(outputs) - targets) / len(targets)).astype(outputs.dtype)
     found, by_inputs = bigru.backward(weights, trace, errors)
 
     def summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -190,7 +203,8 @@ def gradients(
     }
 
 
-def _words(batch: pa.Array) -> Words:
+def plain_words(batch: pa.Array) -> Words:
+    """The words of some texts in lower case and without punctuation."""
     return Words.split(batch).folded().without_blanks()
 
 
@@ -222,18 +236,6 @@ def _embed(
     return np.concatenate([own, spelled]), rows, owners(bounds)
 
 
-def _logits(windows: Windows, weights: Weights) -> np.ndarray:
-    logits = np.full(len(windows.starts), -np.inf, np.float32)
-    if weights and len(logits):
-        vectors = _embed(windows, weights)[0]
-        for start in range(0, len(logits), _WINDOWS_AT_ONCE):
-            chosen = slice(start, start + _WINDOWS_AT_ONCE)
-            codes, present = windows.steps(chosen)
-            inputs = vectors.take(codes, axis=1).swapaxes(0, 1)
-            logits[chosen] = bigru.forward(weights, inputs, present)[0]
-    return logits
-
-
 def _worst(scores: np.ndarray, text_of: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` windows with the highest scores in every text."""
     sizes = np.diff(run_bounds(text_of))
@@ -244,7 +246,7 @@ def _one_per_family(sample: pa.Table) -> pa.Table:
     """Keep one text per lowest shingle and label, lest near copies make their words look telling."""
     families = {}
     for batch in slices(sample.to_batches(), "text", 1 << 20):
-        words = _words(batch["text"])
+        words = plain_words(batch["text"])
         shingles, bounds = shingle_sets(words.hashes(), words.bounds, 5)
         for row in np.flatnonzero(np.diff(bounds)):
             family = (shingles[bounds[row]], batch["label"][row].as_py())
