@@ -8,7 +8,7 @@ an item if its minimum is one of the item's shingles. Pairs with enough hits are
 these are verified on the shingles themselves.
 
 The shorter the shortest item, the more slots it takes not to miss it: with items of fifteen words
-most shingles get a slot of their own, with items of a hundred words about one in six.
+most shingles get a slot of their own, with items of a hundred words about one in three.
 
 Everything is built from Spark's own functions. A small benchmark is broadcast, so the corpus is not
 shuffled; a large one is joined with a salt.

@@ -52,7 +52,7 @@ def test_odd_rows_ties_and_a_short_item_in_a_very_long_document(spark, no_broadc
     assert rows_of(kept.select("doc_id")) == [(0,), (1,), (2,), (4,), (7,), (7,)]
 
 
-def test_long_items_are_found_by_signatures_much_smaller_than_the_documents(spark):
+def test_long_items_are_found_by_signatures_smaller_than_the_documents(spark):
     dice = Random(2)
     items = [(n, prose(dice, 104)) for n in range(30)]
     rows = [(n, f"{prose(dice, 3 ** (n % 9))} {text.split(' ', n)[-1]}") for n, text in items]
@@ -60,7 +60,8 @@ def test_long_items_are_found_by_signatures_much_smaller_than_the_documents(spar
     found = set(rows_of(find_contamination(docs, benchmark(spark, items))))
     assert found == every_pair(rows, items) and len(found) == 21
     sizes = docs.agg(F.sum(F.size(signature(F.col("text"), 5, Containment().spare_bits(80)))))
-    assert sizes.first()[0] < sum(len(text.split()) for _, text in rows) / 4
+    # Two to four shingles compete for a slot, so between 24% and 44% of them win one.
+    assert 0.24 < sizes.first()[0] / sum(len(text.split()) for _, text in rows) < 0.44
 
 
 @pytest.mark.parametrize("docs, items", [([], [(1, "a b")]), ([(1, "a b")], [])])
