@@ -16,16 +16,26 @@ def decode_json(text: Column, schema: str) -> Column:
     """An array with the one value that ``text`` spells, or an empty array if it spells none.
 
     On its own ``from_json`` ignores whatever follows the first value and takes an object where
-    an array is declared. Decoding the text as the only item of a list inside an outer object
-    makes both an error. The lambdas bind the decoded value, so the text is parsed once.
+    an array is declared. So the text is decoded as the only item of a list, in an object whose
+    keys before and after it are a digest of the text. A text that breaks out of the list adds a
+    key or cuts off the second, and cannot spell its own digest to hide that. The lambdas bind the
+    digest and the decoded value, so the text is hashed and parsed once.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    frame_schema = f"items array<{schema}>, closed boolean, error string"
-    intact = F.filter(
-        F.array(F.from_json(framed, frame_schema, _STRICT)),
-        lambda frame: frame["closed"] & frame["error"].isNull() & (F.size(frame["items"]) == 1),
-    )
-    return F.flatten(intact["items"])
+    frame_schema = f"frame map<string, array<{schema}>>, error string"
+
+    def intact_items(seal: Column) -> Column:
+        keys = F.array(F.concat(F.lit("<"), seal), F.concat(seal, F.lit(">")))
+        framed = F.concat(
+            F.lit('{"frame":{"<'), seal, F.lit('":['), text, F.lit('],"'), seal, F.lit('>":[]}}')
+        )
+        sealed = F.filter(
+            F.array(F.from_json(framed, frame_schema, _STRICT)),
+            lambda parsed: parsed["error"].isNull() & (F.map_keys(parsed["frame"]) == keys),
+        )
+        lists = F.transform(sealed, lambda parsed: F.map_values(parsed["frame"])[0])
+        return F.flatten(F.filter(lists, lambda items: F.size(items) == 1))
+
+    return F.transform(F.array(F.md5(text)), intact_items)[0]
 
 
 def is_json(text: Column) -> Column:

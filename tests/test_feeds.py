@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from squadbook import LandingArea, SavedResponses
 from squadbook.functions.text import finite_number
+from squadbook.jobs.gameweeks import load_picks
 from squadbook.sources import feeds
 from tests.support import at, frame, rows_of, squad_body
 
@@ -22,6 +23,11 @@ REASONS = {
         '{"picks":[]},{"picks":[]}',
         '{"picks":[]}}',
         '{"picks":[]}]}',
+        '{"picks":[]}],"x":[1',
+        '{"picks":[]}],"closed":true} <html>',
+        '{"picks":[]}]}} <html>',
+        '1]},"frame":{"<":[{"picks":[]}',
+        '{"picks":[]}],">":[]},"other":{"x":[',
         '{"picks":[],}',
         "{'picks':[]}",
         '{"picks":[],"x":NaN}',
@@ -47,6 +53,31 @@ def test_unusable_bodies_are_rejected_unchanged(spark, reason):
     assert feeds.squads(documents).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "feed, good",
+    [
+        ("league_feed", '{"new_entries":{"results":[]}}'),
+        ("bootstrap_feed", '{"teams":[],"element_types":[],"elements":[]}'),
+        ("fixtures_feed", "[]"),
+    ],
+)
+def test_no_feed_takes_a_body_that_goes_on_after_its_value(spark, feed, good):
+    tails = ['],"x":[1', '],"closed":true} <html>', "]}} <html>", "," + good]
+    rows = [(n, at(0), good + tail) for n, tail in enumerate(["", *tails])]
+    responses = frame(spark, "fetch_id bigint, fetched_at timestamp, body string", rows)
+    rejected = feeds.rejections(feeds.parse(responses, feed), feed).select("fetch_id", "reason")
+    assert rows_of(rejected) == [(n + 1, "malformed") for n in range(len(tails))]
+
+
+def test_a_malformed_body_does_not_displace_an_older_squad(spark, store):
+    store.replace("managers", frame(spark, "managers", [(1, "Reds", "Ann")]))
+    store.replace("player_attributes", frame(spark, "player_attributes", [(1, 7, 3)]))
+    bodies = [squad_body([(7, 2)]), *REASONS["malformed"]]
+    responses = frame(spark, "entry_feed", [(n, 1, 1, at(n), b) for n, b in enumerate(bodies)])
+    load_picks(store, {"entry_feed": responses}, [1])
+    assert rows_of(store["picks"]) == [(1, 1, 7, 2, 3)]
+
+
 def test_layout_and_unknown_fields_do_not_matter(spark):
     bodies = [
         '{"picks":[{"element":7,"multiplier":2}]}',
