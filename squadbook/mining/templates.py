@@ -9,22 +9,30 @@ from pyspark.sql import functions as F
 from squadbook.functions.scoring import or_zero
 from squadbook.functions.text import id_list
 from squadbook.operators.itemsets import frequent_sets, item_counts, pair_counts, weighted_baskets
+from squadbook.operators.joins import broadcast_if_small, lookup
 from squadbook.plans.picks import squads
+from squadbook.scratch import materialize
 from squadbook.sources.folder import Tables
 
 
 def common_squads(tables: Tables, one_in: int = 1000) -> DataFrame:
     """Whole squads held by at least two managers and by one in ``one_in`` of a gameweek's field.
 
-    The counts are exact: copies of a squad are added up map-side, so a sketch would save little.
+    Squads are counted by a 64-bit digest that is built and added up map-side, so a sketch would
+    save little. Only the common ones are then spelled out, each from the picks of one holder.
     """
-    held = squads(tables).groupBy("gw", "players").agg(F.count("*").alias("managers"))
-    field = held.groupBy("gw").agg(F.sum("managers").alias("field"))
+    picks = tables["picks"]
+    digests = picks.groupBy("gw", "ent_id").agg(F.bit_xor(F.xxhash64("el_id")).alias("digest"))
+    holders = [F.count("*").alias("managers"), F.min("ent_id").alias("ent_id")]
+    held = materialize(digests.groupBy("gw", "digest").agg(*holders).drop("digest"))
+    fields = materialize(held.groupBy("gw").agg(F.sum("managers").alias("field")))
+    shared = lookup(held.where(F.col("managers") >= 2), fields, ["gw"], spread_by=["ent_id"])
+    common = materialize(shared.where(F.col("managers") * one_in >= F.col("field")))
     return (
-        held.where(F.col("managers") >= 2)
-        .join(field, "gw")
-        .where(F.col("managers") * one_in >= F.col("field"))
-        .select("gw", id_list("players").alias("squad"), "managers")
+        picks.join(broadcast_if_small(common), ["gw", "ent_id"])
+        .groupBy("gw", "ent_id", "managers")
+        .agg(id_list(F.collect_list("el_id")).alias("squad"))
+        .select("gw", "squad", "managers")
     )
 
 

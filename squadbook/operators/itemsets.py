@@ -41,13 +41,8 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
     )
 
 
-def frequent_sets(baskets: DataFrame, min_baskets: int, finish_below: int = 200_000) -> DataFrame:
-    """Every set of two or more ``items`` in at least ``min_baskets``, with its exact count.
-
-    The deep levels are nearly empty. Once the projections can spell at most ``finish_below`` more
-    sets between them, all of those are counted in one last step.
-    """
-    is_frequent = F.col("baskets") >= min_baskets
+def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """Every set of two or more ``items`` in at least ``min_baskets``, with its exact count."""
     whole = baskets.select(F.array().alias("prefix"), F.col("items").alias("rest"), "weight")
     projections, found = _advance(whole), []
     while True:
@@ -55,28 +50,15 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, finish_below: int = 200_
             projections.withColumn("item", F.explode("rest"))
             .groupBy("prefix", "item")
             .agg(F.sum("weight").alias("baskets"))
-            .where(is_frequent)
+            .where(F.col("baskets") >= min_baskets)
         )
         found.append(frequent.select(F.concat("prefix", F.array("item")).alias("items"), "baskets"))
         grown = _advance(_keep_extensions(projections, frequent)).groupBy("prefix", "rest")
         projections = materialize(grown.agg(F.sum("weight").alias("weight")))
-        (remaining,) = projections.agg(F.sum(F.pow(2, F.size("rest")))).first()
-        if (remaining or 0) <= finish_below:
-            found.append(_count_all_completions(projections).where(is_frequent))
+        if projections.isEmpty():
             return reduce(DataFrame.unionByName, found)
 
 
-def _count_all_completions(projections: DataFrame) -> DataFrame:
-    """Count every set made of a prefix and a non-empty part of its rest."""
-    masks = F.sequence(F.lit(1), F.pow(2, F.size("rest")).cast("int") - 1)
-    part = F.filter("rest", lambda _item, index: F.bit_get("mask", index) == 1)
-    return (
-        projections.withColumn("mask", F.explode(masks))
-        .groupBy(F.concat("prefix", part).alias("items"))
-        .agg(F.sum("weight").alias("baskets"))
-    )
-
-
 def _keep_extensions(projections: DataFrame, frequent: DataFrame) -> DataFrame:
     """Drop from each rest the items that are not frequent together with its prefix."""
     extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))

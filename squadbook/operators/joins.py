@@ -11,13 +11,13 @@ BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALTS = 1024
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """Mark ``rows`` for broadcast only if its size is known to be within the limit.
 
     The size is Spark's figure from the files behind ``rows``, so the check starts no job. A
     larger or unknown size leaves the join to the shuffle, where adaptive execution handles it.
     """
-    return F.broadcast(rows) if _size(rows) <= limit_bytes else rows
+    return F.broadcast(rows) if _is_small(rows, limit_bytes) else rows
 
 
 def lookup(
@@ -26,7 +26,6 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Join ``rows``, of which very many may share a key, to a ``table`` with few rows per key.
 
@@ -34,7 +33,7 @@ def lookup(
     drawn from ``spread_by``, and its rows are copied only to the salts that ask for them.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if _size(table) <= limit_bytes:
+    if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn("_salt", salt(spread_by))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
@@ -72,5 +71,6 @@ def with_group_summary(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _size(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _is_small(rows: DataFrame, limit_bytes: int | None = None) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= (BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)

@@ -1,45 +1,47 @@
-"""Finding, for every set, another one that is nearly the same.
+"""Finding, for every set, another one that is nearly the same. The search is exact.
 
-One partner per set is enough, so the search runs in three passes and a set leaves it as soon as
-it is matched:
+Tokens are ordered from the rarest. Two sets that overlap enough must share some of their first few
+tokens (Xiao et al., "Efficient similarity joins for near duplicate detection", WWW 2008), so tokens
+that nearly everyone has bring no candidates. With the tokens dealt into c classes, two of the first
+c + 1 shared ones lie in one class. So the *signatures* of a set are its pairs of early tokens of a
+class, which far fewer sets share by chance than single tokens.
+
+One partner per set is enough, so a set leaves the search as soon as it is matched:
 
 1. Identical sets match each other, and only one of each kind goes on.
-2. MinHash bands sort the rest into buckets, where each is compared with its bucket's leader.
-   While the unmatched sets sit in crowded buckets, these are split by using longer bands, and
-   correspondingly more of them.
-3. Whatever is still unmatched is checked against its remaining bucket mates, with no cap.
+2. Every set meets the first holder of each of its signatures, which settles crowds of look-alikes.
+3. A set that is still unmatched meets all holders of its signatures, with no cap.
 
-Only the banding is approximate. A comparison looks at 256-bit digests first, which can only rule
-out sets that are too different, and every reported similarity is computed from the full sets.
+A meeting ends at once unless the sizes, the signature's position and 256-bit digests allow a match.
+The pairs that remain are compared in full, each once.
 """
 
-import math
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadbook.operators.joins import salt, with_group_summary
+from squadbook.operators.joins import lookup, salt, with_group_summary
 from squadbook.operators.versions import keep_last
 from squadbook.scratch import materialize
 
-# Bands are made long enough that sets this similar share a bucket with about one other set.
-_CHANCE_SIMILARITY = 0.15
-# Above this mean number of bucket mates, banding again is cheaper than comparing.
-_TOLERATED_CROWD = 10_000
-_HASHES_PER_SPLIT = 4
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
-_DIGEST = ("id", "size", *_WORDS)
+_HOLDER = ("size", "id", "reach", *_WORDS)
+_TOKENS_PER_CLASS = 16
 _SETS_PER_SLICE = 2_000
+# Keeps rounding from excluding a pair that lies exactly on the threshold.
+_TOLERANCE = 1e-9
 
 
-def find_lookalikes(sets: DataFrame, threshold: float, miss_rate: float = 0.002) -> DataFrame:
+def find_lookalikes(sets: DataFrame, threshold: float) -> DataFrame:
     """For rows of ``id`` and sorted distinct 64-bit ``tokens``, find a ``match_id`` for each.
 
-    A match has a Jaccard ``similarity`` of at least ``threshold``. A pair right at the threshold
-    escapes a banding with probability ``miss_rate``, closer ones less often, identical ones never.
+    A match has a Jaccard ``similarity`` of at least ``threshold``, which must be above one half.
+    Every set that has a match gets one.
     """
+    if not 0.5 < threshold <= 1:
+        raise ValueError("the threshold must be above 0.5 and at most 1")
     # 128 bits, so that even billions of different sets have different checksums.
     checksum = F.array(*(F.xxhash64(F.lit(seed), "tokens") for seed in range(2)))
     sets = materialize(sets.withColumn("checksum", checksum))
@@ -52,30 +54,76 @@ def find_lookalikes(sets: DataFrame, threshold: float, miss_rate: float = 0.002)
         F.lit(1.0).alias("similarity"),
     )
 
-    searched, matched = sets.join(kinds.where(is_first), "id", "left_semi"), twins
-    hashes = max(2, math.ceil(math.log(max(sets.count(), 1), 1 / _CHANCE_SIMILARITY)))
-    while True:
-        buckets = _shared_buckets(searched, _bands_needed(hashes, threshold, miss_rate), hashes)
-        leaders = buckets.withColumns({f"other_{name}": F.col("leader")[name] for name in _DIGEST})
-        matched = matched.unionByName(materialize(_verify(leaders, sets, threshold)))
-        unmatched = buckets.join(matched, "id", "left_anti")
-        (crowd,) = unmatched.agg(F.avg("crowd")).first()
-        if (crowd or 0) <= _TOLERATED_CROWD:
-            break
-        searched, hashes = sets.join(buckets, "id", "left_semi"), hashes + _HASHES_PER_SPLIT
-    late = _verify(_with_bucket_mates(unmatched, buckets), sets, threshold)
+    holders = signature_holders(sets.join(kinds.where(is_first), "id", "left_semi"), threshold)
+    matched = twins.unionByName(materialize(_verify(first_meetings(holders), sets, threshold)))
+    late = _verify(remaining_meetings(holders, matched), sets, threshold)
     return keep_last(matched.unionByName(late), ["id"], ["similarity", "match_id"])
 
 
-def _bands_needed(hashes: int, threshold: float, miss_rate: float) -> int:
-    """How many bands of ``hashes`` hashes it takes to keep to the miss rate."""
-    return 1 if threshold >= 1 else math.ceil(math.log(miss_rate, 1 - threshold**hashes))
+def signature_holders(sets: DataFrame, threshold: float) -> DataFrame:
+    """One row per set and ``signature`` that another set has too.
+
+    ``reach`` is the largest overlap for which this signature may be the one that two sets share.
+    The smaller set of a match has it early enough to be ``listed``; the first of these leads.
+    """
+    least, size = threshold - _TOLERANCE, F.col("size")
+
+    def class_bits(of_size: Column) -> Column:
+        return F.length(F.bin(F.floor(of_size / _TOKENS_PER_CLASS))) - 1
+
+    # The smaller set decides the number of classes, so a set tries those of all possible partners.
+    classes = F.pow(2, "bits").cast("int")
+    early = F.slice("tokens", 1, (size - F.ceil(size * least)).cast("int") + classes + 1)
+    reach = size - F.greatest(F.col("position") - classes, F.lit(0))
+    listed = (F.col("bits") == class_bits(size)) & (reach * (1 + least) >= 2 * least * size)
+    signatures = (
+        _rarest_first(sets)
+        .withColumn("bits", F.explode(F.sequence(class_bits(size * least), class_bits(size))))
+        .select("*", F.posexplode(early).alias("position", "later"))
+        .withColumn("earlier", F.explode(F.slice("tokens", 1, F.col("position"))))
+        .where(F.pmod("earlier", classes) == F.pmod("later", classes))
+        .withColumns({"signature": F.xxhash64("bits", "earlier", "later"), "reach": reach})
+        .select("signature", listed.alias("listed"), *_HOLDER)
+    )
+    summary = [
+        F.count("*").alias("crowd"),
+        F.min(F.when(F.col("listed"), F.struct(*_HOLDER))).alias("leader"),
+    ]
+
+    def shared(found: DataFrame) -> DataFrame:
+        return found.where((F.col("crowd") > 1) & F.col("leader").isNotNull())
 
+    signatures = materialize(signatures)
+    return materialize(with_group_summary(signatures, ["signature"], summary, ["id"], shared))
 
-def _shared_buckets(sets: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """Each set's digest in every ``bucket`` it shares, with the bucket's size and leader."""
+
+def first_meetings(holders: DataFrame) -> DataFrame:
+    """Every holder of a signature with its leader."""
+    return holders.withColumns({f"other_{name}": F.col("leader")[name] for name in _HOLDER})
+
+
+def remaining_meetings(holders: DataFrame, matched: DataFrame) -> DataFrame:
+    """The unmatched holders of a signature with the others, where at least one is listed.
+
+    A crowded signature is cut into slices, so that no task gets all of it.
+    """
+    slices = F.ceil(F.col("crowd") / _SETS_PER_SLICE).cast("int")
+    others = [F.col(name).alias(f"other_{name}") for name in (*_HOLDER, "listed")]
+    hosts = holders.select("signature", salt(["id"], slices).alias("slice"), *others)
+    kinds_of_host = F.array_distinct(F.array(F.lit(True), ~F.col("listed")))
+    visits = (
+        holders.join(matched, "id", "left_anti")
+        .withColumn("other_listed", F.explode(kinds_of_host))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    )
+    return visits.join(hosts, ["signature", "slice", "other_listed"])
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The sets with their ``size``, their digest and their ``tokens`` from the rarest."""
     token = F.col("token")
-    minima = [F.min(F.xxhash64("seeded", F.lit(index))) for index in range(hashes)]
+    members = sets.select("id", F.explode("tokens").alias("token"))
+    counts = materialize(members.groupBy("token").count())
     # Each token flips one bit of the digest, so digests differ in no more bits than sets in tokens.
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(token, 64).cast("int"))
     word = F.pmod(F.shiftright(token, 6), len(_WORDS))
@@ -83,51 +131,32 @@ def _shared_buckets(sets: DataFrame, bands: int, hashes: int) -> DataFrame:
         F.bit_xor(F.when(word == index, bit).otherwise(0)).alias(name)
         for index, name in enumerate(_WORDS)
     ]
-    banded = (
-        sets.select("id", "tokens", F.explode(F.lit(list(range(bands)))).alias("band"))
-        .select("id", "band", F.explode("tokens").alias("token"))
-        .withColumn("seeded", F.xxhash64("band", token))
-        .groupBy("id", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"), F.count("*").alias("size"), *words)
-    )
-    summary = [F.count("*").alias("crowd"), F.min(F.struct(*_DIGEST)).alias("leader")]
-    shared = with_group_summary(
-        materialize(banded), ["bucket"], summary, ["id"], lambda found: found.where("crowd > 1")
-    )
-    return materialize(shared)
-
-
-def _with_bucket_mates(seekers: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Meet seekers with the other sets of their buckets; a crowded bucket is cut in slices."""
-    slices = F.ceil(F.col("crowd") / _SETS_PER_SLICE).cast("int")
-    others = [F.col(name).alias(f"other_{name}") for name in _DIGEST]
-    mates = buckets.select("bucket", salt(["id"], slices).alias("slice"), *others)
-    visits = seekers.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return visits.join(mates, ["bucket", "slice"])
+    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens")
+    counted = lookup(members, counts, ["token"], spread_by=["id"])
+    return counted.groupBy("id").agg(F.count("*").cast("int").alias("size"), in_order, *words)
 
 
 def _verify(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The meetings that are true matches. Full sets are fetched only if the digests allow one."""
-    candidates = (
-        meetings.where(F.col("id") != F.col("other_id"))
-        .where(_similarity_bound() >= threshold)
-        .select("id", F.col("other_id").alias("match_id"))
+    """The meetings that are true matches, once from each side."""
+    one, other = F.col("id"), F.col("other_id")
+    pairs = materialize(
+        meetings.where((one != other) & (_similarity_bound() >= threshold - _TOLERANCE))
+        .select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
         .distinct()
     )
-    theirs = sets.select(F.col("id").alias("match_id"), F.col("tokens").alias("theirs"))
-    common = F.size(F.array_intersect("tokens", "theirs"))
-    similarity = common / (F.size("tokens") + F.size("theirs") - common)
-    return (
-        candidates.join(theirs, "match_id")
-        .join(sets.select("id", "tokens"), "id")
-        .select("id", "match_id", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    for end in ("low", "high"):
+        tokens = sets.select(F.col("id").alias(end), F.col("tokens").alias(f"{end}_tokens"))
+        pairs = lookup(pairs, tokens, [end], spread_by=["low", "high"])
+    common = F.size(F.array_intersect("low_tokens", "high_tokens"))
+    similarity = common / (F.size("low_tokens") + F.size("high_tokens") - common)
+    matches = pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("id", "match_id")
+    return matches.select(both_ways, "similarity")
 
 
 def _similarity_bound() -> Column:
-    """A value that the similarity of two sets cannot exceed, from their digests alone."""
+    """A value that the similarity of two sets cannot exceed if this meeting is to find them."""
     flipped = [F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _WORDS]
-    differing = F.greatest(reduce(add, flipped), F.abs(F.col("size") - F.col("other_size")))
     sizes = F.col("size") + F.col("other_size")
-    return (sizes - differing) / (sizes + differing)
+    overlap = F.least((sizes - reduce(add, flipped)) / 2, "reach", "other_reach")
+    return overlap / (sizes - overlap)

@@ -1,13 +1,10 @@
 """The Spark session and the data folders that the tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from squadbook import Store, build_session
 from tests.awkward_league import awkward_league
-from tests.support import write_folder
+from tests.support import sample_folder, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -38,16 +35,25 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Treat every table as too large to broadcast."""
+    monkeypatch.setattr("squadbook.operators.joins.BROADCAST_LIMIT_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """A sample league of about a hundred managers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
     """A sample league of about a thousand managers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

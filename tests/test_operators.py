@@ -11,7 +11,12 @@ from squadbook.operators.components import with_components
 from squadbook.operators.itemsets import frequent_sets, pair_counts, weighted_baskets
 from squadbook.operators.pagerank import pagerank
 from squadbook.operators.ranking import with_places
-from squadbook.operators.similarity import find_lookalikes
+from squadbook.operators.similarity import (
+    find_lookalikes,
+    first_meetings,
+    remaining_meetings,
+    signature_holders,
+)
 from squadbook.operators.versions import version_history
 from tests.brute_force import jaccard, plain_pagerank
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -87,12 +92,9 @@ def test_pairs_and_frequent_sets(spark):
     assert rows_of(pair_counts(baskets)) == pairs
     frequent = sorted((list(subset), n) for subset, n in subsets.items() if n >= 4)
     assert rows_of(frequent_sets(baskets, min_baskets=4)) == frequent
-    assert rows_of(frequent_sets(baskets, min_baskets=4, finish_below=0)) == frequent
 
 
-@pytest.mark.parametrize("tolerated", [1000, 4], ids=["compared", "split"])
-def test_lookalikes_among_copies_and_a_crowd_of_near_misses(spark, monkeypatch, tolerated):
-    monkeypatch.setattr("squadbook.operators.similarity._TOLERATED_CROWD", tolerated)
+def test_lookalikes_among_copies_and_a_crowd_of_near_misses(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr("squadbook.operators.similarity._SETS_PER_SLICE", 5)
     dice = Random(5)
 
@@ -106,6 +108,10 @@ def test_lookalikes_among_copies_and_a_crowd_of_near_misses(spark, monkeypatch,
     crowd = [varied(template, 9) for _ in range(120)]
     sets = [template] * 100 + crowd + [varied(tokens, 6) for tokens in crowd[60:]]
     sets += [five, five[:4], fresh(1), fresh(60)]
+    # Pairs on the threshold, and just below it, across the sizes at which the classes double.
+    for size, part in [(40, 32), (35, 28), (35, 27), (75, 60), (75, 59), (155, 124)]:
+        whole = fresh(size)
+        sets += [whole, whole[:part]]
     rows = frame(spark, "id bigint, tokens array<bigint>", enumerate(map(sorted, sets)))
     found = find_lookalikes(rows, threshold=0.8).collect()
 
@@ -114,3 +120,23 @@ def test_lookalikes_among_copies_and_a_crowd_of_near_misses(spark, monkeypatch,
     pairs = combinations(range(len(sets)), 2)
     matchable = {n for a, b in pairs if jaccard(sets[a], sets[b]) >= 0.8 for n in (a, b)}
     assert sorted(row.id for row in found) == sorted(matchable)
+
+
+@pytest.mark.parametrize("managers", [500, 2_000])
+@pytest.mark.parametrize("own, per_set", [(2, 3), (1, 150)], ids=["near_misses", "matches"])
+def test_a_crowd_with_one_template_brings_few_meetings_per_set(spark, managers, own, per_set):
+    """Everyone has the same players, except for one or two a week that are drawn from 600."""
+    dice = Random(6)
+
+    def season():
+        squads = ([*range(own, 10), *dice.sample(range(10, 610), own)] for _ in range(16))
+        return [1000 * gw + player for gw, squad in enumerate(squads) for player in squad]
+
+    sets = frame(spark, "id bigint, tokens array<bigint>", [(n, season()) for n in range(managers)])
+    sets = sets.withColumn("tokens", F.transform("tokens", lambda token: F.xxhash64(token)))
+    holders = signature_holders(sets, threshold=0.8)
+    first = first_meetings(holders).where("id != other_id")
+    # With one player of their own, all managers match, so every meeting settles its visitor.
+    matched = first if own == 1 else first.limit(0)
+    settled = matched.select(F.explode(F.array("id", "other_id")).alias("id"))
+    assert first.count() + remaining_meetings(holders, settled).count() < per_set * managers
