@@ -5,29 +5,35 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from squadbook.audits import landed, stored
+from squadbook.scratch import tidy
 from squadbook.sources.folder import DataFolder
 
 
+@tidy
 def list_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything the five lookup tables hold, for a look after loading."""
     return stored.list_dimensions(DataFolder(spark, data_dir))
 
 
+@tidy
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ids that point to a missing manager, player or team."""
     return stored.find_orphans(DataFolder(spark, data_dir))
 
 
+@tidy
 def irregular_squads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored squads with no captain or several, bad multipliers, no picks or no penalty record."""
+    """Stored squads with no captain or several, bad multipliers, no picks or no known penalty."""
     return stored.irregular_squads(DataFolder(spark, data_dir))
 
 
+@tidy
 def find_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once in the raw inputs."""
     return landed.find_duplicate_keys(DataFolder(spark, data_dir))
 
 
+@tidy
 def dropped_picks(
     spark: SparkSession, data_dir: str, gameweeks: Collection[int] = (16, 17)
 ) -> DataFrame:
@@ -35,16 +41,19 @@ def dropped_picks(
     return landed.dropped_picks(DataFolder(spark, data_dir), gameweeks)
 
 
+@tidy
 def missing_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members and gameweeks to fetch again."""
     return landed.missing_squads(DataFolder(spark, data_dir))
 
 
+@tidy
 def reload_changes(spark: SparkSession, data_dir: str, gameweek: int = 16) -> DataFrame:
     """What loading ``gameweek`` again would do to the stored picks."""
     return landed.reload_changes(DataFolder(spark, data_dir), gameweek)
 
 
+@tidy
 def manager_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manager's history of names and clubs."""
     return landed.manager_renames(DataFolder(spark, data_dir))

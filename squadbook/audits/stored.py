@@ -110,13 +110,15 @@ def irregular_squads(tables: Tables) -> DataFrame:
             F.count("el_id").alias("picks"),
             F.count_if(F.col("mult") >= 0).alias("placed"),
             F.count_if(is_captain()).alias("captains"),
+            F.count_if(F.col("el_id").isNull()).alias("records"),
             F.count("cost").alias("costs"),
         )
     )
     has_picks = F.col("picks") > 0
     problems = {
         "no_picks": ~has_picks,
-        "no_cost": has_picks & (F.col("costs") == 0),
+        "no_cost": has_picks & (F.col("records") == 0),
+        "unknown_cost": F.col("costs") < F.col("records"),
         "no_captain": has_picks & (F.col("captains") == 0),
         "several_captains": F.col("captains") > 1,
         "invalid_multiplier": F.col("placed") < F.col("picks"),

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import datetime
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squadbook import folders
 from squadbook.audits import landed, stored
-from squadbook.jobs import dimensions, gameweeks, publishing, quarantine, rescoring
+from squadbook.jobs import dimensions, gameweeks, publishing, quarantine, rescoring, routine
 from squadbook.mining import networks, sketches, templates
 from squadbook.models import forecasts, ratings, recommender, sales, styles
 from squadbook.plans import (
@@ -77,12 +78,16 @@ JOBS = (
     gameweeks.load_gameweeks,
     gameweeks.backfill,
     gameweeks.build_league,
+    routine.run_week,
+    routine.run_landed_weeks,
     quarantine.quarantine_feeds,
     rescoring.rescore_picks,
     publishing.save_standings,
     publishing.reset_standings,
     publishing.publish_gameweek_standings,
     publishing.publish_season_standings,
+    publishing.publish_player_info,
+    publishing.publish_pick_reports,
     publishing.export_picks,
     publishing.save_transfers,
     sketches.save_owner_sketches,
@@ -101,6 +106,8 @@ REPORTS = (
     selections.pick_counts,
     selections.points_cube,
     leagues.standings_by_league,
+    leagues.standings_since_joining,
+    leagues.explain_leader_gap,
     leagues.league_gameweek_winners,
     leagues.league_rank_history,
     leagues.all_play_all,
@@ -160,6 +167,10 @@ STREAMS = (
     monitors.squad_corrections,
 )
 
+# These reports are as long as their top tens and the teams make them, and are printed in full.
+_SHORT_REPORTS = (selections.points_means, selections.pick_counts, publishing.publish_pick_reports)
+_STANDINGS = (publishing.publish_gameweek_standings, publishing.publish_season_standings)
+
 _FEED_FORMATS = {"parquet": DataFolder, "json-lines": LandingArea, "files": SavedResponses}
 
 # Parameters that are filled from --store and --feeds; every other one becomes an option.
@@ -193,7 +204,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         "store": store,
         "tables": store,
         "landed": feeds,
-        "streams": StreamFolder(spark, options.feeds),
+        "streams": StreamFolder(spark, options.feeds, state_partitions=options.state_partitions),
     }
     parameters = inspect.signature(options.command).parameters
     result = options.command(**{name: values[name] for name in parameters})
@@ -202,7 +213,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     elif isinstance(result, DataFrame) and options.output:
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
-        result.show(options.rows, truncate=40)
+        shown = standings.in_table_order(result) if options.command in _STANDINGS else result
+        shown.show(options.rows or (10_000 if options.command in _SHORT_REPORTS else 20), 40)
     elif result is not None:
         print(result)
 
@@ -215,7 +227,8 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--database", help="name of the store in the Spark catalog")
     shared.add_argument("--buckets", type=int, help="number of manager buckets of the store")
     shared.add_argument("--output", help="new folder to write the result to as Parquet")
-    shared.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    shared.add_argument("--rows", type=int, help="rows to print; by default 20 of a long report")
+    shared.add_argument("--state-partitions", type=int, help="parts of a new stream's state")
 
     parser = argparse.ArgumentParser(prog="squadbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -240,6 +253,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         kind, _none = get_args(kind)
     if kind is bool:
         form = {"action": argparse.BooleanOptionalAction}
+    elif kind is datetime:
+        form = {"type": datetime.fromisoformat}
     elif get_origin(kind) is not None:
         form = {"type": get_args(kind)[0], "nargs": "+"}
     else:

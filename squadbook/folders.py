@@ -1,5 +1,7 @@
 """The few folder operations that Spark's own API lacks, on any file system it can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +25,44 @@ def make(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def exists(spark: SparkSession, name: str) -> bool:
+    """Whether there is a file or folder of that name."""
+    file_system, path = locate(spark, name)
+    return file_system.exists(path)
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file a name that is not taken."""
+    file_system, path = locate(spark, new)
+    if file_system.exists(path):
+        raise FileExistsError(f"{new} exists already")
+    if not file_system.rename(locate(spark, old)[1], path):
+        raise OSError(f"{old} could not be renamed to {new}")
+
+
+def create_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small file that is never seen half written."""
+    draft = f"{file.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    file_system, path = locate(spark, draft)
+    stream = file_system.create(path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename(spark, draft, file)
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small file."""
+    file_system, path = locate(spark, file)
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def locate(spark: SparkSession, folder: str) -> tuple:
     """The Hadoop file system and path objects for ``folder``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from squadbook.concurrency import run_together
 from squadbook.jobs.dimensions import load_dimensions, load_managers
-from squadbook.jobs.quarantine import take_in
+from squadbook.jobs.quarantine import take_in, take_in_newest_squads
 from squadbook.operators.versions import keep_last
-from squadbook.plans.loading import attribute_rows, cost_rows, member_squads, pick_rows
+from squadbook.plans.loading import attribute_rows, cost_rows, pick_rows
+from squadbook.plans.picks import members_only
 from squadbook.scratch import materialize, scratch_scope
 from squadbook.sources import feeds
 from squadbook.sources.folder import Tables
@@ -24,22 +25,25 @@ WEEKLY_TABLES = ("player_attributes", "picks", "transfer_history")
 
 @scratch_scope()
 def refresh_attributes(store: Store, landed: Tables, gameweeks: Collection[int]) -> None:
-    """Rebuild the player attributes of those ``gameweeks`` for which a player list has landed."""
-    refreshed, attributes = _fresh_attributes(store, landed, gameweeks)
-    store.replace_gameweeks(refreshed, player_attributes=materialize(attributes))
+    """Rebuild the player attributes of those ``gameweeks`` for which a player list has landed.
+
+    A price that is stored as 0 because it does not fit is listed in ``unfit_prices``.
+    """
+    refreshed, tables = _fresh_attributes(store, landed, gameweeks)
+    store.replace_gameweeks(refreshed, **tables)
 
 
 @scratch_scope()
 def load_picks(store: Store, landed: Tables, gameweeks: Collection[int]) -> None:
     """Replace the picks of ``gameweeks`` by the members' newest squads, with stored points."""
-    squads = _landed_squads(store, landed, gameweeks, "picks")
+    squads = _landed_squads(store, landed, gameweeks)
     store.replace_gameweeks(gameweeks, picks=pick_rows(squads, store))
 
 
 @scratch_scope()
 def load_transfer_history(store: Store, landed: Tables, gameweeks: Collection[int]) -> None:
     """Replace the transfer penalties of ``gameweeks`` by those of the members' newest squads."""
-    squads = _landed_squads(store, landed, gameweeks, "cost")
+    squads = _landed_squads(store, landed, gameweeks)
     store.replace_gameweeks(gameweeks, transfer_history=cost_rows(squads))
 
 
@@ -55,14 +59,12 @@ def load_gameweeks(
     def refreshed_tables() -> dict[str, DataFrame]:
         if not refresh:
             return {}
-        listed, attributes = _fresh_attributes(store, landed, gameweeks)
-        as_stored = _of_gameweeks(store["player_attributes"], set(gameweeks) - set(listed))
-        return {"player_attributes": materialize(attributes.unionByName(as_stored))}
+        listed, tables = _fresh_attributes(store, landed, gameweeks)
+        unlisted = set(gameweeks) - set(listed)
+        return {n: tables[n].unionByName(_of_gameweeks(store[n], unlisted)) for n in tables}
 
     refreshed, squads = run_together(
-        store.spark,
-        refreshed_tables,
-        lambda: _landed_squads(store, landed, gameweeks, "picks", "cost"),
+        store.spark, refreshed_tables, lambda: _landed_squads(store, landed, gameweeks)
     )
     picks = pick_rows(squads, refreshed or store)
     store.replace_gameweeks(gameweeks, **refreshed, picks=picks, transfer_history=cost_rows(squads))
@@ -104,15 +106,19 @@ def _of_gameweeks(rows: DataFrame, gameweeks: Collection[int]) -> DataFrame:
 
 def _fresh_attributes(
     store: Store, landed: Tables, gameweeks: Collection[int]
-) -> tuple[list[int], DataFrame]:
-    """Those of ``gameweeks`` that have a player list, and the attributes from their newest."""
+) -> tuple[list[int], dict[str, DataFrame]]:
+    """Those of ``gameweeks`` that have a player list, and by table the rows from their newest."""
     responses = _of_gameweeks(landed["bootstrap_feed"], gameweeks)
     lists = feeds.player_lists(take_in(store, responses, "bootstrap_feed"))
-    return gameweeks_in(lists), attribute_rows(keep_last(lists, ["gw"], feeds.FETCH_ORDER), store)
+    listed, rows = run_together(
+        store.spark,
+        lambda: gameweeks_in(lists),
+        lambda: materialize(attribute_rows(keep_last(lists, ["gw"], feeds.FETCH_ORDER), store)),
+    )
+    unfit_prices = rows.select("gw", "id", "now_cost").dropna()
+    return listed, {"player_attributes": rows.drop("now_cost"), "unfit_prices": unfit_prices}
 
 
-def _landed_squads(
-    store: Store, landed: Tables, gameweeks: Collection[int], *fields: str
-) -> DataFrame:
-    documents = take_in(store, _of_gameweeks(landed["entry_feed"], gameweeks), "entry_feed")
-    return materialize(member_squads(documents, store, *fields))
+def _landed_squads(store: Store, landed: Tables, gameweeks: Collection[int]) -> DataFrame:
+    responses = _of_gameweeks(landed["entry_feed"], gameweeks)
+    return members_only(take_in_newest_squads(store, responses), store)

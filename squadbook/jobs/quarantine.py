@@ -17,6 +17,13 @@ def take_in(store: Store, responses: DataFrame, feed: str) -> DataFrame:
     return documents
 
 
+def take_in_newest_squads(store: Store, responses: DataFrame) -> DataFrame:
+    """As :func:`take_in` for squad documents, but superseded ones are dropped before any write."""
+    documents = materialize(feeds.newest_or_unusable(feeds.parse(responses, "entry_feed")))
+    store.append_new("quarantine", feeds.with_reasons(documents.where("NOT usable"), "entry_feed"))
+    return feeds.squads(documents)
+
+
 def quarantine_feeds(store: Store, landed: Tables) -> None:
     """Add the unusable responses of all four feeds to the quarantine table, each once."""
     rejected = [feeds.rejections(feeds.parse(landed[feed], feed), feed) for feed in feeds.SHAPES]

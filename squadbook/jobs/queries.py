@@ -11,26 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadbook.audits import stored
-from squadbook.jobs import dimensions, publishing, quarantine, rescoring
+from squadbook.jobs import dimensions, publishing, quarantine, rescoring, routine
 from squadbook.jobs import gameweeks as weekly
 from squadbook.plans import picks, standings
-from squadbook.scratch import materialize, new_folder
+from squadbook.scratch import materialize, new_folder, tidy
 from squadbook.sources import feeds
 from squadbook.sources.folder import DataFolder
 from squadbook.sources.landing import LandingArea
+from squadbook.sources.schemas import IMPORTED_TABLES, VIEWS
 from squadbook.sources.spreadsheet import as_written, read_sheet
 from squadbook.sources.store import Store
 
 
+@tidy
 def create_league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a store, import the folder's tables, set up again and describe the nine tables."""
-    store = Store(spark, new_folder(spark, "store"))
+    store = Store.scratch(spark)
     store.create_tables()
     store.import_tables(DataFolder(spark, data_dir))
     store.create_tables()
-    return stored.describe_tables(store)
+    return materialize(stored.describe_tables(store))
 
 
+@tidy
 def load_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The managers table after adding new members from the league pages."""
     folder = DataFolder(spark, data_dir)
@@ -39,6 +42,7 @@ def load_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["managers"]
 
 
+@tidy
 def load_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams table after adding new teams from the game snapshots."""
     folder = DataFolder(spark, data_dir)
@@ -47,6 +51,7 @@ def load_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["teams"]
 
 
+@tidy
 def load_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions table after adding new positions from the game snapshots."""
     folder = DataFolder(spark, data_dir)
@@ -55,6 +60,7 @@ def load_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["positions"]
 
 
+@tidy
 def load_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players table after replacing it from the newest player list."""
     folder = DataFolder(spark, data_dir)
@@ -63,6 +69,7 @@ def load_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["players"]
 
 
+@tidy
 def load_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixtures table after replacing it from the newest fixture list."""
     folder = DataFolder(spark, data_dir)
@@ -71,6 +78,7 @@ def load_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["fixtures"]
 
 
+@tidy
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load teams, fixtures, players and positions, and count the rows that each gained and lost."""
     folder = DataFolder(spark, data_dir)
@@ -79,6 +87,7 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.compare_tables(folder, store, dimensions.GAME_TABLES)
 
 
+@tidy
 def refresh_attributes(
     spark: SparkSession, data_dir: str, gameweeks: Collection[int] = (17, 18)
 ) -> DataFrame:
@@ -89,6 +98,7 @@ def refresh_attributes(
     return store["player_attributes"]
 
 
+@tidy
 def load_picks(
     spark: SparkSession, data_dir: str, gameweeks: Collection[int] = (16, 17)
 ) -> DataFrame:
@@ -99,6 +109,7 @@ def load_picks(
     return store["picks"]
 
 
+@tidy
 def load_transfer_history(
     spark: SparkSession, data_dir: str, gameweeks: Collection[int] = (16, 17)
 ) -> DataFrame:
@@ -109,6 +120,7 @@ def load_transfer_history(
     return store["transfer_history"]
 
 
+@tidy
 def load_gameweek(
     spark: SparkSession, data_dir: str, gameweek: int = 16, refresh: bool = True
 ) -> DataFrame:
@@ -119,6 +131,7 @@ def load_gameweek(
     return stored.squad_totals(store, gameweek)
 
 
+@tidy
 def backfill_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on the landed gameweeks in two runs, the first stopping after one gameweek."""
     folder = DataFolder(spark, data_dir)
@@ -128,13 +141,23 @@ def backfill_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.gameweek_totals(store)
 
 
+@tidy
+def weekly_routine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every landed gameweek on what was known at the time, and read back the standings log."""
+    folder, log = DataFolder(spark, data_dir), new_folder(spark, "csv")
+    routine.run_landed_weeks(Store.working_copy(folder, *IMPORTED_TABLES), folder, log)
+    return routine.read_standings_log(spark, log)
+
+
+@tidy
 def feeds_to_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a league from the four feeds alone and rank its season."""
-    store = Store(spark, new_folder(spark, "store"))
+    store = Store.scratch(spark)
     loaded = weekly.build_league(store, DataFolder(spark, data_dir))
     return standings.season_standings(store, current_gameweek=max(loaded, default=0))
 
 
+@tidy
 def read_landed_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the squad feed as JSON files in gameweek folders and flatten every pick in them."""
     folder, area = DataFolder(spark, data_dir), LandingArea(spark, new_folder(spark, "landing"))
@@ -143,6 +166,7 @@ def read_landed_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.raw_picks(documents)
 
 
+@tidy
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unusable responses of all feeds and list them with their reasons."""
     folder = DataFolder(spark, data_dir)
@@ -151,29 +175,42 @@ def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["quarantine"].select("feed", "fetch_id", "fetched_at", "reason", "copies")
 
 
+@tidy
 def rescore_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the picks whose points are out of date and show the effect on each squad."""
     return rescoring.rescore_picks(Store.working_copy(DataFolder(spark, data_dir), "picks"))
 
 
+@tidy
 def player_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the ``player_info`` view and read the picks through it."""
     publishing.register_player_info(DataFolder(spark, data_dir))
     return spark.table("player_info")
 
 
+@tidy
+def publish_pick_reports(spark: SparkSession, data_dir: str, gameweek: int = 17) -> DataFrame:
+    """Publish the lasting view, load a gameweek's picks, and list the means and counts in full."""
+    folder = DataFolder(spark, data_dir)
+    store = Store.working_copy(folder, *VIEWS["player_info"].tables)
+    return materialize(publishing.publish_pick_reports(store, folder, gameweek), spark)
+
+
+@tidy
 def gameweek_standings(spark: SparkSession, data_dir: str, gameweek: int = 15) -> DataFrame:
     """Rank one gameweek, saving it to the ``stat`` table and a CSV log."""
     store = Store.working_copy(DataFolder(spark, data_dir))
     return publishing.publish_gameweek_standings(store, gameweek, new_folder(spark, "csv"))
 
 
+@tidy
 def season_standings(spark: SparkSession, data_dir: str, current_gameweek: int = 15) -> DataFrame:
     """Rank the season and export the table as CSV."""
     folder = DataFolder(spark, data_dir)
     return publishing.publish_season_standings(folder, current_gameweek, new_folder(spark, "csv"))
 
 
+@tidy
 def save_standings(spark: SparkSession, data_dir: str, saved_again: int = 15) -> DataFrame:
     """The ``stat`` table after saving every gameweek and then one of them again."""
     store = Store.working_copy(DataFolder(spark, data_dir))
@@ -182,6 +219,7 @@ def save_standings(spark: SparkSession, data_dir: str, saved_again: int = 15) ->
     return store["stat"]
 
 
+@tidy
 def reset_standings(
     spark: SparkSession,
     data_dir: str,
@@ -203,6 +241,7 @@ def reset_standings(
     return saved.unionByName(reset).unionByName(measure("saved_again"))
 
 
+@tidy
 def csv_gameweek_standings(
     spark: SparkSession, data_dir: str, runs: Sequence[int] = (14, 15, 15)
 ) -> DataFrame:
@@ -210,11 +249,12 @@ def csv_gameweek_standings(
     folder, log = DataFolder(spark, data_dir), new_folder(spark, "csv")
     tables = {gameweek: standings.gameweek_standings(folder, gameweek) for gameweek in set(runs)}
     for gameweek in runs:
-        publishing.log_standings(tables[gameweek], log)
+        publishing.log_standings(tables[gameweek], gameweek, log)
     text_fields = ", ".join(f"{name} string" for name in standings.GAMEWEEK_COLUMNS)
     return read_sheet(spark, log, text_fields, header=False)
 
 
+@tidy
 def csv_season_standings(
     spark: SparkSession, data_dir: str, current_gameweek: int = 15
 ) -> DataFrame:
@@ -225,6 +265,7 @@ def csv_season_standings(
     return read_sheet(spark, sheet, text_fields, header=True)
 
 
+@tidy
 def export_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the active picks and the captains as CSV and read both exports back."""
     folder = DataFolder(spark, data_dir)
@@ -236,6 +277,7 @@ def export_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, sheets)
 
 
+@tidy
 def derive_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``transfers`` table, filled with the players that each manager bought and sold."""
     store = Store.working_copy(DataFolder(spark, data_dir))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from squadbook.mining import networks, sketches, templates
+from squadbook.scratch import tidy
 from squadbook.sources.folder import DataFolder
 from squadbook.sources.store import Store
 
 
+@tidy
 def approx_distinct_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store weekly owner sketches, then estimate from them each player's owners so far."""
     store = Store.working_copy(DataFolder(spark, data_dir))
@@ -14,41 +16,49 @@ def approx_distinct_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.owners_so_far(store)
 
 
+@tidy
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score needed to reach each tier of the field, per gameweek and for the season."""
     return sketches.score_percentiles(DataFolder(spark, data_dir))
 
 
+@tidy
 def approx_common_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ready-made and widely copied squads of each gameweek."""
     return templates.common_squads(DataFolder(spark, data_dir))
 
 
+@tidy
 def player_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every two players are owned together."""
     return templates.player_pairs(DataFolder(spark, data_dir))
 
 
+@tidy
 def frequent_player_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cores of any size that squads are built on."""
     return templates.frequent_player_sets(DataFolder(spark, data_dir))
 
 
+@tidy
 def similar_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Managers whose season closely follows another's, a sign of copying or a second account."""
     return networks.similar_managers(DataFolder(spark, data_dir))
 
 
+@tidy
 def league_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Networks of rivals connected through shared leagues."""
     return networks.league_networks(DataFolder(spark, data_dir))
 
 
+@tidy
 def copied_squad_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of accounts connected through identical squads."""
     return networks.copied_squad_rings(DataFolder(spark, data_dir))
 
 
+@tidy
 def transfer_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players ranked by where the transfer market flows."""
     return networks.transfer_pull(DataFolder(spark, data_dir))

@@ -3,44 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from squadbook.models import forecasts, ratings, recommender, sales, styles
+from squadbook.scratch import tidy
 from squadbook.sources.folder import DataFolder
 
 
+@tidy
 def expected_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's points against the provider's forecasts."""
     return forecasts.expected_vs_actual(DataFolder(spark, data_dir))
 
 
+@tidy
 def upcoming_player_points(spark: SparkSession, data_dir: str, gameweek: int = 18) -> DataFrame:
     """Forecast points of every player with a match in a gameweek that is still to be played."""
     return forecasts.upcoming_player_points(DataFolder(spark, data_dir), gameweek)
 
 
+@tidy
 def forecast_player_points(spark: SparkSession, data_dir: str, train_until: int = 13) -> DataFrame:
     """Forecast and actual points of every player in the held-out gameweeks."""
     return forecasts.forecast_player_points(DataFolder(spark, data_dir), train_until)
 
 
+@tidy
 def forecast_manager_points(spark: SparkSession, data_dir: str, train_until: int = 13) -> DataFrame:
     """Forecast and actual gross points of every squad in the held-out gameweeks."""
     return forecasts.forecast_manager_points(DataFolder(spark, data_dir), train_until)
 
 
+@tidy
 def predict_player_sales(spark: SparkSession, data_dir: str, train_until: int = 12) -> DataFrame:
     """The chance of a sale, and whether it happened, for every pick in the held-out gameweeks."""
     return sales.predict_player_sales(DataFolder(spark, data_dir), train_until)
 
 
+@tidy
 def recommend_players(spark: SparkSession, data_dir: str, train_until: int = 13) -> DataFrame:
     """The ten players that each manager is most likely to want next."""
     return recommender.recommend_players(DataFolder(spark, data_dir), train_until)
 
 
+@tidy
 def manager_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manager's expected score in an ordinary gameweek."""
     return ratings.manager_ratings(DataFolder(spark, data_dir))
 
 
+@tidy
 def cluster_manager_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manager's habits and which of five playing styles they belong to."""
     return styles.cluster_manager_styles(DataFolder(spark, data_dir))

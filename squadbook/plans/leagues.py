@@ -4,12 +4,14 @@ One league can hold a large share of all memberships, so nothing here sorts or p
 members. Places come from counts per score level, and so do head-to-head records.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squadbook.functions.scoring import is_active, is_captain
+from squadbook.concurrency import run_together
+from squadbook.functions.scoring import is_active, is_captain, multiplied_points
+from squadbook.operators.joins import lookup, with_group_summary
 from squadbook.operators.ranking import top_per_group, with_places
-from squadbook.plans.picks import scores, season_totals
+from squadbook.plans.picks import scores, season_totals, stacked_on_penalties
 from squadbook.plans.progress import places_by_gameweek, running_totals
 from squadbook.scratch import materialize
 from squadbook.sources import feeds
@@ -29,6 +31,57 @@ def standings_by_league(tables: Tables) -> DataFrame:
     return placed.select("league_id", "ent_id", "total", "place", "next", "leader")
 
 
+def standings_since_joining(tables: Tables) -> DataFrame:
+    """The table of every league in which a member scores only from the gameweek they joined.
+
+    Of several sign-ups the earliest counts, and one without a gameweek counts from the start.
+    Members without a score since then are left out.
+    """
+    first_week = F.min(F.coalesce("joined_gw", F.lit(1))).alias("joined_gw")
+    members = tables["league_members"].groupBy("league_id", "ent_id").agg(first_week)
+    totals = (
+        lookup(members, materialize(scores(tables)), ["ent_id"], spread_by=["league_id"])
+        .where(F.col("gw") >= F.col("joined_gw"))
+        .groupBy("league_id", "ent_id", "joined_gw")
+        .agg(F.count("*").alias("gameweeks"), F.sum("score").alias("total"))
+    )
+    placed = with_places(totals, "total", ["ent_id"], within=["league_id"])
+    return placed.select(*totals.columns, "place", "leader")
+
+
+def explain_leader_gap(tables: Tables) -> DataFrame:
+    """Split each member's gap to their league's leader into players, captains and penalties.
+
+    ``missed_points`` are those of picks that only the leader fielded, and ``gained_points`` those
+    that only the member did. Of tied leaders the lowest id leads.
+    """
+    seasons = materialize(_seasons(tables))
+    leader = F.min_by("ent_id", F.struct(-F.col("total"), "ent_id")).alias("leader_id")
+    members = _in_each_league(seasons.select("ent_id", "total"), tables)
+    led = with_group_summary(members, ["league_id"], [leader], spread_by=["ent_id"])
+    pairs = materialize(led.where(F.col("ent_id") != F.col("leader_id")).drop("total"))
+    for side, key in (("own", "ent_id"), ("best", "leader_id")):
+        season = seasons.select(F.col("ent_id").alias(key), F.struct("*").alias(side))
+        pairs = lookup(pairs, season, [key], spread_by=["league_id", "ent_id"])
+    own, best = F.col("own"), F.col("best")
+
+    def unshared_points(one: Column, other: Column) -> Column:
+        alone = F.filter(one["picks"], lambda pick: ~F.array_contains(other["keys"], pick["key"]))
+        return F.aggregate(alone, F.lit(0).cast("bigint"), lambda sum_, pick: sum_ + pick["points"])
+
+    return pairs.select(
+        "league_id",
+        "ent_id",
+        "leader_id",
+        (best["total"] - own["total"]).alias("gap"),
+        F.size(F.array_intersect(own["keys"], best["keys"])).cast("bigint").alias("shared_picks"),
+        unshared_points(best, own).alias("missed_points"),
+        unshared_points(own, best).alias("gained_points"),
+        (best["bonus"] - own["bonus"]).alias("captain_gap"),
+        (own["cost"] - best["cost"]).alias("penalty_gap"),
+    )
+
+
 def league_rank_history(tables: Tables) -> DataFrame:
     """Each member's running total, place and climb in each of their leagues, week by week."""
     totals = _in_each_league(running_totals(tables), tables)
@@ -105,12 +158,29 @@ def pick_counts_by_league(tables: Tables, gameweek: int, top: int = 10) -> DataF
 
 
 def _in_each_league(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Repeat each manager's rows for each of their leagues.
+    """Repeat each manager's rows for each of their leagues, however many these are."""
+    members, rows = run_together(
+        rows.sparkSession, lambda: materialize(memberships(tables)), lambda: materialize(rows)
+    )
+    return lookup(members, rows, ["ent_id"], spread_by=["league_id"])
 
-    Adaptive execution can split the join of a manager who is in a great many leagues, but not
-    directly after an aggregation by manager. Storing the rows first separates the two.
-    """
-    return memberships(tables).join(materialize(rows), "ent_id")
+
+def _seasons(tables: Tables) -> DataFrame:
+    """Each manager's ``total``, penalties, points from multipliers and active picks."""
+    # A season has some ten thousand possible picks, far too few for 64-bit hashes to collide.
+    pick = F.struct(F.xxhash64("gw", "el_id").alias("key"), "points")
+    return (
+        stacked_on_penalties(tables["picks"].where(is_active()), tables)
+        .groupBy("ent_id")
+        .agg(
+            (F.sum(multiplied_points()) - F.sum("cost")).alias("total"),
+            F.sum("cost").alias("cost"),
+            F.sum(multiplied_points() - F.col("points")).alias("bonus"),
+            F.collect_list(F.when(is_active(), pick)).alias("picks"),
+        )
+        .where(F.col("total").isNotNull())
+        .withColumn("keys", F.col("picks.key"))
+    )
 
 
 def _weekly_places(tables: Tables) -> DataFrame:

@@ -24,7 +24,8 @@ def attribute_rows(player_lists: DataFrame, tables: Tables) -> DataFrame:
     """Points, metrics, price and opponent of the listed players who are stored and have a match.
 
     Points are per gameweek, so two matches still give one row, against the lower team id.
-    A metric that is missing or not a number is stored as 0.
+    A metric that is missing or not a number is stored as 0. So is a price too large for its
+    column, and only such a row keeps its ``now_cost``.
     """
     opponents = (
         fixture_sides(tables).dropna().groupBy("gw", "team").agg(F.min("against").alias("against"))
@@ -43,6 +44,7 @@ def attribute_rows(player_lists: DataFrame, tables: Tables) -> DataFrame:
             or_zero(price(F.col("now_cost"))).cast("decimal(6,1)").alias("value"),
             or_zero(finite_number(F.col("ep_next"))).alias("xpts"),
             "against",
+            F.when(price(F.col("now_cost")).isNull(), F.col("now_cost")).alias("now_cost"),
         )
     )
 

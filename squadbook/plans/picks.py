@@ -89,8 +89,8 @@ def player_info(tables: Tables) -> DataFrame:
 
 def labelled_picks(tables: Tables) -> DataFrame:
     """The active rows of :func:`player_info` with names in place of ids, plus ``mult_points``."""
-    # The managers come first, so that the one shuffle moves bare picks and not their labels.
-    active = with_managers(tables["picks"].where(is_active()).repartition("ent_id"), tables)
+    # The managers come first, so that a shuffle moves bare picks and not their labels.
+    active = with_managers(tables["picks"].where(is_active()), tables)
     labelled = with_labels(with_player_details(active, tables), tables)
     mult_points = multiplied_points().cast("int").alias("mult_points")
     return labelled.select(*PLAYER_INFO_COLUMNS, mult_points)

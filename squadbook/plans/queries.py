@@ -13,154 +13,197 @@ from squadbook.plans import (
     standings,
     transfers,
 )
+from squadbook.scratch import tidy
 from squadbook.sources.folder import DataFolder
 
 
+@tidy
 def captain_summary(spark: SparkSession, data_dir: str, gameweek: int = 16) -> DataFrame:
     """Each manager's captain, chip and transfer penalty in one gameweek."""
     return captains.captain_summary(DataFolder(spark, data_dir), gameweek)
 
 
+@tidy
 def chip_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How squads scored with each chip and with none."""
     return captains.chip_returns(DataFolder(spark, data_dir))
 
 
+@tidy
 def captain_regret(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points lost to the choice of captain, per manager."""
     return captains.captain_regret(DataFolder(spark, data_dir))
 
 
+@tidy
 def points_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players, positions, teams and opponents with the best mean points per active pick."""
     return selections.points_means(DataFolder(spark, data_dir))
 
 
+@tidy
 def pick_counts_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season's active picks by player, position, team and opponent."""
     return selections.pick_counts(DataFolder(spark, data_dir))
 
 
+@tidy
 def pick_counts_gameweek(spark: SparkSession, data_dir: str, gameweek: int = 15) -> DataFrame:
     """One gameweek's active picks by player, position, team and opponent."""
     return selections.pick_counts(DataFolder(spark, data_dir), gameweek)
 
 
+@tidy
 def points_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pivot of active picks over gameweek, team and position, with all subtotals."""
     return selections.points_cube(DataFolder(spark, data_dir))
 
 
+@tidy
 def standings_by_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season table with one row per manager id."""
     return standings.standings_by_entry(DataFolder(spark, data_dir))
 
 
+@tidy
 def standings_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season table of every league."""
     return leagues.standings_by_league(DataFolder(spark, data_dir))
 
 
+@tidy
+def standings_since_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of every league, counting each member's gameweeks from when they joined."""
+    return leagues.standings_since_joining(DataFolder(spark, data_dir))
+
+
+@tidy
+def explain_leader_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each member's gap to their league's leader came from."""
+    return leagues.explain_leader_gap(DataFolder(spark, data_dir))
+
+
+@tidy
 def league_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's total and place within each league after each gameweek."""
     return leagues.league_rank_history(DataFolder(spark, data_dir))
 
 
+@tidy
 def league_gameweek_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winners of every gameweek in every league."""
     return leagues.league_gameweek_winners(DataFolder(spark, data_dir))
 
 
+@tidy
 def all_play_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins, draws and losses against all other members of each league."""
     return leagues.all_play_all(DataFolder(spark, data_dir))
 
 
+@tidy
 def strongest_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leagues ranked by the season totals of their five best members."""
     return leagues.strongest_leagues(DataFolder(spark, data_dir))
 
 
+@tidy
 def pick_counts_by_league(spark: SparkSession, data_dir: str, gameweek: int = 15) -> DataFrame:
     """The ten most fielded players of every league in one gameweek."""
     return leagues.pick_counts_by_league(DataFolder(spark, data_dir), gameweek)
 
 
+@tidy
 def gameweek_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of scores, the winner and the penalties of each gameweek."""
     return progress.gameweek_overview(DataFolder(spark, data_dir))
 
 
+@tidy
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manager's total and overall place after each gameweek."""
     return progress.rank_history(DataFolder(spark, data_dir))
 
 
+@tidy
 def manager_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manager's recent form and run of above-average gameweeks."""
     return progress.manager_form(DataFolder(spark, data_dir))
 
 
+@tidy
 def player_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners, starters and captains of each player and gameweek."""
     return ownership.player_ownership(DataFolder(spark, data_dir))
 
 
+@tidy
 def leaders_ownership(spark: SparkSession, data_dir: str, gameweek: int = 16) -> DataFrame:
     """Which players the best tenth of managers own in one gameweek, next to everyone else."""
     return ownership.leaders_ownership(DataFolder(spark, data_dir), gameweek)
 
 
+@tidy
 def differential_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each manager gained from players that few others own."""
     return ownership.differential_points(DataFolder(spark, data_dir))
 
 
+@tidy
 def holding_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each manager had each player, and what the spell earned."""
     return ownership.holding_spells(DataFolder(spark, data_dir))
 
 
+@tidy
 def squad_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every squad's value through the season."""
     return ownership.squad_value_history(DataFolder(spark, data_dir))
 
 
+@tidy
 def transfer_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers, sellers and keepers of each player and gameweek."""
     return transfers.transfer_market(DataFolder(spark, data_dir))
 
 
+@tidy
 def transfer_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each manager's transfers earned back their penalty within three gameweeks."""
     return transfers.transfer_payoff(DataFolder(spark, data_dir))
 
 
+@tidy
 def dormant_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Managers who have stopped making transfers, and since when."""
     return transfers.dormant_managers(DataFolder(spark, data_dir))
 
 
+@tidy
 def suggest_transfers(spark: SparkSession, data_dir: str, gameweek: int = 16) -> DataFrame:
     """The best affordable like-for-like swap for every squad of one gameweek."""
     return transfers.suggest_transfers(DataFolder(spark, data_dir), gameweek)
 
 
+@tidy
 def bench_regret(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points left on the bench, per manager."""
     return lineups.bench_regret(DataFolder(spark, data_dir))
 
 
+@tidy
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's three highest-earning players."""
     return lineups.top_contributors(DataFolder(spark, data_dir))
 
 
+@tidy
 def points_by_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Picks and points by venue and match difficulty."""
     return fixtures.points_by_difficulty(DataFolder(spark, data_dir))
 
 
+@tidy
 def fixture_outlook(spark: SparkSession, data_dir: str, gameweek: int = 16) -> DataFrame:
     """Blank, double and hard matches ahead for every squad of one gameweek."""
     return fixtures.fixture_outlook(DataFolder(spark, data_dir), gameweek)

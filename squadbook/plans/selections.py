@@ -11,10 +11,11 @@ from squadbook.scratch import materialize
 from squadbook.sources.folder import Tables
 
 DIMENSIONS = ("web_name", "element_type", "team", "against")
+REPORTS = ("means", "season_counts", "gameweek_counts")
 
 
 def points_means(tables: Tables, top: int = 10) -> DataFrame:
-    """The labels of each dimension with the highest mean points per active pick.
+    """The labels of each dimension with the highest mean points per active pick, best first.
 
     Points are multiplied, so captains and popular players weigh more. Equal names share a label.
     """
@@ -29,8 +30,33 @@ def pick_counts(tables: Tables, gameweek: int | None = None, top: int = 10) -> D
     if gameweek is not None:
         picks = picks.where(F.col("gw") == gameweek)
     counts = _label_totals(picks, tables).drop("total_points")
-    listed_in_full = F.col("dimension").isin("team", "against")
-    return _highest(counts, "pick_count", F.when(listed_in_full, F.col("place")).otherwise(top))
+    return _highest(counts, "pick_count", _counts_shown(top))
+
+
+def pick_reports(player_info: DataFrame, tables: Tables, gameweek: int, top: int = 10) -> DataFrame:
+    """The means, the season's counts and a gameweek's counts as one numbered list.
+
+    All three come from a single pass over the rows of ``player_info``.
+    """
+    sums = {
+        "total_points": F.sum(multiplied_points()),
+        "season_counts": F.count("*"),
+        "gameweek_counts": F.sum(F.when(F.col("gw") == gameweek, 1)),
+    }
+    by_ids = player_info.where(is_active()).groupBy(*DIMENSIONS)
+    totals = _by_label(by_ids.agg(*(v.alias(k) for k, v in sums.items())), tables, list(sums))
+    measures = (
+        totals.withColumn("means", F.col("total_points") / F.col("season_counts"))
+        .unpivot(["dimension", "label"], list(REPORTS), "report", "measure")
+        .where(F.col("measure").isNotNull())
+    )
+    limit = F.when(F.col("report") == "means", top).otherwise(_counts_shown(top))
+    shown = top_per_group(measures, ["report", "dimension"], [F.desc("measure"), "label"], limit)
+    # The list is as long as the top tens and the teams make it, so one task can number it.
+    order = Window.orderBy(_index("report", REPORTS), _index("dimension", DIMENSIONS), "place")
+    line_no = F.row_number().over(order).alias("line_no")
+    columns = ["report", "dimension", "place", "label", "measure"]
+    return shown.select(line_no, *columns).orderBy("line_no")
 
 
 def points_cube(tables: Tables) -> DataFrame:
@@ -78,12 +104,16 @@ def points_cube(tables: Tables) -> DataFrame:
 def _label_totals(picks: DataFrame, tables: Tables) -> DataFrame:
     # Labels depend only on gameweek and player, so they are looked up after the picks are summed.
     weekly = _count_and_sum(members_only(picks.where(is_active()), tables), "gw", "el_id")
+    return _by_label(with_player_details(weekly, tables), tables, ["pick_count", "total_points"])
+
+
+def _by_label(by_ids: DataFrame, tables: Tables, measures: list[str]) -> DataFrame:
     return (
-        with_labels(with_player_details(weekly, tables), tables)
-        .unpivot(["pick_count", "total_points"], list(DIMENSIONS), "dimension", "label")
+        with_labels(by_ids, tables)
+        .unpivot(measures, list(DIMENSIONS), "dimension", "label")
         .where(F.col("label").isNotNull())
         .groupBy("dimension", "label")
-        .agg(F.sum("pick_count").alias("pick_count"), F.sum("total_points").alias("total_points"))
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
 
 
@@ -94,4 +124,15 @@ def _count_and_sum(picks: DataFrame, *keys: str) -> DataFrame:
 
 
 def _highest(groups: DataFrame, measure: str, limit: Column | int) -> DataFrame:
-    return top_per_group(groups, ["dimension"], [F.desc(measure), "label"], limit).drop("place")
+    shown = top_per_group(groups, ["dimension"], [F.desc(measure), "label"], limit)
+    # A few dozen rows, which one task puts in order without a shuffle.
+    in_order = shown.coalesce(1).sortWithinPartitions(_index("dimension", DIMENSIONS), "place")
+    return in_order.drop("place")
+
+
+def _counts_shown(top: int) -> Column:
+    return F.when(F.col("dimension").isin("team", "against"), F.col("place")).otherwise(top)
+
+
+def _index(column: str, values: tuple[str, ...]) -> Column:
+    return F.array_position(F.lit(list(values)), F.col(column))

@@ -8,19 +8,29 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from squadbook.folders import locate
 
-_made_in_scope: ContextVar[dict[str, SparkSession] | None] = ContextVar("made", default=None)
+# The folders made in the current scope, each with the function that removes it.
+_made_in_scope: ContextVar[dict[str, Callable[[], None]] | None] = ContextVar("made", default=None)
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
+def new_folder(
+    spark: SparkSession, label: str, before_removal: Callable[[], None] = lambda: None
+) -> str:
     """Name an unused folder under the shared folder given by ``spark.checkpoint.dir``."""
     application = spark.sparkContext.applicationId
     folder = f"{_shared_root(spark)}/squadbook-{application}/{label}-{uuid.uuid4().hex}"
+
+    def remove() -> None:
+        before_removal()
+        file_system, path = locate(spark, folder)
+        file_system.delete(path, True)
+
     if (made := _made_in_scope.get()) is not None:
-        made[folder] = spark
+        made[folder] = remove
     return folder
 
 
@@ -40,15 +50,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside a block or a decorated function when it ends."""
-    made: dict[str, SparkSession] = {}
+    made: dict[str, Callable[[], None]] = {}
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder, spark in made.items():
-            file_system, path = locate(spark, folder)
-            file_system.delete(path, True)
+        for remove in made.values():
+            remove()
 
 
 def tidy(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -63,8 +72,7 @@ def tidy(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         with scratch_scope():
             result = build(*args, **kwargs)
             made = _made_in_scope.get()
-            files = result.inputFiles() if made else []
-            read = {name for file in files for name in file.split("/")[:-1]}
+            read = _scanned(result) if made else ""
             needed = {f: made.pop(f) for f in list(made) if f.rpartition("/")[2] in read}
         if outer is not None:
             outer.update(needed)
@@ -73,6 +81,20 @@ def tidy(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return tidily
 
 
+def _scanned(rows: DataFrame) -> str:
+    """The paths that ``rows`` and its subqueries scan, as one text."""
+    plan = rows._jdf.queryExecution().analyzed()
+    trees = [plan, *_items(plan.subqueriesAll())]
+    leaves = [leaf for tree in trees for leaf in _items(tree.collectLeaves())]
+    sources = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    on_files = [s for s in sources if s.getClass().getSimpleName() == "HadoopFsRelation"]
+    return " ".join(source.location().rootPaths().mkString(" ") for source in on_files)
+
+
+def _items(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -115,6 +115,14 @@ def newest_squads(documents: DataFrame, *only: str) -> DataFrame:
     return keep_last(versions, ["gw", "ent_id"], FETCH_ORDER)
 
 
+def newest_or_unusable(documents: DataFrame) -> DataFrame:
+    """Each squad's newest usable document, and every unusable one with its number of ``copies``."""
+    # An unusable response gets a key of its own, so it comes through but displaces no squad.
+    keyed = documents.withColumn("rejected", F.when(~F.col("usable"), F.col("fetch_id")))
+    copies = F.count("*").alias("copies")
+    return keep_last(keyed, ["gw", "ent_id", "rejected"], FETCH_ORDER, copies)
+
+
 def distinct_picks(picks: str = "picks") -> Column:
     """A picks list without items that name no player or repeat one."""
     return first_of_each(F.col(picks), "element")

@@ -1,6 +1,7 @@
 """Read-only access to feeds and tables by name."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,19 +31,30 @@ class StreamFolder:
     """A folder whose ``<feed>.parquet`` directories keep gaining files, read as streams.
 
     ``batch_size`` bounds the input of one micro-batch, so a backlog is worked off in steps.
+    ``state_partitions``, by default one per core, is the number of parts that a job's state is
+    split into. Spark keeps the number that the job first ran with.
     """
 
     spark: SparkSession
     path: str
     batch_size: int = 64 * 1024**3
+    state_partitions: int | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[name].ddl)
+        reader = self._session.readStream.schema(SCHEMAS[name].ddl)
         return reader.option("maxBytesPerTrigger", self.batch_size).parquet(self._directory(name))
 
     def land(self, name: str, responses: DataFrame) -> None:
         """Add ``responses`` to a feed as new files."""
         responses.write.mode("append").parquet(self._directory(name))
 
+    @cached_property
+    def _session(self) -> SparkSession:
+        """A session for the streams alone, so that its setting affects no other query."""
+        session = self.spark.newSession()
+        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        return session
+
     def _directory(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"

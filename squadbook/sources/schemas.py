@@ -1,15 +1,19 @@
-"""Declared columns and keys of every feed and table."""
+"""Declared columns and keys of every feed and table, and the views over them."""
 
 from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
 class Schema:
-    """Column types by name, the unique key, and the column that holds a manager's id."""
+    """Column types by name, the unique key, and the column that holds a manager's id.
+
+    ``unit`` names the columns by which a merge replaces rows, if they are fewer than the key.
+    """
 
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     manager_column: str | None = None
+    unit: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -21,6 +25,29 @@ class Schema:
         """A table keyed by gameweek is also partitioned by it."""
         return "gw" in self.key
 
+    @property
+    def merge_key(self) -> tuple[str, ...]:
+        return self.unit or self.key
+
+    @property
+    def partitioning(self) -> list[str]:
+        return ["gw", "slot"] if self.by_gameweek else ["slot"]
+
+    @property
+    def stored(self) -> "Schema":
+        """The columns in the store's files, with its bookkeeping, and the partition columns last."""
+        own = {name: kind for name, kind in self.columns.items() if name not in self.partitioning}
+        merging = {"version": "bigint", "marker": "boolean"} if self.by_gameweek else {}
+        return Schema(own | merging | dict.fromkeys(self.partitioning, "int"))
+
+
+@dataclass(frozen=True)
+class View:
+    """A Spark SQL query in which ``{name}`` stands for each of the stored ``tables``."""
+
+    tables: tuple[str, ...]
+    query: str
+
 
 PICK_LIST = "array<struct<element: bigint, multiplier: int>>"
 
@@ -38,6 +65,11 @@ FEEDS = {
     "fixtures_feed": Schema({"fetch_id": "bigint", **_RESPONSE}),
 }
 
+# Inputs that other systems write: the feeds, and one row per sign-up of a manager to a league.
+LANDED = FEEDS | {
+    "league_members": Schema({"league_id": "bigint", "ent_id": "bigint", "joined_gw": "int"})
+}
+
 # The nine tables that make up a league.
 LEAGUE_TABLES = {
     "managers": Schema(_MANAGER, key=("id",), manager_column="id"),
@@ -69,7 +101,7 @@ LEAGUE_TABLES = {
         },
         key=("gw", "id"),
     ),
-    "picks": Schema(_PICK, key=("gw", "ent_id", "el_id"), manager_column="ent_id"),
+    "picks": Schema(_PICK, key=(*_SQUAD, "el_id"), manager_column="ent_id", unit=tuple(_SQUAD)),
     "transfer_history": Schema(
         {"gw": "int", "id": "bigint", "cost": "int"}, key=("gw", "id"), manager_column="id"
     ),
@@ -98,6 +130,7 @@ JOB_TABLES = {
         | _RESPONSE,
         key=("feed", "fetch_id"),
     ),
+    "unfit_prices": Schema({"gw": "int", "id": "bigint", "now_cost": "int"}, key=("gw", "id")),
     "finished_gameweeks": Schema({"gameweek": "int"}, key=("gameweek",)),
     "transfers": Schema(
         {**_SQUAD, "transfers_in": "string", "transfers_out": "string", "cost": "int"},
@@ -111,7 +144,9 @@ JOB_TABLES = {
 # Tables that streaming jobs keep; each has one writer.
 LIVE_TABLES = {
     "new_managers": Schema({**_MANAGER, "fetch_id": "bigint"}, key=("id",)),
-    "live_picks": Schema({**_PICK, "fetch_id": "bigint"}, key=("gw", "ent_id", "el_id")),
+    "live_picks": Schema(
+        {**_PICK, "fetch_id": "bigint"}, key=(*_SQUAD, "el_id"), unit=tuple(_SQUAD)
+    ),
     "live_quarantine": JOB_TABLES["quarantine"],
     "live_squads": Schema({**_SQUAD, "picks": PICK_LIST}, key=("gw", "ent_id")),
     "live_ownership": Schema(
@@ -155,4 +190,17 @@ LIVE_TABLES = {
 }
 
 TABLES = LEAGUE_TABLES | JOB_TABLES | LIVE_TABLES
-SCHEMAS = FEEDS | TABLES
+SCHEMAS = LANDED | TABLES
+
+# The views that can be published with a store.
+VIEWS = {
+    "player_info": View(
+        ("picks", "player_attributes", "players", "managers"),
+        """SELECT ent_id, pick.gw, name, club, mult, points, value, against,
+                  web_name, team, element_type
+           FROM {picks} pick
+           JOIN {player_attributes} weekly ON weekly.gw = pick.gw AND weekly.id = pick.el_id
+           JOIN {players} player ON player.id = pick.el_id
+           JOIN {managers} manager ON manager.id = pick.ent_id""",
+    )
+}

@@ -1,24 +1,26 @@
-"""The league's store: a Spark database of Parquet tables under one folder.
+"""The league's store: Parquet tables under one folder, the weekly ones partitioned by ``gw``.
 
-Weekly tables are partitioned by ``gw``. Spark stages a replaced partition and swaps it in only
-when the whole write has succeeded, so a lost executor or a failed job leaves the old rows in
-place. Nothing locks a table against other applications: it must have one writer at a time.
+No write touches the rows it replaces. It goes to a free slot beside them and takes effect with a
+commit record, so a failed task, a lost executor or a killed application leaves the old rows whole.
+A table must have one writer at a time.
 """
 
-import hashlib
-from collections.abc import Collection, Iterable
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 from threading import Lock
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from squadbook import folders
 from squadbook.concurrency import run_together
 from squadbook.scratch import new_folder
+from squadbook.sources.catalog import Database, any_of, current_rows
+from squadbook.sources.commits import Commit, CommitLog, Segment
 from squadbook.sources.folder import DataFolder, Tables
-from squadbook.sources.schemas import FEEDS, IMPORTED_TABLES, LEAGUE_TABLES, TABLES
+from squadbook.sources.schemas import IMPORTED_TABLES, LANDED, LEAGUE_TABLES, TABLES, VIEWS
 
 
 class StoreError(Exception):
@@ -35,11 +37,11 @@ def gameweeks_in(rows: DataFrame) -> list[int]:
 
 
 class Store:
-    """Named tables at ``location``, which SQL users find in the database ``store.database``.
+    """Named tables at ``location``. After ``create_tables``, SQL finds them in ``store.database``.
 
     ``buckets`` clusters managers, picks and penalties by manager id, so that reports join and
     group them without a shuffle; the store remembers it from its first use. The names in
-    ``borrowed``, by default the feeds, are read from ``base`` and cannot be written.
+    ``borrowed``, by default the landed inputs, are read from ``base`` and cannot be written.
     """
 
     def __init__(
@@ -49,59 +51,70 @@ class Store:
         database: str | None = None,
         buckets: int | None = None,
         base: Tables | None = None,
-        borrowed: Collection[str] = tuple(FEEDS),
+        borrowed: Collection[str] = tuple(LANDED),
     ):
         self.spark = spark
         self.location = folders.absolute(spark, location)
-        digest = hashlib.sha256(self.location.encode()).hexdigest()
-        self.database = database or f"league_{digest[:16]}"
-        if database and spark.catalog.databaseExists(f"`{database}`"):
-            taken_by = unquote(spark.catalog.getDatabase(f"`{database}`").locationUri)
-            if taken_by != unquote(self.location):
-                raise StoreError(f"the database {database} belongs to {taken_by}")
         self.buckets = self._settle_buckets(buckets)
         self.base = base
         self.borrowed = frozenset(borrowed)
-        self._creating, self._appending = Lock(), {name: Lock() for name in TABLES}
+        self._catalog = Database(spark, self.location, database, self.buckets)
+        self.database = self._catalog.name
+        if database and (taken_by := self._catalog.other_location()):
+            raise StoreError(f"the database {database} belongs to {taken_by}")
+        self._logs = {name: CommitLog(spark, f"{self.location}/{name}") for name in TABLES}
+        self._appending = {name: Lock() for name in TABLES}
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, **options) -> "Store":
+        """An empty store in a scratch folder. Its catalog entries go when the folder does."""
+        folder = new_folder(spark, "store", before_removal=lambda: store._catalog.drop())
+        store = cls(spark, folder, **options)
+        return store
 
     @classmethod
     def working_copy(cls, folder: DataFolder, *copied: str) -> "Store":
         """A scratch store over ``folder``, with a writable copy of the tables in ``copied``."""
-        borrowed = {*FEEDS, *IMPORTED_TABLES} - set(copied)
-        store = cls(folder.spark, new_folder(folder.spark, "store"), base=folder, borrowed=borrowed)
+        borrowed = {*LANDED, *IMPORTED_TABLES} - set(copied)
+        store = cls.scratch(folder.spark, base=folder, borrowed=borrowed)
         store.import_tables(folder, copied)
         return store
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.borrowed:
-            if self.base is None:
-                raise StoreError(f"{name} is needed, but no folder of feeds was given")
-            return self.base[name]
-        self.create_tables([name])
-        rows = self.spark.table(self.qualified(name)).select(*TABLES[name].columns)
-        # Spark learns the size of a partitioned table only when a partition filter applies.
-        return rows.where(F.col("gw").isNotNull()) if TABLES[name].by_gameweek else rows
+        """A table as it is now. The DataFrame keeps these rows through the next replacement."""
+        if name not in self.borrowed:
+            return self._read(name, self._latest(name).segments)
+        if self.base is None:
+            raise StoreError(f"{name} is needed, but no folder of feeds was given")
+        return self.base[name]
 
     def qualified(self, name: str) -> str:
-        """The table's full name in the Spark catalog."""
-        return f"`{self.database}`.`{name}`"
+        """The full name of a table or view in the Spark catalog."""
+        return self._catalog.qualified(name)
+
+    def stamp(self, name: str) -> str | None:
+        """The stamp that a table's last write was given."""
+        return self._latest(name).stamp
 
     def create_tables(self, names: Iterable[str] = LEAGUE_TABLES) -> None:
-        """Create the tables that are missing, taking over any files already at their location."""
-        for name in names:
-            if name in self.borrowed:
-                raise StoreError(f"{name} is borrowed and cannot be written")
-            with self._creating:
-                if not self.spark.catalog.tableExists(self.qualified(name)):
-                    self._create(name)
-
-    def refresh(self, *names: str) -> None:
-        """Catch up with what other applications have written to these tables."""
-        for name in set(names) - self.borrowed:
-            self.create_tables([name])
-            if TABLES[name].by_gameweek:
-                self.spark.catalog.recoverPartitions(self.qualified(name))
-            self.spark.catalog.refreshTable(self.qualified(name))
+        """Bring the catalog up to date with these tables and the published views; no row changes.
+
+        The store's own writes then keep it so. Call it again to see those of other applications.
+        """
+        self._record_buckets()
+        published = folders.contents(self.spark, f"{self.location}/_views")
+        for name in {*names, *(table for view in published for table in VIEWS[view].tables)}:
+            self._catalog.declare(name, self._latest(name).segments)
+        for view in published:
+            tables = {name: self.qualified(name) for name in VIEWS[view].tables}
+            self._catalog.define_view(view, VIEWS[view].query.format(**tables))
+
+    def publish_view(self, view: str) -> None:
+        """Keep one of the ``VIEWS`` with the store, for this catalog and any that opens it later."""
+        if view not in VIEWS:
+            raise StoreError(f"there is no view {view}; choose from {', '.join(VIEWS)}")
+        folders.make(self.spark, f"{self.location}/_views/{view}")
+        self.create_tables([])
 
     def import_tables(self, source: Tables, names: Iterable[str] = IMPORTED_TABLES) -> None:
         """Copy tables in as they are, replacing the gameweeks or lookup tables they cover."""
@@ -109,60 +122,80 @@ class Store:
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace a lookup table, or the gameweeks that ``rows`` cover, without checking keys."""
-        self._insert(name, rows, overwrite=True)
+        before = self._latest(name)
+        written = self._write(name, rows, before)
+        self._commit(name, before.followed_by(before.outside({None, *written}), written))
 
     def append_new(self, name: str, rows: DataFrame) -> None:
-        """Append those of ``rows``, one per key, whose key is not stored yet."""
+        """Append to a lookup table those of ``rows``, one per key, whose key is not stored yet."""
         with self._appending[name]:
-            unseen = rows.join(self[name], list(TABLES[name].key), "left_anti")
-            self._insert(name, unseen, overwrite=False)
+            if segments := self._latest(name).segments:
+                unseen = rows.join(self[name], list(TABLES[name].key), "left_anti")
+                self._insert(name, unseen.withColumn("slot", F.lit(segments[0].slot)), "append")
+                self._show(name)
+            else:
+                self.overwrite(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
+        before = self._latest(name)
         if TABLES[name].by_gameweek:
-            emptied = self._partitions(name) - self._check_keys(name, rows)
-            self._overwrite_gameweeks(name, rows, emptied)
-        else:
-            self.overwrite(name, rows)
+            self._check_keys(name, rows)
+        self._commit(name, before.followed_by([], self._write(name, rows, before)))
 
     def truncate(self, name: str) -> None:
         """Empty a table and keep its columns."""
-        self.replace(name, self.spark.sql(_select_nothing(TABLES[name].columns)))
+        self._commit(name, self._latest(name).followed_by([], {}))
 
-    def replace_gameweeks(self, gameweeks: Iterable[int], **tables: DataFrame) -> None:
+    def replace_gameweeks(
+        self, gameweeks: Iterable[int], stamp: str | None = None, **tables: DataFrame
+    ) -> None:
         """Replace ``gameweeks`` in each named table, even those for which there are no new rows.
 
-        The keys of all the tables are checked before the first one is touched.
+        All keys are checked before anything is written, and all rows are written before the first
+        table changes. ``stamp`` is committed with them, for a writer that must not repeat itself.
         """
-        wanted = set(gameweeks)
+        wanted, before = set(gameweeks), {name: self._latest(name) for name in tables}
         if not wanted:
             return
         checks = [partial(self._check_keys, name, rows) for name, rows in tables.items()]
-        writes = []
-        for name, filled in zip(tables, run_together(self.spark, *checks), strict=True):
-            if filled - wanted:
-                raise InvalidRowsError(f"{name}: rows of other gameweeks {sorted(filled - wanted)}")
-            writes.append(partial(self._overwrite_gameweeks, name, tables[name], wanted - filled))
+        sizes = dict(zip(tables, run_together(self.spark, *checks), strict=True))
+        for name, filled in sizes.items():
+            if strays := sorted(filled.keys() - wanted):
+                raise InvalidRowsError(f"{name}: rows of other gameweeks {strays}")
+        writes = [partial(self._write, n, tables[n], before[n]) for n in tables if sizes[n]]
         run_together(self.spark, *writes)
+        for name, state in before.items():
+            self._commit(name, state.followed_by(state.outside(wanted), sizes[name], stamp))
 
-    def merge(self, name: str, rows: DataFrame, replacing: DataFrame) -> list[int]:
+    def merge(self, name: str, rows: DataFrame, replacing: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows that match a row of ``replacing``.
 
-        ``replacing`` has ``gw`` and further key columns, and must cover all of ``rows``. Only its
-        gameweeks are rewritten, and they are returned. Repeating a merge changes nothing.
+        ``replacing`` has the table's merge key and must cover all of ``rows``. Only the change is
+        written, together with those earlier changes that are not much larger. Repeating a merge
+        changes nothing.
         """
-        touched, filled = run_together(
-            self.spark, lambda: gameweeks_in(replacing), lambda: self._check_keys(name, rows)
+        before, key = self._latest(name), list(TABLES[name].merge_key)
+        replacing = replacing.select(*key)
+        units, sizes = run_together(
+            self.spark,
+            lambda: Counter(dict(replacing.groupBy("gw").count().collect())),
+            lambda: self._check_keys(name, rows),
         )
-        if not touched:
-            return touched
-        stored = self[name].where(F.col("gw").isin(touched))
-        kept = stored.join(replacing, replacing.columns, "left_anti")
-        emptied = set(touched) - filled
-        if emptied:
-            emptied -= set(gameweeks_in(kept.where(F.col("gw").isin(emptied))))
-        self._overwrite_gameweeks(name, kept.unionByName(rows.select(*kept.columns)), emptied)
-        return touched
+        if not units:
+            return
+        sizes += units
+        absorbed = before.absorbed_by(sizes)
+        kept = [segment for segment in before.segments if segment not in absorbed]
+        earlier = self._read(name, absorbed)
+        replaced = [F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in key]
+        carried = earlier.alias("old").join(replacing.alias("new"), replaced, "left_anti")
+        markers = self._files(name, absorbed).where("marker").select(*key).unionByName(replacing)
+        markers = markers.where(F.col("gw").isin([segment.gw for segment in kept])).distinct()
+        filled = self._write(name, carried.union(rows.select(*carried.columns)), before, markers)
+        for segment in absorbed:
+            sizes[segment.gw] += segment.rows
+        self._commit(name, before.followed_by(kept, {gw: sizes[gw] for gw in filled}))
 
     def _settle_buckets(self, requested: int | None) -> int:
         """The store's number of buckets, 0 for none. With any other, joins would miss rows."""
@@ -172,63 +205,91 @@ class Store:
             raise StoreError(f"the store has {buckets} buckets, not {requested}")
         return buckets
 
-    def _create(self, name: str) -> None:
-        schema, folder = TABLES[name], f"{self.location}/{name}"
-        layout = "PARTITIONED BY (gw)" if schema.by_gameweek else ""
-        if self.buckets and schema.manager_column:
-            layout += f" CLUSTERED BY ({schema.manager_column}) INTO {self.buckets:d} BUCKETS"
+    def _record_buckets(self) -> None:
         folders.make(self.spark, f"{self.location}/_buckets/{self.buckets:d}")
-        folders.make(self.spark, folder)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.location)}"
-        )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({schema.ddl}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION {_quoted(folder)}"
-        )
-        if schema.by_gameweek and folders.contents(self.spark, folder):
-            self.spark.catalog.recoverPartitions(self.qualified(name))
 
-    def _partitions(self, name: str) -> set[int]:
-        self.create_tables([name])
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
-        return {int(row.partition.removeprefix("gw=")) for row in listed}
+    def _bucketed(self, name: str) -> bool:
+        """Spark reads and writes buckets only through its catalog; other tables do without."""
+        return bool(self.buckets and TABLES[name].manager_column)
 
-    def _check_keys(self, name: str, rows: DataFrame) -> set[int]:
-        """Raise if ``rows`` repeat a key of the table; otherwise return their gameweeks."""
+    def _latest(self, name: str) -> Commit:
+        if name in self.borrowed:
+            raise StoreError(f"{name} is borrowed and cannot be written")
+        return self._logs[name].latest()
+
+    def _commit(self, name: str, commit: Commit) -> None:
+        self._record_buckets()
+        self._logs[name].append(commit)
+        self._show(name)
+
+    def _show(self, name: str) -> None:
+        if self._bucketed(name) or self._catalog.has(name):
+            self._catalog.declare(name, self._latest(name).segments)
+
+    def _files(self, name: str, segments: Sequence[Segment]) -> DataFrame:
+        """Everything in ``segments``, with markers and the rows that they hide."""
+        stored, folder = TABLES[name].stored, f"{self.location}/{name}"
+        if not segments:
+            nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in stored.columns.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        if self._bucketed(name):
+            self._show(name)
+            return self.spark.table(self._catalog.files_table(name)).where(any_of(segments))
+        reader = self.spark.read.schema(stored.ddl).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/{segment.terms('/')}" for segment in segments))
+
+    def _read(self, name: str, segments: Sequence[Segment]) -> DataFrame:
+        files = self._files(name, segments)
+        if any(segment.marked for segment in segments):
+            return self.spark.sql(current_rows(name, "{files}", segments), files=files)
+        return files.select(*TABLES[name].columns)
+
+    def _check_keys(self, name: str, rows: DataFrame) -> Counter[int]:
+        """Raise if ``rows`` repeat a key of the table; otherwise count them by gameweek."""
         key = TABLES[name].key
-        repeats = F.count_if(F.col("count") > 1).alias("repeats")
-        weeks = rows.groupBy(*key).count().groupBy("gw").agg(repeats).collect()
+        measures = F.count("*").alias("size"), F.count_if(F.col("count") > 1).alias("repeats")
+        weeks = rows.groupBy(*key).count().groupBy("gw").agg(*measures).collect()
         if faulty := {week.gw: week.repeats for week in weeks if week.repeats}:
             raise InvalidRowsError(f"{name}: repeated values of {key}, by gameweek: {faulty}")
-        return {week.gw for week in weeks}
-
-    def _overwrite_gameweeks(self, name: str, rows: DataFrame, emptied: set[int]) -> None:
-        self.overwrite(name, rows)
-        # A dynamic overwrite skips partitions that get no rows, so those are cleared by name.
-        columns = {column: kind for column, kind in TABLES[name].columns.items() if column != "gw"}
-        for gameweek in sorted(emptied):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.qualified(name)} PARTITION (gw = {gameweek:d}) "
-                + _select_nothing(columns)
-            )
-
-    def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> None:
-        self.create_tables([name])
-        schema, table = TABLES[name], self.qualified(name)
-        rows = rows.select(*self.spark.table(table).columns)
-        if self.buckets and schema.manager_column:
+        return Counter({week.gw: week.size for week in weeks})
+
+    def _write(
+        self, name: str, rows: DataFrame, before: Commit, markers: DataFrame | None = None
+    ) -> dict[int | None, int]:
+        """Write to the slots that are free in ``before``. Returns rough sizes of those it filled."""
+        schema, seen = TABLES[name], Observation()
+        rows = rows.select(*schema.columns, F.lit(False).alias("marker"))
+        if markers is not None:
+            rows = rows.unionByName(markers.withColumn("marker", F.lit(True)), True)
+        week, slot = F.lit(0), F.lit(before.free_slot(None))
+        if schema.by_gameweek:
+            free = (f"{gw}, {before.free_slot(gw)}" for gw in {s.gw for s in before.segments})
+            slots = F.expr(f"CAST(map({', '.join(free)}) AS map<int, int>)")
+            week = F.col("gw").cast("int")
+            slot = F.coalesce(F.try_element_at(slots, week), F.lit(0))
+        rows = rows.withColumns({"version": F.lit(before.version + 1), "slot": slot})
+        measures = F.collect_set(week).alias("weeks"), F.count("*").alias("rows")
+        self._insert(name, rows, "overwrite", lambda final: final.observe(seen, *measures))
+        weeks, size = seen.get["weeks"], seen.get["rows"]
+        return {gw if schema.by_gameweek else None: size // len(weeks) for gw in weeks}
+
+    def _insert(
+        self,
+        name: str,
+        rows: DataFrame,
+        mode: str,
+        watch: Callable[[DataFrame], DataFrame] = lambda final: final,
+    ) -> None:
+        schema = TABLES[name]
+        rows = rows.to(StructType.fromDDL(schema.stored.ddl))
+        if self._bucketed(name):
             rows = rows.repartition(self.buckets, schema.manager_column)
-        if schema.key:
-            # Files in key order compress well and let readers aggregate a squad map-side.
-            rows = rows.sortWithinPartitions(*schema.key)
-        rows.write.insertInto(table, overwrite=overwrite)
-
-
-def _select_nothing(columns: dict[str, str]) -> str:
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-    return f"SELECT {nulls} WHERE false"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Files in key order compress well and let readers aggregate a squad map-side.
+        order = dict.fromkeys([*schema.partitioning, *schema.key])
+        writer = watch(rows).sortWithinPartitions(*order).write.mode(mode)
+        if self._bucketed(name):
+            self._show(name)
+            writer.insertInto(self._catalog.files_table(name))
+        else:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(f"{self.location}/{name}", partitionBy=schema.partitioning)

@@ -23,21 +23,15 @@ def live_picks(store: Store, streams: Tables, every: str | None = None) -> Strea
     scored with the members and attributes that are stored when one of its documents arrives.
     Unusable responses go to ``live_quarantine``, so batch loads can run at the same time.
     """
-    # An unusable response gets a key of its own, so it reaches the sink but displaces no squad.
-    documents = feeds.parse(streams["entry_feed"], "entry_feed").withColumn(
-        "rejected", F.when(~F.col("usable"), F.col("fetch_id"))
-    )
-    copies = F.count("*").alias("copies")
-    newest = keep_last(documents, ["gw", "ent_id", "rejected"], feeds.FETCH_ORDER, copies)
-
-    def load(changes: DataFrame) -> None:
-        store.refresh("managers", "player_attributes")
+    newest = feeds.newest_or_unusable(feeds.parse(streams["entry_feed"], "entry_feed"))
+
+    def load(changes: DataFrame, _stamp: str) -> None:
         squads = feeds.squads(changes)
         picks = pick_rows(members_only(squads, store), store)
         unusable = feeds.with_reasons(changes.where(~F.col("usable")), "entry_feed")
         run_together(
             store.spark,
-            lambda: store.merge("live_picks", picks, replacing=squads.select("gw", "ent_id")),
+            lambda: store.merge("live_picks", picks, replacing=squads),
             lambda: store.append_new("live_quarantine", unusable),
         )
 
@@ -48,7 +42,7 @@ def new_managers(store: Store, streams: Tables, every: str | None = None) -> Str
     """Append unseen members to ``managers``, noting in ``new_managers`` which page brought each."""
     listings = feeds.league_listings(feeds.parse(streams["league_feed"], "league_feed"))
 
-    def append_unseen(batch: DataFrame) -> None:
+    def append_unseen(batch: DataFrame, _stamp: str) -> None:
         listed = keep_first(batch.withColumnRenamed("ent_id", "id"), ["id"], feeds.LISTING_ORDER)
         unseen = materialize(listed.join(store["managers"], "id", "left_anti"))
         # The note goes first: once a manager is stored, a repeated batch no longer sees them.

@@ -34,8 +34,8 @@ def feed_health(store: Store, streams: Tables, every: str | None = None) -> Stre
         .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in counted))
     )
 
-    def save(hours: DataFrame) -> None:
-        store.merge("feed_health", hours, replacing=hours.select(*hour))
+    def save(hours: DataFrame, _stamp: str) -> None:
+        store.merge("feed_health", hours, replacing=hours)
 
     return start(store, "feed_health", counts, save, every)
 
@@ -52,9 +52,9 @@ def squad_corrections(store: Store, streams: Tables, every: str | None = None) -
         .agg(F.min_by(document, order).alias("old"), F.max_by(document, order).alias("new"))
     )
 
-    def flag(squads: DataFrame) -> None:
+    def flag(squads: DataFrame, _stamp: str) -> None:
         flags = materialize(_corrections(squads))
-        store.merge("squad_corrections", flags, replacing=squads.select("gw", "ent_id"))
+        store.merge("squad_corrections", flags, replacing=squads)
 
     return start(store, "squad_corrections", ends, flag, every)
 

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadbook.scratch import tidy
 from squadbook.sources.folder import DataFolder
 from squadbook.sources.store import Store
 from squadbook.streaming import loads, monitors, scoreboard
 from squadbook.streaming.runner import replay
 
 
+@tidy
 def stream_load_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members' scored picks once every squad document has been streamed."""
     folder = DataFolder(spark, data_dir)
@@ -16,6 +18,7 @@ def stream_load_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["live_picks"]
 
 
+@tidy
 def stream_new_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The managers that streaming the league pages adds to the store."""
     folder = DataFolder(spark, data_dir)
@@ -24,6 +27,7 @@ def stream_new_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["new_managers"]
 
 
+@tidy
 def stream_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every squad's score once all squad documents and game snapshots have been streamed."""
     folder = DataFolder(spark, data_dir)
@@ -32,6 +36,7 @@ def stream_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["live_scores"].select("gw", "ent_id", "gross", "bench", "total")
 
 
+@tidy
 def stream_captain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's owners and captains once every squad document has been streamed."""
     folder = DataFolder(spark, data_dir)
@@ -40,6 +45,7 @@ def stream_captain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["live_ownership"]
 
 
+@tidy
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests, managers and failures of the streamed squad feed."""
     folder = DataFolder(spark, data_dir)
@@ -48,6 +54,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["feed_health"]
 
 
+@tidy
 def stream_squad_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The squads whose line-up, captain or penalty changed after their first fetch."""
     folder = DataFolder(spark, data_dir)

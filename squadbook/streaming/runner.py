@@ -1,9 +1,8 @@
 """Starting a streaming job against the store, and replaying archived feeds through one."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from squadbook.operators.joins import salt
@@ -19,19 +18,21 @@ def start(
     store: Store,
     name: str,
     updates: DataFrame,
-    apply: Callable[[DataFrame], None],
+    apply: Callable[[DataFrame, str], None],
     every: str | None,
 ) -> StreamingQuery:
     """Hand each micro-batch of ``updates`` to ``apply``, which must be safe to repeat.
 
+    ``apply`` also gets a stamp, which is the same only when a batch is repeated after a stop.
     Progress and state are saved under ``name`` next to the tables they describe, so starting the
     job again resumes it. It runs ``every`` interval, or if that is None until it has caught up.
     """
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
             # A stateful stream's own session has adaptive execution off; the store's has it on.
-            apply(materialize(batch, store.spark))
+            apply(materialize(batch, store.spark), f"{query_id}/{batch_id}")
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
@@ -50,25 +51,8 @@ def replay(
 
     The job stops after each delivery and resumes from its saved progress for the next.
     """
-    spark = store.spark
-    streams = StreamFolder(spark, new_folder(spark, "landing"))
-    scan_tasks = sum(archive[feed].rdd.getNumPartitions() for feed in feeds)
-    useful_tasks = max(scan_tasks, spark.sparkContext.defaultParallelism)
+    streams = StreamFolder(store.spark, new_folder(store.spark, "landing"))
     for delivery in range(deliveries):
         for feed in feeds:
             streams.land(feed, archive[feed].where(salt(["fetch_id"], deliveries) == delivery))
-        with _state_partitions(spark, at_most=useful_tasks):
-            query = job(store, streams, None)
-        query.awaitTermination()
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Limit the state partitions of queries started in the block; Spark never coalesces them."""
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), at_most))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+        job(store, streams, None).awaitTermination()

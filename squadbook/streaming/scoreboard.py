@@ -27,7 +27,7 @@ def live_scores(store: Store, streams: Tables, every: str | None = None) -> Stre
     lists = feeds.player_lists(feeds.parse(streams["bootstrap_feed"], "bootstrap_feed"))
     documents = squads.unionByName(lists, allowMissingColumns=True)
 
-    def rescore(changes: DataFrame) -> None:
+    def rescore(changes: DataFrame, _stamp: str) -> None:
         new_lists = changes.where(F.col("ent_id").isNull())
         repriced = gameweeks_in(new_lists)
         store.replace_gameweeks(repriced, live_points=feeds.listed_players(new_lists))
@@ -36,7 +36,7 @@ def live_scores(store: Store, streams: Tables, every: str | None = None) -> Stre
         outdated = store["live_scores"].where(F.col("gw").isin(repriced)).select(new_squads.columns)
         affected = outdated.join(new_squads, _SQUAD, "left_anti").unionByName(new_squads)
         scores = materialize(_score(affected, store["live_points"]))
-        store.merge("live_scores", scores, replacing=scores.select(*_SQUAD))
+        store.merge("live_scores", scores, replacing=scores)
 
     newest = keep_last(documents, _SQUAD, feeds.FETCH_ORDER)
     return start(store, "live_scores", newest, rescore, every)
@@ -45,20 +45,33 @@ def live_scores(store: Store, streams: Tables, every: str | None = None) -> Stre
 def live_ownership(store: Store, streams: Tables, every: str | None = None) -> StreamingQuery:
     """Keep each player's numbers of owners and captains in ``live_ownership``.
 
-    A new document replaces its squad in ``live_squads``, and the gameweeks it touches are counted
-    again. Unlike adding and subtracting, counting gives the same table when a batch is repeated.
+    A new document adds its picks to the counts, takes back those of the squad that ``live_squads``
+    has for it, and then replaces that squad. The counts are committed with the batch's stamp, so
+    a batch that is repeated after a stop is not counted twice.
     """
 
-    def recount(squads: DataFrame) -> None:
-        touched = store.merge("live_squads", squads, replacing=squads.select(*_SQUAD))
-        picks = feeds.squad_picks(store["live_squads"].where(F.col("gw").isin(touched)))
-        counts = picks.groupBy("gw", "el_id").agg(
-            F.count("*").alias("owners"), F.count_if(is_captain()).alias("captains")
-        )
-        store.replace_gameweeks(touched, live_ownership=materialize(counts))
+    def signed(squads: DataFrame, sign: int) -> DataFrame:
+        captains = F.when(is_captain(), sign).otherwise(0).alias("captains")
+        return feeds.squad_picks(squads).select("gw", "el_id", F.lit(sign).alias("owners"), captains)
+
+    def update(squads: DataFrame, stamp: str) -> None:
+        if store.stamp("live_ownership") != stamp:
+            touched = gameweeks_in(squads)
+            in_touched = F.col("gw").isin(touched)
+            keys = broadcast_if_small(squads.select(*_SQUAD))
+            superseded = store["live_squads"].where(in_touched).join(keys, _SQUAD, "left_semi")
+            changes = signed(squads, 1).unionByName(signed(superseded, -1))
+            counts = (
+                changes.unionByName(store["live_ownership"].where(in_touched))
+                .groupBy("gw", "el_id")
+                .agg(*(F.sum(name).alias(name) for name in ("owners", "captains")))
+                .where(F.col("owners") > 0)
+            )
+            store.replace_gameweeks(touched, stamp, live_ownership=materialize(counts))
+        store.merge("live_squads", squads, replacing=squads)
 
     newest = feeds.newest_squads(feeds.parse(streams["entry_feed"], "entry_feed"), "picks")
-    return start(store, "live_ownership", newest, recount, every)
+    return start(store, "live_ownership", newest, update, every)
 
 
 def _score(squads: DataFrame, points: DataFrame) -> DataFrame:

@@ -39,6 +39,9 @@ def awkward_league(seed: int) -> dict[str, list[tuple]]:
         "league_feed": dice.feed(60, dice.league_document, range(1, 25)),
         "bootstrap_feed": dice.feed(9, dice.game_document, LANDED),
         "fixtures_feed": dice.feed(4, dice.fixtures_document),
+        "league_members": dice.with_copies(
+            [(dice.randint(1, 5), dice.choice(MANAGERS), dice.number(1, 18)) for _ in range(90)]
+        ),
     }
 
 

@@ -3,6 +3,7 @@
 import inspect
 import json
 import math
+import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -14,14 +15,15 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from squadbook import definitions
-from squadbook.sources.schemas import FEEDS, IMPORTED_TABLES, SCHEMAS
+from squadbook.sources.schemas import IMPORTED_TABLES, LANDED, SCHEMAS
 
-INPUTS = [*FEEDS, *IMPORTED_TABLES]
+INPUTS = [*LANDED, *IMPORTED_TABLES]
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -31,6 +33,13 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def sample_folder(name: str) -> str:
+    """One of the sample folders in ``$TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def at(minutes: float) -> datetime:
     """An instant, counted from the start of a test season."""
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(minutes=minutes)
@@ -67,6 +76,16 @@ def local_path(location: str) -> Path:
     return Path(urlparse(location).path)
 
 
+def files_under(location: str) -> set[Path]:
+    """The Parquet files in and below a folder."""
+    return set(local_path(location).rglob("*.parquet"))
+
+
+def rows_in(files: Iterable[Path]) -> int:
+    """How many rows some Parquet files hold."""
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows of a small result, in a fixed order."""
     return sorted(map(tuple, result.collect()), key=_order)

@@ -4,7 +4,7 @@ import pytest
 
 from squadbook.cli import main
 from tests.five_managers import feed_rows
-from tests.support import rows_of, write_folder
+from tests.support import rows_of, sql_rows, write_folder
 
 
 def test_from_feeds_to_a_saved_report(spark, tmp_path, capsys):
@@ -23,6 +23,16 @@ def test_from_feeds_to_a_saved_report(spark, tmp_path, capsys):
     assert "triple" in capsys.readouterr().out
 
 
+def test_counts_print_in_full_and_the_view_can_be_published(spark, small_dir, tmp_path, capsys):
+    store = ["--store", str(tmp_path), "--database", "printed"]
+    main(["import-tables", "--folder", small_dir, *store])
+    main(["pick-counts", *store])
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert len(printed) - 1 == len(sql_rows("pick_counts_season", small_dir)) > 20
+    main(["publish-player-info", *store])
+    assert spark.table("printed.player_info").count() == len(sql_rows("player_info", small_dir))
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [

@@ -1,15 +1,26 @@
 """Repeating, interrupting and resuming the batch jobs. Failed responses here are made up."""
 
+import json
+
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from squadbook import DataFolder, Store
-from squadbook.jobs import dimensions, gameweeks, publishing
+from squadbook import DataFolder, Store, definitions, folders
+from squadbook.jobs import dimensions, gameweeks, publishing, queries, routine
 from squadbook.jobs.rescoring import rescore_picks
-from squadbook.sources.schemas import IMPORTED_TABLES
+from squadbook.plans.picks import player_info
+from squadbook.sources.schemas import FEEDS, IMPORTED_TABLES
 from tests.five_managers import feed_rows
-from tests.support import at, frame, league_body, local_path, rows_of, write_folder
+from tests.support import (
+    assert_same_rows,
+    at,
+    connect,
+    files_under,
+    frame,
+    league_body,
+    rows_of,
+    write_folder,
+)
 
 LOOKUPS = ("managers", "players", "fixtures")
 
@@ -31,7 +42,19 @@ def contents(store, names=gameweeks.WEEKLY_TABLES):
 
 
 def files(store, table, gameweek):
-    return set(local_path(f"{store.location}/{table}/gw={gameweek}").iterdir())
+    return files_under(f"{store.location}/{table}/gw={gameweek}")
+
+
+def stop_at(monkeypatch, name_part):
+    """Make the job stop when it is about to give a file a name that contains ``name_part``."""
+    rename = folders.rename
+
+    def stopping(spark, old, new):
+        if name_part in new:
+            raise InterruptedError
+        rename(spark, old, new)
+
+    monkeypatch.setattr(folders, "rename", stopping)
 
 
 def test_loading_again_from_repeated_and_reordered_rows_changes_nothing(spark, store, loaded):
@@ -83,15 +106,8 @@ def test_empty_lists_do_replace_what_is_stored(spark, store, loaded):
 
 def test_weekly_load_recovers_from_a_stop_between_writes(store, feeds, loaded, monkeypatch):
     store.import_tables(loaded, LOOKUPS)
-    insert = DataFrameWriter.insertInto
-
-    def stop_at_picks(writer, table, **options):
-        if table == store.qualified("picks"):
-            raise InterruptedError
-        insert(writer, table, **options)
-
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(DataFrameWriter, "insertInto", stop_at_picks)
+        stop_at(patched, "/picks/_commits/")
         gameweeks.backfill(store, feeds)
     assert store["picks"].isEmpty() and not store["player_attributes"].isEmpty()
     assert gameweeks.backfill(store, feeds) == [1, 2]
@@ -156,3 +172,67 @@ def test_transfers_of_one_gameweek_equal_those_of_a_full_rebuild(spark, awkward_
     partial = rows_of(store["transfers"])
     publishing.save_transfers(store)
     assert partial and partial == rows_of(store["transfers"].where("gw IN (12, 14)"))
+
+
+def test_a_price_that_does_not_fit_is_stored_as_zero_and_reported(spark, store, loaded):
+    def refresh(prices):
+        elements = [{"id": player, "now_cost": cost} for player, cost in prices.items()]
+        snapshot = frame(spark, "bootstrap_feed", [(1, 1, at(0), json.dumps({"elements": elements}))])
+        gameweeks.refresh_attributes(store, {"bootstrap_feed": snapshot}, [1])
+
+    store.import_tables(loaded, LOOKUPS)
+    refresh({10: 999_999, 11: 1_000_000, 12: -(2**31), 13: None})
+    values = rows_of(store["player_attributes"].select("id", F.col("value").cast("double")))
+    assert values == [(10, 99_999.9), (11, 0), (12, 0), (13, 0)]
+    assert rows_of(store["unfit_prices"]) == [(1, 11, 1_000_000), (1, 12, -(2**31))]
+    refresh({11: 50})
+    assert store["unfit_prices"].isEmpty()
+
+
+def test_published_view_follows_later_loads_and_returns_in_a_new_catalog(spark, store, feeds, loaded):
+    store.import_tables(loaded, LOOKUPS)
+    view = publishing.publish_player_info(store)
+    assert spark.table(view).isEmpty()
+    gameweeks.load_gameweeks(store, feeds, [1, 2])
+    expected = rows_of(player_info(loaded))
+    assert rows_of(spark.newSession().table(view)) == expected
+    reopened = Store(spark, store.location, database=store.database + "_reopened")
+    reopened.create_tables()
+    assert rows_of(spark.table(reopened.qualified("player_info"))) == expected
+
+
+def test_a_week_that_is_stopped_anywhere_is_logged_once(spark, store, feeds, tmp_path, monkeypatch):
+    log = str(tmp_path / "log")
+    for name_part in ("/stat/_commits/", "-gw2-"):
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            stop_at(patched, name_part)
+            routine.run_week(store, feeds, 2, log)
+    assert not routine.run_week(store, feeds, 2, log)
+    lines = routine.read_standings_log(spark, log).select("line_no", "name", "gw", "total")
+    expected = [(1, "Ann Lee", 2, 15), (2, "Bo Kay", 2, 14), (3, "Cy Orr", 2, 7)]
+    assert rows_of(lines) == [*expected, (4, "Di Poe", 2, None)]
+
+
+def test_weekly_routine_equals_the_sql_of_its_steps_run_week_by_week(spark, awkward_dir):
+    steps = {name: f"load_{name}" for name in ("managers", "players", "fixtures")} | {
+        "player_attributes": "attributes_after_load",
+        "picks": "picks_after_load",
+        "transfer_history": "costs_after_load",
+    }
+    log = []
+    with connect(awkward_dir) as duck:
+        duck.execute("CREATE TABLE weeks AS SELECT gw, max(fetched_at) cut FROM entry_feed GROUP BY 1")
+        duck.execute("UPDATE weeks SET cut = 'infinity' WHERE gw = (SELECT max(gw) FROM weeks)")
+        for (gw,) in duck.sql("SELECT gw FROM weeks ORDER BY gw").fetchall():
+            duck.execute(f"CREATE OR REPLACE VIEW loading AS FROM weeks WHERE gw = {gw}")
+            for feed in FEEDS:
+                known = f"'{awkward_dir}/{feed}.parquet' WHERE fetched_at <= (SELECT cut FROM loading)"
+                duck.execute(f"CREATE OR REPLACE VIEW {feed} AS FROM {known}")
+            for table, step in steps.items():
+                duck.execute(f"CREATE TABLE {table}_{gw} AS {definitions.sql(step)}")
+                duck.execute(f"CREATE OR REPLACE VIEW {table} AS FROM {table}_{gw}")
+            table = duck.sql(definitions.sql("gameweek_tables")).filter(f"gw = {gw}")
+            log += table.order("total DESC NULLS LAST, name, club NULLS FIRST").fetchall()
+    expected = [(n, row[0] or None, row[1] or None, *row[2:]) for n, row in enumerate(log, 1)]
+    assert len({record[2] for record in log}) > 2
+    assert_same_rows(queries.weekly_routine(spark, awkward_dir).collect(), expected)

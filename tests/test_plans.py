@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from squadbook import DataFolder, Store, definitions
 from squadbook.jobs.gameweeks import load_picks
-from squadbook.operators.joins import broadcast_if_small, with_group_summary
+from squadbook.mining import templates
+from squadbook.operators.joins import broadcast_if_small, lookup, with_group_summary
 from squadbook.plans import captains, leagues, picks, selections, standings, transfers
+from squadbook.scratch import materialize
 from tests.support import assert_matches_sql, plan_of
 
 
@@ -73,6 +75,27 @@ def test_rows_of_a_hot_group_are_spread_evenly(spark, as_if_large, on_all_keys):
     assert all(count < 6_500 and size == 30_001 for _, count, size in tasks)
 
 
+def test_a_lookup_in_a_large_table_spreads_a_hot_key(spark, as_if_large, no_broadcasts):
+    rows = spark.range(60_000).withColumn("key", F.greatest("id", F.lit(30_000)))
+    table = spark.range(50_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    found = lookup(rows, table, ["key"], spread_by=["id"], how="left")
+    right = F.count_if(F.col("value") == -F.col("key"))
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), right).collect()
+    assert all(count < 6_500 for _, count, _ in tasks)
+    assert [sum(task[n] for task in tasks) for n in (1, 2)] == [60_000, 50_000]
+
+
+def test_common_squads_never_join_on_the_gameweek_alone(league, no_broadcasts, monkeypatch):
+    plans = []
+    monkeypatch.setattr(templates, "materialize", lambda r: plans.append(plan_of(r)) or materialize(r))
+    plans.append(plan_of(templates.common_squads(league)))
+    keys = re.findall(r"Join\S* \[([^]]*)\]", "\n".join(plans))
+    assert keys and all("_salt" in key or "ent_id" in key for key in keys if "," in key)
+    # The one join on the gameweek has a row per gameweek and salt on its larger side.
+    (narrow,) = [plan for plan in plans if re.search(r"Join\S* \[gw#\d+\]", plan)]
+    assert re.search(r"Join\S* \[gw#\d+\](.*\n){1,6}.*HashAggregate\(keys=\[gw#\d+, _salt", narrow)
+
+
 @pytest.mark.parametrize("report", [captains.chip_returns, leagues.memberships])
 def test_bodies_are_decoded_once(spark, small_dir, report):
     assert plan_of(report(DataFolder(spark, small_dir))).count("from_json(") == 1
@@ -96,7 +119,7 @@ def test_picks_are_scanned_once_and_seldom_shuffled(league, as_if_large, report,
 
 def test_a_gameweek_report_reads_one_partition_and_few_columns(league):
     plan = plan_of(selections.pick_counts(league, gameweek=15))
-    (scan,) = [line for line in plan.splitlines() if f"{league.database}.picks[" in line]
+    (scan,) = [line for line in plan.splitlines() if re.search(r"FileScan [^]]*mult#", line)]
     assert re.search(r"PartitionFilters: \[[^]]*gw#\d+ = 15", scan)
     assert "GreaterThan(mult,0)" in scan
     assert "ReadSchema: struct<ent_id:bigint,el_id:bigint,mult:int>" in scan

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from squadbook import DataFolder
+from squadbook.jobs import queries
 from squadbook.jobs.dimensions import load_dimensions
-from squadbook.scratch import materialize, new_folder, scratch_scope
+from squadbook.scratch import materialize, new_folder, scratch_scope, tidy
 from tests.support import local_path
 
 
@@ -39,6 +40,28 @@ def test_a_load_leaves_no_scratch_behind(spark, store, awkward_dir):
     assert set(scratch.iterdir()) == before
 
 
+def test_only_what_a_result_reads_is_kept_until_the_callers_scope_ends(spark):
+    made = []
+
+    @tidy
+    def build():
+        spent, read, in_subquery = (materialize(spark.range(1)) for _ in range(3))
+        made.extend(map(folder_of, (spent, read, in_subquery)))
+        return read.select(in_subquery.scalar())
+
+    with scratch_scope():
+        assert build().collect() == [(0,)]
+        assert [folder.exists() for folder in made] == [False, True, True]
+    assert not any(folder.exists() for folder in made)
+
+
+def test_dry_runs_leave_no_database_behind(spark, awkward_dir):
+    before = spark.sql("SHOW DATABASES").collect()
+    assert queries.create_league_tables(spark, awkward_dir).count() == 9
+    assert not queries.load_teams(spark, awkward_dir).isEmpty()
+    assert spark.sql("SHOW DATABASES").collect() == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

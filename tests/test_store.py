@@ -1,13 +1,14 @@
 """The store's ways of writing."""
 
 import os
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from squadbook import DataFolder, Store
+from squadbook import DataFolder, Store, folders
 from squadbook.sources.store import InvalidRowsError, StoreError
-from tests.support import frame, local_path, rows_of
+from tests.support import files_under, frame, local_path, rows_in, rows_of
 
 COSTS = [(1, 7, 0), (2, 7, 4), (2, 8, None)]
 
@@ -24,11 +25,11 @@ def filled(store, costs):
 
 
 def test_replacing_a_gameweek_keeps_the_files_of_the_others(filled, costs):
-    first_week = local_path(filled.location) / "transfer_history" / "gw=1"
-    files = set(first_week.iterdir())
+    first_week = f"{filled.location}/transfer_history/gw=1"
+    files = files_under(first_week)
     filled.replace_gameweeks([2], transfer_history=costs((2, 9, 8)))
     assert rows_of(filled["transfer_history"]) == [(1, 7, 0), (2, 9, 8)]
-    assert set(first_week.iterdir()) == files
+    assert files and files_under(first_week) == files
 
 
 def test_a_gameweek_without_new_rows_is_emptied(filled, costs):
@@ -57,6 +58,52 @@ def test_a_write_that_fails_leaves_the_stored_gameweek(spark, filled):
     assert rows_of(filled["transfer_history"]) == COSTS
 
 
+@pytest.mark.parametrize("table", ["players", "fixtures"])
+def test_a_write_that_fails_leaves_the_stored_lookup_table(spark, store, table):
+    store.replace(table, frame(spark, table, [(1,), (2,)]))
+    stored, first = rows_of(store[table]), store[table].columns[0]
+    failing = F.when(F.col(first) == 1, 3).otherwise(F.raise_error("task failed"))
+    with pytest.raises(Exception, match="task failed"):
+        store.replace(table, store[table].withColumn(first, failing))
+    assert len(stored) == 2 and rows_of(Store(spark, store.location)[table]) == stored
+
+
+def test_a_stop_just_before_the_commit_loses_and_leaks_nothing(spark, filled, costs, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(folders, "rename", stop)
+        filled.replace_gameweeks([1, 2], transfer_history=costs((1, 5, 5), (2, 5, 5)))
+    restarted = Store(spark, filled.location)
+    assert rows_of(restarted["transfer_history"]) == COSTS
+    restarted.replace_gameweeks([1, 2], transfer_history=costs((2, 9, 8)))
+    assert rows_of(restarted["transfer_history"]) == [(2, 9, 8)]
+
+
+def test_replacements_reuse_their_space_and_spare_a_running_reader(filled, costs):
+    for cost in range(3):
+        reading = filled["transfer_history"]
+        before = rows_of(reading)
+        filled.replace_gameweeks([1], transfer_history=costs((1, 7, cost + 10)))
+        assert rows_of(reading.select("*")) == before
+    assert rows_in(files_under(f"{filled.location}/transfer_history/gw=1")) == 2
+
+
+def test_many_merges_equal_a_dictionary_in_python_and_in_sql(spark, store, costs):
+    dice, expected = Random(1), {}
+    store.create_tables(["transfer_history"])
+    for step, size in enumerate([60, 9, 2, 2, 1, 3, 1, 70]):
+        keys = {(dice.randint(1, 2), dice.randrange(40)) for _ in range(size)}
+        rows = [(*key, step) for key in keys if dice.random() < 0.7]
+        store.merge("transfer_history", costs(*rows), replacing=costs(*keys))
+        expected = {key: row for key, row in expected.items() if key not in keys}
+        expected |= {row[:2]: row for row in rows}
+        assert rows_of(store["transfer_history"]) == sorted(expected.values())
+        assert rows_of(spark.table(store.qualified("transfer_history"))) == sorted(expected.values())
+    assert len(list(local_path(store.location).glob("transfer_history/gw=1/slot=*"))) <= 5
+
+
 def test_merge_updates_inserts_and_deletes(spark, filled, costs):
     keys = frame(spark, "gw int, id bigint", [(1, 7), (2, 7), (2, 9)])
     for _ in range(2):
@@ -84,15 +131,19 @@ def test_a_fresh_catalog_finds_the_stored_rows_but_not_truncated_ones(spark, fil
     assert rows_of(filled["transfer_history"]) == rows_of(reopened("_after")) == []
 
 
-def test_refresh_shows_what_another_catalog_wrote(spark, filled, costs):
+def test_what_another_application_wrote_is_seen(spark, filled, costs):
+    filled.create_tables(["transfer_history"])
     assert rows_of(filled["transfer_history"]) == COSTS
     other = Store(spark, filled.location, database=filled.database + "_other")
     other.replace_gameweeks([2, 3], transfer_history=costs((2, 7, 8), (3, 7, 0)))
-    filled.refresh("transfer_history")
     assert rows_of(filled["transfer_history"]) == [(1, 7, 0), (2, 7, 8), (3, 7, 0)]
+    filled.create_tables(["transfer_history"])
+    by_name = spark.table(filled.qualified("transfer_history"))
+    assert rows_of(by_name) == rows_of(filled["transfer_history"])
 
 
 def test_a_database_name_cannot_serve_two_locations(spark, filled, tmp_path):
+    filled.create_tables(["teams"])
     with pytest.raises(StoreError, match="belongs to"):
         Store(spark, str(tmp_path / "elsewhere"), database=filled.database)
 

@@ -6,7 +6,16 @@ import pytest
 
 from squadbook import StreamFolder, definitions
 from squadbook.streaming import loads, monitors, queries, scoreboard
-from tests.support import at, frame, league_body, rows_of, sql_rows, squad_body
+from tests.support import (
+    at,
+    files_under,
+    frame,
+    league_body,
+    rows_in,
+    rows_of,
+    sql_rows,
+    squad_body,
+)
 
 
 @pytest.fixture
@@ -99,16 +108,50 @@ def test_new_points_rescore_squads_even_across_a_crash(store, deliver, crash_aft
     assert scores() == [(12, 3, 8)]
 
 
-def test_superseded_squad_is_taken_back_once_despite_a_crash(store, deliver, crash_after):
+@pytest.mark.parametrize("step", ["replace_gameweeks", "merge"])
+def test_superseded_squad_is_taken_back_once_despite_a_crash(store, deliver, crash_after, step):
     rival = squad(2, [(2, 2)], manager=2)
     deliver(scoreboard.live_ownership, entry_feed=[squad(1, [(1, 2), (2, 1)]), rival])
-    crash_after("merge")
+    crash_after(step)
     with pytest.raises(Exception, match="crashed"):
         deliver(scoreboard.live_ownership, entry_feed=[squad(3, [(2, 0), (3, 3)])] * 2)
     deliver(scoreboard.live_ownership)
     assert rows_of(store["live_ownership"].drop("gw")) == [(2, 2, 1), (3, 1, 1)]
 
 
+@pytest.mark.parametrize(
+    "job, table, changed",
+    [
+        (loads.live_picks, "live_picks", "el_id = 3"),
+        (scoreboard.live_scores, "live_scores", "cost = 4"),
+        (scoreboard.live_ownership, "live_ownership", "el_id = 3 AND owners = 1"),
+        (monitors.squad_corrections, "squad_corrections", "new_captain = 3"),
+    ],
+)
+def test_one_correction_writes_a_few_rows_of_a_large_gameweek(
+    spark, store, deliver, job, table, changed
+):
+    managers = range(1, 1_001)
+    store.replace("managers", frame(spark, "managers", zip(managers)))
+    store.replace("player_attributes", frame(spark, "player_attributes", [(1, 2, 5), (1, 3, 5)]))
+    squads = [squad(2 * m + n, [(1 + n, 2)], manager=m) for m in managers for n in (0, 1)]
+    deliver(job, entry_feed=squads, bootstrap_feed=[])
+    before = files_under(store.location)
+    deliver(job, entry_feed=[squad(5_000, [(3, 2)], manager=7, cost=4)])
+    assert rows_in(files_under(store.location) - before) <= 4
+    assert store[table].where(changed).count() == 1
+    assert store[table].count() == (2 if table == "live_ownership" else 1_000)
+
+
+def test_a_stream_leaves_the_settings_of_the_session_alone(spark, store, tmp_path):
+    streams = StreamFolder(spark, str(tmp_path / "landing"), state_partitions=2)
+    streams.land("entry_feed", frame(spark, "entry_feed", [squad(1, [(1, 1)])]))
+    query = monitors.squad_corrections(store, streams)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 2
+
+
 def test_flag_is_withdrawn_when_an_even_older_document_agrees(store, deliver):
     deliver(monitors.squad_corrections, entry_feed=[squad(2, [(1, 2)]), squad(3, [(1, 0), (2, 2)])])
     assert rows_of(store["squad_corrections"]) == [(1, 1, 1, 1, 1, 2, 0, 0)]
