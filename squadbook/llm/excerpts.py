@@ -78,7 +78,8 @@ class Step(ABC):
             order = np.argsort(shards)
             bounds = run_bounds(shards[order])
             addresses = shards[order[bounds[:-1]]].astype(np.int64)
-            yield pa.record_batch({"shard": addresses, "runs": binary_rows(runs.take(order), bounds)})
+            contents = binary_rows(runs.take(order), bounds)
+            yield pa.record_batch({"shard": addresses, "runs": contents})
 
     def answers(self, batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
         """Turn the parcels of one shard into byte ranges, folding beyond ``limit`` bytes."""

@@ -1,8 +1,8 @@
 """Document fingerprints from closed syncmers (Edgar, PeerJ 2021), with Spark's own functions only.
 
 A k-mer, here a run of k words, is an *anchor* if the lowest of its s-mers by hash is its first or
-its last. That depends on the k-mer alone, so two texts choose the same anchors in every passage they
-share, whatever surrounds it. Of any k - s neighbouring k-mers at least one is an anchor, so no
+its last. That depends on the k-mer alone, so two texts choose the same anchors in every passage
+they share, whatever surrounds it. Of any k - s neighbouring k-mers at least one is an anchor, so no
 shared passage of 2k - s - 1 words goes unnoticed.
 """
 
@@ -16,7 +16,7 @@ from squadbook.llm.corpus import whole_text
 from squadbook.llm.expressions import let, sliding
 
 # Thai, Japanese and Chinese are written without spaces, so each of their characters is a word.
-_UNSPACED = r"฀-๿぀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{9FFF}"
 _WORD = rf"[^\s{_UNSPACED}]+|\S"
 
 
@@ -53,7 +53,8 @@ def likeness(one: Column, other: Column) -> Column:
     """The share of two fingerprints' anchors that both have; 1 if they are equal, even empty."""
 
     def jaccard(a: Column, b: Column) -> Column:
-        return let(F.size(F.array_intersect(a, b)), lambda both: both / (F.size(a) + F.size(b) - both))
+        shared = F.size(F.array_intersect(a, b))
+        return let(shared, lambda both: both / (F.size(a) + F.size(b) - both))
 
     differing = let(F.split(one, " "), lambda a: let(F.split(other, " "), lambda b: jaccard(a, b)))
     return F.when(one == other, 1.0).otherwise(differing)
@@ -68,11 +69,12 @@ def fingerprint_documents(
     the fingerprint are added too. Columns that already have these names are replaced. A null text
     counts as empty. Null ids and repeated rows are treated like any others.
     """
-    prints = {f"{name}_fingerprint": name for name in against}
-    columns = {"fingerprint": "text", **prints}
-    printed = docs.withColumns({to: fingerprint(whole_text(of), scheme) for to, of in columns.items()})
-    own = F.col("fingerprint")
-    return printed.withColumns({f"near_{of}": likeness(own, F.col(to)) for to, of in prints.items()})
+    printed = docs.withColumn("fingerprint", fingerprint(whole_text(), scheme))
+    for name in against:
+        other = f"{name}_fingerprint"
+        printed = printed.withColumn(other, fingerprint(whole_text(name), scheme))
+        printed = printed.withColumn(f"near_{name}", likeness(F.col("fingerprint"), F.col(other)))
+    return printed
 
 
 def aligned_passages(pairs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:

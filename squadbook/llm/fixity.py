@@ -69,9 +69,9 @@ def merkle_trees(records: DataFrame, shape: TreeShape) -> DataFrame:
 def audit(primary: Replica, copy: Replica) -> DataFrame:
     """One row for every ``file`` and ``offset`` at which the replicas' records differ.
 
-    The ``fault`` is ``changed``, or ``missing`` or ``extra`` in the copy; records behind inserted or
-    lost bytes are both, at their old and new offsets. ``damaged`` names the side whose bytes are no
-    sound record: ``primary``, ``copy``, ``both`` or null. ``record_id`` and ``url`` come from a
+    The ``fault`` is ``changed``, or ``missing`` or ``extra`` in the copy; records behind inserted
+    or lost bytes are both, at their old and new offsets. ``damaged`` names the side whose bytes are
+    no sound record: ``primary``, ``copy``, ``both`` or null. ``record_id`` and ``url`` come from a
     readable side, and each side has a length and a digest. Equal or empty replicas give no rows.
     """
     shape = primary.shape
@@ -119,7 +119,8 @@ def _hashed(children: DataFrame, order: str, parent: Column) -> DataFrame:
     listed = F.sort_array(F.collect_list("child"))
     entries = F.transform(listed, lambda child: F.concat_ws(":", child[order], child["sha256"]))
     digest = F.sha2(F.concat_ws(" ", F.lit(order), entries), 256).alias("sha256")
-    rows = children.select("file", parent.alias("position"), F.struct(order, "sha256").alias("child"))
+    child = F.struct(order, "sha256").alias("child")
+    rows = children.select("file", parent.alias("position"), child)
     return rows.groupBy("file", "position").agg(digest)
 
 

@@ -67,9 +67,10 @@ def _wordings(name: str, category: str, *wordings: tuple[str, str]) -> Iterator[
 def _software() -> Iterator[Template]:
     yield from _wordings("MIT", "permissive", (MIT_GRANT, ""), ("under the MIT License", "MIT"))
     yield from _wordings("ISC", "permissive", (ISC_GRANT, ""), ("under the ISC License", "ISC"))
-    for clauses, text, key in [(2, BSD_GRANT, ""), (3, f"{BSD_GRANT} {BSD_THIRD_CLAUSE}", "endorse")]:
+    grants = {2: (BSD_GRANT, ""), 3: (f"{BSD_GRANT} {BSD_THIRD_CLAUSE}", "endorse")}
+    for clauses, grant in grants.items():
         statement = (f"under the BSD {clauses}-Clause License", f"BSD {clauses}-Clause")
-        yield from _wordings(f"BSD-{clauses}-Clause", "permissive", (text, key), statement)
+        yield from _wordings(f"BSD-{clauses}-Clause", "permissive", grant, statement)
     statement = ("under the Apache License, Version 2.0", "Apache 2.0")
     yield from _wordings("Apache-2.0", "permissive", (APACHE_NOTICE, "Apache 2.0"), statement)
     statement = ("under the Mozilla Public License, version 2.0", "Mozilla 2.0")

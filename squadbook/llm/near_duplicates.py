@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadbook.llm.arrays import binary_rows, flat_bytes, list_rows, ranges, row_sums
+from squadbook.llm.arrays import binary_rows, bounds_of, flat_bytes, list_rows, ranges, row_sums
 from squadbook.llm.corpus import map_documents, one_per_id, texts
 from squadbook.llm.links import lowest_linked
 from squadbook.llm.minhash import MinHash
@@ -126,8 +126,8 @@ def _first_where_shared(rows: DataFrame, key: str) -> DataFrame:
 
 def _links(cells: DataFrame, sets: DataFrame, scheme: MinHash, tile: TileSize) -> DataFrame:
     """For every linked ``node`` but the lowest of its group, that ``lower`` one."""
-    sizes = cells.groupBy("cell").agg(tile.blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
-    crowded = materialize(sizes.where("blocks > 1"))
+    blocks = tile.blocks(F.count("*"), F.sum("n_shingles")).alias("blocks")
+    crowded = materialize(cells.groupBy("cell").agg(blocks).where("blocks > 1"))
     members = lookup(cells, crowded, ["cell"], spread_by=["doc_id"], how="left")
     links = lowest_linked(_compare(_random_tiles(members), sets, scheme))
     if crowded.isEmpty():
@@ -212,7 +212,7 @@ def _link_tile(tile: pa.Table, scheme: MinHash, cut_off: float) -> pa.Table:
         marked[own] = True
         found = marked[codes[ranges(starts[others], sizes[others])]]
         marked[own] = False
-        shared = row_sums(found, np.append(0, np.cumsum(sizes[others])))
+        shared = row_sums(found, bounds_of(sizes[others]))
         linked = others[scheme.alike(shared, sizes[one] + sizes[others] - shared)]
         merged = groups[np.append(linked, one)]
         groups[np.isin(groups, merged)] = merged.min()

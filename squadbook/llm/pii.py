@@ -132,7 +132,7 @@ def _spans(text: Column, model: SpanModel) -> Column:
     def uncovered(spans: Column) -> Column:
         return let(
             _reach(spans),
-            lambda reach: F.filter(spans, lambda span, at: span["base"] | (span["end"] > reach[at])),
+            lambda reach: F.filter(spans, lambda s, at: s["base"] | (s["end"] > reach[at])),
         )
 
     spans = F.transform(F.sort_array(_candidates(text)), lambda c: scored(c, weights[c["kind"]]))
@@ -153,8 +153,8 @@ def _replaced(text: Column, spans: Column) -> Column:
             return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), piece), "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
-            mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["end"] > reach[at], F.concat(between(reach[at], span["start"]), mark))
+            gap, mark = between(reach[at], span["start"]), F.upper(span["kind"])
+            return F.when(span["end"] > reach[at], F.concat(gap, F.lit("["), mark, F.lit("]")))
 
         rest = between(F.element_at(reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)

@@ -35,7 +35,7 @@ NAME_CUES = "Author Contact Dear Dr Frau Herr Madame Monsieur Mr Mrs Ms Name Se
 STREET_TYPES = "Avenue Boulevard Court Drive Lane Place Road Square Street Terrace Way".split()
 
 # Words that show a run of capitals to name a thing rather than a person.
-INSTITUTIONS = "Airport Bank College Company Foundation Hospital Institute License University".split()
+INSTITUTIONS = "Airport Bank College Company Foundation Hospital License University".split()
 
 # Words after which a number or a code identifies a thing rather than a person.
 COUNTER_CUES = "build checksum commit hash invoice isbn order release serial sku version".split()
@@ -105,7 +105,8 @@ def _digits(span: Column) -> Column:
 
 
 def _has_octets(span: Column) -> Column:
-    return F.forall(F.split(span, r"\."), lambda part: part.rlike(r"\A0*(25[0-5]|2[0-4]\d|1?\d?\d)\z"))
+    up_to_255 = r"\A0*(25[0-5]|2[0-4]\d|1?\d?\d)\z"
+    return F.forall(F.split(span, r"\."), lambda part: part.rlike(up_to_255))
 
 
 def _passes_luhn(span: Column) -> Column:

@@ -119,7 +119,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much every document loses to 50-byte repeats of earlier ones, and a digest of the rest."""
+    """What every document loses to 50-byte repeats of earlier ones, and a digest of the rest."""
     lengths = F.transform("removed", lambda cut: (cut["end"] - cut["start"]).cast("long"))
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",

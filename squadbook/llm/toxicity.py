@@ -194,11 +194,11 @@ def gradients(
     def summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
         return np.stack([np.bincount(rows.ravel(), value.ravel(), size) for value in values])
 
-    by_vector = summed(codes, by_inputs.swapaxes(0, 1), len(used))
+    by_own, by_spelled = np.split(summed(codes, by_inputs.swapaxes(0, 1), len(used)), [_WORD_WIDTH])
     winners = weights["grams"][:, gram_rows] == vectors[_WORD_WIDTH:, gram_owners]
-    shares = by_vector[_WORD_WIDTH:] / summed(gram_owners, winners, len(used))
+    shares = by_spelled / summed(gram_owners, winners, len(used))
     return found | {
-        "words": summed(windows.word_rows[used], by_vector[:_WORD_WIDTH], weights["words"].shape[1]),
+        "words": summed(windows.word_rows[used], by_own, weights["words"].shape[1]),
         "grams": summed(gram_rows, shares[:, gram_owners] * winners, weights["grams"].shape[1]),
     }
 
@@ -243,7 +243,7 @@ def _worst(scores: np.ndarray, text_of: np.ndarray, count: int) -> np.ndarray:
 
 
 def _one_per_family(sample: pa.Table) -> pa.Table:
-    """Keep one text per lowest shingle and label, lest near copies make their words look telling."""
+    """One text per lowest shingle and label, lest near copies make their words look telling."""
     families = {}
     for batch in slices(sample.to_batches(), "text", 1 << 20):
         words = plain_words(batch["text"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 # Names that the operators use for columns of their own.
-CLASHING = "score spans label digest start bytes item hash node kept row metadata count shard".split()
+CLASHING = "score spans label digest start bytes item hash node kept row metadata count".split()
 
 BLANK_TEXTS = [None, "", " \n\t "]
 

@@ -13,7 +13,7 @@ from squadbook.llm import bpe, queries
 from tests.llm.support import BLANK_TEXTS, by_id, column_by_id, corpus, prose
 from tests.support import frame, rows_of
 
-PARTS = [*" \n\t\r\v\0\x1c\x85\xa0 　﻿▁Ā'é漢😀7٣Ⅳ.", "  ", "'s", "'LL", "the", "<unk>"]
+PARTS = [*" \n\t\r\v\0\x1c\x85\xa0\u2003\u3000\ufeff▁Ā'é漢😀7٣Ⅳ.", "  ", "'s", "'LL", "the", "<unk>"]
 
 
 def rank_file(name=queries.RANK_FILE):

@@ -23,12 +23,13 @@ def logistic_loss(logits, targets):
     return np.mean(np.logaddexp(0, logits) - targets * logits)
 
 
-def assert_gradients(loss, weights, gradients):
+def assert_gradients(logits, targets, weights, gradients):
     """Compare with finite differences along a random direction of each weight."""
     for name, gradient in gradients.items():
         direction = np.random.default_rng(0).normal(size=gradient.shape)
-        ahead, behind = (loss(weights | {name: weights[name] + h * direction}) for h in (1e-6, -1e-6))
-        assert (gradient * direction).sum() == pytest.approx((ahead - behind) / 2e-6, rel=1e-4), name
+        moved = (weights | {name: weights[name] + step * direction} for step in (1e-6, -1e-6))
+        ahead, behind = (logistic_loss(logits(nearby), targets) for nearby in moved)
+        assert (gradient * direction).sum() == pytest.approx((ahead - behind) / 2e-6, rel=1e-4)
 
 
 def test_machine_equals_the_sum_over_all_pairs_and_has_the_right_gradients():
@@ -44,7 +45,7 @@ def test_machine_equals_the_sum_over_all_pairs_and_has_the_right_gradients():
 
     targets = np.array([1.0, 0.0, 0.5])
     gradients = quality.gradients(weights, features, targets)
-    assert_gradients(lambda w: logistic_loss(quality.logits(w, features), targets), weights, gradients)
+    assert_gradients(lambda w: quality.logits(w, features), targets, weights, gradients)
 
 
 def test_network_has_the_right_gradients_down_to_its_embeddings():
@@ -57,7 +58,7 @@ def test_network_has_the_right_gradients_down_to_its_embeddings():
     targets = sample["label"].to_numpy()[windows.text_of]
     gradients = toxicity.gradients(windows, weights, np.arange(len(targets)), targets, noise=0)
     assert gradients.keys() == weights.keys()
-    assert_gradients(lambda w: logistic_loss(toxicity.logits(windows, w), targets), weights, gradients)
+    assert_gradients(lambda w: toxicity.logits(windows, w), targets, weights, gradients)
 
 
 def test_network_reads_in_order_and_ignores_padding():
@@ -129,7 +130,10 @@ def test_the_sample_keeps_its_bounds_and_counts_copies_once(spark):
 
 @pytest.mark.parametrize(
     "query, holdout, least",
-    [(queries.quality_scores, queries.QUALITY, 0.98), (queries.toxicity_scores, queries.TOXICITY, 0.9)],
+    [
+        (queries.quality_scores, queries.QUALITY, 0.98),
+        (queries.toxicity_scores, queries.TOXICITY, 0.9),
+    ],
 )
 def test_held_out_documents_are_ranked_well(spark, sample_dir, query, holdout, least):
     truth = column_by_id(sample_dir, "labels", holdout.label)

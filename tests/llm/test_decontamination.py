@@ -40,7 +40,8 @@ def test_odd_rows_ties_and_a_short_item_in_a_very_long_document(spark, no_broadc
     dice, tokens = Random(1), [f"wörd{n}" for n in range(24)]
     item = " ".join(tokens)
     items = [(1, item), (1, item), (None, prose(dice, 90)), (2, "two words"), (3, None), (4, "?!")]
-    texts = [*BLANK_TEXTS, "Two, WORDS.", "just two words", f"{prose(dice, 200_000)} {item.upper()}"]
+    long = f"{prose(dice, 200_000)} {item.upper()}"
+    texts = [*BLANK_TEXTS, "Two, WORDS.", "just two words", long]
     texts += ["\n".join(tokens[:20]), " ".join(tokens[:19]), f"{items[2][1]}; {item}"]
     rows = [*enumerate(texts), (6, texts[6]), (7, " ".join(tokens[10:])), (None, item)]
     docs = corpus(spark, rows)

@@ -46,7 +46,8 @@ def test_moved_passages_are_placed(spark):
     dice = Random(3)
     one, two = prose(dice, 100), prose(dice, 60)
     moved = (1, f"{one} {two}", f"{prose(dice, 7)} {two} {one}")
-    pairs = frame(spark, "pair_id int, text string, other_text string", [moved, moved, (2, one, None)])
+    rows = [moved, moved, (2, one, None)]
+    pairs = frame(spark, "pair_id int, text string, other_text string", rows)
     (_, early, *second), (_, late, *first) = rows_of(aligned_passages(pairs).drop("n_anchors"))
     assert (early, late) == (-93, 67)
     assert first == pytest.approx([0, 99], abs=6) and second == pytest.approx([100, 159], abs=6)

@@ -38,7 +38,8 @@ def folder_with(folder, files):
 
 def test_odd_pages_are_written_as_records_that_can_be_read_one_by_one(spark, tmp_path):
     tricky, long = "\r\n\r\nWARC/1.1\r\né", prose(Random(2), 300_000)
-    rows = [(1, "http://a/\r\nb é", tricky), (None, None, None), (2, "u", long), *[(3, "u", "")] * 2]
+    rows = [(1, "http://a/\r\nb é", tricky), (None, None, None), (2, "u", long)]
+    rows += [(3, "u", "")] * 2
     folder = tmp_path / "Ann's 100% archive"
     files = warc.write_archives(frame(spark, PAGES, rows), str(folder), CAPTURED, file_bytes=600)
     assert dict(files.collect()) == {file.name: file.stat().st_size for file in folder.iterdir()}
@@ -63,14 +64,15 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
         "plain.warc": plain,
         "lost.warc.gz": zipped[:1],
     }
+    spoiled = [flipped(plain[1], -9), flipped(plain[2], -2)]
     copy = {
         "same.warc.gz": zipped,
         "hurt.warc.gz": [*zipped[:90], flipped(zipped[90], 99), *zipped[91:198], zipped[198][:50]],
-        "plain.warc": [plain[0], flipped(plain[1], -9), flipped(plain[2], -2), *plain[3:], plain[0]],
+        "plain.warc": [plain[0], *spoiled, *plain[3:], plain[0]],
     }
     folders = folder_with(tmp_path / "a", primary), folder_with(tmp_path / "b", copy)
-    faults = audit_folders(spark, *folders, SHAPE).select("file", "offset", "fault", "damaged", "url")
-    assert [(*row[:4], int(row[4].rpartition("/")[2])) for row in sorted(faults.collect())] == [
+    faults = audit_folders(spark, *folders, SHAPE)
+    assert [(*row[:4], int(row.url.rpartition("/")[2])) for row in sorted(faults.collect())] == [
         ("hurt.warc.gz", at[5], "changed", "primary", 5),
         ("hurt.warc.gz", at[90], "changed", "copy", 90),
         ("hurt.warc.gz", at[198], "changed", "copy", 198),

@@ -39,7 +39,7 @@ def test_sample_corpus(spark, sample_dir):
 
 def test_odd_rows_and_a_pair_exactly_on_the_threshold(spark):
     numbers, long = [f"w{n}" for n in range(24)], prose(Random(1), 400_000)
-    texts = [*BLANK_TEXTS, *BLANK_TEXTS, "A  b", "a\vB\n", "a b c", "É", "é", "a b", long]
+    texts = [*BLANK_TEXTS, *BLANK_TEXTS, "A  b", "a\vB\n", "a b c", "É", "é", "a\u00a0b", long]
     texts += [long + " more", " ".join(numbers), " ".join(numbers[:20]), " ".join(numbers[5:])]
     texts = dict(enumerate(texts, -3))
     rows = [*texts.items(), (5, "a b c"), (5, "a"), (None, "a b")]

@@ -47,7 +47,8 @@ def untrained(spark):
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark, untrained):
     dice = Random(1)
-    parts = [*"a_@.. -+()😀\n07", "255", "256", "0001.", "1.2.", "b@c.d", "+1 202 555 01", "4" + "1" * 15]
+    parts = [*"a_@.. -+()😀\n07", "255", "256", "0001.", "1.2.", "b@c.d"]
+    parts += ["+1 202 555 01", "4" + "1" * 15]
     texts = ["".join(dice.choices(parts, k=dice.randrange(25))) for _ in range(1_500)]
     texts += [*BLANK_TEXTS, "a@b.c_d@e.f", "1 " * 50_000, "é a@b.co " * 5_000]
     found = by_id(pii.find_personal_data(corpus(spark, enumerate(texts)), untrained), "spans")
@@ -66,7 +67,7 @@ def test_the_labelers_add_spans_and_leave_look_alikes_alone(spark):
         "lives at 12 Nowhere Lane": "lives at [ADDRESS]",
         "pay GB82 WEST 1234 5698 7654 32 now": "pay [IBAN] now",
         "ann [at] example [dot] org": "[SPELLED_EMAIL]",
-        "﻿😀 x@1.2.3.4﻿ 4111 1111 1111 1111": "﻿😀 [EMAIL]﻿ [CARD]",
+        "\ufeff😀 x@1.2.3.4\ufeff 4111 1111 1111 1111": "\ufeff😀 [EMAIL]\ufeff [CARD]",
     }
     harmless = [
         *BLANK_TEXTS,

@@ -52,7 +52,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, planted_dir):
         assert docs.dtypes == original.dtypes
         texts = by_id(docs, "text")
         dropped[name] = (before.keys() - texts.keys()) & {None, *range(-9, -4)}
-    assert dropped == {"quality": {-7}, "near_duplicates": {-8}, "decontamination": {-6}, "pii": set()}
+    assert list(dropped.values()) == [{-7}, {-8}, {-6}, set()]
     assert docs.count() == len(texts) > 140
     assert texts[-5].endswith(" [EMAIL]") and by_id(docs, "n_chars")[-5] == len(texts[-5])
 

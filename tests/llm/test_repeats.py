@@ -34,7 +34,7 @@ def every_window(texts, length=50):
 
 
 def patchwork(dice, count):
-    """Texts sewn from cuts of a few passages, periodic stretches and a line that most of them have."""
+    """Texts sewn from cuts of a few passages, periodic stretches and a line that most have."""
     passages = [prose(dice, 40), prose(dice, 40), "ab" * 90, "\0" * 150, "😀é" * 40]
     line = prose(dice, 12)
 
@@ -51,7 +51,8 @@ def test_the_parse_gives_the_order_of_all_suffixes(texts):
     strings = [text.encode() for text in texts + [texts[0] * 3 + texts[-1], texts[0] * 3]]
     data, bounds = flat_bytes(pa.array(strings))
     suffixes = [string[at:] for string in strings for at in range(len(string))]
-    assert [suffixes[at] for at in suffix_order(data, bounds, np.arange(len(data)))] == sorted(suffixes)
+    order = suffix_order(data, bounds, np.arange(len(data)))
+    assert [suffixes[at] for at in order] == sorted(suffixes)
 
 
 def test_repetitive_text_has_a_small_dictionary_and_parse():
@@ -101,8 +102,10 @@ def test_many_small_shards_of_which_some_are_crowded(spark, monkeypatch, length)
 
 def test_odd_rows_and_a_repeat_across_the_pieces_of_a_very_long_text(spark, no_broadcasts):
     long = Random(4).randbytes(550_000).hex()
-    seam, alone = long[2**20 - 25 : 2**20 + 25], "only this document has these words, twice over. " * 3
-    texts = dict(enumerate([*BLANK_TEXTS, alone, long, seam, seam[:25], seam[25:], f"é{long[-60:]}é"]))
+    seam = long[2**20 - 25 : 2**20 + 25]
+    alone = "only this document has these words, twice over. " * 3
+    cuts = [seam, seam[:25], seam[25:], f"é{long[-60:]}é"]
+    texts = dict(enumerate([*BLANK_TEXTS, alone, long, *cuts]))
     rows = [*texts.items(), (3, alone), (3, "a lesser text"), (None, seam)]
     found = repeats.remove_repeats(corpus(spark, rows)).collect()
     expected = every_window(texts) | {None: (50, [], seam.encode())}
