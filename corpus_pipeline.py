@@ -5,13 +5,16 @@ tables ``documents``, ``labels`` and ``benchmark``. All but the last return the
 Extra columns pass through, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadbook.llm import bpe, decontamination, near_duplicates, pii, quality
 from squadbook.llm.corpus import read_table
 from squadbook.llm.queries import DECISION_THRESHOLD, quality_model, vocabulary
-from squadbook.scratch import materialize, tidy
+from squadbook.scratch import materialize, scratch_scope, tidy
+from squadbook.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and recount ``n_chars``. A null text keeps its row as is."""
+    """Replace personal data by its kind and recount ``n_chars``. A null text stays null."""
     redacted = pii.redact(docs, pii.fit_span_model(docs))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
@@ -64,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+@scratch_scope()
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into token ids for training.")
+    parser.add_argument("corpus", help="folder of the Parquet tables documents, labels, benchmark")
+    parser.add_argument("output", help="new folder to write the token ids to as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
