@@ -35,7 +35,7 @@ class Schema:
 
     @property
     def stored(self) -> "Schema":
-        """The columns in the store's files, with its bookkeeping, and the partition columns last."""
+        """The columns as the store keeps them: with its bookkeeping, the partitions last."""
         own = {name: kind for name, kind in self.columns.items() if name not in self.partitioning}
         merging = {"version": "bigint", "marker": "boolean"} if self.by_gameweek else {}
         return Schema(own | merging | dict.fromkeys(self.partitioning, "int"))

@@ -6,11 +6,11 @@ A table must have one writer at a time.
 """
 
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,7 +81,7 @@ class Store:
         return store
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table as it is now. The DataFrame keeps these rows through the next replacement."""
+        """A table as it is now. The DataFrame keeps these rows through the next write."""
         if name not in self.borrowed:
             return self._read(name, self._latest(name).segments)
         if self.base is None:
@@ -110,7 +110,7 @@ class Store:
             self._catalog.define_view(view, VIEWS[view].query.format(**tables))
 
     def publish_view(self, view: str) -> None:
-        """Keep one of the ``VIEWS`` with the store, for this catalog and any that opens it later."""
+        """Keep one of the ``VIEWS`` with the store, for this catalog and any later one."""
         if view not in VIEWS:
             raise StoreError(f"there is no view {view}; choose from {', '.join(VIEWS)}")
         folders.make(self.spark, f"{self.location}/_views/{view}")
@@ -129,12 +129,12 @@ class Store:
     def append_new(self, name: str, rows: DataFrame) -> None:
         """Append to a lookup table those of ``rows``, one per key, whose key is not stored yet."""
         with self._appending[name]:
-            if segments := self._latest(name).segments:
-                unseen = rows.join(self[name], list(TABLES[name].key), "left_anti")
-                self._insert(name, unseen.withColumn("slot", F.lit(segments[0].slot)), "append")
-                self._show(name)
-            else:
-                self.overwrite(name, rows)
+            before = self._latest(name)
+            absorbed = before.fragments()
+            earlier = self._read(name, absorbed)
+            unseen = rows.join(self[name], list(TABLES[name].key), "left_anti")
+            if written := self._write(name, earlier.union(unseen.select(earlier.columns)), before):
+                self._commit(name, before.followed_by(before.without(absorbed), written))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
@@ -186,7 +186,7 @@ class Store:
             return
         sizes += units
         absorbed = before.absorbed_by(sizes)
-        kept = [segment for segment in before.segments if segment not in absorbed]
+        kept = before.without(absorbed)
         earlier = self._read(name, absorbed)
         replaced = [F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in key]
         carried = earlier.alias("old").join(replacing.alias("new"), replaced, "left_anti")
@@ -256,40 +256,36 @@ class Store:
     def _write(
         self, name: str, rows: DataFrame, before: Commit, markers: DataFrame | None = None
     ) -> dict[int | None, int]:
-        """Write to the slots that are free in ``before``. Returns rough sizes of those it filled."""
+        """Write to the slots that are free in ``before``; return their rough sizes if filled."""
         schema, seen = TABLES[name], Observation()
         rows = rows.select(*schema.columns, F.lit(False).alias("marker"))
         if markers is not None:
-            rows = rows.unionByName(markers.withColumn("marker", F.lit(True)), True)
-        week, slot = F.lit(0), F.lit(before.free_slot(None))
-        if schema.by_gameweek:
-            free = (f"{gw}, {before.free_slot(gw)}" for gw in {s.gw for s in before.segments})
-            slots = F.expr(f"CAST(map({', '.join(free)}) AS map<int, int>)")
-            week = F.col("gw").cast("int")
-            slot = F.coalesce(F.try_element_at(slots, week), F.lit(0))
+            markers = markers.withColumn("marker", F.lit(True))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        slot = _free_slots(before) if schema.by_gameweek else F.lit(before.free_slot(None))
         rows = rows.withColumns({"version": F.lit(before.version + 1), "slot": slot})
-        measures = F.collect_set(week).alias("weeks"), F.count("*").alias("rows")
-        self._insert(name, rows, "overwrite", lambda final: final.observe(seen, *measures))
-        weeks, size = seen.get["weeks"], seen.get["rows"]
-        return {gw if schema.by_gameweek else None: size // len(weeks) for gw in weeks}
-
-    def _insert(
-        self,
-        name: str,
-        rows: DataFrame,
-        mode: str,
-        watch: Callable[[DataFrame], DataFrame] = lambda final: final,
-    ) -> None:
-        schema = TABLES[name]
         rows = rows.to(StructType.fromDDL(schema.stored.ddl))
         if self._bucketed(name):
             rows = rows.repartition(self.buckets, schema.manager_column)
+        weeks = F.collect_set("gw" if schema.by_gameweek else "slot").alias("weeks")
+        rows = rows.observe(seen, weeks, F.count("*").alias("rows"))
+
         # Files in key order compress well and let readers aggregate a squad map-side.
         order = dict.fromkeys([*schema.partitioning, *schema.key])
-        writer = watch(rows).sortWithinPartitions(*order).write.mode(mode)
+        writer = rows.sortWithinPartitions(*order).write.mode("overwrite")
         if self._bucketed(name):
             self._show(name)
             writer.insertInto(self._catalog.files_table(name))
         else:
             writer = writer.option("partitionOverwriteMode", "dynamic")
             writer.parquet(f"{self.location}/{name}", partitionBy=schema.partitioning)
+        filled, size = seen.get["weeks"], seen.get["rows"]
+        return {gw if schema.by_gameweek else None: size // len(filled) for gw in filled}
+
+
+def _free_slots(state: Commit) -> Column:
+    """The free slot of each row's gameweek."""
+    stored = {segment.gw for segment in state.segments}
+    pairs = ", ".join(f"{gw}, {state.free_slot(gw)}" for gw in sorted(stored))
+    slots = F.expr(f"CAST(map({pairs}) AS map<int, int>)")
+    return F.coalesce(F.try_element_at(slots, F.col("gw").cast("int")), F.lit(0))

@@ -51,8 +51,9 @@ def live_ownership(store: Store, streams: Tables, every: str | None = None) -> S
     """
 
     def signed(squads: DataFrame, sign: int) -> DataFrame:
+        owners = F.lit(sign).alias("owners")
         captains = F.when(is_captain(), sign).otherwise(0).alias("captains")
-        return feeds.squad_picks(squads).select("gw", "el_id", F.lit(sign).alias("owners"), captains)
+        return feeds.squad_picks(squads).select("gw", "el_id", owners, captains)
 
     def update(squads: DataFrame, stamp: str) -> None:
         if store.stamp("live_ownership") != stamp:

@@ -177,7 +177,8 @@ def test_transfers_of_one_gameweek_equal_those_of_a_full_rebuild(spark, awkward_
 def test_a_price_that_does_not_fit_is_stored_as_zero_and_reported(spark, store, loaded):
     def refresh(prices):
         elements = [{"id": player, "now_cost": cost} for player, cost in prices.items()]
-        snapshot = frame(spark, "bootstrap_feed", [(1, 1, at(0), json.dumps({"elements": elements}))])
+        body = json.dumps({"elements": elements})
+        snapshot = frame(spark, "bootstrap_feed", [(1, 1, at(0), body)])
         gameweeks.refresh_attributes(store, {"bootstrap_feed": snapshot}, [1])
 
     store.import_tables(loaded, LOOKUPS)
@@ -189,7 +190,7 @@ def test_a_price_that_does_not_fit_is_stored_as_zero_and_reported(spark, store,
     assert store["unfit_prices"].isEmpty()
 
 
-def test_published_view_follows_later_loads_and_returns_in_a_new_catalog(spark, store, feeds, loaded):
+def test_published_view_follows_loads_and_returns_in_a_new_catalog(spark, store, feeds, loaded):
     store.import_tables(loaded, LOOKUPS)
     view = publishing.publish_player_info(store)
     assert spark.table(view).isEmpty()
@@ -221,13 +222,15 @@ def test_weekly_routine_equals_the_sql_of_its_steps_run_week_by_week(spark, awkw
     }
     log = []
     with connect(awkward_dir) as duck:
-        duck.execute("CREATE TABLE weeks AS SELECT gw, max(fetched_at) cut FROM entry_feed GROUP BY 1")
+        duck.sql("SELECT gw, max(fetched_at) AS cut FROM entry_feed GROUP BY gw").create("weeks")
         duck.execute("UPDATE weeks SET cut = 'infinity' WHERE gw = (SELECT max(gw) FROM weeks)")
         for (gw,) in duck.sql("SELECT gw FROM weeks ORDER BY gw").fetchall():
             duck.execute(f"CREATE OR REPLACE VIEW loading AS FROM weeks WHERE gw = {gw}")
             for feed in FEEDS:
-                known = f"'{awkward_dir}/{feed}.parquet' WHERE fetched_at <= (SELECT cut FROM loading)"
-                duck.execute(f"CREATE OR REPLACE VIEW {feed} AS FROM {known}")
+                duck.execute(
+                    f"CREATE OR REPLACE VIEW {feed} AS FROM '{awkward_dir}/{feed}.parquet' "
+                    "WHERE fetched_at <= (SELECT cut FROM loading)"
+                )
             for table, step in steps.items():
                 duck.execute(f"CREATE TABLE {table}_{gw} AS {definitions.sql(step)}")
                 duck.execute(f"CREATE OR REPLACE VIEW {table} AS FROM {table}_{gw}")

@@ -87,7 +87,9 @@ def test_a_lookup_in_a_large_table_spreads_a_hot_key(spark, as_if_large, no_broa
 
 def test_common_squads_never_join_on_the_gameweek_alone(league, no_broadcasts, monkeypatch):
     plans = []
-    monkeypatch.setattr(templates, "materialize", lambda r: plans.append(plan_of(r)) or materialize(r))
+    monkeypatch.setattr(
+        templates, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
+    )
     plans.append(plan_of(templates.common_squads(league)))
     keys = re.findall(r"Join\S* \[([^]]*)\]", "\n".join(plans))
     assert keys and all("_salt" in key or "ent_id" in key for key in keys if "," in key)

@@ -99,8 +99,8 @@ def test_many_merges_equal_a_dictionary_in_python_and_in_sql(spark, store, costs
         store.merge("transfer_history", costs(*rows), replacing=costs(*keys))
         expected = {key: row for key, row in expected.items() if key not in keys}
         expected |= {row[:2]: row for row in rows}
-        assert rows_of(store["transfer_history"]) == sorted(expected.values())
-        assert rows_of(spark.table(store.qualified("transfer_history"))) == sorted(expected.values())
+        in_sql = spark.table(store.qualified("transfer_history"))
+        assert rows_of(store["transfer_history"]) == rows_of(in_sql) == sorted(expected.values())
     assert len(list(local_path(store.location).glob("transfer_history/gw=1/slot=*"))) <= 5
 
 
@@ -122,6 +122,13 @@ def test_stored_rows_win_over_appended_ones(spark, store):
     assert rows_of(store["teams"]) == [(1, "Ash"), (2, "Birch")]
 
 
+def test_many_small_appends_are_gathered_into_few_folders(spark, store):
+    for team in range(7):
+        store.append_new("teams", frame(spark, "teams", [(0, "First"), (team + 1, "Next")]))
+    assert rows_of(store["teams"].select("id")) == [(team,) for team in range(8)]
+    assert len({local_path(file).parent for file in store["teams"].inputFiles()}) <= 3
+
+
 def test_a_fresh_catalog_finds_the_stored_rows_but_not_truncated_ones(spark, filled):
     def reopened(suffix):
         return Store(spark, filled.location, database=filled.database + suffix)["transfer_history"]

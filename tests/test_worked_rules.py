@@ -197,7 +197,8 @@ def test_form_skips_a_gap_and_a_streak_ends_there_or_at_the_average(tables):
 
 def test_of_equal_swaps_the_lowest_ids_win(tables):
     # By player: position, price and forecast. 14 is too dear, and 15 plays elsewhere.
-    market = {10: (1, 7, 1), 11: (1, 7, 1), 12: (1, 6, 3), 13: (1, 7, 3), 14: (1, 8, 9), 15: (2, 1, 9)}
+    market = {10: (1, 7, 1), 11: (1, 7, 1), 12: (1, 6, 3), 13: (1, 7, 3)}
+    market |= {14: (1, 8, 9), 15: (2, 1, 9)}
     inputs = tables(
         players=[(player, None, None, position) for player, (position, _, _) in market.items()],
         player_attributes=[(1, p, 0, 0, 0, Decimal(v), x) for p, (_, v, x) in market.items()],
