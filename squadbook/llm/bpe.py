@@ -76,7 +76,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the ``token_ids`` of the whole text, for every row of ``docs``.
 
     There are no special tokens: their spellings are ordinary text. A null or empty text has no
-    ids. Null ids and repeated rows are encoded like any others.
+    ids. Null ids and repeated rows are encoded like any others. Other columns are ignored, and an
+    empty table gives no rows.
     """
     codec = _Codec(vocabulary)
     return map_documents(

@@ -95,6 +95,7 @@ def labelled_sample(
     text = whole_text()
     rows = docs.select("doc_id", F.xxhash64(text).alias("digest"), text.alias("text"), *extra)
     known = labels.select("doc_id", F.col("label").try_cast("double")).where("label IN (0, 1)")
+    known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
     drawn = (
         rows.select("doc_id", "digest", F.octet_length("text").alias("size"))
         .where(F.col("size") <= bound.text_bytes)

@@ -68,6 +68,7 @@ def find_contamination(
     whatever their case. A text shorter than a shingle is one shingle, so such an item is found
     only in a document of just those words. A text without words matches nothing. On both sides,
     repeated rows count once, and rows with the same or no id but other texts are judged apart.
+    Texts count in full, other columns are ignored, and if either table is empty there are no rows.
     """
     return _leaks(docs, benchmark, rule).select(
         "document.doc_id",

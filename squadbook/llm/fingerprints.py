@@ -67,7 +67,8 @@ def fingerprint_documents(
 
     For each further text column x in ``against``, ``x_fingerprint`` and its likeness ``near_x`` to
     the fingerprint are added too. Columns that already have these names are replaced. A null text
-    counts as empty. Null ids and repeated rows are treated like any others.
+    counts as empty. Null ids and repeated rows are treated like any others, and an empty table
+    stays empty.
     """
     printed = docs.withColumn("fingerprint", fingerprint(whole_text(), scheme))
     for name in against:

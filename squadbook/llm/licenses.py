@@ -34,6 +34,7 @@ def scan_licenses(
     and punctuation. Where templates compete for the same words, the one with the most aligned less
     missing and inserted words wins; of equals, the first in ``templates``. A text without notices,
     such as a null one, has no category. Null ids and repeated rows are scanned like any others.
+    Other columns are ignored, and an empty table gives no rows.
     """
     scanner = Scanner(templates, min_coverage)
     found = map_documents(

@@ -53,6 +53,7 @@ def near_duplicate_groups(
     threshold links. ``component_id`` is the lowest integer id that links lead to, and that
     document is ``kept``. Rows that share an id are one document, with the greatest of their
     texts. A row without an id is linked with nothing: it is kept, and its component is null.
+    Texts count in full, other columns are ignored, and an empty table gives no rows.
     """
     corpus = one_per_id(texts(docs).withColumn("doc_id", F.col("doc_id").cast("long")))
     sketches = _with_classes(materialize(_sketches(corpus, scheme)))

@@ -52,6 +52,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     phone numbers, which are always reported and may overlap. Any other span needs a score of 0.5
     and must not lie inside an earlier one. Spans are ordered by start, then as in ``KINDS``.
     A null or empty text has none. Null ids and repeated rows are searched like any others.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", let(whole_text(), lambda text: _spans(text, model)).alias("spans"))
 

@@ -118,7 +118,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` for every row: the probability of label 1, given even odds.
 
     Whole texts count, however long. An empty text is scored by its metadata and by statistics of
-    zero. Null ids and repeated rows are scored like any others.
+    zero. Null ids and repeated rows are scored like any others. Columns other than the model's
+    are ignored, and an empty table gives no rows.
     """
     return _scored(docs, model, F.col("doc_id"))
 

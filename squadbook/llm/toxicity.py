@@ -113,9 +113,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score``, ``n_windows`` and ``worst_window`` for every row of ``docs``.
 
-    The score is that of the worst window; of equals, the first. Window n begins at word
+    The score is that of the whole text's worst window; of equals, the first. Window n is at word
     ``n * STRIDE``. A text without words scores 0 and has no worst window. Null ids and repeated
-    rows are scored like any others.
+    rows are scored like any others. Other columns are ignored, and an empty table gives no rows.
     """
     columns = "score double, n_windows long, worst_window long"
     return map_documents(texts(docs), lambda batch: score_texts(batch["text"], model), columns)

@@ -51,6 +51,7 @@ def write_archives(
     Every row, repeated or not, becomes a resource record, compressed on its own. Null HTML gives
     an empty block, and a null URL gives ``about:blank``. Other columns are ignored. A file is
     closed once it has ``file_bytes``, and gets its name only then, so a task can safely run again.
+    A page is never split, however long, and an empty table gives no files.
     """
     spark = pages.sparkSession
     if folders.contents(spark, folder):
