@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from squadbook.operators.components import with_components
 from squadbook.operators.joins import with_group_summary
 from squadbook.operators.pagerank import pagerank
-from squadbook.operators.similarity import find_lookalikes
+from squadbook.operators.similarity import CLASS_BITS, find_lookalikes
 from squadbook.plans.leagues import memberships
 from squadbook.plans.picks import squads
 from squadbook.plans.transfers import BOUGHT, SOLD, transfer_lists
@@ -16,8 +16,10 @@ from squadbook.sources.folder import Tables
 
 def similar_managers(tables: Tables, threshold: float = 0.8) -> DataFrame:
     """For each manager, another whose season of weekly picks is nearly the same, if any."""
-    # A season has some ten thousand possible picks, far too few for 64-bit hashes to collide.
-    season = F.sort_array(F.collect_list(F.xxhash64("gw", "el_id"))).alias("tokens")
+    # A player is held for weeks on end, so the gameweek is the class: a pair in it is two players.
+    # There are far too few players for the remaining bits of their hashes to collide.
+    token = F.shiftleft(F.xxhash64("el_id"), CLASS_BITS).bitwiseXOR(F.col("gw"))
+    season = F.sort_array(F.collect_list(token)).alias("tokens")
     seasons = tables["picks"].repartition("ent_id").groupBy(F.col("ent_id").alias("id")).agg(season)
     return find_lookalikes(seasons, threshold).withColumnRenamed("id", "ent_id")
 

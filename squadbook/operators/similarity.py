@@ -2,9 +2,10 @@
 
 Tokens are ordered from the rarest. Two sets that overlap enough must share some of their first few
 tokens (Xiao et al., "Efficient similarity joins for near duplicate detection", WWW 2008), so tokens
-that nearly everyone has bring no candidates. With the tokens dealt into c classes, two of the first
-c + 1 shared ones lie in one class. So the *signatures* of a set are its pairs of early tokens of a
-class, which far fewer sets share by chance than single tokens.
+that nearly everyone has bring no candidates. The low bits of a token are its *class*, and sets that
+share more tokens than they have classes share two in one class. So the *signatures* of a set are
+its pairs of early tokens of a class, which far fewer sets share by chance than single tokens. Only
+a set with about one token per class signs with single tokens too.
 
 One partner per set is enough, so a set leaves the search as soon as it is matched:
 
@@ -26,9 +27,10 @@ from squadbook.operators.joins import lookup, salt, with_group_summary
 from squadbook.operators.versions import keep_last
 from squadbook.scratch import materialize
 
+CLASS_BITS = 6
+
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _HOLDER = ("size", "id", "reach", *_WORDS)
-_TOKENS_PER_CLASS = 16
 _SETS_PER_SLICE = 2_000
 # Keeps rounding from excluding a pair that lies exactly on the threshold.
 _TOLERANCE = 1e-9
@@ -37,11 +39,10 @@ _TOLERANCE = 1e-9
 def find_lookalikes(sets: DataFrame, threshold: float) -> DataFrame:
     """For rows of ``id`` and sorted distinct 64-bit ``tokens``, find a ``match_id`` for each.
 
-    A match has a Jaccard ``similarity`` of at least ``threshold``, which must be above one half.
-    Every set that has a match gets one.
+    A match has a Jaccard ``similarity`` of at least ``threshold``.
+    Every set that has a match gets one. The search is fastest if tokens that tend to come together
+    differ in their lowest ``CLASS_BITS`` bits.
     """
-    if not 0.5 < threshold <= 1:
-        raise ValueError("the threshold must be above 0.5 and at most 1")
     # 128 bits, so that even billions of different sets have different checksums.
     checksum = F.array(*(F.xxhash64(F.lit(seed), "tokens") for seed in range(2)))
     sets = materialize(sets.withColumn("checksum", checksum))
@@ -66,24 +67,28 @@ def signature_holders(sets: DataFrame, threshold: float) -> DataFrame:
     ``reach`` is the largest overlap for which this signature may be the one that two sets share.
     The smaller set of a match has it early enough to be ``listed``; the first of these leads.
     """
-    least, size = threshold - _TOLERANCE, F.col("size")
+    least, size, position = threshold - _TOLERANCE, F.col("size"), F.col("position")
+
+    def class_of(token: Column | str) -> Column:
+        return F.pmod(token, 2**CLASS_BITS)
 
-    def class_bits(of_size: Column) -> Column:
-        return F.length(F.bin(F.floor(of_size / _TOKENS_PER_CLASS))) - 1
+    def classes_in_first(tokens: Column) -> Column:
+        return F.size(F.array_distinct(F.slice("classes", 1, tokens)))
 
-    # The smaller set decides the number of classes, so a set tries those of all possible partners.
-    classes = F.pow(2, "bits").cast("int")
-    early = F.slice("tokens", 1, (size - F.ceil(size * least)).cast("int") + classes + 1)
-    reach = size - F.greatest(F.col("position") - classes, F.lit(0))
-    listed = (F.col("bits") == class_bits(size)) & (reach * (1 + least) >= 2 * least * size)
+    # Up to the first shared pair, two sets share at most one token per class.
+    early = F.slice("tokens", 1, (size - F.ceil(size * least)).cast("int") + F.col("spread") + 1)
+    reach = F.when(F.col("earlier") == F.col("later"), F.least("spread", size - position))
+    listed = F.col("reach") * (1 + least) >= 2 * least * size
     signatures = (
         _rarest_first(sets)
-        .withColumn("bits", F.explode(F.sequence(class_bits(size * least), class_bits(size))))
+        .withColumn("classes", F.transform("tokens", class_of))
+        .withColumn("spread", classes_in_first(size))
         .select("*", F.posexplode(early).alias("position", "later"))
-        .withColumn("earlier", F.explode(F.slice("tokens", 1, F.col("position"))))
-        .where(F.pmod("earlier", classes) == F.pmod("later", classes))
-        .withColumns({"signature": F.xxhash64("bits", "earlier", "later"), "reach": reach})
-        .select("signature", listed.alias("listed"), *_HOLDER)
+        .withColumn("reach", size - position + classes_in_first(position))
+        .withColumn("earlier", F.explode(F.slice("tokens", 1, position + 1)))
+        .withColumn("reach", reach.otherwise(F.col("reach")))
+        .where((class_of("earlier") == class_of("later")) & (F.col("reach") >= size * least))
+        .select(F.xxhash64("earlier", "later").alias("signature"), listed.alias("listed"), *_HOLDER)
     )
     summary = [
         F.count("*").alias("crowd"),

@@ -12,6 +12,7 @@ from squadbook.operators.itemsets import frequent_sets, pair_counts, weighted_ba
 from squadbook.operators.pagerank import pagerank
 from squadbook.operators.ranking import with_places
 from squadbook.operators.similarity import (
+    CLASS_BITS,
     find_lookalikes,
     first_meetings,
     remaining_meetings,
@@ -108,7 +109,7 @@ def test_lookalikes_among_copies_and_a_crowd_of_near_misses(spark, monkeypatch,
     crowd = [varied(template, 9) for _ in range(120)]
     sets = [template] * 100 + crowd + [varied(tokens, 6) for tokens in crowd[60:]]
     sets += [five, five[:4], fresh(1), fresh(60)]
-    # Pairs on the threshold, and just below it, across the sizes at which the classes double.
+    # Pairs on the threshold, and just below it, with fewer and with more tokens than classes.
     for size, part in [(40, 32), (35, 28), (35, 27), (75, 60), (75, 59), (155, 124)]:
         whole = fresh(size)
         sets += [whole, whole[:part]]
@@ -122,21 +123,22 @@ def test_lookalikes_among_copies_and_a_crowd_of_near_misses(spark, monkeypatch,
     assert sorted(row.id for row in found) == sorted(matchable)
 
 
-@pytest.mark.parametrize("managers", [500, 2_000])
-@pytest.mark.parametrize("own, per_set", [(2, 3), (1, 150)], ids=["near_misses", "matches"])
-def test_a_crowd_with_one_template_brings_few_meetings_per_set(spark, managers, own, per_set):
-    """Everyone has the same players, except for one or two a week that are drawn from 600."""
-    dice = Random(6)
-
-    def season():
-        squads = ([*range(own, 10), *dice.sample(range(10, 610), own)] for _ in range(16))
-        return [1000 * gw + player for gw, squad in enumerate(squads) for player in squad]
-
-    sets = frame(spark, "id bigint, tokens array<bigint>", [(n, season()) for n in range(managers)])
-    sets = sets.withColumn("tokens", F.transform("tokens", lambda token: F.xxhash64(token)))
-    holders = signature_holders(sets, threshold=0.8)
-    first = first_meetings(holders).where("id != other_id")
-    # With one player of their own, all managers match, so every meeting settles its visitor.
-    matched = first if own == 1 else first.limit(0)
-    settled = matched.select(F.explode(F.array("id", "other_id")).alias("id"))
-    assert first.count() + remaining_meetings(holders, settled).count() < per_set * managers
+@pytest.mark.parametrize("own", [2, 1], ids=["near_misses", "matches"])
+def test_meetings_grow_linearly_in_a_crowd_with_one_template(spark, own):
+    def meetings(managers):
+        """All have the same players but one or two a week, which a handful of others have too."""
+        dice, pool = Random(6), range(10, managers // 2)
+
+        def season():
+            squads = ([*range(own, 10), *dice.sample(pool, own)] for _ in range(16))
+            return [p << CLASS_BITS | gw for gw, squad in enumerate(squads) for p in squad]
+
+        seasons = [(manager, season()) for manager in range(managers)]
+        holders = signature_holders(frame(spark, "id bigint, tokens array<bigint>", seasons), 0.8)
+        first = first_meetings(holders).where("id != other_id")
+        # With one player of their own all managers match, and with two none do.
+        settled = first.where(F.lit(own == 1)).select("id")
+        return first.count() + remaining_meetings(holders, settled).count()
+
+    few, many = meetings(500), meetings(2_000)
+    assert many < 5 * few and many < 100 * 2_000
