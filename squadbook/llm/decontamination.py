@@ -10,13 +10,14 @@ these are verified on the shingles themselves.
 The shorter the shortest item, the more slots it takes not to miss it: with items of fifteen words
 most shingles get a slot of their own, with items of a hundred words about one in three.
 
-Everything is built from Spark's own functions. A small benchmark is broadcast, so the corpus is not
-shuffled; a large one is joined with a salt.
+Everything is built from Spark's own functions. The slots first pass a Bloom filter of bounded size,
+so few of them are shuffled even if the benchmark is too large to broadcast.
 """
 
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,9 @@ from squadbook.llm.expressions import let, sliding
 from squadbook.operators.joins import broadcast_if_small, lookup
 from squadbook.scratch import materialize, tidy
 
+# The Bloom filter has at most so many 64-bit words. With five million shingles it passes about 1%.
+_FILTER_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Containment:
@@ -130,6 +134,7 @@ def _candidates(corpus: DataFrame, items: DataFrame, rule: Containment) -> DataF
     fewest = items.agg(F.min("needed")).first()[0] or 1
     minima = signature(F.col("text"), rule.width, rule.spare_bits(fewest))
     slots = corpus.select("document", F.explode(minima).alias("hash"))
+    slots = materialize(_maybe_among(slots, items))
     hits = lookup(slots, items.select("hash", "item", "needed"), ["hash"], spread_by=["document"])
     # Every `fewest` shared shingles bring a hit, so a longer item has to show more of them.
     enough = F.col("count") >= F.floor(F.col("needed") / fewest)
@@ -137,6 +142,16 @@ def _candidates(corpus: DataFrame, items: DataFrame, rule: Containment) -> DataF
     return pairs.where(enough).select("document", "item")
 
 
+def _maybe_among(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` passes a Bloom filter of the others', with three bits in one word."""
+    word = F.pmod("hash", _FILTER_WORDS)
+    places = (F.pmod(F.shiftright("hash", skipped), 64).cast("int") for skipped in (20, 26, 32))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda a, b: a.bitwiseOR(b), ones)
+    words = F.broadcast(others.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    return rows.join(words, [word == F.col("word"), bits.bitwiseAND(F.col("bits")) == bits], "semi")
+
+
 def _item_shingles(benchmark: DataFrame, rule: Containment) -> DataFrame:
     def both_forms(*words: Column) -> Column:
         return F.struct(F.xxhash64(*words).alias("hash"), _spelled(*words).alias("shingle"))
