@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from squadbook.llm.arrays import binary_rows, bounds_of, flat_bytes, list_rows
 from squadbook.llm.corpus import map_documents, texts
 
-# The pattern that cuts a text into pre-tokens, as published with the GPT-2 vocabulary.
+# The pattern that cuts a text into pre-tokens, as published with the GPT-2 vocabulary. What counts
+# as a letter or a number follows the Unicode version of the installed ``regex`` package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Byte b is written as the letter U+0100 + b, which keeps clear of spaces and control characters.
