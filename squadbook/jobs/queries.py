@@ -193,7 +193,8 @@ def publish_pick_reports(spark: SparkSession, data_dir: str, gameweek: int = 17)
     """Publish the lasting view, load a gameweek's picks, and list the means and counts in full."""
     folder = DataFolder(spark, data_dir)
     store = Store.working_copy(folder, *VIEWS["player_info"].tables)
-    return materialize(publishing.publish_pick_reports(store, folder, gameweek), spark)
+    reports = materialize(publishing.publish_pick_reports(store, folder, gameweek), spark)
+    return reports.orderBy("line_no")
 
 
 @tidy

@@ -30,8 +30,8 @@ def lookup(
     """Join ``rows``, of which very many may share a key, to a ``table`` with few rows per key.
 
     A table within the size limit is broadcast. A larger one is joined on the keys plus a salt
-    drawn from ``spread_by``, and its rows are copied only to the salts that ask for them.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    drawn from ``spread_by``, and its rows are copied only to the salts that ask for them; this
+    reads ``rows`` twice. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
