@@ -1,12 +1,12 @@
 """Removing text that an earlier document already has, with suffix arrays from prefix-free parsing.
 
 The aim is that of Lee et al., "Deduplicating training data makes language models better" (ACL
-2022). The result is exact: hashes decide only where a string is compared, never whether it matches.
+2022). The result is exact: short hashes decide only where strings meet, not whether they match.
 
 1. A sieve shuffles about one byte per byte of text to find the passages that may occur in two
    documents. What it lets through is a fraction of the corpus, and highly repetitive.
-2. Excerpts of these passages are dealt to shards of bounded size, so that equal strings meet.
-   A shard that turns out too large is dealt again, string by string.
+2. Of equal passages only the earliest goes on. Excerpts of them are dealt to shards of bounded
+   size, so that equal strings meet. A shard that turns out too large is dealt string by string.
 3. Each shard is parsed into phrases, and the suffix arrays of its dictionary and its parse give
    the order of its suffixes. In each block of equal strings, only the earliest document's stay.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from squadbook.llm.corpus import one_per_id, texts
 from squadbook.llm.excerpts import LONGEST_RUN, PIECE_BYTES, Sieve, Step, SuffixSearch, merged
 from squadbook.llm.expressions import let
-from squadbook.operators.joins import broadcast_if_small
+from squadbook.operators.joins import broadcast_if_small, lookup
 from squadbook.scratch import materialize, tidy
 
 _RANGES = "doc_id long, start int, end int"
@@ -51,11 +51,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 2 << 20
     )
     whole = corpus.where(F.col("doc_id").isNotNull()).withColumn("start", F.lit(0))
     sieve = Sieve(length, shards=_total_bytes(whole) // (_CROWDED * shard_bytes) + 1)
-    suspects = corpus.join(_reported(_pieces(whole, length), sieve, shard_bytes), "doc_id")
-    passages = materialize(_pieces(suspects.select("doc_id", F.inline(_passages())), length))
+    sifted = _reported(_pieces(whole, length), sieve, shard_bytes)
+    suspects = corpus.join(_by_document(sifted), "doc_id")
+    passages = _pieces(suspects.select("doc_id", F.inline(_passages())), length)
 
-    search = _planned(passages, length, shard_bytes)
-    cut = corpus.join(_reported(passages, search, shard_bytes), "doc_id", "left")
+    originals, copied = _without_copies(passages)
+    found = _reported(originals, _planned(originals, length, shard_bytes), shard_bytes)
+    cut = corpus.join(_by_document(found.unionByName(copied)), "doc_id", "left")
     removed = F.coalesce("ranges", F.array())
     return cut.select(
         "doc_id",
@@ -80,6 +82,18 @@ def _pieces(rows: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _without_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The passages that no earlier document has as a whole, and the byte ranges of the others."""
+    passages = materialize(passages.withColumn("digest", F.unhex(F.sha2("bytes", 256))))
+    holders = F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
+    shared = materialize(passages.groupBy("digest").agg(*holders).where("earliest < latest"))
+    known = lookup(passages, shared, ["digest"], spread_by=["doc_id"], how="left")
+    is_copy = F.col("doc_id") > F.coalesce("earliest", "doc_id")
+    end = (F.col("start") + F.length("bytes")).alias("end")
+    originals = known.where(~is_copy).select("doc_id", "start", "bytes")
+    return originals, known.where(is_copy).select("doc_id", "start", end)
+
+
 def _parcels(pieces: DataFrame, step: Step) -> DataFrame:
     return pieces.mapInArrow(lambda batches: step.parcels(batches), "shard long, runs binary")
 
@@ -94,12 +108,16 @@ def _planned(passages: DataFrame, length: int, shard_bytes: int) -> SuffixSearch
 
 
 def _reported(pieces: DataFrame, step: Step, shard_bytes: int) -> DataFrame:
-    """By document, the maximal byte ``ranges`` that the shards of a step report."""
+    """The byte ranges that the shards of a step report."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return step.answers(batches, limit=2 * _CROWDED * shard_bytes)
 
-    found = _parcels(pieces, step).groupBy("shard").applyInArrow(answer, _RANGES)
+    return _parcels(pieces, step).groupBy("shard").applyInArrow(answer, _RANGES)
+
+
+def _by_document(found: DataFrame) -> DataFrame:
+    """Every document's maximal ``ranges``."""
     in_order = found.repartition("doc_id").sortWithinPartitions("doc_id", "start")
     joined = in_order.mapInArrow(lambda batches: map(merged, batches), _RANGES)
     listed = F.sort_array(F.collect_list(F.struct("start", "end")))
