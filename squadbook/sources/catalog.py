@@ -18,7 +18,8 @@ class Database:
     def __init__(self, spark: SparkSession, location: str, name: str | None, buckets: int):
         self.spark, self.location, self.buckets = spark, location, buckets
         self.name = name or f"league_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-        self._declaring = Lock()
+        self._declaring = {name: Lock() for name in TABLES}
+        self._declared: dict[str, Sequence[Segment]] = {}
 
     def qualified(self, name: str) -> str:
         """The full name of a table or view."""
@@ -41,13 +42,16 @@ class Database:
     def declare(self, name: str, segments: Sequence[Segment]) -> None:
         """Create a table's entries if they are missing, and point its view at ``segments``."""
         table = self.files_table(name)
-        with self._declaring:
+        with self._declaring[name]:
             if not self.has(name):
                 self._create_files_table(name)
+            elif self._declared.get(name) is segments:
+                return
             if segments:
                 partitions = " ".join(f"PARTITION ({s.terms(', ')})" for s in segments)
                 self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
             self.define_view(name, current_rows(name, table, segments))
+            self._declared[name] = segments
 
     def define_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
