@@ -16,16 +16,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from squadbook.llm.arrays import binary_rows, bounds_of, flat_bytes, list_rows
 from squadbook.llm.corpus import map_documents, texts
-
-# The pattern that cuts a text into pre-tokens, as published with the GPT-2 vocabulary. What counts
-# as a letter or a number follows the Unicode version of the installed ``regex`` package.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from squadbook.llm.pre_tokens import SPLIT_PATTERN, split
 
 # Byte b is written as the letter U+0100 + b, which keeps clear of spaces and control characters.
 _BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
@@ -120,8 +116,8 @@ class _Codec:
         self.vocabulary = vocabulary
 
     def encode(self, batch: pa.Array) -> pa.Array:
-        split, ids_of = regex.compile(self.vocabulary.pattern).findall, self._ids.__getitem__
-        rows = [b"".join(map(ids_of, split(text))) for text in batch.to_pylist()]
+        pattern, ids_of = self.vocabulary.pattern, self._ids.__getitem__
+        rows = [b"".join(map(ids_of, split(text, pattern))) for text in batch.to_pylist()]
         bounds = bounds_of(np.array([len(row) // 4 for row in rows]))
         return list_rows(np.frombuffer(b"".join(rows), np.int32), bounds)
 

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 import tiktoken
 
-from squadbook.llm import bpe, queries
+from squadbook.llm import bpe, pre_tokens, queries
 from tests.llm.support import BLANK_TEXTS, by_id, column_by_id, corpus, prose
 from tests.support import frame, rows_of
 
@@ -40,6 +40,23 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name):
     assert decoded == {n: (text or "").encode() for n, text in enumerate(texts)}
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(spark):
+    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    # "'s" stays one token only after a letter, a number or white space.
+    texts = ["'s".join(points[at : at + 4096]) for at in range(0, len(points), 4096)]
+    encoded = bpe.encode(corpus(spark, enumerate(texts), partitions=4), queries.vocabulary())
+    found = encoded.toArrow().sort_by("doc_id")["token_ids"]
+    for ids, expected in zip(found, map(library_encoder(rank_file()), texts), strict=True):
+        assert ids.values.to_numpy().tolist() == expected
+
+
+def test_other_split_patterns():
+    pattern = r"(?i:'s)|\[|[^\r\n\p{L}\p{N}]?\p{L}++|\p{N}{1,3}|\p{Gothic}|\S"
+    assert pre_tokens.split("It'S[é 12345", pattern) == ["It", "'S", "[", "é", "123", "45"]
+    with pytest.raises(ValueError, match="capturing"):
+        pre_tokens.split("a", r"(\p{L})+")
+
+
 def test_digests_of_the_sample_corpus(spark, small_dir):
     encode, expected = library_encoder(rank_file()), []
     for doc_id, text in column_by_id(small_dir, "documents", "text").items():
