@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from squadbook.llm.arrays import binary_rows, bounds_of, flat_bytes, list_rows
 from squadbook.llm.corpus import map_documents, texts
-from squadbook.llm.pre_tokens import SPLIT_PATTERN, split
+from squadbook.llm.pre_tokens import SPLIT_PATTERN, Splitter
 
 # Byte b is written as the letter U+0100 + b, which keeps clear of spaces and control characters.
 _BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
@@ -36,7 +36,7 @@ class Vocabulary:
     """A serialised SentencePiece model whose ids are the ranks, and the pattern of pre-tokens."""
 
     model: bytes
-    pattern: str = SPLIT_PATTERN
+    splitter: Splitter
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -45,7 +45,8 @@ class Vocabulary:
         tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
         if sorted(tokens) != list(range(len(lines))):
             raise ValueError(f"The ranks in {path} must count from 0 without gaps or repeats.")
-        return cls(serialise_model([tokens[rank] for rank in range(len(lines))]), pattern)
+        model = serialise_model([tokens[rank] for rank in range(len(lines))])
+        return cls(model, Splitter.of(pattern))
 
 
 def serialise_model(tokens: list[bytes]) -> bytes:
@@ -116,8 +117,8 @@ class _Codec:
         self.vocabulary = vocabulary
 
     def encode(self, batch: pa.Array) -> pa.Array:
-        pattern, ids_of = self.vocabulary.pattern, self._ids.__getitem__
-        rows = [b"".join(map(ids_of, split(text, pattern))) for text in batch.to_pylist()]
+        split, ids_of = self.vocabulary.splitter.split, self._ids.__getitem__
+        rows = [b"".join(map(ids_of, split(text))) for text in batch.to_pylist()]
         bounds = bounds_of(np.array([len(row) // 4 for row in rows]))
         return list_rows(np.frombuffer(b"".join(rows), np.int32), bounds)
 

@@ -7,6 +7,7 @@ out as the ranges that it has there. That also lets Python's own, faster engine
 
 import re
 import sys
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -24,11 +25,25 @@ _SURROGATES = range(0xD800, 0xE000)
 _CLASS = re.compile(r"(\\[pP]\{\w+\}|\\[sSdDwW]|\[(?:\\.|[^\]\\])+\])|\\.")
 
 
-def split(text: str, pattern: str = SPLIT_PATTERN) -> list[str]:
-    """The matches of ``pattern``, which must have no capturing groups and no nested sets."""
-    # The engine tries the ranges beyond the basic plane one by one, so most texts go without them.
-    basic = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
-    return _compiled(pattern, _LAST_BASIC if basic else sys.maxunicode).findall(text)
+@dataclass(frozen=True)
+class Splitter:
+    """A split pattern, once for texts within Unicode's ``basic`` plane and once in ``full``.
+
+    The engine tries the ranges beyond that plane one by one, so most texts go without them.
+    """
+
+    basic: re.Pattern
+    full: re.Pattern
+
+    @classmethod
+    def of(cls, pattern: str = SPLIT_PATTERN) -> "Splitter":
+        """Compile a pattern in tiktoken's syntax that has no capturing groups or nested sets."""
+        return cls(_compiled(pattern, _LAST_BASIC), _compiled(pattern, sys.maxunicode))
+
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text, in order."""
+        is_basic = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
+        return (self.basic if is_basic else self.full).findall(text)
 
 
 @cache

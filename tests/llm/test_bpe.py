@@ -9,7 +9,8 @@ from random import Random
 import pytest
 import tiktoken
 
-from squadbook.llm import bpe, pre_tokens, queries
+from squadbook.llm import bpe, queries
+from squadbook.llm.pre_tokens import Splitter
 from tests.llm.support import BLANK_TEXTS, by_id, column_by_id, corpus, prose
 from tests.support import frame, rows_of
 
@@ -52,9 +53,9 @@ def test_every_code_point_is_split_as_the_library_splits_it(spark):
 
 def test_other_split_patterns():
     pattern = r"(?i:'s)|\[|[^\r\n\p{L}\p{N}]?\p{L}++|\p{N}{1,3}|\p{Gothic}|\S"
-    assert pre_tokens.split("It'S[é 12345", pattern) == ["It", "'S", "[", "é", "123", "45"]
+    assert Splitter.of(pattern).split("It'S[é 12345") == ["It", "'S", "[", "é", "123", "45"]
     with pytest.raises(ValueError, match="capturing"):
-        pre_tokens.split("a", r"(\p{L})+")
+        Splitter.of(r"(\p{L})+")
 
 
 def test_digests_of_the_sample_corpus(spark, small_dir):
