@@ -2,7 +2,8 @@
 
 Each word enters as its own embedding and the maximum over the embeddings of its character n-grams,
 so inflected and unseen forms of a known word still register. A text is cut into overlapping windows
-and is as toxic as its worst one, wherever that lies.
+and is as toxic as its worst one, wherever that lies. If the labels show that clean texts can have
+one bad window, as an ambiguous word makes it, a window that no other backs up is discounted.
 
 Labels belong to whole texts, so training alternates between finding each text's worst windows and
 learning from those. One coordinate of every embedding starts as the evidence that its word or
@@ -10,7 +11,7 @@ n-gram marks toxic texts, which lets the first search find a few bad words in a
 Scoring is one pass without a shuffle; the model has a bounded size and travels with the tasks.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from squadbook.llm.arrays import (
     flat_bytes,
     owners,
     ranges,
+    row_sums,
     run_bounds,
     slices,
 )
@@ -45,14 +47,21 @@ _NOISE = 0.3
 
 _WINDOWS_AT_ONCE = 1024
 
+# The discounts that are tried, in log odds, and the standard deviation of their prior around 0.
+_DISCOUNTS, _DISCOUNT_SPREAD = np.linspace(0, 12, 121), 2.0
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The words and n-grams that have embeddings, and all weights; none if nothing was toxic."""
+    """The words and n-grams that have embeddings, and all weights; none if nothing was toxic.
+
+    ``discount`` is taken from the log odds of a bad window that is alone in a long text.
+    """
 
     words: pa.Array
     grams: pa.Array
     weights: Weights
+    discount: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -113,9 +122,10 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score``, ``n_windows`` and ``worst_window`` for every row of ``docs``.
 
-    The score is that of the whole text's worst window; of equals, the first. Window n is at word
-    ``n * STRIDE``. A text without words scores 0 and has no worst window. Null ids and repeated
-    rows are scored like any others. Other columns are ignored, and an empty table gives no rows.
+    The score is that of the whole text's worst window, less the discount as far as it is alone; of
+    equal windows the first is the worst. Window n is at word ``n * STRIDE``. A text without words
+    scores 0 and has no worst window. Null ids and repeated rows are scored like any others. Other
+    columns are ignored, and an empty table gives no rows.
     """
     columns = "score double, n_windows long, worst_window long"
     return map_documents(texts(docs), lambda batch: score_texts(batch["text"], model), columns)
@@ -124,11 +134,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def score_texts(batch: pa.Array, model: ToxicityModel) -> list[np.ndarray]:
     """The score, number of windows and worst window of every text."""
     windows = Windows.of(plain_words(batch), model)
-    chances = sigmoid(logits(windows, model.weights))
+    outputs = logits(windows, model.weights)
     counts = np.bincount(windows.text_of, minlength=len(batch))
-    worst = _worst(chances, windows.text_of, 1)
+    worst, alone = _isolation(outputs, windows.text_of)
     scores, places = np.zeros(len(batch)), np.ma.masked_all(len(batch), np.int64)
-    scores[counts > 0] = chances[worst]
+    scores[counts > 0] = sigmoid(outputs[worst] - model.discount * alone)
     places[counts > 0] = worst - bounds_of(counts)[windows.text_of[worst]]
     return [scores, counts, places]
 
@@ -163,7 +173,7 @@ def train(sample: pa.Table, searches: int, steps: int) -> ToxicityModel:
             found = gradients(windows, model.weights, chosen, wanted, noise.astype(np.float32))
             embeddings.step({name: found.pop(name) for name in ("words", "grams")})
             network.step(found)
-    return model
+    return replace(model, discount=_likeliest_discount(windows, model.weights, targets))
 
 
 def logits(windows: Windows, weights: Weights) -> np.ndarray:
@@ -242,6 +252,29 @@ def _worst(scores: np.ndarray, text_of: np.ndarray, count: int) -> np.ndarray:
     return np.lexsort((-scores, text_of))[ranges(np.zeros_like(sizes), sizes) < count]
 
 
+def _isolation(outputs: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every text's worst window, and from 0 to 1 how clean and how long the rest of the text is.
+
+    Its neighbours overlap it and may see the same word, so they are not part of the rest.
+    """
+    worst, bounds = _worst(outputs, text_of, 1), run_bounds(text_of)
+    apart = np.abs(np.arange(len(outputs)) - worst.repeat(np.diff(bounds))) > 1
+    backing = np.maximum.reduceat(sigmoid(outputs) * apart, bounds[:-1])
+    others = row_sums(apart, bounds)
+    return worst, (1 - backing) * others / (others + 2)
+
+
+def _likeliest_discount(windows: Windows, weights: Weights, targets: np.ndarray) -> float:
+    """The discount that best explains the labels of the texts that the network suspects."""
+    outputs = logits(windows, weights)
+    worst, alone = _isolation(outputs, windows.text_of)
+    suspected = sigmoid(outputs[worst]) > 0.25
+    worst, alone = worst[suspected], alone[suspected]
+    trials = outputs[worst] - np.outer(_DISCOUNTS, alone)
+    losses = (np.logaddexp(0, trials) - targets[windows.text_of[worst]] * trials).sum(axis=1)
+    return float(_DISCOUNTS[np.argmin(losses + (_DISCOUNTS / _DISCOUNT_SPREAD) ** 2 / 2)])
+
+
 def _one_per_family(sample: pa.Table) -> pa.Table:
     """One text per lowest shingle and label, lest near copies make their words look telling."""
     families = {}

@@ -110,6 +110,24 @@ def test_toxicity_is_found_anywhere_in_a_long_text_and_in_unseen_forms(spark):
     assert details[10][1:] == (14_286, 14_285)
 
 
+def test_a_lone_suspect_word_is_discounted_only_if_the_labels_excuse_it():
+    dice = Random(5)
+
+    def text(insults):
+        parts = [f"{prose(dice, 60)} {dice.choice(INSULTS) * (n < insults)}" for n in range(4)]
+        return " ".join(parts)
+
+    def scores(lone_label):
+        counts = [(0, 0, 0, 0, 4, 4, 4, 1)[n % 8] for n in range(400)]
+        targets = [{0: 0.0, 1: lone_label, 4: 1.0}[count] for count in counts]
+        sample = pa.table({"text": list(map(text, counts)), "label": targets})
+        model = toxicity.train(sample, searches=2, steps=60)
+        return toxicity.score_texts(pa.array([text(0), text(1), text(4)]), model)[0]
+
+    assert list(scores(lone_label=0.0) >= 0.3) == [False, False, True]
+    assert list(scores(lone_label=1.0) >= 0.3) == [False, True, True]
+
+
 def test_without_labels_or_rows_the_scores_are_neutral(spark):
     nothing, docs = corpus(spark, []), corpus(spark, [(1, "some words"), (2, None)])
     machine = quality.fit_quality(nothing, labels(spark, [(1, 1)]))
