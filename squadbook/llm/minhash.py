@@ -4,11 +4,15 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 
 from squadbook.llm.arrays import chain, mix
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -82,7 +86,7 @@ class MinHash:
         agreeing = sum(tail < self.miss for tail in accumulate(map(chance, range(n))))
         return self._corrected((agreeing - 0.5) / n)
 
-    def alike(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def alike(self, shared: Counts, union: Counts) -> Counts:
         """Whether ``shared / union`` reaches the threshold, without rounding."""
         ratio = Fraction(self.threshold).limit_denominator(1_000_000)
         return shared * ratio.denominator >= union * ratio.numerator

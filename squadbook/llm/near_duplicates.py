@@ -8,8 +8,10 @@
    confirms the promising ones on the full sets and skips documents that are already connected.
    It returns at most one link per document, never the pairs.
 4. A cell too large for a tile is first connected through random tiles. Whoever is then outside its
-   largest group is compared with the whole cell, tile by tile. So a crowd of true duplicates costs
-   linear time, and nothing is capped. Only a crowd of near misses costs more.
+   largest group is compared with the whole cell, tile by tile, so nothing is capped.
+5. Before each of these two passes, a count of shingles clears the members that have too much text
+   of their own to match anyone outside their group. So crowds of true duplicates and crowds that
+   only share boilerplate both cost linear time.
 """
 
 from dataclasses import dataclass
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from squadbook.llm.arrays import binary_rows, bounds_of, flat_bytes, list_rows, ranges, row_sums
 from squadbook.llm.corpus import map_documents, one_per_id, texts
+from squadbook.llm.expressions import let
 from squadbook.llm.links import lowest_linked
 from squadbook.llm.minhash import MinHash
 from squadbook.llm.words import Words, shingle_sets
@@ -127,17 +130,50 @@ def _first_where_shared(rows: DataFrame, key: str) -> DataFrame:
 
 def _links(cells: DataFrame, sets: DataFrame, scheme: MinHash, tile: TileSize) -> DataFrame:
     """For every linked ``node`` but the lowest of its group, that ``lower`` one."""
-    blocks = tile.blocks(F.count("*"), F.sum("n_shingles")).alias("blocks")
-    crowded = materialize(cells.groupBy("cell").agg(blocks).where("blocks > 1"))
-    members = lookup(cells, crowded, ["cell"], spread_by=["doc_id"], how="left")
-    links = lowest_linked(_compare(_random_tiles(members), sets, scheme))
-    if crowded.isEmpty():
-        return links
-    seats = _outsider_tiles(members.where("blocks > 1"), links, tile)
+    members = _with_blocks(cells.withColumn("group", F.col("doc_id")), tile)
+    few, crowds = members.where("blocks IS NULL"), members.where("blocks > 1")
+    if crowds.isEmpty():
+        return lowest_linked(_compare(_random_tiles(few), sets, scheme))
+    crowds = _with_blocks(_within_reach(crowds.drop("blocks"), sets, scheme), tile)
+    links = lowest_linked(_compare(_random_tiles(few.unionByName(crowds)), sets, scheme))
+
+    linked = broadcast_if_small(links.withColumnRenamed("node", "doc_id"))
+    crowds = crowds.where("blocks > 1").join(linked, "doc_id", "left")
+    crowds = crowds.withColumn("group", F.coalesce("lower", "group")).drop("lower", "blocks")
+    seats = _outsider_tiles(_within_reach(crowds, sets, scheme), tile)
     further = materialize(_compare(seats, sets, scheme))
     return links if further.isEmpty() else lowest_linked(links.unionByName(further))
 
 
+def _with_blocks(members: DataFrame, tile: TileSize) -> DataFrame:
+    """Add the number of ``blocks`` of each member's cell; null if one tile holds it."""
+    blocks = tile.blocks(F.count("*"), F.sum("n_shingles")).alias("blocks")
+    crowded = materialize(members.groupBy("cell").agg(blocks).where("blocks > 1"))
+    return lookup(members, crowded, ["cell"], spread_by=["doc_id"], how="left")
+
+
+def _within_reach(members: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
+    """The members that could still be linked with a member of another ``group``.
+
+    A document has no more in common with one other than with all other groups together, and their
+    union is no smaller than its own set. So whoever fails on these two figures has no such link.
+    """
+
+    def unpacked(packed: Column) -> Column:
+        offsets = F.sequence(F.lit(1), F.length(packed), F.lit(8))
+        return F.transform(offsets, lambda at: F.xxhash64(F.substring(packed, at, 8)))
+
+    groups = broadcast_if_small(materialize(members.select("doc_id", "group").distinct()))
+    shingle = F.explode(let(F.col("shingles"), unpacked)).alias("shingle")
+    held = sets.join(groups, "doc_id").select("doc_id", "group", shingle)
+    spread = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("common"))
+    common = materialize(spread.where("common").select("shingle"))
+    shared = lookup(held, common, ["shingle"], spread_by=["doc_id"], how="left_semi")
+    counted = members.join(shared.groupBy("doc_id").count(), "doc_id")
+    within_reach = scheme.alike(F.col("count"), F.col("n_shingles"))
+    return materialize(counted.where(within_reach).drop("count"))
+
+
 def _block(draw: Column, blocks: str) -> Column:
     return F.pmod(F.xxhash64(draw, "cell", "doc_id"), F.coalesce(blocks, F.lit(1)))
 
@@ -150,23 +186,22 @@ def _random_tiles(members: DataFrame) -> DataFrame:
         "row",
         _block(F.col("row"), "blocks").alias("column"),
         "doc_id",
-        F.col("doc_id").alias("group"),
+        "group",
         *(F.lit(True).alias(role) for role in ("outsider", "asks", "answers")),
     )
 
 
-def _outsider_tiles(members: DataFrame, links: DataFrame, tile: TileSize) -> DataFrame:
+def _outsider_tiles(members: DataFrame, tile: TileSize) -> DataFrame:
     """Tiles in which the members outside their cell's largest group ask all of its members."""
-    groups = broadcast_if_small(links.toDF("doc_id", "group"))
-    members = members.join(groups, "doc_id", "left")
-    members = materialize(members.withColumn("group", F.coalesce("group", "doc_id")))
     sizes = members.groupBy("cell", "group").agg(
         F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles")
     )
     largest = F.max(F.struct("documents", "shingles", "group"))
     outside = [F.sum(name) - largest[name] for name in ("documents", "shingles")]
     divided = sizes.groupBy("cell").agg(
-        largest["group"].alias("largest"), tile.blocks(*outside).alias("outsider_blocks")
+        largest["group"].alias("largest"),
+        tile.blocks(F.sum("documents"), F.sum("shingles")).alias("blocks"),
+        tile.blocks(*outside).alias("outsider_blocks"),
     )
     divided = materialize(divided.where("outsider_blocks > 0"))
     members = lookup(members, divided, ["cell"], spread_by=["doc_id"])

@@ -58,17 +58,43 @@ def test_crowds_that_span_many_tiles_lose_no_link(spark):
     assert rows_of(found) == expected and 5 < sum(row[3] for row in expected) < 100
 
 
-def test_a_crowd_of_true_duplicates_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compare, seats = near_duplicates._compare, []
+@pytest.fixture
+def seats(monkeypatch):
+    """How many documents each pass of comparisons has dealt to its tiles."""
+    compare, counts = near_duplicates._compare, []
     monkeypatch.setattr(
-        near_duplicates, "_compare", lambda s, *rest: seats.append(s.count()) or compare(s, *rest)
+        near_duplicates, "_compare", lambda s, *rest: counts.append(s.count()) or compare(s, *rest)
     )
+    return counts
+
+
+def test_a_crowd_of_true_duplicates_is_not_compared_pair_by_pair(spark, seats):
     base = prose(Random(3), 200)
     docs = corpus(spark, [(n, f"{base} {n}") for n in range(600)])
     assert near_duplicate_groups(docs, tile=TileSize(documents=20)).where("kept").count() == 1
     assert sum(seats) <= 6 * 600
 
 
+def test_a_crowd_that_only_shares_boilerplate_is_not_compared_pair_by_pair(spark, seats):
+    dice = Random(6)
+    boilerplate = prose(dice, 140)
+    pages = [f"{boilerplate} {prose(dice, 60)}" for _ in range(500)]
+    families = [f"{page} {n}" for page in pages[:2] for n in range(50)]
+    texts = dict(enumerate(pages + families + [f"{page} again" for page in pages[2:12]]))
+    found = near_duplicate_groups(corpus(spark, texts.items()), tile=TileSize(documents=20))
+    assert rows_of(found) == every_pair(texts, percent=80)
+    assert found.where("kept").count() == len(pages)
+    assert sum(seats) <= 3 * len(texts)
+
+
+def test_a_member_of_a_crowd_with_just_enough_in_common_keeps_its_link(spark, no_broadcasts):
+    core = " ".join(f"w{n}" for n in range(20))
+    texts = {n: f"{core} a{n} b{n} c{n} d{n}" + f" e{n}" * (n % 2) for n in range(60)} | {60: core}
+    found = rows_of(near_duplicate_groups(corpus(spark, texts.items()), tile=TileSize(documents=4)))
+    assert found == every_pair(texts, percent=80)
+    assert [row[0] for row in found if row[2] == 0] == list(range(0, 61, 2))
+
+
 def test_empty_corpus(spark):
     assert near_duplicate_groups(corpus(spark, [])).collect() == []
 
