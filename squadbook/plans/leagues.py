@@ -65,18 +65,25 @@ def explain_leader_gap(tables: Tables) -> DataFrame:
         pairs = lookup(pairs, season, [key], spread_by=["league_id", "ent_id"])
     own, best = F.col("own"), F.col("best")
 
-    def unshared_points(one: Column, other: Column) -> Column:
-        alone = F.filter(one["picks"], lambda pick: ~F.array_contains(other["keys"], pick["key"]))
-        return F.aggregate(alone, F.lit(0).cast("bigint"), lambda sum_, pick: sum_ + pick["points"])
+    # Zipping the two seasons by hash takes linear time; searching one for each pick would not.
+    both = F.map_zip_with(
+        own["picks"], best["picks"], lambda _, a, b: F.struct(a.alias("own"), b.alias("best"))
+    )
+    pairs = pairs.withColumn("fielded", F.map_values(both))
+    shared = F.size(own["picks"]) + F.size(best["picks"]) - F.size("fielded")
+
+    def unshared_points(one: str, other: str) -> Column:
+        alone = F.filter("fielded", lambda points: points[other].isNull())
+        return F.aggregate(alone, F.lit(0).cast("bigint"), lambda sum_, points: sum_ + points[one])
 
     return pairs.select(
         "league_id",
         "ent_id",
         "leader_id",
         (best["total"] - own["total"]).alias("gap"),
-        F.size(F.array_intersect(own["keys"], best["keys"])).cast("bigint").alias("shared_picks"),
-        unshared_points(best, own).alias("missed_points"),
-        unshared_points(own, best).alias("gained_points"),
+        shared.cast("bigint").alias("shared_picks"),
+        unshared_points("best", "own").alias("missed_points"),
+        unshared_points("own", "best").alias("gained_points"),
         (best["bonus"] - own["bonus"]).alias("captain_gap"),
         (own["cost"] - best["cost"]).alias("penalty_gap"),
     )
@@ -166,7 +173,7 @@ def _in_each_league(rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _seasons(tables: Tables) -> DataFrame:
-    """Each manager's ``total``, penalties, points from multipliers and active picks."""
+    """Each manager's ``total``, penalties, points from multipliers and points by active pick."""
     # A season has some ten thousand possible picks, far too few for 64-bit hashes to collide.
     pick = F.struct(F.xxhash64("gw", "el_id").alias("key"), "points")
     return (
@@ -176,10 +183,9 @@ def _seasons(tables: Tables) -> DataFrame:
             (F.sum(multiplied_points()) - F.sum("cost")).alias("total"),
             F.sum("cost").alias("cost"),
             F.sum(multiplied_points() - F.col("points")).alias("bonus"),
-            F.collect_list(F.when(is_active(), pick)).alias("picks"),
+            F.map_from_entries(F.collect_set(F.when(is_active(), pick))).alias("picks"),
         )
         .where(F.col("total").isNotNull())
-        .withColumn("keys", F.col("picks.key"))
     )
 
 
