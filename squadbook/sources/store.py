@@ -64,6 +64,7 @@ class Store:
             raise StoreError(f"the database {database} belongs to {taken_by}")
         self._logs = {name: CommitLog(spark, f"{self.location}/{name}") for name in TABLES}
         self._appending = {name: Lock() for name in TABLES}
+        self._refuse_plain_tables()
 
     @classmethod
     def scratch(cls, spark: SparkSession, **options) -> "Store":
@@ -205,6 +206,13 @@ class Store:
             raise StoreError(f"the store has {buckets} buckets, not {requested}")
         return buckets
 
+    def _refuse_plain_tables(self) -> None:
+        """A table without commit records would read as empty, and loads would build on that."""
+        for name in sorted(TABLES.keys() & folders.contents(self.spark, self.location)):
+            folder = f"{self.location}/{name}"
+            if not self._logs[name].latest().version and _has_plain_files(self.spark, folder):
+                raise StoreError(f"{folder} is a plain Parquet table; import it into a new store")
+
     def _record_buckets(self) -> None:
         folders.make(self.spark, f"{self.location}/_buckets/{self.buckets:d}")
 
@@ -283,6 +291,14 @@ class Store:
         return {gw if schema.by_gameweek else None: size // len(filled) for gw in filled}
 
 
+def _has_plain_files(spark: SparkSession, folder: str) -> bool:
+    """Whether Parquet files lie directly in a table's folder or a gameweek's, and not in slots."""
+    names = folders.contents(spark, folder)
+    if any(name.endswith(".parquet") for name in names):
+        return True
+    return any(_has_plain_files(spark, f"{folder}/{n}") for n in names if n.startswith("gw="))
+
+
 def _free_slots(state: Commit) -> Column:
     """The free slot of each row's gameweek."""
     stored = {segment.gw for segment in state.segments}

@@ -68,6 +68,34 @@ def test_a_write_that_fails_leaves_the_stored_lookup_table(spark, store, table):
     assert len(stored) == 2 and rows_of(Store(spark, store.location)[table]) == stored
 
 
+@pytest.mark.parametrize(
+    "table, rows, partitioning",
+    [("teams", [(1, "North")], []), ("transfer_history", COSTS, ["gw"])],
+)
+def test_a_plain_parquet_table_is_refused_but_can_be_imported(
+    spark, store, tmp_path, table, rows, partitioning
+):
+    plain = tmp_path / "plain"
+    frame(spark, table, rows).write.parquet(str(plain / table), partitionBy=partitioning)
+    with pytest.raises(StoreError, match=f"{table} is a plain Parquet table"):
+        Store(spark, str(plain))
+    store.import_tables({table: spark.read.parquet(str(plain / table))}, [table])
+    assert rows_of(store[table]) == rows
+
+
+def test_a_first_write_that_was_never_committed_leaves_an_empty_table(
+    spark, store, costs, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(folders, "create_text", stop)
+        store.replace("transfer_history", costs(*COSTS))
+    assert files_under(f"{store.location}/transfer_history")
+    assert rows_of(Store(spark, store.location)["transfer_history"]) == []
+
+
 def test_a_stop_just_before_the_commit_loses_and_leaks_nothing(spark, filled, costs, monkeypatch):
     def stop(*_):
         raise InterruptedError
