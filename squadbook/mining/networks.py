@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from squadbook.operators.components import with_components
 from squadbook.operators.joins import with_group_summary
 from squadbook.operators.pagerank import pagerank
+from squadbook.operators.partitions import repartition_to_fit
 from squadbook.operators.similarity import CLASS_BITS, find_lookalikes
 from squadbook.plans.leagues import memberships
 from squadbook.plans.picks import squads
@@ -20,7 +21,8 @@ def similar_managers(tables: Tables, threshold: float = 0.8) -> DataFrame:
     # There are far too few players for the remaining bits of their hashes to collide.
     token = F.shiftleft(F.xxhash64("el_id"), CLASS_BITS).bitwiseXOR(F.col("gw"))
     season = F.sort_array(F.collect_list(token)).alias("tokens")
-    seasons = tables["picks"].repartition("ent_id").groupBy(F.col("ent_id").alias("id")).agg(season)
+    picks = repartition_to_fit(tables["picks"], "ent_id")
+    seasons = picks.groupBy(F.col("ent_id").alias("id")).agg(season)
     return find_lookalikes(seasons, threshold).withColumnRenamed("id", "ent_id")
 
 

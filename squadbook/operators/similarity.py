@@ -20,10 +20,11 @@ The pairs that remain are compared in full, each once.
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squadbook.operators.joins import lookup, salt, with_group_summary
+from squadbook.operators.joins import broadcast_if_small, lookup, salt, with_group_summary
+from squadbook.operators.partitions import repartition_to_fit
 from squadbook.operators.versions import keep_last
 from squadbook.scratch import materialize
 
@@ -55,14 +56,16 @@ def find_lookalikes(sets: DataFrame, threshold: float) -> DataFrame:
         F.lit(1.0).alias("similarity"),
     )
 
-    holders = signature_holders(sets.join(kinds.where(is_first), "id", "left_semi"), threshold)
+    copies = broadcast_if_small(materialize(kinds.where(~is_first).select("id")))
+    originals = sets.dropna(subset="id").join(copies, "id", "left_anti")
+    holders = signature_holders(originals, threshold)
     matched = twins.unionByName(materialize(_verify(first_meetings(holders), sets, threshold)))
     late = _verify(remaining_meetings(holders, matched), sets, threshold)
     return keep_last(matched.unionByName(late), ["id"], ["similarity", "match_id"])
 
 
 def signature_holders(sets: DataFrame, threshold: float) -> DataFrame:
-    """One row per set and ``signature`` that another set has too.
+    """One row per set and ``signature``, with the size of its ``crowd`` if that exceeds a slice.
 
     ``reach`` is the largest overlap for which this signature may be the one that two sets share.
     The smaller set of a match has it early enough to be ``listed``; the first of these leads.
@@ -90,48 +93,63 @@ def signature_holders(sets: DataFrame, threshold: float) -> DataFrame:
         .where((class_of("earlier") == class_of("later")) & (F.col("reach") >= size * least))
         .select(F.xxhash64("earlier", "later").alias("signature"), listed.alias("listed"), *_HOLDER)
     )
-    summary = [
-        F.count("*").alias("crowd"),
-        F.min(F.when(F.col("listed"), F.struct(*_HOLDER))).alias("leader"),
-    ]
-
-    def shared(found: DataFrame) -> DataFrame:
-        return found.where((F.col("crowd") > 1) & F.col("leader").isNotNull())
-
     signatures = materialize(signatures)
-    return materialize(with_group_summary(signatures, ["signature"], summary, ["id"], shared))
+    counts = signatures.groupBy("signature").agg(F.count("*").alias("crowd"))
+    crowds = materialize(counts.where(F.col("crowd") > _SETS_PER_SLICE))
+    return lookup(signatures, crowds, ["signature"], spread_by=["id"], how="left")
 
 
 def first_meetings(holders: DataFrame) -> DataFrame:
-    """Every holder of a signature with its leader."""
-    return holders.withColumns({f"other_{name}": F.col("leader")[name] for name in _HOLDER})
+    """Every holder of a signature with its leader. Only small groups are gathered in one task."""
+    first = F.min(F.when(F.col("listed"), F.struct(*_HOLDER)))
+    crowded = holders.where(F.col("crowd").isNotNull())
+    leaders = materialize(crowded.groupBy("signature").agg(first.alias("leader")))
+    return (
+        repartition_to_fit(holders.where(F.col("crowd").isNull()), "signature")
+        .withColumn("leader", first.over(Window.partitionBy("signature")))
+        .unionByName(lookup(crowded, leaders, ["signature"], spread_by=["id"]))
+        .where(F.col("leader").isNotNull())
+        .withColumns({f"other_{name}": F.col("leader")[name] for name in _HOLDER})
+    )
 
 
 def remaining_meetings(holders: DataFrame, matched: DataFrame) -> DataFrame:
-    """The unmatched holders of a signature with the others, where at least one is listed.
+    """The listed holders of a signature with the larger ones, unless both are ``matched``.
 
-    A crowded signature is cut into slices, so that no task gets all of it.
+    A very large crowd is cut into slices, so that no task gets all of it. Its matched holders have
+    slices of their own, which only the unmatched visit.
     """
-    slices = F.ceil(F.col("crowd") / _SETS_PER_SLICE).cast("int")
-    others = [F.col(name).alias(f"other_{name}") for name in (*_HOLDER, "listed")]
-    hosts = holders.select("signature", salt(["id"], slices).alias("slice"), *others)
-    kinds_of_host = F.array_distinct(F.array(F.lit(True), ~F.col("listed")))
-    visits = (
-        holders.join(matched, "id", "left_anti")
-        .withColumn("other_listed", F.explode(kinds_of_host))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    )
-    return visits.join(hosts, ["signature", "slice", "other_listed"])
+    marks = materialize(matched.select("id", F.lit(True).alias("mark")).distinct())
+    marked = holders.join(broadcast_if_small(marks), "id", "left")
+    marked = marked.withColumn("open", F.col("mark").isNull())
+    slices = F.coalesce(F.ceil(F.col("crowd") / _SETS_PER_SLICE), F.lit(1)).cast("int")
+    set_apart = F.when(slices > 1, slices).otherwise(0)
+    home = salt(["id"], slices) + F.when(F.col("open"), 0).otherwise(set_apart)
+    visited = F.sequence(F.lit(0), slices - 1 + F.when(F.col("open"), set_apart).otherwise(0))
+
+    venue, columns = F.xxhash64("signature", "slice").alias("venue"), (*_HOLDER, "open")
+    others = [F.col(name).alias(f"other_{name}") for name in columns]
+    hosts = marked.withColumn("slice", home).select(venue, *others)
+    visits = marked.where("listed").withColumn("slice", F.explode(visited)).select(venue, *columns)
+    load = hosts.count() + visits.count()
+    hosts, visits = (repartition_to_fit(side, "venue", load=load) for side in (hosts, visits))
+    size, other_size = F.col("size"), F.col("other_size")
+    smaller = (size < other_size) | ((size == other_size) & (F.col("id") < F.col("other_id")))
+    return visits.join(hosts, "venue").where(smaller & (F.col("open") | F.col("other_open")))
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their ``size``, their digest and their ``tokens`` from the rarest."""
     token = F.col("token")
-    members = sets.select("id", F.explode("tokens").alias("token"))
-    counts = materialize(members.groupBy("token").count())
+    each_token = F.explode("tokens").alias("token")
+    counts = materialize(sets.select(each_token).groupBy("token").count())
+    load = counts.agg(F.sum("count")).first()[0] or 0
+    members = repartition_to_fit(sets, "id", load=load).select("id", each_token)
     # Each token flips one bit of the digest, so digests differ in no more bits than sets in tokens.
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(token, 64).cast("int"))
-    word = F.pmod(F.shiftright(token, 6), len(_WORDS))
+    # The bit comes from a hash: a token's own low bits are its class, of which there may be few.
+    slot = F.xxhash64(token)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(slot, 64).cast("int"))
+    word = F.pmod(F.shiftright(slot, 6), len(_WORDS))
     words = [
         F.bit_xor(F.when(word == index, bit).otherwise(0)).alias(name)
         for index, name in enumerate(_WORDS)
@@ -149,9 +167,10 @@ def _verify(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
         .select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
         .distinct()
     )
+    involved = materialize(pairs.select(F.explode(F.array("low", "high")).alias("id")).distinct())
+    sets = materialize(sets.select("id", "tokens").join(broadcast_if_small(involved), "id", "semi"))
     for end in ("low", "high"):
-        tokens = sets.select(F.col("id").alias(end), F.col("tokens").alias(f"{end}_tokens"))
-        pairs = lookup(pairs, tokens, [end], spread_by=["low", "high"])
+        pairs = lookup(pairs, sets.toDF(end, f"{end}_tokens"), [end], spread_by=["low", "high"])
     common = F.size(F.array_intersect("low_tokens", "high_tokens"))
     similarity = common / (F.size("low_tokens") + F.size("high_tokens") - common)
     matches = pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from squadbook.operators.components import with_components
 from squadbook.operators.itemsets import frequent_sets, pair_counts, weighted_baskets
+from squadbook.operators.joins import lookup
 from squadbook.operators.pagerank import pagerank
+from squadbook.operators.partitions import repartition_to_fit
 from squadbook.operators.ranking import with_places
 from squadbook.operators.similarity import (
     CLASS_BITS,
@@ -142,3 +144,42 @@ def test_meetings_grow_linearly_in_a_crowd_with_one_template(spark, own):
 
     few, many = meetings(500), meetings(2_000)
     assert many < 5 * few and many < 100 * 2_000
+
+
+def test_near_misses_in_few_classes_are_seldom_compared_in_full(spark, monkeypatch):
+    dice, compared = Random(7), []
+
+    def season():
+        squads = ([*range(8), *dice.sample(range(8, 40), 2)] for _ in range(16))
+        return sorted(p << CLASS_BITS | gw for gw, squad in enumerate(squads) for p in squad)
+
+    def counted(rows, table, keys, **options):
+        if keys == ["low"]:
+            compared.append(rows.count())
+        return lookup(rows, table, keys, **options)
+
+    monkeypatch.setattr("squadbook.operators.similarity.lookup", counted)
+    seasons = [season() for _ in range(300)]
+    rows = frame(spark, "id bigint, tokens array<bigint>", enumerate([*seasons, seasons[0][32:]]))
+    assert rows_of(find_lookalikes(rows, 0.8)) == [(0, 300, 0.8), (300, 0, 0.8)]
+    assert 0 < sum(compared) < len(seasons)
+
+
+def test_slicing_crowds_changes_no_partner(spark, monkeypatch):
+    dice = Random(8)
+    sets = [sorted(dice.sample(range(0, 640, 32), dice.randint(10, 13))) for _ in range(120)]
+    rows = frame(spark, "id bigint, tokens array<bigint>", enumerate(sets))
+    whole = rows_of(find_lookalikes(rows, 0.8))
+    pairs = combinations(range(len(sets)), 2)
+    matchable = {n for a, b in pairs if jaccard(sets[a], sets[b]) >= 0.8 for n in (a, b)}
+    assert matchable and [row[0] for row in whole] == sorted(matchable)
+    monkeypatch.setattr("squadbook.operators.similarity._SETS_PER_SLICE", 3)
+    assert rows_of(find_lookalikes(rows, 0.8)) == whole
+
+
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, size):
+    monkeypatch.setattr("squadbook.operators.partitions.ROWS_PER_TASK", 1_000)
+    rows = repartition_to_fit(spark.range(size), "id")
+    tasks = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == size and max(tasks) < 1_200
