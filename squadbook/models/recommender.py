@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from squadbook.operators.itemsets import item_counts, pair_counts
 from squadbook.operators.joins import broadcast_if_small
+from squadbook.operators.partitions import repartition_to_fit
 from squadbook.operators.ranking import top_per_group
 from squadbook.scratch import materialize
 from squadbook.sources.folder import Tables
@@ -22,7 +23,7 @@ def recommend_players(
     """
     picks = tables["picks"].where(F.col("gw") <= last_training_gameweek)
     owned = F.sort_array(F.collect_set("el_id")).alias("items")
-    histories = materialize(picks.repartition("ent_id").groupBy("ent_id").agg(owned))
+    histories = materialize(repartition_to_fit(picks, "ent_id").groupBy("ent_id").agg(owned))
     baskets = histories.withColumn("weight", F.lit(1))
     managers = histories.agg(F.count("*")).scalar()
     popularity = materialize(item_counts(baskets).withColumn("share", F.col("baskets") / managers))
@@ -30,18 +31,22 @@ def recommend_players(
 
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("share"), "item")))["item"]
     most_popular = F.slice(popularity.agg(ranking).scalar(), 1, F.size("items") + top)
-    by_manager = histories.repartition("ent_id")
-    popular = by_manager.withColumn("popular", F.array_except(most_popular, "items")).select(
-        "ent_id", F.explode("popular").alias("item"), F.lit(0.0).alias("boost")
-    )
-    boosted = (
-        by_manager.withColumn("owned", F.explode("items"))
-        .join(broadcast_if_small(boosts), "owned")
-        .where(~F.array_contains("items", F.col("item")))
-        .select("ent_id", "item", (F.col("boost") / F.sqrt(F.size("items"))).alias("boost"))
-    )
+    no_boost = F.lit(0.0).alias("boost")
+    popular = F.transform("popular", lambda item: F.struct(item.alias("item"), no_boost))
+    boosted = boosts.groupBy("owned").agg(F.collect_list(F.struct("item", "boost")).alias("near"))
+    load = histories.agg(F.sum(F.size("items") * neighbours + top)).first()[0] or 0
+    # A null ahead of a manager's own players stands for the popular ones. With both kinds in one
+    # stream of rows, the candidates are summed and ranked in the task that made them.
+    sources = F.concat(F.array(F.lit(None)), "items")
+    candidates = F.when(F.col("owned").isNull(), popular).otherwise(F.col("near"))
     scored = (
-        popular.unionByName(boosted)
+        repartition_to_fit(histories, "ent_id", load=load)
+        .withColumn("popular", F.array_except(most_popular, "items"))
+        .withColumn("owned", F.explode(sources))
+        .join(broadcast_if_small(boosted), "owned", "left")
+        .select("ent_id", "items", F.inline(candidates))
+        .where(~F.array_contains("items", F.col("item")))
+        .withColumn("boost", F.col("boost") / F.sqrt(F.greatest(F.size("items"), F.lit(1))))
         .groupBy("ent_id", "item")
         .agg(F.sum("boost").alias("boost"))
         .join(broadcast_if_small(popularity), "item")

@@ -1,6 +1,6 @@
 """Held-out accuracy of the models, the rows they cover, and that none of them sees the future."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -142,6 +142,16 @@ def test_recommendations_follow_the_managers_own_picks(spark):
     assert rows_of(best.where("ent_id >= 50").select("ent_id", "el_id")) == [(50, 2), (51, 4)]
 
 
+def test_recommendations_are_ranked_in_tasks_sized_by_their_candidates(spark, monkeypatch):
+    picks = [(1, manager, (manager + n * n) % 40, 1, 0) for manager in range(300) for n in range(5)]
+    tables = {"picks": frame(spark, "picks", picks)}
+    expected = recommend_players(tables, 1).collect()
+    monkeypatch.setattr("squadbook.operators.partitions.ROWS_PER_TASK", 1_000)
+    found = recommend_players(tables, 1).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:-1] for row in found], expected)
+    assert max(Counter(row.task for row in found if row.place == 1).values()) < 35
+
+
 @pytest.mark.parametrize("league", ["sample_dir", "awkward_dir"])
 def test_styles_are_tight_clusters_of_the_habits(spark, request, league):
     data_dir = request.getfixturevalue(league)
