@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadbook.functions.scoring import gross_points, is_active, is_captain, or_zero, sum_where
+from squadbook.operators.partitions import repartition_to_fit
 from squadbook.operators.ranking import top_per_group
 from squadbook.plans.picks import with_players
 from squadbook.sources.folder import Tables
@@ -14,7 +15,7 @@ def bench_regret(tables: Tables) -> DataFrame:
 
     Points are not multiplied here: the choice of captain is judged by ``captain_regret``.
     """
-    picks = tables["picks"].where(F.col("mult") >= 0).repartition("ent_id")
+    picks = repartition_to_fit(tables["picks"].where(F.col("mult") >= 0), "ent_id")
     by_points = Window.partitionBy("ent_id", "gw", "element_type").orderBy(F.desc("points"))
     position = by_points.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     deserving = F.row_number().over(by_points) <= F.count_if(is_active()).over(position)

@@ -13,6 +13,7 @@ from squadbook.functions.scoring import (
     sum_where,
 )
 from squadbook.operators.joins import broadcast_if_small
+from squadbook.operators.partitions import repartition_to_fit
 from squadbook.operators.ranking import with_places
 from squadbook.plans.picks import season_totals, squads, with_attributes
 from squadbook.scratch import materialize
@@ -102,8 +103,7 @@ def holding_spells(tables: Tables) -> DataFrame:
     )
     bought_back = (F.col("gw") - F.col("previous") > 1) & seen_without
     return (
-        tables["picks"]
-        .repartition("ent_id")
+        repartition_to_fit(tables["picks"], "ent_id")
         .withColumn("previous", F.lag("gw").over(holding))
         .withColumn("squad_weeks", F.collect_set("gw").over(Window.partitionBy("ent_id")))
         .join(broadcast_if_small(matches), "el_id", "left")
@@ -128,7 +128,7 @@ def squad_value_history(tables: Tables) -> DataFrame:
     value = F.col("value")
     kept = F.lag("gw").over(holding) == F.col("gw") - 1
     squads = (
-        with_attributes(tables["picks"].repartition("ent_id"), tables, "value")
+        with_attributes(repartition_to_fit(tables["picks"], "ent_id"), tables, "value")
         .withColumn("price_move", F.when(kept, value - F.lag(value).over(holding)))
         .groupBy("gw", "ent_id")
         .agg(

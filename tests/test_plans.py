@@ -10,6 +10,8 @@ from squadbook.jobs.gameweeks import load_picks
 from squadbook.mining import templates
 from squadbook.operators.joins import broadcast_if_small, lookup, with_group_summary
 from squadbook.plans import captains, leagues, picks, selections, standings, transfers
+from squadbook.plans.lineups import bench_regret
+from squadbook.plans.ownership import holding_spells, squad_value_history
 from squadbook.scratch import materialize
 from tests.support import assert_matches_sql, plan_of
 
@@ -139,3 +141,13 @@ def test_a_bucketed_store_needs_no_shuffle_by_manager(spark, tmp_path, awkward_d
     assert_matches_sql(season, definitions.sql("season_standings"), awkward_dir)
     load_picks(store, folder, [16, 17])
     assert_matches_sql(store["picks"].toArrow(), definitions.sql("load_picks"), awkward_dir)
+
+
+@pytest.mark.parametrize("report", [holding_spells, squad_value_history, bench_regret])
+def test_picks_are_sorted_in_tasks_of_bounded_size(spark, small_dir, monkeypatch, report):
+    monkeypatch.setattr("squadbook.operators.partitions.ROWS_PER_TASK", 1_000)
+    folder = DataFolder(spark, small_dir)
+    result = report(folder)
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(ent_id#\d+L, (\d+)\)", plan_of(result))
+    assert folder["picks"].count() / int(tasks) < 1_100
+    assert_matches_sql(result.toArrow(), definitions.sql(report.__name__), small_dir)
