@@ -20,6 +20,18 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int | None = None) -> DataF
     return F.broadcast(rows) if _is_small(rows, limit_bytes) else rows
 
 
+def hash_if_it_fits(rows: DataFrame) -> DataFrame:
+    """Have a shuffled join keep ``rows`` in hash tables, so its other side is never sorted.
+
+    A hash table cannot spill, so each partition's share must be known to be within the size limit.
+    A side that Spark would broadcast by itself is left to that.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    fits = _is_small(rows, BROADCAST_LIMIT_BYTES * settings.numShufflePartitions())
+    shuffled = not _is_small(rows, settings.autoBroadcastJoinThreshold())
+    return rows.hint("shuffle_hash") if fits and shuffled else rows
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

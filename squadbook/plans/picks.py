@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadbook.functions.scoring import is_active, multiplied_points
-from squadbook.operators.joins import broadcast_if_small
+from squadbook.operators.joins import broadcast_if_small, hash_if_it_fits
 from squadbook.sources.folder import Tables
 
 PLAYER_INFO_COLUMNS = (
@@ -83,8 +83,9 @@ def stacked_on_penalties(picks: DataFrame, tables: Tables) -> DataFrame:
 
 def player_info(tables: Tables) -> DataFrame:
     """Every pick whose manager, player and attributes are stored, with their details."""
-    detailed = with_managers(with_player_details(tables["picks"], tables), tables)
-    return detailed.select(*PLAYER_INFO_COLUMNS)
+    # The managers come first, so that a shuffle moves bare picks and not their players' details.
+    named = with_managers(tables["picks"], {"managers": hash_if_it_fits(tables["managers"])})
+    return with_player_details(named, tables).select(*PLAYER_INFO_COLUMNS)
 
 
 def labelled_picks(tables: Tables) -> DataFrame:

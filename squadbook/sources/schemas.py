@@ -199,8 +199,8 @@ VIEWS = {
         """SELECT ent_id, pick.gw, name, club, mult, points, value, against,
                   web_name, team, element_type
            FROM {picks} pick
+           JOIN {managers} manager ON manager.id = pick.ent_id
            JOIN {player_attributes} weekly ON weekly.gw = pick.gw AND weekly.id = pick.el_id
-           JOIN {players} player ON player.id = pick.el_id
-           JOIN {managers} manager ON manager.id = pick.ent_id""",
+           JOIN {players} player ON player.id = pick.el_id""",
     )
 }

@@ -1,12 +1,14 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
 from squadbook import DataFolder, Store, definitions
 from squadbook.jobs.gameweeks import load_picks
+from squadbook.jobs.publishing import publish_player_info
 from squadbook.mining import templates
 from squadbook.operators.joins import broadcast_if_small, lookup, with_group_summary
 from squadbook.plans import captains, leagues, picks, selections, standings, transfers
@@ -151,3 +153,24 @@ def test_picks_are_sorted_in_tasks_of_bounded_size(spark, small_dir, monkeypatch
     (tasks,) = re.findall(r"Exchange hashpartitioning\(ent_id#\d+L, (\d+)\)", plan_of(result))
     assert folder["picks"].count() / int(tasks) < 1_100
     assert_matches_sql(result.toArrow(), definitions.sql(report.__name__), small_dir)
+
+
+def test_player_info_sorts_nothing_while_the_managers_fit(league, as_if_large, monkeypatch):
+    plan = plan_of(picks.player_info(league))
+    assert "ShuffledHashJoin [ent_id" in plan and "Sort" not in plan
+    monkeypatch.setattr("squadbook.operators.joins.BROADCAST_LIMIT_BYTES", 1)
+    assert "SortMergeJoin [ent_id" in plan_of(picks.player_info(league))
+
+
+def test_player_details_are_added_after_the_shuffle_by_manager(spark, league, as_if_large):
+    def shuffled_by_manager(rows):
+        """The steps that feed the join on the manager."""
+        lines = plan_of(rows).splitlines()
+        steps = [re.fullmatch(r"([ :+-]*)(.*)", line).groups() for line in lines]
+        (join,) = [n for n, (_, step) in enumerate(steps) if re.search(r"Join\S* \[ent_id", step)]
+        below = takewhile(lambda step: len(step[0]) > len(steps[join][0]), steps[join + 1 :])
+        return "\n".join(step for _, step in below)
+
+    for rows in (picks.player_info(league), spark.table(publish_player_info(league))):
+        inputs = shuffled_by_manager(rows)
+        assert "points" in inputs and "web_name" not in inputs and "against" not in inputs
