@@ -15,7 +15,7 @@ from squadbook.plans import captains, leagues, picks, selections, standings, tra
 from squadbook.plans.lineups import bench_regret
 from squadbook.plans.ownership import holding_spells, squad_value_history
 from squadbook.scratch import materialize
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +25,19 @@ def league(spark, small_dir, tmp_path_factory):
     return store
 
 
+@pytest.fixture(scope="module")
+def crowd(spark, tmp_path_factory):
+    """A league made up for the test, in which 8,000 managers field five players each."""
+    managers, players = range(8_000), range(5)
+    tables = {
+        "managers": [(manager, "Reds", f"Manager {manager}") for manager in managers],
+        "players": [(player, f"Player {player}", 1, 1) for player in players],
+        "player_attributes": [(1, player, 2, 0, 0, 7, 0, 2) for player in players],
+        "picks": [(1, manager, player, 1, 2) for manager in managers for player in players],
+    }
+    return DataFolder(spark, write_folder(tmp_path_factory.mktemp("crowd"), tables))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for tables that Spark would neither broadcast nor gather in few tasks by itself."""
@@ -174,3 +187,23 @@ def test_player_details_are_added_after_the_shuffle_by_manager(spark, league, as
     for rows in (picks.player_info(league), spark.table(publish_player_info(league))):
         inputs = shuffled_by_manager(rows)
         assert "points" in inputs and "web_name" not in inputs and "against" not in inputs
+
+
+def test_labelled_picks_are_joined_in_tasks_of_bounded_size(crowd, as_if_large, monkeypatch):
+    monkeypatch.setattr("squadbook.operators.partitions.ROWS_PER_TASK", 1_000)
+    labelled = picks.labelled_picks(crowd)
+    sizes = [size for _, size in labelled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 1_300
+    assert_matches_sql(labelled.toArrow(), definitions.sql("labelled_picks"), crowd.path)
+
+
+def test_labelled_picks_stay_in_place_if_the_managers_are_broadcast(crowd, monkeypatch):
+    monkeypatch.setattr("squadbook.operators.partitions.ROWS_PER_TASK", 1_000)
+    assert "Exchange hashpartitioning" not in plan_of(picks.labelled_picks(crowd))
+
+
+def test_labelled_picks_stay_in_their_buckets(spark, crowd, tmp_path, as_if_large, monkeypatch):
+    store = Store(spark, str(tmp_path), buckets=12)
+    store.import_tables(crowd)
+    monkeypatch.setattr("squadbook.operators.partitions.ROWS_PER_TASK", 1_000)
+    assert shuffles_by_manager(picks.labelled_picks(store)) == 0
