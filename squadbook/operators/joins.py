explain_leader_gap: move each season to its league once

Symptom: explain_leader_gap shuffled more than ten times the bytes it read.
Evidence: Once gathered, whole seasons crossed five more shuffles in two salted lookups, and the leader's season was copied for nearly every member. On 12.3 million picks (0.04 GB) it wrote 491 MB of shuffle and read 494 MB.
Fix: Join the memberships to the seasons where these are gathered, then shuffle once by league and take the leader's season there. Only managers and leagues with more than a quarter of a task's rows are still salted, and seasons and totals are no longer marked for broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 582 -> 650 s, shuffle 4.48 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.37 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 143 -> 136 MB; at 6 GB of input CPU 2167 -> 2151 s, shuffle 33.31 -> 12.23 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 8.33 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 151 -> 105 MB; with hot keys, at 1 GB of input CPU 556 -> 549 s, shuffle 4.48 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.37 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 143 -> 136 MB.

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadbook.operators.partitions import repartition_to_fit
+from squadbook.operators.partitions import is_hot, repartition_to_fit
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
@@ -53,18 +53,26 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    bulky: bool = False,
 ) -> DataFrame:
     """Join ``rows``, of which very many may share a key, to a ``table`` with few rows per key.
 
     A table within the size limit is broadcast. A larger one is joined on the keys plus a salt
     drawn from ``spread_by``, and its rows are copied only to the salts that ask for them; this
     reads ``rows`` twice. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    Salting shuffles the table twice. A ``bulky`` table, one that outweighs ``rows``, is therefore
+    salted only where the first key is hot, and is not marked for broadcast. The rest of it moves
+    once, or not at all if it is partitioned by the keys. ``rows`` should then be a stored table.
     """
+    if bulky:
+        hot = is_hot(rows, keys[0], rows.count())
+        usual = hash_if_it_fits(rows.where(~hot)).join(table, list(keys), how)
+        spread = _salted_join(rows.where(hot), table.where(hot), keys, spread_by, how)
+        return usual.unionByName(spread)
     if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", salt(spread_by))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies.repartition(*keys, "_salt"), [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(rows, table, keys, spread_by, how)
 
 
 def salt(columns: Sequence[str], salts: Column | int = SALTS) -> Column:
@@ -98,6 +106,14 @@ def with_group_summary(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    salted = rows.withColumn("_salt", salt(spread_by))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies.repartition(*keys, "_salt"), [*keys, "_salt"], how).drop("_salt")
+
+
 def _is_small(rows: DataFrame, limit_bytes: int | None = None) -> bool:
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= (BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)

@@ -1,7 +1,7 @@
 """Tables and records within every private league at once.
 
-One league can hold a large share of all memberships, so nothing here sorts or pairs up a league's
-members. Places come from counts per score level, and so do head-to-head records.
+One league can hold a large share of all memberships, so nothing here sorts or pairs up the members
+of a large league. Places come from counts per score level, and so do head-to-head records.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from squadbook.concurrency import run_together
 from squadbook.functions.scoring import is_active, is_captain, multiplied_points
 from squadbook.operators.joins import lookup, with_group_summary
+from squadbook.operators.partitions import split_hot
 from squadbook.operators.ranking import top_per_group, with_places
 from squadbook.plans.picks import scores, season_totals, stacked_on_penalties
 from squadbook.plans.progress import places_by_gameweek, running_totals
@@ -55,15 +56,10 @@ def explain_leader_gap(tables: Tables) -> DataFrame:
     ``missed_points`` are those of picks that only the leader fielded, and ``gained_points`` those
     that only the member did. Of tied leaders the lowest id leads.
     """
-    seasons = materialize(_seasons(tables))
-    leader = F.min_by("ent_id", F.struct(-F.col("total"), "ent_id")).alias("leader_id")
-    members = _in_each_league(seasons.select("ent_id", "total"), tables)
-    led = with_group_summary(members, ["league_id"], [leader], spread_by=["ent_id"])
-    pairs = materialize(led.where(F.col("ent_id") != F.col("leader_id")).drop("total"))
-    for side, key in (("own", "ent_id"), ("best", "leader_id")):
-        season = seasons.select(F.col("ent_id").alias(key), F.struct("*").alias(side))
-        pairs = lookup(pairs, season, [key], spread_by=["league_id", "ent_id"])
+    seasons = _seasons(tables).select("ent_id", F.struct("*").alias("own"))
+    members = materialize(_in_each_league(seasons, tables, bulky=True))
     own, best = F.col("own"), F.col("best")
+    pairs = _with_leader(members).where(F.col("ent_id") != best["ent_id"])
 
     # Zipping the two seasons by hash takes linear time; searching one for each pick would not.
     both = F.map_zip_with(
@@ -79,7 +75,7 @@ def explain_leader_gap(tables: Tables) -> DataFrame:
     return pairs.select(
         "league_id",
         "ent_id",
-        "leader_id",
+        best["ent_id"].alias("leader_id"),
         (best["total"] - own["total"]).alias("gap"),
         shared.cast("bigint").alias("shared_picks"),
         unshared_points("best", "own").alias("missed_points"),
@@ -164,12 +160,26 @@ def pick_counts_by_league(tables: Tables, gameweek: int, top: int = 10) -> DataF
     return best.select("league_id", "place", "el_id", "pick_count", "captain_count", "share")
 
 
-def _in_each_league(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Repeat each manager's rows for each of their leagues, however many these are."""
+def _in_each_league(rows: DataFrame, tables: Tables, bulky: bool = False) -> DataFrame:
+    """Repeat each manager's rows for each of their leagues, however many these are.
+
+    ``bulky`` rows are joined as they are made, since a stored copy would lose their partitioning.
+    """
     members, rows = run_together(
-        rows.sparkSession, lambda: materialize(memberships(tables)), lambda: materialize(rows)
+        rows.sparkSession,
+        lambda: materialize(memberships(tables)),
+        lambda: rows if bulky else materialize(rows),
+    )
+    return lookup(members, rows, ["ent_id"], spread_by=["league_id"], bulky=bulky)
+
+
+def _with_leader(members: DataFrame) -> DataFrame:
+    """Add the leader's season as ``best``, moving each member's ``own`` season only once."""
+    best = F.min_by("own", F.struct(-F.col("own.total"), "ent_id"))
+    small, large = split_hot(members.where(F.col("league_id").isNotNull()), "league_id")
+    return small.withColumn("best", best.over(Window.partitionBy("league_id"))).unionByName(
+        with_group_summary(large, ["league_id"], [best.alias("best")], spread_by=["ent_id"])
     )
-    return lookup(members, rows, ["ent_id"], spread_by=["league_id"])
 
 
 def _seasons(tables: Tables) -> DataFrame:

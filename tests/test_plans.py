@@ -102,6 +102,18 @@ def test_a_lookup_in_a_large_table_spreads_a_hot_key(spark, as_if_large, no_broa
     assert [sum(task[n] for task in tasks) for n in (1, 2)] == [60_000, 50_000]
 
 
+@pytest.mark.parametrize("hot_key, matches", [(30_000, 55_000), (None, 25_000)])
+def test_a_bulky_lookup_spreads_a_hot_key(spark, as_if_large, hot_key, matches):
+    key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id"))
+    rows = spark.range(60_000, numPartitions=12).withColumn("key", key)
+    table = spark.range(50_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    found = lookup(rows, table, ["key"], spread_by=["id"], how="left", bulky=True)
+    right = F.count_if(F.col("value") == -F.col("key"))
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), right).collect()
+    assert all(count < 6_500 for _, count, _ in tasks)
+    assert [sum(task[n] for task in tasks) for n in (1, 2)] == [60_000, matches]
+
+
 def test_common_squads_never_join_on_the_gameweek_alone(league, no_broadcasts, monkeypatch):
     plans = []
     monkeypatch.setattr(
