all_play_all: rank small leagues in one shuffle

Symptom: all_play_all shuffled about four times the bytes it read, and broadcast every manager's weekly scores.
Evidence: Most leagues are small, so 1.7 million scores made 1.1 million score levels. Counting, ranking, joining back and summing them took five shuffles of a million rows or more. On 12.3 million picks (0.04 GB) it wrote and read 155 MB of shuffle.
Fix: Shuffle the scores once by league and rank them there, where each member's gameweeks are also summed. Leagues with more than a quarter of a task's rows still go by salted score levels. The scores meet the memberships in a shuffled join instead of a broadcast. league_gameweek_winners shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 515 -> 410 s, shuffle 2.27 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.63 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 1720 -> 941 s, shuffle 14.23 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 5.37 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 419 -> 319 s, shuffle 2.27 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.63 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -1,16 +1,23 @@
 """Places, gaps and top lists."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadbook.operators.joins import with_group_summary
+from squadbook.operators.partitions import split_hot
 from squadbook.scratch import materialize
 
 
 def with_places(
-    rows: DataFrame, score: str, tiebreak: Sequence[str], within: Sequence[str] = ()
+    rows: DataFrame,
+    score: str,
+    tiebreak: Sequence[str],
+    within: Sequence[str] = (),
+    mostly_small: bool = False,
 ) -> DataFrame:
     """Rank rows by a whole-number ``score``, highest first, in each group of ``within``.
 
@@ -25,8 +32,57 @@ def with_places(
     * ``next``: the gap to the row directly above, 0 at the top
     * ``cushion``: the gap to the next lower level, null at the bottom
 
-    A row with a null score gets 0 for ``next`` and null for the rest.
+    A row with a null score or group gets 0 for ``next`` and null for the rest.
+
+    A small group has about as many levels as rows, so counting them saves nothing. If the groups
+    are ``mostly_small``, levels are counted only where the first column of ``within`` is hot. The
+    other rows are shuffled once, by that column, and sorted.
+    """
+    rows = materialize(rows)
+    if not mostly_small:
+        return _place_by_levels(rows, score, tiebreak, within)
+    small, large = split_hot(rows, within[0])
+    return _place_by_sorting(small, score, tiebreak, within).unionByName(
+        _place_by_levels(large, score, tiebreak, within)
+    )
+
+
+def top_per_group(
+    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], limit: Column | int
+) -> DataFrame:
+    """Keep the first ``limit`` rows of each group and number them from 1 as ``place``.
+
+    With a constant limit Spark applies it map-side, before the shuffle.
     """
+    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= limit)
+
+
+def _place_by_sorting(
+    rows: DataFrame, score: str, tiebreak: Sequence[str], within: Sequence[str]
+) -> DataFrame:
+    points = F.col(score)
+    group = Window.partitionBy(*within)
+    downward = group.orderBy(points.desc())
+    everyone = downward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lower = group.orderBy(points).rangeBetween(Window.unboundedPreceding, -1)
+    place = F.rank().over(downward).cast("bigint")
+    added = {
+        "place": place,
+        "tied": F.count(points).over(downward) - place,
+        "entrants": F.count(points).over(everyone),
+        "leader": F.first(points).over(downward) - points,
+        "cushion": points - F.max(points).over(lower),
+        "next": F.lag(points).over(group.orderBy(points.desc(), *tiebreak)) - points,
+    }
+    ranked = reduce(and_, (F.col(name).isNotNull() for name in (*within, score)))
+    placed = rows.withColumns({name: F.when(ranked, value) for name, value in added.items()})
+    return placed.withColumn("next", F.coalesce("next", F.lit(0)))
+
+
+def _place_by_levels(
+    rows: DataFrame, score: str, tiebreak: Sequence[str], within: Sequence[str]
+) -> DataFrame:
     points = F.col(score)
     identity = F.struct(*tiebreak)
     downward = Window.partitionBy(*within).orderBy(points.desc())
@@ -45,7 +101,7 @@ def with_places(
         )
 
     placed = with_group_summary(
-        materialize(rows),
+        rows,
         keys=[*within, score],
         aggregates=[F.count("*").alias("_size"), F.min(identity).alias("_first")],
         spread_by=tiebreak,
@@ -54,14 +110,3 @@ def with_places(
     )
     gap = F.coalesce(F.when(identity == F.col("_first"), F.col("_step")), F.lit(0))
     return placed.withColumn("next", gap).drop("_size", "_first", "_step")
-
-
-def top_per_group(
-    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], limit: Column | int
-) -> DataFrame:
-    """Keep the first ``limit`` rows of each group and number them from 1 as ``place``.
-
-    With a constant limit Spark applies it map-side, before the shuffle.
-    """
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= limit)

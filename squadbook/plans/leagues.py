@@ -1,7 +1,7 @@
 """Tables and records within every private league at once.
 
 One league can hold a large share of all memberships, so nothing here sorts or pairs up the members
-of a large league. Places come from counts per score level, and so do head-to-head records.
+of a large league. Its places come from counts per score level, and so do its head-to-head records.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -200,5 +200,5 @@ def _seasons(tables: Tables) -> DataFrame:
 
 
 def _weekly_places(tables: Tables) -> DataFrame:
-    member_scores = _in_each_league(scores(tables).drop("cost"), tables)
-    return with_places(member_scores, "score", ["ent_id"], within=["league_id", "gw"])
+    weekly = _in_each_league(scores(tables).drop("cost"), tables, bulky=True)
+    return with_places(weekly, "score", ["ent_id"], within=["league_id", "gw"], mostly_small=True)

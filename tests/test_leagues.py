@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from squadbook import DataFolder, definitions
+from squadbook.operators import ranking
 from squadbook.plans import leagues
 from squadbook.scratch import materialize
 from tests.support import assert_matches_sql, at, league_body, plan_of, rows_of, write_folder
@@ -87,6 +88,7 @@ def whole_plan(monkeypatch):
         return materialize(rows)
 
     monkeypatch.setattr(leagues, "materialize", recorded)
+    monkeypatch.setattr(ranking, "materialize", recorded)
     return lambda result: "\n".join([*plans, plan_of(result)])
 
 
@@ -118,3 +120,35 @@ def test_leader_gaps_of_odd_rows(odd):
         (7, 2, 1, 0, 2, 1, 9, 5, 4),
         (7, 3, 1, 7, 1, None, None, 5, 0),
     ]
+
+
+def test_scores_of_small_leagues_are_ranked_in_one_shuffle(even, whole_plan):
+    plan = whole_plan(leagues.all_play_all(even))
+    by_league = [keys for keys in shuffles(plan) if "league_id" in keys and "ent_id" not in keys]
+    assert by_league == [("league_id",)]
+    assert "Broadcast" not in plan and "_salt" not in plan
+
+
+def test_small_leagues_are_ranked_in_tasks_of_bounded_size(even, monkeypatch):
+    monkeypatch.setattr("squadbook.operators.partitions.ROWS_PER_TASK", 100)
+    records = leagues.all_play_all(even)
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(league_id#\d+L, (\d+)\)", plan_of(records))
+    assert records.agg(F.sum("gameweeks")).first()[0] / int(tasks) <= 100
+
+
+def test_records_of_a_hot_league_and_manager_are_whole_and_salted(skewed, whole_plan):
+    records = leagues.all_play_all(skewed)
+    assert_matches_sql(records.toArrow(), definitions.sql("all_play_all"), skewed.path)
+    salted = {("ent_id", "_salt"), ("league_id", "gw", "score", "_salt")}
+    assert salted <= set(shuffles(whole_plan(records)))
+
+
+def test_records_of_odd_rows(odd):
+    assert set(rows_of(leagues.all_play_all(odd))) == {
+        (7, 1, 2, 2, 0, 0),
+        (7, 2, 3, 0, 1, 1),
+        (7, 3, 1, 0, 1, 1),
+        (8, 3, 1, 0, 0, 0),
+        (None, 1, 2, None, None, None),
+        (None, 2, 3, None, None, None),
+    }

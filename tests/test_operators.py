@@ -46,6 +46,22 @@ def test_places_and_gaps(spark):
     assert_same_rows(placed.select("g", "m", *added).collect(), expected)
 
 
+@pytest.mark.parametrize("hot_group", ["a", None])
+def test_small_groups_get_the_same_places_as_large_ones(spark, hot_group):
+    dice = Random(9)
+    groups = [hot_group] * 10 + [None, *"abcdefghijklmnopqrst"]
+    rows = [
+        (dice.choice(groups), dice.choice([1, 1, 2, None]), n, dice.choice([None, -5, 0, 3, 3, 40]))
+        for n in range(600)
+    ]
+    rows += [("alone", 1, 1, 9), ("unscored", 1, 1, None)]
+    scored = frame(spark, "g string, week int, m int, s int", rows)
+    by_levels = with_places(scored, "s", ["m"], within=["g", "week"])
+    placed = with_places(scored, "s", ["m"], within=["g", "week"], mostly_small=True)
+    assert placed.dtypes == by_levels.select(placed.columns).dtypes
+    assert rows_of(placed.select(by_levels.columns)) == rows_of(by_levels)
+
+
 def test_versions_are_stitched_across_hours(spark):
     dice = Random(2)
     rows = [
