@@ -83,8 +83,12 @@ def stacked_on_penalties(picks: DataFrame, tables: Tables) -> DataFrame:
 
 def player_info(tables: Tables) -> DataFrame:
     """Every pick whose manager, player and attributes are stored, with their details."""
+    # A player's owners share the gameweek's points, so side by side these three columns compress
+    # better in a shuffle. Spark skips a select that only reorders, hence the passing name.
+    picks = tables["picks"].select("gw", "el_id", F.col("points").alias("earned"), "mult", "ent_id")
     # The managers come first, so that a shuffle moves bare picks and not their players' details.
-    named = with_managers(tables["picks"], {"managers": hash_if_it_fits(tables["managers"])})
+    named = with_managers(picks, {"managers": hash_if_it_fits(tables["managers"])})
+    named = named.withColumnRenamed("earned", "points")
     return with_player_details(named, tables).select(*PLAYER_INFO_COLUMNS)
 
 

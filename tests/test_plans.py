@@ -201,6 +201,13 @@ def test_player_details_are_added_after_the_shuffle_by_manager(spark, league, as
         assert "points" in inputs and "web_name" not in inputs and "against" not in inputs
 
 
+def test_picks_are_shuffled_with_their_points_next_to_the_player(league, as_if_large):
+    plan = plan_of(picks.player_info(league))
+    shuffled = re.findall(r"Exchange hashpartitioning\(ent_id.*\n(.*)", plan)
+    (columns,) = [step for step in shuffled if "mult#" in step]
+    assert re.search(r"Project \[gw#\d+, el_id#\d+L, points#", columns)
+
+
 def test_labelled_picks_are_joined_in_tasks_of_bounded_size(crowd, as_if_large, monkeypatch):
     monkeypatch.setattr("squadbook.operators.partitions.ROWS_PER_TASK", 1_000)
     labelled = picks.labelled_picks(crowd)

@@ -62,6 +62,17 @@ def test_player_info_needs_all_three_parents_and_keeps_nulls(tables):
     }
 
 
+def test_player_info_keeps_repeated_rows_and_drops_null_keys(tables, no_broadcasts):
+    odd = {
+        "managers": [(1, None, "Ann"), (1, None, "Ann"), (None, "Reds", "Bo")],
+        "picks": [(1, 1, 10, 2, 5), (1, 1, 10, 2, 5), (1, 1, 10, None, None)]
+        + [(None, 1, 10, 1, 3), (1, None, 10, 1, 3), (1, 1, None, 1, 3)],
+    }
+    info = picks.player_info(tables(**SMALL_LEAGUE | odd))
+    found = rows_of(info.select("ent_id", "club", "mult", "points"))
+    assert sorted(found, key=str) == [(1, None, 2, 5)] * 4 + [(1, None, None, None)] * 2
+
+
 def test_exports_hold_the_active_picks_and_the_captains(tables, tmp_path):
     def records(name):
         parts = (tmp_path / name).glob("*.csv")
